@@ -1,6 +1,6 @@
 """Which model is built from which, for both the stored and the on-the-fly form."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -65,3 +65,14 @@ def derive_mart(name: str, read_raw: Reader, period: Period = DEFAULT_PERIOD) ->
         return read_raw(model)
 
     return MARTS[name].build(read, period)
+
+
+def with_inputs(names: Iterable[str]) -> list[str]:
+    """The named models and all those that they are built from, each after its inputs."""
+    wanted = set(names)
+    if unknown := wanted - VIEWS.keys() - MARTS.keys():
+        raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
+    for name in reversed(MARTS):
+        if name in wanted:
+            wanted.update(MARTS[name].inputs)
+    return [name for name in (*VIEWS, *MARTS) if name in wanted]
