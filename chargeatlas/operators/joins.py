@@ -17,25 +17,32 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.withColumn("_key", F.struct(*key)).join(keyed, "_key", how).drop("_key")
 
 
-def neighbours_in_time(
-    targets: DataFrame, series: DataFrame, time: str, key: Sequence[str] = ()
+def as_of_join(
+    targets: DataFrame,
+    series: DataFrame,
+    time: str,
+    key: Sequence[str],
+    name: str,
+    forward: bool = False,
 ) -> DataFrame:
-    """As-of join in both directions, by one sort rather than by pairing rows.
+    """Add to each target, as the struct ``name``, the last ``series`` row at or before its time.
 
-    Each target gains two structs of ``series`` columns: ``before``, the last row of its key
-    at or before its time, and ``after``, the first one strictly later. Either may be null.
-    ``series`` has at most one row per key and time, and one task sorts each key.
+    With ``forward``, it is the first at or after. Without such a row the struct is null. Both
+    sides are sorted together per key, so no rows are paired. That suits series that are already
+    aggregated: ``series`` must have at most one row per key and time.
     """
     points = series.where(F.col(time).isNotNull()).select(
         *key, time, F.struct(*series.columns).alias("_point")
     )
     is_target = F.col("_point").isNull()
-    by_key = Window.partitionBy(*key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_point = F.last("_point", ignorenulls=True)
+    so_far = (
+        Window.partitionBy(*key)
+        .orderBy(F.desc_nulls_first(time) if forward else time, is_target)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     return (
         targets.unionByName(points, allowMissingColumns=True)
-        .withColumn("before", last_point.over(by_key.orderBy(time, is_target)))
-        .withColumn("after", last_point.over(by_key.orderBy(F.desc(time), is_target.desc())))
+        .withColumn(name, F.last("_point", ignorenulls=True).over(so_far))
         .where(is_target)
         .drop("_point")
     )

@@ -1,6 +1,7 @@
 """Loading the raw layer. Every load can be repeated without losing or doubling rows."""
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -27,22 +28,22 @@ logger = logging.getLogger(__name__)
 DOWNLOAD = "download"
 
 
-def adopt_raw_tables(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    """Start a new warehouse from the four raw tables in a data folder.
+def adopt_raw_tables(
+    warehouse: Warehouse, data_dir: str, names: Iterable[str] = schemas.RAW_TABLES
+) -> Warehouse:
+    """Start a new warehouse from raw tables that already exist in a data folder.
 
     The stations, the only large one, are read in place until the first load replaces them.
     """
-    spark = warehouse.spark
-    warehouse.stations.link(table_path(data_dir, "ev_stations"), schemas.EV_STATIONS)
-    warehouse.geography.link(table_path(data_dir, "dim_geography"), schemas.DIM_GEOGRAPHY)
-    copies = [
-        partial(table.replace_partitions, read_table(spark, data_dir, name))
-        for table, name in [
-            (warehouse.registrations, "ev_registrations"),
-            (warehouse.population, "census_population"),
-        ]
-    ]
-    run_together(spark, copies)
+    yearly = {"ev_registrations": warehouse.registrations, "census_population": warehouse.population}
+
+    def adopt(name: str) -> None:
+        if name in yearly:
+            yearly[name].replace_partitions(read_table(warehouse.spark, data_dir, name))
+        else:
+            warehouse.table(RAW, name).link(table_path(data_dir, name), schemas.RAW_TABLES[name])
+
+    run_together(warehouse.spark, [partial(adopt, name) for name in names])
     return warehouse
 
 

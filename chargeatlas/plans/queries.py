@@ -6,16 +6,16 @@ They show what a job would store without touching a real warehouse.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeatlas import schemas
 from chargeatlas.operators.reshape import union_all
 from chargeatlas.plans import chains, ingest
 from chargeatlas.plans.gate import replay_gate
 from chargeatlas.plans.publish import export_dashboard, publish_changes
 from chargeatlas.plans.transform import build_models, read_model
 from chargeatlas.quality.profiles import column_inventory
+from chargeatlas.schemas import RAW_TABLES
 from chargeatlas.sources.geography import write_geography_csv
 from chargeatlas.sources.stations import with_connector_text
-from chargeatlas.sources.tables import read_table, table_path
+from chargeatlas.sources.tables import read_table
 from chargeatlas.storage.json_files import read_json_fields
 from chargeatlas.storage.warehouse import RAW, Warehouse
 
@@ -24,13 +24,13 @@ def _site(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/site"
 
 
-def _adopted(spark: SparkSession, data_dir: str) -> Warehouse:
-    return ingest.adopt_raw_tables(Warehouse.temporary(spark), data_dir)
+def _adopted(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    return ingest.adopt_raw_tables(Warehouse.temporary(spark), data_dir, names or RAW_TABLES)
 
 
 def create_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up and fill the raw layer, set it up again, and list the stored tables' columns."""
-    warehouse = _adopted(spark, data_dir)
+    warehouse = _adopted(spark, data_dir, "ev_registrations", "census_population")
     warehouse.stations.replace(read_table(spark, data_dir, "ev_stations"))
     warehouse.create()
     return union_all(
@@ -57,8 +57,7 @@ def refresh_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw station table after the daily load."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.stations.link(table_path(data_dir, "ev_stations"), schemas.EV_STATIONS)
+    warehouse = _adopted(spark, data_dir, "ev_stations")
     files = read_table(spark, data_dir, "station_files")
     ingest.load_stations(warehouse, files, read_table(spark, data_dir, "feed_polls"))
     return with_connector_text(warehouse.stations.read())
@@ -66,16 +65,14 @@ def ingest_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_registration_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw registration table after the landed files have replaced their years."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.registrations.replace_partitions(read_table(spark, data_dir, "ev_registrations"))
+    warehouse = _adopted(spark, data_dir, "ev_registrations")
     ingest.load_registrations(warehouse, read_table(spark, data_dir, "registration_files"))
     return warehouse.registrations.read()
 
 
 def load_census_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw population table after the landed answers have replaced their vintages."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.population.replace_partitions(read_table(spark, data_dir, "census_population"))
+    warehouse = _adopted(spark, data_dir, "census_population")
     ingest.load_population(warehouse, read_table(spark, data_dir, "census_payloads"))
     return warehouse.population.read()
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.ratios import growth_percent
-from chargeatlas.operators.joins import neighbours_in_time
 from chargeatlas.operators.series import by_year, year_before
 
 
@@ -13,14 +12,20 @@ def timeline_scrubber(over_time: DataFrame, first: int = 1998, last: int = 2028)
 
     A year halfway between two timeline years snaps to the earlier.
     """
-    slider = over_time.sparkSession.range(first, last + 1, numPartitions=1)
-    targets = slider.selectExpr("CAST(id AS int) AS year")
-    return neighbours_in_time(targets, over_time, "year").selectExpr(
-        "year AS target_year",
-        "if(before IS NULL OR after.year - year < year - before.year, after.year, before.year)"
-        " AS nearest_year",
-        "before.year AS as_of_year",
-        "before.cumulative_stations AS total_as_of",
+    series = over_time.agg(F.collect_list(F.struct("year", "cumulative_stations")).alias("series"))
+    return (
+        series.withColumn("target_year", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .selectExpr(
+            "target_year",
+            "array_min(transform(series.year, year -> (abs(year - target_year), year))) AS nearest",
+            "array_max(filter(series, point -> point.year <= target_year)) AS reached",
+        )
+        .selectExpr(
+            "target_year",
+            "nearest.year AS nearest_year",
+            "reached.year AS as_of_year",
+            "reached.cumulative_stations AS total_as_of",
+        )
     )
 
 

@@ -91,11 +91,15 @@ CENSUS_PAYLOADS = _table(
     json_text=StringType(),
 )
 
-INPUT_TABLES = {
+RAW_TABLES = {
     "ev_stations": EV_STATIONS,
     "ev_registrations": EV_REGISTRATIONS,
     "census_population": CENSUS_POPULATION,
     "dim_geography": DIM_GEOGRAPHY,
+}
+
+INPUT_TABLES = {
+    **RAW_TABLES,
     "station_feed": STATION_FEED,
     "station_files": STATION_FILES,
     "feed_polls": FEED_POLLS,
