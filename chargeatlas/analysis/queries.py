@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.analysis import cities, gaps, registrations, sketches
 from chargeatlas.analysis.connectors import connector_mix
+from chargeatlas.analysis.spellings import resolve_spellings
 from chargeatlas.models import queries as models
 from chargeatlas.sources.tables import read_table
 
@@ -50,6 +51,12 @@ def city_growth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.city_growth_timeline(stations)
 
 
+def resolve_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a city with the city it belongs to and that city's merged total."""
+    stations = models.stg_stations(spark, data_dir, ["state", "city", "latitude", "longitude"])
+    return resolve_spellings(stations)
+
+
 def connector_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connectors that each state's stations offer in the newest snapshot."""
     return connector_mix(read_table(spark, data_dir, "station_feed"))

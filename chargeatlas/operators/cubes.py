@@ -1,0 +1,97 @@
+"""A spatial index made of DataFrames: space cut into cubes, refined only where it is crowded.
+
+Points have a unique ``id``, a ``latitude`` and a ``longitude``. A *box* is a struct that stands
+for some points: their bounds ``x_min`` to ``z_max``, and the columns of the one with the lowest
+id. It ``is_point`` if they all coincide. Distances here are straight lines in kilometres.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chargeatlas.functions.sphere import cartesian_km
+from chargeatlas.operators.joins import lookup
+
+AXES = ("x", "y", "z")
+
+# A crowded cube is cut into this many slices along each axis ...
+SLICES = 4
+# ... so neither its boxes nor the points of an uncrowded cube number more than this.
+CAPACITY = SLICES**3
+
+# A micrometre: far above the rounding error of a position, far below what a position can say.
+TOLERANCE_KM = 1e-9
+
+
+def in_space(points: DataFrame) -> DataFrame:
+    """The points with their Cartesian coordinates."""
+    return points.select("id", "latitude", "longitude").withColumns(cartesian_km())
+
+
+def cube_of(side: float, box: str | None = None) -> Column:
+    """The cube that holds the row's point, or the named box."""
+    prefix = f"{box}." if box else ""
+    corner = ", ".join(f"floor({prefix}{axis} / {side}D) AS {axis}" for axis in AXES)
+    return F.expr(f"struct({corner})")
+
+
+def point_box() -> Column:
+    """The box of just the row's point."""
+    bounds = ", ".join(f"{axis} AS {axis}_min, {axis} AS {axis}_max" for axis in AXES)
+    return F.expr(f"struct(id, latitude, longitude, x, y, z, {bounds}, true AS is_point)")
+
+
+def enclosing_box() -> Column:
+    """The aggregate that gives the box of a group's points."""
+    lowest = ", ".join(f"min_by({c}, id) AS {c}" for c in ("latitude", "longitude", *AXES))
+    bounds = ", ".join(f"min({axis}) AS {axis}_min, max({axis}) AS {axis}_max" for axis in AXES)
+    extent = ", ".join(f"max({axis}) - min({axis})" for axis in AXES)
+    is_point = f"greatest({extent}) <= {TOLERANCE_KM}D"
+    return F.expr(f"struct(min(id) AS id, {lowest}, {bounds}, {is_point} AS is_point)")
+
+
+def squared_distance(one: Column, other: Column) -> Column:
+    """Between the lowest-id points of two boxes: some two of their points are this close."""
+    dx, dy, dz = ((one[axis] - other[axis]) ** 2 for axis in AXES)
+    return dx + dy + dz
+
+
+def squared_gap(one: str, other: str) -> Column:
+    """Between the bounds of two boxes: no two of their points are closer."""
+    gaps = [
+        f"greatest({one}.{axis}_min - {other}.{axis}_max, {other}.{axis}_min - {one}.{axis}_max, 0)"
+        for axis in AXES
+    ]
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
+
+
+def with_cubes_near(rows: DataFrame, box: str, reach: float, side: float) -> DataFrame:
+    """Each row once for every ``cube`` that its box, grown by ``reach``, touches."""
+    near = rows
+    for axis in AXES:
+        first = f"floor(({box}.{axis}_min - {reach}D) / {side}D)"
+        last = f"floor(({box}.{axis}_max + {reach}D) / {side}D)"
+        near = near.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
+    return near.select(*rows.columns, F.struct(*AXES).alias("cube"))
+
+
+def points_in(points: DataFrame, cubes: DataFrame, side: float) -> DataFrame:
+    """The points that lie in any ``cube`` of the given rows."""
+    placed = points.withColumn("cube", cube_of(side))
+    return lookup(placed, cubes.select("cube").distinct(), ["cube"], "semi").drop("cube")
+
+
+def cube_contents(points: DataFrame, side: float) -> DataFrame:
+    """Each occupied ``cube`` with at most ``CAPACITY`` ``boxes`` that cover all its points.
+
+    An uncrowded cube lists its points. A crowded one lists a box per smaller cube.
+    """
+    placed = points.withColumn("cube", cube_of(side))
+    crowded = placed.groupBy("cube").count().where(F.col("count") > CAPACITY)
+    is_crowded = F.col("count").isNotNull()
+    return (
+        lookup(placed, crowded, ["cube"])
+        .groupBy("cube", F.when(is_crowded, cube_of(side / SLICES)), F.when(~is_crowded, F.col("id")))
+        .agg(enclosing_box().alias("box"))
+        .groupBy("cube")
+        .agg(F.collect_list("box").alias("boxes"))
+    )

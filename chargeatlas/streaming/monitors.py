@@ -59,13 +59,24 @@ def feed_arrivals(
     )
 
 
-def store_totals(
-    totals: DataFrame, warehouse: Warehouse, name: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep a streaming aggregate of few rows in the analytics table ``name``."""
+def _track(totals: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
     table = warehouse.table(ANALYTICS, name).create(totals.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.replace(batch, batch_label(batch_id))
 
     return start_stream(totals, store, warehouse.stream_checkpoint(name), every, mode="complete")
+
+
+def track_daily_updates(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``daily_updates`` of a stream in the analytics table of that name."""
+    return _track(daily_updates(feed), warehouse, DAILY_UPDATES, every)
+
+
+def track_feed_arrivals(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``feed_arrivals`` of a stream in the analytics table of that name."""
+    return _track(feed_arrivals(feed, warehouse.geography.read()), warehouse, FEED_ARRIVALS, every)

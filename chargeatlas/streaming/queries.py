@@ -5,21 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from chargeatlas.plans.gate import last_ingested
 from chargeatlas.plans.ingest import adopt_raw_tables
 from chargeatlas.plans.transform import read_model
-from chargeatlas.sources.tables import read_table, stream_table
+from chargeatlas.sources.tables import stream_table
 from chargeatlas.storage.warehouse import ANALYTICS, Warehouse
 from chargeatlas.streaming import latest, monitors, refresh, transitions
 
 
-def _final_totals(totals: DataFrame, name: str) -> DataFrame:
-    warehouse = Warehouse.temporary(totals.sparkSession)
-    monitors.store_totals(totals, warehouse, name).awaitTermination()
-    return warehouse.table(ANALYTICS, name).read()
-
-
 def stream_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap mart once the raw stations and the marts have followed the whole feed."""
-    warehouse = Warehouse.temporary(spark)
-    adopt_raw_tables(warehouse, data_dir, ["ev_registrations", "census_population", "dim_geography"])
+    given = ["ev_registrations", "census_population", "dim_geography"]
+    warehouse = adopt_raw_tables(Warehouse.temporary(spark), data_dir, given)
     feed = stream_table(spark, data_dir, "station_feed")
     refresh.refresh_on_arrival(feed, warehouse).awaitTermination()
     # A feed without a single file starts no batch.
@@ -54,12 +48,15 @@ def stream_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct source updates per day and state."""
+    warehouse = Warehouse.temporary(spark)
     feed = stream_table(spark, data_dir, "station_feed")
-    return _final_totals(monitors.daily_updates(feed), monitors.DAILY_UPDATES)
+    monitors.track_daily_updates(feed, warehouse).awaitTermination()
+    return warehouse.read(ANALYTICS, monitors.DAILY_UPDATES)
 
 
 def stream_feed_arrivals_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, DC fast records and late records per snapshot and region."""
+    warehouse = adopt_raw_tables(Warehouse.temporary(spark), data_dir, ["dim_geography"])
     feed = stream_table(spark, data_dir, "station_feed")
-    geography = read_table(spark, data_dir, "dim_geography")
-    return _final_totals(monitors.feed_arrivals(feed, geography), monitors.FEED_ARRIVALS)
+    monitors.track_feed_arrivals(feed, warehouse).awaitTermination()
+    return warehouse.read(ANALYTICS, monitors.FEED_ARRIVALS)
