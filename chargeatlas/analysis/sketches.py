@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.instants import seconds_between
 from chargeatlas.functions.text import normalize_key
+from chargeatlas.operators.reshape import with_overall_scope
 from chargeatlas.sources.feed import filter_feed, typed_feed
 
 # A theta sketch of 2^14 entries is exact up to that many values, with a standard error of 0.8%
@@ -31,18 +32,14 @@ def distinct_by_state(feed: DataFrame) -> DataFrame:
     }
     sketches = [F.theta_sketch_agg(v, _THETA_LOG_ENTRIES).alias(k) for k, v in counted.items()]
     states = typed_feed(feed).groupBy("state").agg(F.count("*").alias("records"), *sketches)
-    scopes = "inline(array(('state' AS scope, state AS code), ('nation' AS scope, NULL AS code)))"
-    # An empty feed still has a national row.
-    nation = feed.sparkSession.sql("SELECT 'nation' AS scope, 0L AS records")
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_LOG_ENTRIES)).alias(name)
         for name in counted
     ]
     return (
-        states.selectExpr(scopes, "records", *counted)
-        .unionByName(nation, allowMissingColumns=True)
-        .groupBy("scope", F.col("code").alias("state"))
-        .agg(F.sum("records").alias("record_count"), *estimates)
+        with_overall_scope(states, "state", "nation")
+        .groupBy("scope", "state")
+        .agg(F.expr("coalesce(sum(records), 0) AS record_count"), *estimates)
     )
 
 

@@ -1,13 +1,13 @@
 """Merging the spellings of a city's name, so that its totals and rank are not split.
 
 Spellings that differ only in accents, punctuation, white space or abbreviation share a *name*.
-A rare name then joins a common one that is a single keystroke away and lies in the same area;
+A rare name then joins a common one that is a single slip away and lies in the same area;
 distinct towns with similar names stay apart.
 """
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.columns import ColumnOrName
@@ -47,53 +47,59 @@ _SAME_AREA_TENTHS = 7
 def fold_name(city: ColumnOrName) -> Column:
     """An upper-case city without accents and punctuation, its abbreviations written out."""
     plain = F.translate(city, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    plain = F.regexp_replace(plain, r"[̀-ͯ'’]", "")
+    plain = F.regexp_replace(plain, r"[\p{InCombiningDiacriticalMarks}'\p{Pf}]", "")
     name = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "))
     for short_forms, word in ABBREVIATIONS.items():
         name = F.regexp_replace(name, short_forms, word)
     return name
 
 
-def _keystroke_patterns() -> Column:
-    """Patterns of ``name`` that it shares with exactly the names one keystroke away.
+def _neighbourhoods(names: DataFrame) -> DataFrame:
+    """Lists of a state's ``names`` that are equal once each drops at most one letter.
 
-    A wildcard replaces a letter or fills a gap, or two adjacent letters are put in order. The
-    names under one pattern differ in a single place, so the alphabet bounds their number.
+    Any two names one slip apart share a list, so no others need comparing. The names in a list
+    are one text plus one letter, so the alphabet bounds their number. Digits are never a slip.
     """
-    letter, following = "substr(name, i, 1)", "substr(name, i + 1, 1)"
-    ordered = f"'<', least({letter}, {following}), greatest({letter}, {following})"
-    return F.expr(
-        f"""array(
-            xxhash64(left(name, i - 1), '?', substr(name, i + 1)),
-            xxhash64(left(name, i - 1), '?', substr(name, i)),
-            xxhash64(left(name, i - 1), {ordered}, substr(name, i + 2))
-        )"""
-    )
-
-
-def _corrections(names: DataFrame) -> DataFrame:
-    """Each name that looks like a slip, with the most common name that it is ``meant`` for."""
-    neighbourhoods = (
+    without_letter = "i -> xxhash64(concat(left(name, i), substr(name, i + 2)))"
+    rests = f"array_distinct(transform(sequence(0, length(name)), {without_letter}))"
+    key = ["rest", "state", "digits"]
+    return (
         names.where(F.length("name") >= _SHORTEST_CORRECTED_NAME)
         .selectExpr("*", r"regexp_replace(name, r'\D', '') AS digits")
-        .selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
-        .withColumn("pattern", F.explode(F.array_distinct(_keystroke_patterns())))
-        .groupBy("state", "digits", "pattern")
+        .selectExpr("*", f"explode({rests}) AS rest")
+        .withColumn("sharing", F.count("*").over(Window.partitionBy(*key)))
+        .where("sharing > 1")
+        .groupBy(*key)
         .agg(F.expr("collect_list((-stations AS rarity, name, stations, north, east)) AS names"))
-        .where("size(names) > 1")
     )
-    # Between names of one station each, only the same area is evidence enough.
-    is_meant = f"""
-        other < slip AND CASE
-            WHEN greatest(abs(other.north - slip.north), abs(other.east - slip.east))
-                > {_SAME_AREA_TENTHS} THEN false
-            WHEN other.stations >= {_RARITY} * slip.stations THEN true
-            ELSE slip.stations = 1 AND other.north + slip.north IS NOT NULL
-        END"""
+
+
+def _is_meant(slip: Column, other: Column) -> Column:
+    """Whether ``slip`` is ``other`` with one letter added, dropped, changed or moved."""
+
+    def letters(entry: Column) -> Column:
+        return F.sort_array(F.split(entry["name"], ""))
+
+    is_one_slip = (F.levenshtein(slip["name"], other["name"], 1) == 1) | (
+        letters(slip) == letters(other)
+    )
+    apart = F.greatest(*[F.abs(slip[axis] - other[axis]) for axis in ("north", "east")])
+    is_rare = other["stations"] >= _RARITY * slip["stations"]
+    # Without positions only rarity counts; with them, a single station's name may be a slip too.
+    is_plausible = F.when(apart.isNull(), is_rare).otherwise(
+        (apart <= _SAME_AREA_TENTHS) & (is_rare | (slip["stations"] == 1))
+    )
+    return (other < slip) & is_plausible & is_one_slip
+
+
+def _corrections(names: DataFrame) -> DataFrame:
+    """Each name that looks like a slip, with the commonest name that it may be ``meant`` for."""
+    best = F.array_min(F.filter("names", lambda other: _is_meant(F.col("slip"), other)))
     return (
-        neighbourhoods.selectExpr("state", "names", "explode(names) AS slip")
+        _neighbourhoods(names)
+        .withColumn("slip", F.explode("names"))
         .groupBy("state", "slip.name")
-        .agg(F.expr(f"min(array_min(filter(names, other -> {is_meant}))).name AS meant"))
+        .agg(F.min(best)["name"].alias("meant"))
         .where("meant IS NOT NULL")
     )
 

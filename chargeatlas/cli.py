@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from chargeatlas.history.snapshots import archive_snapshots, stage_snapshots
+from chargeatlas.models.graph import MARTS, VIEWS
 from chargeatlas.period import DEFAULT_PERIOD, Period
 from chargeatlas.plans import chains, ingest, publish
 from chargeatlas.plans.transform import build_models
@@ -33,9 +34,10 @@ _OPTIONS = {
     "--every": {"help": "batch interval such as '10 minutes'; without it, catch up and end"},
     "--batch-size": {"default": "512g", "help": "most input that one batch takes"},
     "--output": {"help": "new folder for the result as Parquet; without it, show the first rows"},
+    "--only": {"action": "store_true", "help": "read the models' inputs as they are stored"},
     "path": {"help": "file, folder or pattern"},
     "paths": {"nargs": "+", "help": "files, folders or patterns"},
-    "models": {"nargs": "*", "help": "models to build after their inputs; all by default"},
+    "models": {"nargs": "*", "default": [*VIEWS, *MARTS], "help": "all by default"},
     "stream": {"choices": ["refresh", "latest", "transitions", "updates", "arrivals"]},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name shown by 'list'"},
 }
@@ -106,7 +108,8 @@ def load_geography(args: Arguments) -> None:
 
 def build(args: Arguments) -> None:
     """Publish the staging views, rebuild the marts and test them."""
-    build_models(_warehouse(args), args.models, _period(args)).show(truncate=False)
+    built = build_models(_warehouse(args), args.models, _period(args), not args.only)
+    built.show(truncate=False)
 
 
 def export(args: Arguments) -> None:
@@ -169,7 +172,7 @@ _COMMANDS = {
     "load-registrations": (load_registrations, (*_WAREHOUSE, "paths")),
     "load-census": (load_census, (*_WAREHOUSE, "--vintage", "paths")),
     "load-geography": (load_geography, (*_WAREHOUSE, "path")),
-    "build": (build, (*_WAREHOUSE, *_PERIOD, "models")),
+    "build": (build, (*_WAREHOUSE, *_PERIOD, "--only", "models")),
     "export": (export, (*_WAREHOUSE, "--site")),
     "validate": (validate, _WAREHOUSE),
     "archive": (archive, (*_WAREHOUSE, "--data")),

@@ -5,22 +5,21 @@ number. So each notation is checked before the cast. Outer spaces are ignored, a
 depends on the session's time zone.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.columns import ColumnOrName, as_column
 
 _INTEGER = r"[+-]?\d++"
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# Of text made of these characters, the cast takes exactly the decimal numbers.
+_DECIMAL = r"[0-9.eE+-]++"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d(?:\.\d++)?"
 _OFFSET = r"[+-]\d\d:\d\d"
 
 
 def _written_as(text: Column, notation: str) -> Column:
-    return text.rlike(rf"\A *+{notation} *+\z")
+    return (text != "") & text.rlike(rf"\A *+{notation} *+\z")
 
 
 def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
@@ -30,10 +29,9 @@ def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
-    """A decimal number with optional sign, point and exponent, as a finite double."""
+    """A decimal number with optional sign, point and exponent. Its range is not checked."""
     text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(_written_as(text, _DECIMAL) & (F.abs(number) < math.inf), number)
+    return F.when(_written_as(text, _DECIMAL), text.try_cast("double"))
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -1,6 +1,4 @@
-"""Positions and distances on the Earth, taken as a sphere. Angles are in degrees."""
-
-import math
+"""Positions on the Earth, taken as a sphere. Angles are in degrees."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +6,7 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_KM = 6371.0088
+AXES = ("x", "y", "z")
 
 
 def is_located(
@@ -19,28 +18,6 @@ def is_located(
     return (in_range & ((north != 0) | (east != 0))).eqNullSafe(True)
 
 
-def great_circle_km(
-    from_latitude: ColumnOrName,
-    from_longitude: ColumnOrName,
-    to_latitude: ColumnOrName,
-    to_longitude: ColumnOrName,
-) -> Column:
-    """The distance along the surface, by the haversine formula."""
-
-    def haversine(start: ColumnOrName, end: ColumnOrName) -> Column:
-        return F.sin(F.radians(as_column(end) - as_column(start)) / 2) ** 2
-
-    narrowing = F.cos(F.radians(from_latitude)) * F.cos(F.radians(to_latitude))
-    angle = haversine(from_latitude, to_latitude)
-    angle += narrowing * haversine(from_longitude, to_longitude)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(angle > 1, 1.0).otherwise(angle)))
-
-
-def chord_km(arc_km: float) -> float:
-    """The straight-line distance between two places that are ``arc_km`` apart."""
-    return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))
-
-
 def cartesian_km(
     latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
 ) -> dict[str, Column]:

@@ -3,22 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeatlas.history.snapshots import newest_sightings
 from chargeatlas.models.marts import CITY_MEASURES, measures
 from chargeatlas.models.staging import STATIONS
-from chargeatlas.operators.ranking import first_per_key
-from chargeatlas.sources.feed import identified_feed
 from chargeatlas.storage.scratch import materialized
 from chargeatlas.storage.tables import VersionedTable
 
 
-def newest_sightings(feed: DataFrame) -> DataFrame:
-    """Each station's staged row from the last snapshot that lists it."""
-    cleaned = map(STATIONS.column, STATIONS.columns)
-    records = identified_feed(feed).select("snapshot_at", "record_id", *cleaned)
-    newest = first_per_key(records, ["station_id"], [F.desc("snapshot_at"), F.desc("record_id")])
-    return newest.drop("snapshot_at", "record_id")
-
-
 def merge_stations(target: DataFrame, source: DataFrame) -> DataFrame:
     """Insert new stations and replace, whole, those that the source updated later.
 

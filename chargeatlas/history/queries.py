@@ -7,7 +7,7 @@ from chargeatlas.history.backfill import gap_by_snapshot
 from chargeatlas.history.merges import advance_city_mart, upsert_stations
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models import queries as models
-from chargeatlas.sources.feed import identified_feed
+from chargeatlas.sources.feed import identified_records
 from chargeatlas.sources.tables import read_table
 from chargeatlas.storage.warehouse import ANALYTICS, CURATED, Warehouse
 
@@ -17,7 +17,7 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshot_calendar(identified_feed(read_table(spark, data_dir, "station_feed")))
+    return snapshot_calendar(identified_records(read_table(spark, data_dir, "station_feed")))
 
 
 def stage_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

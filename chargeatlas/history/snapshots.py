@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from chargeatlas.models.staging import STATIONS
 from chargeatlas.operators.ranking import first_per_key
-from chargeatlas.sources.feed import identified_feed
+from chargeatlas.sources.feed import identified_records
+from chargeatlas.sources.stations import type_stations
+from chargeatlas.storage.scratch import materialize
 from chargeatlas.storage.warehouse import CURATED, Warehouse
 
 
@@ -14,16 +16,30 @@ def last_in_snapshot(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["station_id", "snapshot_at"], [F.desc("record_id")])
 
 
+def _staged(records: DataFrame, *keep: str) -> DataFrame:
+    """Type and clean records. Typing is the dearest step, so repeats are dropped before it."""
+    return type_stations(records).select(*keep, *map(STATIONS.column, STATIONS.columns))
+
+
 def stage_snapshots(feed: DataFrame) -> DataFrame:
     """One clean row per snapshot and station. Nothing is carried over between snapshots."""
-    cleaned = map(STATIONS.column, STATIONS.columns)
-    return last_in_snapshot(identified_feed(feed).select("snapshot_at", "record_id", *cleaned))
+    return _staged(last_in_snapshot(identified_records(feed)), "snapshot_at", "record_id")
+
+
+def newest_sightings(feed: DataFrame) -> DataFrame:
+    """Each station's staged row from the last snapshot that lists it."""
+    newest_first = [F.desc("snapshot_at"), F.desc("record_id")]
+    return _staged(first_per_key(identified_records(feed), ["station_id"], newest_first))
 
 
 def snapshot_calendar(rows: DataFrame) -> DataFrame:
-    """Each ``snapshot_at`` of the rows with the one before and after: a row for each day."""
+    """Each ``snapshot_at`` of the rows with the one before and after: a row for each day.
+
+    It is written out so that Spark knows it to be small before planning a join with it, and
+    does not shuffle the other side by its handful of snapshot times.
+    """
     in_time = Window.orderBy("snapshot_at")
-    return (
+    return materialize(
         rows.select("snapshot_at")
         .distinct()
         .select(
@@ -36,7 +52,7 @@ def snapshot_calendar(rows: DataFrame) -> DataFrame:
 
 def in_newest_snapshot(feed: DataFrame) -> DataFrame:
     """The feed's records of the newest snapshot that has a station, selected before typing."""
-    newest = identified_feed(feed).agg(F.max("snapshot_at")).scalar()
+    newest = identified_records(feed).agg(F.max("snapshot_at")).scalar()
     return feed.where(F.col("snapshot_at") == newest)
 
 

@@ -1,12 +1,12 @@
 """Data tests that the published models must pass before anything is exported."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.models.graph import MARTS, VIEWS, Reader
-from chargeatlas.operators.reshape import union_all
+from chargeatlas.operators.reshape import union_all, with_every_group
 
 # How many stations a row stands for, in the models that must count every station ...
 _COMPLETE = {
@@ -24,35 +24,45 @@ class ModelCheckError(RuntimeError):
     """Published models break a rule that their readers rely on."""
 
 
-def _measure(name: str, rows: DataFrame) -> DataFrame:
-    key = (VIEWS | MARTS)[name].key
-    stations = (_COMPLETE | _PARTIAL).get(name)
-    per_key = rows.groupBy(*key).agg(
-        F.expr("count(*) AS copies"), F.expr(f"sum({stations or 0}) AS stations")
-    )
-    return per_key.selectExpr(
-        f"'{name}' AS model",
-        "coalesce(sum(copies), 0) AS row_count",
-        f"CAST({'coalesce(sum(stations), 0)' if stations else 'NULL'} AS bigint) AS station_total",
-        "count_if(copies > 1) AS repeated_keys",
+def _per_key(name: str, rows: DataFrame) -> DataFrame:
+    stations = (_COMPLETE | _PARTIAL).get(name, "0")
+    return (
+        rows.groupBy(*(VIEWS | MARTS)[name].key)
+        .agg(F.expr("count(*) AS copies"), F.expr(f"sum({stations}) AS stations"))
+        .selectExpr(f"'{name}' AS model", "copies", "stations")
     )
 
 
-def measure_models(read: Reader, names: Iterable[str]) -> DataFrame:
+def measure_models(read: Reader, names: Sequence[str]) -> DataFrame:
     """One row per model: its rows, the stations it accounts for and its repeated keys."""
-    return union_all(_measure(name, read(name)) for name in names)
+    keys = union_all(_per_key(name, read(name)) for name in names)
+    counts_stations = F.col("model").isin(*_COMPLETE, *_PARTIAL)
+    return (
+        with_every_group(keys, "model", names)
+        .groupBy("model")
+        .agg(
+            F.expr("coalesce(sum(copies), 0) AS row_count"),
+            F.when(counts_stations, F.expr("coalesce(sum(stations), 0)")).alias("station_total"),
+            F.expr("count_if(copies > 1) AS repeated_keys"),
+        )
+    )
 
 
 def check_models(measurements: DataFrame) -> None:
-    """Raise unless every key is unique and the station totals agree with staging."""
-    models = measurements.collect()
-    staged = next((row.station_total for row in models if row.model == "stg_stations"), None)
-    problems = []
-    for row in models:
-        if row.repeated_keys:
-            problems.append(f"{row.model} repeats {row.repeated_keys} of its keys")
-        incomplete = row.model in _COMPLETE and row.station_total != staged
-        if incomplete or (row.model in _PARTIAL and row.station_total > staged):
-            problems.append(f"{row.model} counts {row.station_total} of {staged} stations")
+    """Raise unless every key is unique and the models' station totals agree."""
+    models = {row.model: row for row in measurements.collect()}
+    totals = {name: models[name].station_total for name in _COMPLETE if name in models}
+    problems = [
+        f"{name} repeats {row.repeated_keys} of its keys"
+        for name, row in models.items()
+        if row.repeated_keys
+    ]
+    if len(set(totals.values())) > 1:
+        problems.append(f"station totals differ: {totals}")
+    problems += [
+        f"{name} counts more stations than there are"
+        for name in _PARTIAL.keys() & models.keys()
+        if any(models[name].station_total > total for total in totals.values())
+    ]
     if problems:
         raise ModelCheckError("; ".join(problems))

@@ -33,20 +33,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the last, and no component is ever gathered in one place. The hashes affect only the speed.
     """
     steps: list[DataFrame] = []
-    while True:
-        step = materialize(_with_leaders(edges, seed=len(steps)))
+    while not edges.isEmpty():
+        step = materialize(_with_leaders(edges.distinct(), seed=len(steps)))
         steps.append(step)
         edges = step.where("a_leader != b_leader").selectExpr(
             "least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b"
         )
-        if edges.isEmpty():
-            break
-        edges = edges.distinct()
+    if not steps:
+        return edges.limit(0).toDF("id", "component")
 
     labels = _leaders(steps.pop())
     for step in reversed(steps):
         merged = lookup(_leaders(step), labels.toDF("leader", "final"), ["leader"])
         labels = merged.selectExpr("id", "coalesce(final, leader) AS leader")
-    labels = materialize(labels)
     least = labels.groupBy("leader").agg(F.min("id").alias("component"))
-    return lookup(labels, least, ["leader"], "inner").drop("leader")
+    return materialize(lookup(labels, least, ["leader"]).drop("leader"))

@@ -1,131 +1,132 @@
 """Exact nearest neighbours and chains of nearby points on the sphere.
 
-A fixed grid would pair all the points of neighbouring cells, which is quadratic wherever they
-are dense. These searches compare boxes instead, and open a box only while its bounds leave the
-answer in doubt. Each step is an equi-join on a cube, and the steps grow with the logarithm of
-the density.
+Joining the points of neighbouring grid cells would be quadratic wherever they are dense.
+Instead Spark cuts them into pieces of bounded size, tasks search the pieces, and Spark merges
+what crosses the cuts. Points have a unique ``id``, a ``latitude`` and a ``longitude``, and are
+read more than once, so materialize them if they are dear to compute.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeatlas.functions.sphere import cartesian_km, chord_km, great_circle_km
-from chargeatlas.operators import cubes
+from chargeatlas.functions.sphere import AXES, cartesian_km
+from chargeatlas.operators import tile_search
 from chargeatlas.operators.components import connected_components
 from chargeatlas.operators.joins import lookup
 from chargeatlas.operators.ranking import first_per_key
-from chargeatlas.operators.reshape import union_all
+from chargeatlas.operators.tile_search import CUBES_PER_LINK, find_chains, find_nearest
+from chargeatlas.operators.tiles import PIECE_CAPACITY, grid_members, into_pieces
 from chargeatlas.storage.scratch import materialize
 
+# The searches travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(tile_search)
 
-def _boxes_in_play(searches: DataFrame, contents: DataFrame) -> DataFrame:
-    """Open each search's cubes and keep the boxes that may hold its nearest point.
+# A cube with more points than this is crowded.
+_CROWD = 32
 
-    ``bound`` is the distance within which the origin is known to have a point. It is tightened
-    within each cube before the shuffle, and across the origin's cubes after it.
-    """
-    distances = F.transform("boxes", lambda box: cubes.squared_distance(F.col("origin"), box))
-    nearest_known = F.sqrt(F.array_min(distances)) + cubes.TOLERANCE_KM
-    in_play = cubes.squared_gap("origin", "box") <= F.col("bound") ** 2
+
+def _places(points: DataFrame) -> DataFrame:
+    """The lowest id of the points that are equal in all else, which answers for the others."""
+    others = [name for name in points.columns if name != "id"]
+    return points.groupBy(*others).agg(F.min("id").alias("id"))
+
+
+def _nearest_per_piece(
+    members: DataFrame, keep: list[str], radius_km: float, capacity: int
+) -> DataFrame:
+    schema = members.select(*keep).schema.add("nearest_id", "long").add("distance_km", "double")
+    columns = schema.names
     return (
-        lookup(searches, contents, ["cube"], "inner")
-        .withColumn("bound", F.least("bound", nearest_known))
-        .select("origin", "bound", F.explode("boxes").alias("box"))
-        .where(in_play)
-        .withColumn("bound", F.min("bound").over(Window.partitionBy("origin.id")))
-        .where(in_play)
+        into_pieces(members, radius_km, nearest=True, capacity=capacity)
+        .groupBy("piece")
+        .applyInArrow(lambda piece: find_nearest(piece, radius_km).select(columns), schema)
     )
 
 
-def nearest_within(origins: DataFrame, candidates: DataFrame, radius_km: float) -> DataFrame:
-    """For each origin with a candidate in range: its ``id``, ``nearest_id`` and ``distance_km``.
+def nearest_within(
+    origins: DataFrame, candidates: DataFrame, radius_km: float, capacity: int = PIECE_CAPACITY
+) -> DataFrame:
+    """The origins with the ``nearest_id`` among the candidates and its ``distance_km``.
 
-    Both sides have a unique ``id``, a ``latitude`` and a ``longitude``, and are read more than
-    once. Equal distances go to the lowest id.
+    Both are null if no candidate is within the radius. Equal distances go to the lowest id.
     """
-    reach = chord_km(radius_km) + cubes.TOLERANCE_KM
-    side = 2.0 * radius_km
-    points = cubes.in_space(candidates)
-    searches = cubes.in_space(origins).select(
-        cubes.point_box().alias("origin"), F.lit(reach).alias("bound")
+    places = _places(candidates.select("id", "latitude", "longitude"))
+    members = grid_members(origins, places, radius_km)
+    per_piece = _nearest_per_piece(members, origins.columns, radius_km, capacity)
+    return first_per_key(per_piece, ["id"], [F.asc_nulls_last("distance_km"), "nearest_id"])
+
+
+def _merge_groups(grouped: DataFrame, ties: DataFrame) -> DataFrame:
+    """Give the groups that the ``ties`` connect the least ``group_id`` among them."""
+    merged = connected_components(ties).toDF("group_id", "component")
+    return (
+        lookup(grouped, merged, ["group_id"])
+        .withColumn("group_id", F.coalesce("component", "group_id"))
+        .drop("component")
     )
-    searches = cubes.with_cubes_near(searches, "origin", reach, side)
-    finalists = []
-    while True:
-        in_play = materialize(_boxes_in_play(searches, cubes.cube_contents(points, side)))
-        finalists.append(in_play.where("box.is_point"))
-        side /= cubes.SLICES
-        searches = in_play.where("NOT box.is_point").withColumn("cube", cubes.cube_of(side, "box"))
-        if searches.isEmpty():
-            break
-        points = materialize(cubes.points_in(points, searches, side))
-
-    km = great_circle_km("origin.latitude", "origin.longitude", "box.latitude", "box.longitude")
-    matches = union_all(finalists).select(
-        "origin.id", F.col("box.id").alias("nearest_id"), km.alias("distance_km")
+
+
+def _sparse_groups(points: DataFrame, link_km: float, capacity: int) -> DataFrame:
+    """Each ``id`` with its ``group_id``. A point near a cut ties its pieces' groups together."""
+    members = grid_members(points, points, link_km)
+    memberships = materialize(
+        into_pieces(members, link_km, nearest=False, capacity=capacity)
+        .groupBy("piece")
+        .applyInArrow(lambda piece: find_chains(piece, link_km), "id bigint, group_id bigint")
+        .withColumn("least", F.min("group_id").over(Window.partitionBy("id")))
+        .distinct()
     )
-    nearest = first_per_key(matches, ["id"], ["distance_km", "nearest_id"])
-    return nearest.where(F.col("distance_km") <= radius_km)
+    ties = memberships.where("group_id != least").selectExpr("group_id AS a", "least AS b")
+    return _merge_groups(memberships.where("group_id = least").drop("least"), ties)
 
 
-def _neighbouring_boxes(boxes: DataFrame, reach: float) -> DataFrame:
-    """The pairs of one-per-cube boxes that share a block or its margin, each pair once.
+def _overlooked_ties(
+    grouped: DataFrame, crowded: DataFrame, link_km: float, capacity: int
+) -> DataFrame:
+    """The ties made by the points of crowded cubes that stood back.
 
-    A block is eight times the reach across, so geometry bounds its cubes however many points
-    they hold.
+    Only a cube in reach that ended up in another group is in doubt. Each such pair of cubes is
+    settled by a nearest-neighbour search from one into the other.
     """
-    block = 8 * reach
-    homes = boxes.select(F.col("box").alias("one"), cubes.cube_of(block, "box").alias("cube"))
-    # A box's lowest-id point may lie up to a cube's side behind its nearest bound.
-    visitors = cubes.with_cubes_near(boxes.selectExpr("box AS other"), "other", 1.6 * reach, block)
-    pairs = homes.join(visitors, "cube").where("one.id < other.id")
-    return pairs.selectExpr("one.id AS a", "other.id AS b", "one", "other")
-
-
-def _open_boxes(pairs: DataFrame, contents: DataFrame, side: float) -> DataFrame:
-    """Replace both boxes of each pair by what their cubes contain; a point stays as it is."""
-    for box in ("one", "other"):
-        cube = F.when(~F.col(f"{box}.is_point"), cubes.cube_of(side, box))
-        pairs = (
-            lookup(pairs.withColumn("cube", cube), contents, ["cube"])
-            .withColumn(box, F.explode(F.coalesce("boxes", F.array(box))))
-            .drop("cube", "boxes")
-        )
-    return pairs
-
-
-def _linked_cubes(points: DataFrame, boxes: DataFrame, reach: float, side: float) -> DataFrame:
-    """The pairs ``(a, b)`` of cubes, named by their lowest ids, that have two points in reach."""
-    pairs = _neighbouring_boxes(boxes, reach)
-    links = []
-    while True:
-        pairs = pairs.where(cubes.squared_gap("one", "other") <= reach**2)
-        in_reach = cubes.squared_distance(F.col("one"), F.col("other")) <= reach**2
-        links.append(materialize(pairs.where(in_reach).select("a", "b").distinct()))
-        in_doubt = pairs.where("NOT (one.is_point AND other.is_point)")
-        in_doubt = materialize(lookup(in_doubt, links[-1], ["a", "b"], "anti"))
-        if in_doubt.isEmpty():
-            return union_all(links)
-        both = F.explode(F.array(cubes.cube_of(side, "one"), cubes.cube_of(side, "other")))
-        points = materialize(cubes.points_in(points, in_doubt.select(both.alias("cube")), side))
-        pairs = _open_boxes(in_doubt, materialize(cubes.cube_contents(points, side)), side)
-        side /= cubes.SLICES
-
-
-def chain_groups(points: DataFrame, link_km: float) -> DataFrame:
-    """The points, each with the lowest id that chains of links reach from it as ``group_id``.
-
-    Two points are linked if they are at most ``link_km`` apart. A cube whose diagonal is shorter
-    than that is linked throughout, so only cubes need to be connected, not points.
+    cubes = grouped.select("cube", "group_id").distinct()
+    around = crowded.join(cubes, "cube").selectExpr("cube AS own", "group_id AS own_group")
+    for axis in AXES:
+        around = around.selectExpr("*", f"explode(sequence(own.{axis} - 2, own.{axis} + 2)) {axis}")
+    ends = materialize(
+        around.withColumn("cube", F.struct(*AXES))
+        .join(cubes, "cube")
+        .where("group_id != own_group")
+        .selectExpr("own", "cube", "explode(array(true, false)) AS is_origin")
+        .selectExpr("xxhash64(own, cube) AS tile", "if(is_origin, cube, own) AS cube", "is_origin")
+    )
+    members = materialize(_places(lookup(grouped, ends, ["cube"], "inner").drop("cube")))
+    found = _nearest_per_piece(members.withColumns(cartesian_km()), ["group_id"], link_km, capacity)
+    reached = found.selectExpr("group_id AS a", "nearest_id AS id").distinct()
+    return reached.join(grouped, "id").selectExpr("a", "group_id AS b")
+
+
+def chain_groups(points: DataFrame, link_km: float, capacity: int = PIECE_CAPACITY) -> DataFrame:
+    """Each ``id`` with the lowest id that chains of links reach from it, as ``group_id``.
+
+    Two points are linked if they are at most ``link_km`` apart. In a cube small enough to be
+    linked throughout, one point stands in for a crowd. That bounds the density, and with it the
+    overlap between pieces. What the others would have linked is added afterwards.
     """
-    reach = chord_km(link_km)
-    side = reach / 1.75
-    placed = points.withColumns(cartesian_km()).withColumn("cube", cubes.cube_of(side))
-    boxes = materialize(placed.groupBy("cube").agg(cubes.enclosing_box().alias("box")))
-    components = connected_components(_linked_cubes(cubes.in_space(points), boxes, reach, side))
-    groups = (
-        boxes.select("cube", "box.id")
-        .join(components, "id", "left")
-        .selectExpr("cube", "coalesce(component, id) AS group_id")
+    points = points.select("id", "latitude", "longitude")
+    corner = [F.floor(km * CUBES_PER_LINK / link_km).alias(a) for a, km in cartesian_km().items()]
+    placed = points.withColumn("cube", F.struct(*corner))
+    crowded = materialize(
+        placed.groupBy("cube")
+        .agg(F.count("*").alias("crowd"), F.min("id").alias("stand_in"))
+        .where(F.col("crowd") > _CROWD)
     )
-    return lookup(placed, groups, ["cube"], "inner").select(*points.columns, "group_id")
+    if crowded.isEmpty():
+        return _sparse_groups(points, link_km, capacity)
+
+    placed = lookup(placed, crowded, ["cube"]).withColumn("stand_in", F.coalesce("stand_in", "id"))
+    groups = _sparse_groups(placed.where("id = stand_in").select(points.columns), link_km, capacity)
+    grouped = lookup(placed, groups.withColumnRenamed("id", "stand_in"), ["stand_in"])
+    grouped = materialize(grouped.select(*points.columns, "cube", "group_id"))
+    ties = _overlooked_ties(grouped, crowded, link_km, capacity)
+    return _merge_groups(grouped.select("id", "group_id"), materialize(ties.distinct()))

@@ -1,6 +1,6 @@
 """Stacking frames and turning columns into rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def with_every_group(rows: DataFrame, column: str, groups: Sequence[str]) -> DataFrame:
+    """Add an otherwise null row for each group, so that aggregating leaves out no empty one."""
+    placeholders = rows.sparkSession.range(1, numPartitions=1)
+    placeholders = placeholders.select(F.explode(F.lit(list(groups))).alias(column))
+    return rows.unionByName(placeholders, allowMissingColumns=True)
+
+
+def with_overall_scope(rows: DataFrame, key: str, overall: str) -> DataFrame:
+    """Each row under the ``scope`` named after ``key``, and under ``overall`` with a null key.
+
+    Grouping by scope and key is then a rollup that has its total even when there are no rows.
+    """
+    scoped = rows.withColumn("scope", F.explode(F.lit([key, overall])))
+    scoped = scoped.withColumn(key, F.when(F.col("scope") == key, F.col(key)))
+    return with_every_group(scoped, "scope", [overall])
+
+
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """An unpivot of several values at once, for use in ``select``.
 

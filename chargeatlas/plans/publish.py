@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas.models.graph import MARTS
 from chargeatlas.operators.diff import compare_rows
-from chargeatlas.operators.reshape import union_all
+from chargeatlas.operators.reshape import union_all, with_every_group
 from chargeatlas.plans.transform import read_model
 from chargeatlas.reports.kpis import national_kpis
 from chargeatlas.session import run_together
@@ -71,11 +71,9 @@ def _compare(contents: Mapping[str, DataFrame], site: Folder) -> DataFrame:
         for name, rows in contents.items()
     )
     published = json_files.read_json_records(site.spark, [f"{site.path}/{n}" for n in present])
-    every_file = site.spark.sql("SELECT explode(:names) AS file_name", {"names": F.lit([*contents])})
     is_changed = F.expr("records_added + records_removed > 0")
     return (
-        compare_rows(records, published)
-        .unionByName(every_file, allowMissingColumns=True)
+        with_every_group(compare_rows(records, published), "file_name", [*contents])
         .groupBy("file_name")
         .agg(
             F.expr("coalesce(sum(copies), 0) AS record_count"),

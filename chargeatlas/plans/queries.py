@@ -95,7 +95,8 @@ def publish_changed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     build_models(warehouse)
     runs = [publish_changes(warehouse, _site(warehouse)) for _ in range(2)]
     ingest.load_registrations(warehouse, read_table(spark, data_dir, "registration_files"))
-    build_models(warehouse)
+    affected = ["stg_registrations", "adoption_vs_infrastructure", "stations_by_region"]
+    build_models(warehouse, affected, rebuild_inputs=False)
     runs.append(publish_changes(warehouse, _site(warehouse)))
     return union_all(
         run.select(F.lit(number).alias("run_no"), "*") for number, run in enumerate(runs, 1)

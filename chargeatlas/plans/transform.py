@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable
+from contextlib import ExitStack
 from functools import partial
 from graphlib import TopologicalSorter
 
@@ -12,6 +13,7 @@ from chargeatlas.models import staging
 from chargeatlas.models.checks import check_models, measure_models
 from chargeatlas.models.graph import MARTS, VIEWS, with_inputs
 from chargeatlas.models.marts import STATION_COLUMNS
+from chargeatlas.operators.reshape import union_all
 from chargeatlas.period import DEFAULT_PERIOD, Period
 from chargeatlas.session import run_together
 from chargeatlas.storage.scratch import checkpoint, materialized
@@ -28,21 +30,22 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def _build_marts(warehouse: Warehouse, names: list[str], period: Period) -> None:
-    """Write the marts, side by side where their inputs allow.
-
-    Three of them read the staged stations, so those are deduplicated once, not once each.
-    """
-    staged = staging.STATIONS.stage(warehouse.stations.read(), STATION_COLUMNS)
-    with materialized(staged) as stations:
+    """Write the marts, side by side where their inputs allow."""
+    with ExitStack() as scratch:
+        shared = {}
+        if any("stg_stations" in MARTS[name].inputs for name in names):
+            # Reading the view would deduplicate the stations once for each mart.
+            staged = staging.STATIONS.stage(warehouse.stations.read(), STATION_COLUMNS)
+            shared["stg_stations"] = scratch.enter_context(materialized(staged))
 
         def read(name: str) -> DataFrame:
-            return stations if name == "stg_stations" else read_model(warehouse, name)
+            return shared[name] if name in shared else read_model(warehouse, name)
 
         def write(name: str) -> None:
             warehouse.table(ANALYTICS, name).replace(MARTS[name].build(read, period))
             logger.info("Rebuilt %s", name)
 
-        pending = TopologicalSorter({name: MARTS.keys() & MARTS[name].inputs for name in names})
+        pending = TopologicalSorter({name: {*names} & {*MARTS[name].inputs} for name in names})
         pending.prepare()
         while ready := pending.get_ready():
             run_together(warehouse.spark, [partial(write, name) for name in ready])
@@ -50,20 +53,31 @@ def _build_marts(warehouse: Warehouse, names: list[str], period: Period) -> None
 
 
 def build_models(
-    warehouse: Warehouse, models: Iterable[str] | None = None, period: Period = DEFAULT_PERIOD
+    warehouse: Warehouse,
+    models: Iterable[str] = (*VIEWS, *MARTS),
+    period: Period = DEFAULT_PERIOD,
+    rebuild_inputs: bool = True,
 ) -> DataFrame:
-    """Build all models, or the named ones and their inputs, and test what was published.
+    """Build models, each after its inputs, and test what was published.
 
-    Returns one row of measurements per model. Raises ``ModelCheckError`` if a test fails.
+    With ``rebuild_inputs`` off, models that are not named are read as they are stored, which
+    spares a pass over the stations when only a yearly source has changed. Returns one row of
+    measurements per model, or raises ``ModelCheckError``.
     """
-    names = with_inputs(models or (*VIEWS, *MARTS))
-    for name in VIEWS.keys() & names:
+    models = list(models)
+    names = [name for name in with_inputs(models) if rebuild_inputs or name in models]
+    views = [name for name in names if name in VIEWS]
+    marts = [name for name in names if name in MARTS]
+    for name in views:
         view = VIEWS[name]
         warehouse.publish_view(CURATED, name, view.sql(warehouse.name(RAW, view.source)))
-    if marts := [name for name in names if name in MARTS]:
-        _build_marts(warehouse, marts, period)
 
-    measurements = checkpoint(measure_models(partial(read_model, warehouse), names))
+    def finish(group: list[str]) -> DataFrame:
+        _build_marts(warehouse, [name for name in group if name in MARTS], period)
+        return checkpoint(measure_models(partial(read_model, warehouse), group))
+
+    groups = [partial(finish, group) for group in (views, marts) if group]
+    measurements = union_all(run_together(warehouse.spark, groups))
     check_models(measurements)
     is_view = F.col("model").isin(*VIEWS)
     return measurements.select(

@@ -8,6 +8,7 @@ from chargeatlas.models.staging import STATIONS
 from chargeatlas.operators.joins import lookup
 from chargeatlas.operators.reshape import labelled_rows
 from chargeatlas.sources.stations import PORT_COUNTS
+from chargeatlas.storage.scratch import materialize
 from chargeatlas.storage.tables import VersionedTable
 
 _LOAD_KEY = ("station_id", "_ingested_at")
@@ -30,7 +31,7 @@ def failing_rows(stations: DataFrame, geography: DataFrame) -> DataFrame:
     Repeats are counted by aggregation and looked up, since a window over the id would bring
     all copies of a hot id to one task.
     """
-    repeated = (
+    repeated = materialize(
         stations.where("station_id IS NOT NULL")
         .groupBy(*_LOAD_KEY)
         .agg(F.count("*").alias("copies_in_load"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.labels import compact_number
 from chargeatlas.functions.ratios import rounded_quotient
 from chargeatlas.models.marts import within_regions
+from chargeatlas.operators.reshape import with_overall_scope
 
 # A state with more EVs per station than this counts as underserved.
 GAP_THRESHOLD = 50
@@ -65,17 +66,12 @@ def mean_gap_by_region(adoption: DataFrame, geography: DataFrame) -> DataFrame:
     Every state weighs the same here, unlike in the ratios of sums of the marts and the KPIs.
     """
     gaps = adoption.join(geography.select("state", "region"), "state", "left")
-    # A rollup of no rows has no total, so a row that counts for nothing keeps the nation's.
-    placeholder = adoption.sparkSession.sql("SELECT NULL AS region, NULL AS evs_per_station")
     return (
-        gaps.select("region", "evs_per_station")
-        .unionByName(placeholder)
-        .rollup("region")
+        with_overall_scope(gaps, "region", "nation")
+        .groupBy("scope", "region")
         .agg(
-            F.expr("if(grouping(region) = 1, 'nation', 'region') AS scope"),
             F.count("evs_per_station").alias("states_with_gap"),
             F.avg("evs_per_station").alias("mean_evs_per_station"),
         )
         .where("scope = 'nation' OR region IS NOT NULL")
-        .select("scope", "region", "states_with_gap", "mean_evs_per_station")
     )

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.columns import ColumnOrName
 
 # A quote opens a quoted field only at the field's start; elsewhere it is ordinary text.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 # The records of a larger document are shared out among tasks before they are parsed.
 LARGE_DOCUMENT_BYTES = 16 << 20

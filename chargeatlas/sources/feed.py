@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.sources.stations import type_stations
+from chargeatlas.sources.stations import PARSERS, type_stations
 
 
 def filter_feed(feed: DataFrame, fuel: str = "ELEC", country: str = "US") -> DataFrame:
@@ -17,6 +17,12 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     return type_stations(filter_feed(feed))
 
 
+def identified_records(feed: DataFrame) -> DataFrame:
+    """The domestic electric records with a readable id, which is the only field typed yet."""
+    records = filter_feed(feed).withColumn("station_id", PARSERS["station_id"]("station_id"))
+    return records.where("station_id IS NOT NULL")
+
+
 def identified_feed(feed: DataFrame) -> DataFrame:
     """The typed records that can be followed from day to day because their id is readable."""
-    return typed_feed(feed).where("station_id IS NOT NULL")
+    return type_stations(identified_records(feed))

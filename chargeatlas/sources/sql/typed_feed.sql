@@ -1,11 +1,11 @@
 SELECT * EXCLUDE (fuel_type_code, country) REPLACE (
     try_cast(regexp_extract(station_id, '^ *([+-]?\d+) *$', 1) AS BIGINT) AS station_id,
-    nullif(nullif(try_cast(
+    try_cast(
         regexp_extract(latitude, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE
-    ), 'inf'), '-inf') AS latitude,
-    nullif(nullif(try_cast(
+    ) AS latitude,
+    try_cast(
         regexp_extract(longitude, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE
-    ), 'inf'), '-inf') AS longitude,
+    ) AS longitude,
     try_cast(regexp_extract(ev_level1_evse_num, '^ *([+-]?\d+) *$', 1) AS BIGINT)
         AS ev_level1_evse_num,
     try_cast(regexp_extract(ev_level2_evse_num, '^ *([+-]?\d+) *$', 1) AS BIGINT)

@@ -70,10 +70,12 @@ def read_station_download(spark: SparkSession, path: str, multi_line: bool = Tru
 
 
 def type_stations(records: DataFrame) -> DataFrame:
-    """Convert the text fields. A bad value becomes null and its row stays."""
-    parsed = {name: parse(name) for name, parse in PARSERS.items()}
-    connectors = split_connectors("ev_connector_types")
-    return records.withColumns({**parsed, "ev_connector_types": connectors})
+    """Convert the fields that are still text. A bad value becomes null and its row stays."""
+    types = dict(records.dtypes)
+    converters = {**PARSERS, "ev_connector_types": split_connectors}
+    return records.withColumns(
+        {name: convert(name) for name, convert in converters.items() if types[name] == "string"}
+    )
 
 
 def stamp_ingested(rows: DataFrame, at: datetime | None = None) -> DataFrame:

@@ -104,33 +104,40 @@ def _shortlist(grid: DataFrame, picks: int) -> DataFrame:
 
 def _pick_next(picked: Column, _: Column) -> Column:
     """The picks so far, and the shortlisted cell that covers the most stations beyond them."""
-    covered = F.flatten(picked["block"])
 
-    def offer(cell: Column) -> Column:
-        fresh = F.array_except(cell["block"], covered)
-        loss = F.aggregate(fresh["stations"], F.expr("0L"), lambda total, count: total - count)
-        # The least struct is the greatest gain, then the least cell.
-        return F.struct(loss, cell["cell_y"], cell["cell_x"], fresh)
+    def stations_left_in(cell: Column) -> Column:
+        def covers(pick: Column) -> Column:
+            return F.greatest(*[F.abs(pick[axis] - cell[axis]) for axis in CELL]) <= 1
 
-    best = F.array_min(F.transform("shortlist", offer)).cast(_PICK)
-    return F.when(best["loss"] < 0, F.array_append(picked, best)).otherwise(picked)
+        return F.when(F.exists(picked, covers), 0).otherwise(cell["stations"])
 
+    def offer(cell: Column) -> Column:
+        change = F.aggregate(cell["block"], F.expr("0L"), lambda n, c: n - stations_left_in(c))
+        return F.struct(change.alias("change"), *[cell[axis].alias(axis) for axis in CELL])
 
-_PICK = """struct<loss: bigint, cell_y: int, cell_x: int,
-    block: array<struct<cell_y: int, cell_x: int, stations: bigint>>>"""
+    best = F.array_min(F.transform("shortlist", offer))
+    return F.array_append(picked, best)
 
 
 def propose_sites(grid: DataFrame, picks: int = 25) -> DataFrame:
     """Greedily pick the cells whose blocks hold the most stations with no DC fast nearby.
 
     The whole grid is scored in parallel; only the fixed-size shortlist is then picked from.
+    A pick's ``change`` is what it does to the number of uncovered stations.
     """
     uncovered = grid.where("nearby_open_dc_fast = 0").agg(F.sum("stations")).scalar()
-    turns = F.sequence(F.lit(1), F.lit(picks))
+    no_picks = F.array().cast("array<struct<change: bigint, cell_y: int, cell_x: int>>")
+    picked = F.aggregate(F.sequence(F.lit(1), F.lit(picks)), no_picks, _pick_next)
     return (
         _shortlist(grid, picks)
         .agg(F.collect_list(F.struct(*CELL, "block")).alias("shortlist"))
-        .select(F.posexplode(F.aggregate(turns, F.array().cast(f"array<{_PICK}>"), _pick_next)))
-        .selectExpr("pos + 1 AS pick_no", "col.cell_y", "col.cell_x", "-col.loss AS stations_covered")
-        .withColumn("stations_left", uncovered - F.expr("sum(stations_covered) OVER (ORDER BY pick_no)"))
+        .select(uncovered.alias("uncovered"), F.posexplode(picked).alias("turn", "pick"))
+        .where("pick.change < 0")
+        .selectExpr(
+            "turn + 1 AS pick_no",
+            "pick.cell_y",
+            "pick.cell_x",
+            "-pick.change AS stations_covered",
+            "uncovered + sum(pick.change) OVER (ORDER BY turn) AS stations_left",
+        )
     )

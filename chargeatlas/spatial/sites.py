@@ -10,9 +10,9 @@ from chargeatlas.spatial.grid import is_open_dc_fast
 from chargeatlas.storage.scratch import materialize
 
 
-def _as_points(stations: DataFrame) -> DataFrame:
+def _as_points(stations: DataFrame, *columns: str) -> DataFrame:
     usable = stations.where(is_located() & F.col("station_id").isNotNull())
-    return materialize(usable.withColumnRenamed("station_id", "id"))
+    return materialize(usable.selectExpr("station_id AS id", "latitude", "longitude", *columns))
 
 
 def nearest_dc_fast(stations: DataFrame, radius_km: float = 50.0) -> DataFrame:
@@ -20,10 +20,9 @@ def nearest_dc_fast(stations: DataFrame, radius_km: float = 50.0) -> DataFrame:
 
     Where there is none within the radius, the station stays, with nulls.
     """
-    points = _as_points(stations)
-    slow = points.where("NOT has_dc_fast")
-    nearest = nearest_within(slow, points.where(is_open_dc_fast()), radius_km)
-    return slow.join(nearest, "id", "left").selectExpr(
+    points = _as_points(stations, "state", "status", "has_dc_fast")
+    slow = points.where("NOT has_dc_fast").drop("status", "has_dc_fast")
+    return nearest_within(slow, points.where(is_open_dc_fast()), radius_km).selectExpr(
         "id AS station_id", "state", "nearest_id AS nearest_station_id", "distance_km"
     )
 
@@ -34,12 +33,16 @@ def charging_sites(stations: DataFrame, link_km: float = 0.05) -> DataFrame:
     The source often lists neighbouring posts separately. A site is all the stations that
     chains of short links connect, and is named by its lowest id.
     """
-    members = materialize(chain_groups(_as_points(stations), link_km))
-    sites = members.groupBy("group_id").agg(
+    points = _as_points(stations, "level2_ports", "has_dc_fast")
+    groups = chain_groups(points.select("id", "latitude", "longitude"), link_km)
+    members = materialize(
+        points.join(groups, "id").selectExpr(
+            "id AS station_id", "group_id AS site_id", "level2_ports", "has_dc_fast"
+        )
+    )
+    sites = members.groupBy("site_id").agg(
         F.count("*").alias("site_stations"),
         F.sum("level2_ports").alias("site_level2_ports"),
         F.bool_or("has_dc_fast").alias("site_has_dc_fast"),
     )
-    return lookup(members.select("id", "group_id"), sites, ["group_id"]).withColumnsRenamed(
-        {"id": "station_id", "group_id": "site_id"}
-    )
+    return lookup(members.select("station_id", "site_id"), sites, ["site_id"])

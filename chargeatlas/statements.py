@@ -12,6 +12,10 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> list[str]:
+    return sorted(_FILES)
+
+
 def statement(name: str) -> str:
     """A self-contained query over the input tables that states the named result."""
     bodies: dict[str, str] = {}

@@ -44,7 +44,8 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into Parquet, kept until the application ends.
 
-    For large results: unlike a checkpoint, readers prune its columns and know its true size.
+    Unlike with a checkpoint, readers prune its columns and Spark knows its true size. So a join
+    broadcasts it if it is small, without shuffling the other side first, and otherwise does not.
     """
     return _write_and_read(rows, scratch_space(rows.sparkSession).new_subfolder("rows"))
 

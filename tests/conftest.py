@@ -4,8 +4,9 @@ import time
 import pytest
 
 from chargeatlas.session import start_session
-
-pytest.register_assert_rewrite("tests.support")
+from chargeatlas.storage.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 # Collected timestamps come back in the zone of this process.
 os.environ["TZ"] = "UTC"
@@ -32,3 +33,18 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse")).create()
