@@ -32,7 +32,7 @@ _OPTIONS = {
     "--registration-year": {"type": int, "default": DEFAULT_PERIOD.registration_year},
     "--vintage": {"type": int, "required": True, "help": "year that the answers are for"},
     "--every": {"help": "batch interval such as '10 minutes'; without it, catch up and end"},
-    "--batch-size": {"default": "512g", "help": "most input that one batch takes"},
+    "--batch-gib": {"type": int, "default": 512, "help": "most input that one batch takes"},
     "--output": {"help": "new folder for the result as Parquet; without it, show the first rows"},
     "--only": {"action": "store_true", "help": "read the models' inputs as they are stored"},
     "path": {"help": "file, folder or pattern"},
@@ -135,7 +135,7 @@ def stream(args: Arguments) -> None:
     """Follow the station feed with one of the streaming jobs."""
     warehouse = _warehouse(args)
     feed = stream_table(
-        warehouse.spark, args.data, "station_feed", maxBytesPerTrigger=args.batch_size
+        warehouse.spark, args.data, "station_feed", maxBytesPerTrigger=args.batch_gib << 30
     )
     start = {
         "refresh": partial(refresh.refresh_on_arrival, period=_period(args)),
@@ -176,7 +176,7 @@ _COMMANDS = {
     "export": (export, (*_WAREHOUSE, "--site")),
     "validate": (validate, _WAREHOUSE),
     "archive": (archive, (*_WAREHOUSE, "--data")),
-    "stream": (stream, ("stream", *_WAREHOUSE, "--data", *_PERIOD, "--every", "--batch-size")),
+    "stream": (stream, ("stream", *_WAREHOUSE, "--data", *_PERIOD, "--every", "--batch-gib")),
     "query": (query, ("query", "--data", "--output")),
     "list": (list_queries, ()),
 }

@@ -1,11 +1,14 @@
 """Kinds of city network, learned by k-means from size, DC fast share and ports per station."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.storage.scratch import materialize
+from chargeatlas.session import run_together
+from chargeatlas.storage.scratch import checkpoint, materialize
 
 _FEATURES = {
     "log_stations": "ln(total_stations)",
@@ -13,15 +16,17 @@ _FEATURES = {
     "l2_per_station": "total_level2_ports / total_stations",
 }
 
-_CITIES_PER_TASK = 1_000_000
-_SEED = 1
+_PROFILES_PER_TASK = 200_000
+
+# K-means can settle on a poor grouping, so the best of several starts is kept.
+_SEEDS = (1, 2, 3)
 
 
 def _standardized(cities: DataFrame) -> tuple[Column, int]:
-    """The features scaled to mean 0 and deviation 1, and the number of cities."""
+    """The features scaled to mean 0 and deviation 1, and the number of distinct profiles."""
     # Single precision hides the last digits of a sum, which vary with the order of the rows.
     moments = [f"array(float(avg({name})), float(stddev_pop({name})))" for name in _FEATURES]
-    count, *scales = cities.selectExpr("count(*)", *moments).first()
+    count, *scales = cities.selectExpr(f"count(DISTINCT {', '.join(_FEATURES)})", *moments).first()
     scaled = [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(_FEATURES, scales, strict=True)
@@ -29,6 +34,14 @@ def _standardized(cities: DataFrame) -> tuple[Column, int]:
     return array_to_vector(F.array(*scaled)), count
 
 
+def _best_model(profiles: DataFrame, segments: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=0.01).fit(profiles)
+
+    models = run_together(profiles.sparkSession, [partial(fit, seed) for seed in _SEEDS])
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def segment_cities(by_city: DataFrame, segments: int = 5) -> DataFrame:
     """Each named city with its features and its segment, numbered from small networks to hubs.
 
@@ -38,20 +51,22 @@ def segment_cities(by_city: DataFrame, segments: int = 5) -> DataFrame:
     """
     features = [f"{expression} AS {name}" for name, expression in _FEATURES.items()]
     cities = materialize(by_city.where("city != ''").selectExpr("state", "city", *features))
-    vector, count = _standardized(cities)
-    if count == 0:
-        return cities.withColumn("segment", F.lit(1))
+    vector, profile_count = _standardized(cities)
+    if profile_count <= segments:
+        profile = F.struct(*_FEATURES)
+        in_order = cities.agg(F.sort_array(F.collect_set(profile))).scalar()
+        return cities.withColumn("segment", F.array_position(in_order, profile).cast("int"))
 
-    profiles = (
+    profiles = checkpoint(
         cities.groupBy(*_FEATURES)
         .count()
-        .repartition(1 + count // _CITIES_PER_TASK, F.xxhash64(*_FEATURES))
+        .repartition(1 + profile_count // _PROFILES_PER_TASK, F.xxhash64(*_FEATURES))
         .sortWithinPartitions(*_FEATURES)
         .withColumn("features", vector)
     )
-    model = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=50, tol=0.01).fit(profiles)
+    model = _best_model(profiles, segments)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([1 + sorted(centres).index(centre) for centre in centres])
     return model.transform(cities.withColumn("features", vector)).select(
-        *cities.columns, numbers[F.col("prediction")].alias("segment")
+        *cities.columns, F.get(numbers, "prediction").alias("segment")
     )

@@ -18,18 +18,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
 
 def as_of_join(
-    targets: DataFrame,
-    series: DataFrame,
-    time: str,
-    key: Sequence[str],
-    name: str,
-    forward: bool = False,
+    targets: DataFrame, series: DataFrame, time: str, key: Sequence[str], name: str
 ) -> DataFrame:
     """Add to each target, as the struct ``name``, the last ``series`` row at or before its time.
 
-    With ``forward``, it is the first at or after. Without such a row the struct is null. Both
-    sides are sorted together per key, so no rows are paired. That suits series that are already
-    aggregated: ``series`` must have at most one row per key and time.
+    Without such a row the struct is null. Both sides are sorted together per key, so no rows
+    are paired. That suits aggregated series, with at most one row per key and time.
     """
     points = series.where(F.col(time).isNotNull()).select(
         *key, time, F.struct(*series.columns).alias("_point")
@@ -37,7 +31,7 @@ def as_of_join(
     is_target = F.col("_point").isNull()
     so_far = (
         Window.partitionBy(*key)
-        .orderBy(F.desc_nulls_first(time) if forward else time, is_target)
+        .orderBy(time, is_target)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (

@@ -26,13 +26,10 @@ def reconcile_totals(
         F.count("*").alias("total_stations"),
         *[F.count_if(condition).alias(name) for name, condition in by_date.items()],
     )
-    inputs = (
-        geography.select("state", "state_fips", "region")
+    return (
+        counts.join(geography.select("state", "state_fips", "region"), "state", "full")
         .join(state_population(population, geography), "state", "left")
         .join(state_registrations(registrations, period), "state", "left")
-    )
-    return (
-        counts.join(inputs, "state", "full")
         .fillna(0, ["total_stations", *by_date])
         .selectExpr(
             "state",

@@ -11,7 +11,7 @@ from chargeatlas.sources.stations import CSV_HEADERS
 from tests.support import at
 
 STATES = ["AA", "AA", "AA", "BB", "BB", "CC", "DD", "EE", "FF", "aa", " AA", "TT", "", None]
-CITIES = ["Oak", " oak ", "OAK", "Oak\t", "Élan", "Élan", "Ash", "Elm", "東京", " ", "", None]
+CITIES = ["Oak", " oak ", "OAK", "Oak\t", "Élan", "E\N{COMBINING ACUTE ACCENT}lan", "Ash", "Elm", "東京", " ", "", None]
 NAMES = ["Depot", "Depot", 'The "Hub", East', "Back\\slash\\", "Two\nlines", "a\r\nb", " ", "", None]
 LOAD_TIMES = [at(1), at(1), at(1), at(2), None]
 
@@ -65,7 +65,7 @@ TEXT_VALUES = {
     "ev_level1_evse_num": _COUNTS,
     "ev_level2_evse_num": _COUNTS,
     "ev_dc_fast_num": _COUNTS,
-    "ev_connector_types": ["J1772", " CCS\tCCS  TESLA ", "ccs", "CCS X", " ", "", None],
+    "ev_connector_types": ["J1772", " CCS\tCCS  TESLA ", "ccs", "CCS\xa0X", " ", "", None],
     "status_code": ["E", "E", "P", "T", "X", "Y", "", None],
     "open_date": ["2020-01-05", " 2024-02-29 ", "2023-02-30", "2024", "2024-1-5", "TBD", "", None],
     "updated_at": [

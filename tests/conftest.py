@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many short queries, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = start_session("local[*]", settings)

@@ -3,6 +3,8 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -76,14 +78,54 @@ def run_sql(sql, data_dir):
         return database.sql(sql).to_arrow_table()
 
 
+def stated_rows(name, data_dir):
+    """The result of a named SQL statement, as dicts."""
+    return run_sql(statement(name), data_dir).to_pylist()
+
+
+def table_rows(data_dir, name):
+    """An input table, as dicts."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def _assert_same(actual, expected):
+    assert len(actual) == len(expected)
+    for got, wanted in zip(actual, expected):
+        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
 def assert_matches_statement(result, name, data_dir):
     """Check a DataFrame's column names, types and rows against the named SQL statement."""
     actual, expected = result.toArrow(), run_sql(statement(name), data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+    _assert_same(_sorted_rows(actual), _sorted_rows(expected))
+
+
+def assert_rows(result, expected):
+    """Check a DataFrame's rows, in any order, against tuples or against dicts with its columns."""
+    columns = result.columns
+    rows = [tuple(row[c] for c in columns) if isinstance(row, dict) else row for row in expected]
+    assert all(len(row) == len(columns) for row in rows)
+    _assert_same(rows_of(result), sorted(rows, key=_sort_key))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner, step, after_calls=0):
+    """Make the function ``step`` of a module or class fail once it has run so many times."""
+    original, calls = getattr(owner, step), count()
+
+    def stop(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(owner, step, stop):
+        yield
 
 
 def physical_plan(result):

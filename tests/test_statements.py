@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chargeatlas.queries import all_queries
@@ -17,11 +19,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because each keeps barely one core busy."""
+
+    def compare(name, folder):
+        assert_matches_statement(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_statement(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(
