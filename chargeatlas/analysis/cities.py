@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeatlas.functions.ratios import growth_percent, percent
+from chargeatlas.functions.ratios import growth_percent, ratio_of_sums
 from chargeatlas.models.marts import in_timeline
 from chargeatlas.operators.series import running_total, year_before
 from chargeatlas.period import DEFAULT_PERIOD, Period
@@ -19,16 +19,13 @@ def geography_rollup(by_city: DataFrame, geography: DataFrame) -> DataFrame:
     return (
         by_city.join(geography.select("state", "region"), "state", "left")
         .rollup("region", "state", "city")
-        .agg(F.expr(grain), *[F.sum(name).alias(name) for name in sums])
-        .select(
-            "grain",
-            "region",
-            "state",
-            "city",
-            *sums,
-            percent("stations_with_dc_fast", "total_stations").alias("dc_fast_pct"),
-            F.try_divide("total_level2_ports", "total_stations").alias("l2_per_station"),
+        .agg(
+            F.expr(grain),
+            *[F.sum(name).alias(name) for name in sums],
+            ratio_of_sums("stations_with_dc_fast", "total_stations", 100).alias("dc_fast_pct"),
+            ratio_of_sums("total_level2_ports", "total_stations").alias("l2_per_station"),
         )
+        .select("grain", "region", "state", "city", *sums, "dc_fast_pct", "l2_per_station")
     )
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.ratios import percent
-from chargeatlas.models.marts import evs_per_station, per_100k
+from chargeatlas.models.marts import evs_per_station, per_100k, state_registrations, usable_ports
 from chargeatlas.models.staging import POPULATION
 from chargeatlas.operators.joins import as_of_join
+from chargeatlas.operators.ranking import position
 from chargeatlas.operators.series import running_total
+from chargeatlas.period import DEFAULT_PERIOD, Period
 from chargeatlas.reports.kpis import GAP_THRESHOLD
 from chargeatlas.reports.rankings import gap_rank
 
@@ -62,3 +64,27 @@ def stations_needed(adoption: DataFrame, target: int = GAP_THRESHOLD) -> DataFra
         .withColumn("stations_needed", F.expr("greatest(stations_required - total_stations, 0)"))
         .withColumn("shortfall_share_pct", percent("stations_needed", all_needed))
     )
+
+
+def port_gap(
+    stations: DataFrame, registrations: DataFrame, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """The states ranked by EVs per open port, beside their rank by EVs per station.
+
+    The published gap counts a planned post like an open hub. ``places_worse`` is how far a state
+    moves up the ranking when only the ports that can be used today count.
+    """
+    open_ports = F.when(F.col("status") == "Open", usable_ports()).otherwise(0)
+    # A state without any open port has no ratio and is the worst served.
+    by_ports = [F.desc_nulls_first("evs_per_open_port"), "state"]
+    return (
+        stations.groupBy("state")
+        .agg(F.count("*").alias("total_stations"), F.sum(open_ports).alias("open_ports"))
+        .join(state_registrations(registrations, period).drop("registration_year"), "state")
+        .where("ev_count IS NOT NULL")
+        .withColumn("evs_per_station", evs_per_station())
+        .withColumn("evs_per_open_port", evs_per_station(stations="open_ports"))
+        .withColumn("station_gap_rank", position([F.desc("evs_per_station"), "state"]))
+        .withColumn("port_gap_rank", position(by_ports))
+        .withColumn("places_worse", F.expr("station_gap_rank - port_gap_rank"))
+    )

@@ -6,6 +6,7 @@ from chargeatlas.analysis import cities, gaps, registrations, sketches
 from chargeatlas.analysis.connectors import connector_mix
 from chargeatlas.analysis.spellings import resolve_spellings
 from chargeatlas.models import queries as models
+from chargeatlas.period import session_period
 from chargeatlas.sources.tables import read_table
 
 
@@ -24,6 +25,16 @@ def stations_needed_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.stations_needed(models.adoption_vs_infrastructure(spark, data_dir))
 
 
+def port_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap ranking by EVs per open port, compared with that by EVs per station."""
+    columns = ["state", "status", "level2_ports", "dc_fast_ports"]
+    return gaps.port_gap(
+        models.stg_stations(spark, data_dir, columns),
+        models.stg_registrations(spark, data_dir),
+        session_period(spark),
+    )
+
+
 def registration_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's yearly additions of registered EVs."""
     return registrations.registration_increments(models.stg_registrations(spark, data_dir))
@@ -48,7 +59,7 @@ def city_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_growth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's yearly openings, running totals and growth."""
     stations = models.stg_stations(spark, data_dir, ["state", "city", "has_dc_fast", "open_date"])
-    return cities.city_growth_timeline(stations)
+    return cities.city_growth_timeline(stations, session_period(spark))
 
 
 def resolve_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
-from chargeatlas.history.snapshots import archive_snapshots, stage_snapshots
+from chargeatlas.history.upkeep import update_history
 from chargeatlas.models.graph import MARTS, VIEWS
-from chargeatlas.period import DEFAULT_PERIOD, Period
+from chargeatlas.period import AS_OF_SETTING, DEFAULT_PERIOD, REGISTRATION_YEAR_SETTING, Period
 from chargeatlas.plans import chains, ingest, publish
 from chargeatlas.plans.transform import build_models
 from chargeatlas.quality.validation import validate_stations
@@ -23,6 +22,14 @@ from chargeatlas.streaming import latest, monitors, refresh, transitions
 
 Arguments = argparse.Namespace
 
+_STREAMS = {
+    "refresh": refresh.refresh_on_arrival,
+    "latest": latest.track_latest_stations,
+    "transitions": transitions.track_status_transitions,
+    "updates": monitors.track_daily_updates,
+    "arrivals": monitors.track_feed_arrivals,
+}
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--prefix": {"default": "ev", "help": "prefix of the three database names"},
@@ -38,7 +45,7 @@ _OPTIONS = {
     "path": {"help": "file, folder or pattern"},
     "paths": {"nargs": "+", "help": "files, folders or patterns"},
     "models": {"nargs": "*", "default": [*VIEWS, *MARTS], "help": "all by default"},
-    "stream": {"choices": ["refresh", "latest", "transitions", "updates", "arrivals"]},
+    "stream": {"choices": _STREAMS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name shown by 'list'"},
 }
 _WAREHOUSE = ("--warehouse", "--prefix")
@@ -46,14 +53,15 @@ _PERIOD = ("--as-of", "--registration-year")
 _CHAIN = (*_WAREHOUSE, "--data", "--site", *_PERIOD)
 
 
-def _warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(start_session(), args.warehouse, args.prefix).create()
-
-
 def _period(args: Arguments) -> Period:
     return Period(args.as_of or datetime.now(UTC).date(), args.registration_year)
 
 
+def _warehouse(args: Arguments) -> Warehouse:
+    period = _period(args) if "as_of" in args else None
+    return Warehouse(start_session(), args.warehouse, args.prefix, period).create()
+
+
 def setup(args: Arguments) -> None:
     """Create the layers and the raw tables that are absent."""
     _warehouse(args)
@@ -66,17 +74,17 @@ def adopt(args: Arguments) -> None:
 
 def first_load(args: Arguments) -> None:
     """Load every landed source, build the marts and export the dashboard."""
-    chains.first_load(_warehouse(args), args.data, args.site, _period(args))
+    chains.first_load(_warehouse(args), args.data, args.site)
 
 
 def daily(args: Arguments) -> None:
     """Reload the stations if the source changed, rebuild and publish."""
-    chains.daily_refresh(_warehouse(args), args.data, args.site, _period(args))
+    chains.daily_refresh(_warehouse(args), args.data, args.site)
 
 
 def annual(args: Arguments) -> None:
     """Load the landed registrations and census answers, rebuild and publish."""
-    chains.annual_refresh(_warehouse(args), args.data, args.site, _period(args))
+    chains.annual_refresh(_warehouse(args), args.data, args.site)
 
 
 def load_stations(args: Arguments) -> None:
@@ -108,8 +116,7 @@ def load_geography(args: Arguments) -> None:
 
 def build(args: Arguments) -> None:
     """Publish the staging views, rebuild the marts and test them."""
-    built = build_models(_warehouse(args), args.models, _period(args), not args.only)
-    built.show(truncate=False)
+    build_models(_warehouse(args), args.models, rebuild_inputs=not args.only).show(truncate=False)
 
 
 def export(args: Arguments) -> None:
@@ -124,11 +131,16 @@ def validate(args: Arguments) -> None:
     validate_stations(warehouse.stations.read(), warehouse.geography.read(), quarantine).show()
 
 
-def archive(args: Arguments) -> None:
-    """Stage the feed's snapshots into the archive."""
+def history(args: Arguments) -> None:
+    """Archive the feed's snapshots and update the history tables."""
     warehouse = _warehouse(args)
-    feed = read_table(warehouse.spark, args.data, "station_feed")
-    archive_snapshots(warehouse, stage_snapshots(feed))
+    update_history(warehouse, read_table(warehouse.spark, args.data, "station_feed"))
+
+
+def superseded(args: Arguments) -> None:
+    """Name the folders of earlier table versions, which a retention policy may remove."""
+    for folder in _warehouse(args).superseded():
+        print(folder)
 
 
 def stream(args: Arguments) -> None:
@@ -137,19 +149,15 @@ def stream(args: Arguments) -> None:
     feed = stream_table(
         warehouse.spark, args.data, "station_feed", maxBytesPerTrigger=args.batch_gib << 30
     )
-    start = {
-        "refresh": partial(refresh.refresh_on_arrival, period=_period(args)),
-        "latest": latest.track_latest_stations,
-        "transitions": transitions.track_status_transitions,
-        "updates": monitors.track_daily_updates,
-        "arrivals": monitors.track_feed_arrivals,
-    }[args.stream]
-    start(feed, warehouse, every=args.every).awaitTermination()
+    _STREAMS[args.stream](feed, warehouse, args.every).awaitTermination()
 
 
 def query(args: Arguments) -> None:
     """Run a ready-made query on a data folder."""
-    result = all_queries()[args.query](start_session(), args.data)
+    spark, period = start_session().newSession(), _period(args)
+    spark.conf.set(AS_OF_SETTING, period.as_of.isoformat())
+    spark.conf.set(REGISTRATION_YEAR_SETTING, period.registration_year)
+    result = all_queries()[args.query](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -175,9 +183,10 @@ _COMMANDS = {
     "build": (build, (*_WAREHOUSE, *_PERIOD, "--only", "models")),
     "export": (export, (*_WAREHOUSE, "--site")),
     "validate": (validate, _WAREHOUSE),
-    "archive": (archive, (*_WAREHOUSE, "--data")),
+    "history": (history, (*_WAREHOUSE, "--data")),
+    "superseded": (superseded, _WAREHOUSE),
     "stream": (stream, ("stream", *_WAREHOUSE, "--data", *_PERIOD, "--every", "--batch-gib")),
-    "query": (query, ("query", "--data", "--output")),
+    "query": (query, ("query", "--data", "--output", *_PERIOD)),
     "list": (list_queries, ()),
 }
 

@@ -45,3 +45,8 @@ def growth_percent(current: ColumnOrName, prior: ColumnOrName) -> Column:
     """Growth over ``prior`` in whole percent, halves up; null without a prior figure."""
     gain = (as_column(current) - as_column(prior)) * 100
     return rounded_quotient(gain, prior, 0).cast("bigint")
+
+
+def ratio_of_sums(numerator: ColumnOrName, denominator: ColumnOrName, per: int = 1) -> Column:
+    """An aggregate: a group's unrounded ratio, in which larger members weigh more."""
+    return F.try_divide(F.sum(numerator) * float(per), F.sum(denominator))

@@ -40,3 +40,13 @@ def split_connectors(text: ColumnOrName) -> Column:
 def join_connectors(tokens: ColumnOrName) -> Column:
     """A connector list in the source's notation: tokens separated by single spaces."""
     return F.array_join(tokens, " ")
+
+
+def connectors_to_json(tokens: ColumnOrName) -> Column:
+    """A connector list as a JSON array, for stores without an array type; null gives ``[]``."""
+    return F.coalesce(F.to_json(tokens), F.lit("[]"))
+
+
+def connectors_from_json(text: ColumnOrName) -> Column:
+    """The connector list in a JSON array; null or unreadable text has no tokens."""
+    return F.coalesce(F.from_json(text, "array<string>"), F.array())

@@ -82,7 +82,9 @@ def snapshot_changes(staged: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def version_history(staged: DataFrame, calendar: DataFrame) -> DataFrame:
+def version_history(
+    staged: DataFrame, calendar: DataFrame, columns: tuple[str, ...] = VERSIONED_COLUMNS
+) -> DataFrame:
     """One row per unbroken run of snapshots in which a station is present and unchanged.
 
     ``valid_to`` is exclusive, and null for the versions in the newest snapshot.
@@ -95,7 +97,7 @@ def version_history(staged: DataFrame, calendar: DataFrame) -> DataFrame:
         F.lead(ends_previous).over(timeline)
     )
     return (
-        _with_neighbours(staged, calendar, VERSIONED_COLUMNS)
+        _with_neighbours(staged, calendar, columns)
         .withColumn("starts", F.expr("NOT now <=> before"))
         .where("starts OR leaves")
         .withColumns({"valid_to": valid_to, "version_no": F.count_if("starts").over(timeline)})

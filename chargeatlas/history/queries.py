@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargeatlas.history import changes
+from chargeatlas.history import changes, outages, upkeep
 from chargeatlas.history.backfill import gap_by_snapshot
-from chargeatlas.history.merges import advance_city_mart, upsert_stations
+from chargeatlas.history.merges import advance_city_mart
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models import queries as models
+from chargeatlas.period import session_period
+from chargeatlas.plans.ingest import adopt_raw_tables
 from chargeatlas.sources.feed import identified_records
 from chargeatlas.sources.tables import read_table
-from chargeatlas.storage.warehouse import ANALYTICS, CURATED, Warehouse
+from chargeatlas.storage.warehouse import Warehouse
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,26 +34,35 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored validity periods of each station's place, status and equipment."""
-    history = Warehouse.temporary(spark).table(CURATED, "station_versions")
+    history = Warehouse.temporary(spark).table(*upkeep.VERSIONS)
     history.replace(changes.version_history(_staged(spark, data_dir), _calendar(spark, data_dir)))
     return history.read()
 
 
 def upsert_stations_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of staged stations after the feed has been merged into it."""
-    stations = Warehouse.temporary(spark).table(CURATED, "stations")
-    stations.replace(models.stg_stations(spark, data_dir).where("station_id IS NOT NULL"))
-    upsert_stations(stations, read_table(spark, data_dir, "station_feed"))
-    return stations.read()
+    warehouse = adopt_raw_tables(Warehouse.temporary(spark), data_dir, ["ev_stations"])
+    return upkeep.update_known_stations(warehouse, read_table(spark, data_dir, "station_feed"))
 
 
 def incremental_city_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city mart after every snapshot in turn, with when each city last changed."""
-    mart = Warehouse.temporary(spark).table(ANALYTICS, "daily_stations_by_city")
+    mart = Warehouse.temporary(spark).table(*upkeep.DAILY_CITIES)
     advance_city_mart(mart, _staged(spark, data_dir))
     return mart.read()
 
 
 def backfill_gap_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states' gap ranking at every snapshot, with the daily change in stations."""
-    return gap_by_snapshot(_staged(spark, data_dir), models.stg_registrations(spark, data_dir))
+    registrations = models.stg_registrations(spark, data_dir)
+    return gap_by_snapshot(_staged(spark, data_dir), registrations, session_period(spark))
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which a station was unavailable, how long it lasted and how it ended."""
+    return outages.station_outages(_staged(spark, data_dir), _calendar(spark, data_dir))
+
+
+def port_availability_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's built ports that were in service, over all snapshots."""
+    return outages.port_availability(_staged(spark, data_dir))

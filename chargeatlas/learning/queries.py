@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargeatlas.learning import equipment, trends
 from chargeatlas.learning.segments import segment_cities
 from chargeatlas.models import queries as models
+from chargeatlas.period import session_period
 
 
 def adoption_density_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +15,8 @@ def adoption_density_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_state_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's stations over the next three years, if its growth holds."""
-    return trends.forecast_stations(models.stg_stations(spark, data_dir, ["state", "open_date"]))
+    stations = models.stg_stations(spark, data_dir, ["state", "open_date"])
+    return trends.forecast_stations(stations, session_period(spark))
 
 
 def city_profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ def evs_per_station(evs: str = "ev_count", stations: str = "total_stations") ->
     return scaled_ratio(evs, stations, digits=1)
 
 
+def usable_ports() -> Column:
+    """A station's Level 2 and DC ports. Counts are often missing, so it has at least one."""
+    return F.expr("greatest(greatest(level2_ports, 0) + greatest(dc_fast_ports, 0), 1)")
+
+
 def in_timeline(period: Period) -> Column:
     """Whether a station opened in one of the timeline's years; null if it is undated."""
     return F.col("open_date").between(period.first_day, period.last_day)

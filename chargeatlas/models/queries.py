@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.models import staging
 from chargeatlas.models.graph import derive_mart
+from chargeatlas.period import session_period
 from chargeatlas.sources.tables import read_table
 
 
+def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return derive_mart(name, partial(read_table, spark, data_dir), session_period(spark))
+
+
 def stg_stations(
     spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -29,29 +34,29 @@ def stg_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stations_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """State mart: stations by status, port totals and the first opening day."""
-    return derive_mart("stations_by_state", partial(read_table, spark, data_dir))
+    return _mart(spark, data_dir, "stations_by_state")
 
 
 def stations_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """City mart: station counts and port totals."""
-    return derive_mart("stations_by_city", partial(read_table, spark, data_dir))
+    return _mart(spark, data_dir, "stations_by_city")
 
 
 def stations_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeline mart: yearly and cumulative openings by kind of charger."""
-    return derive_mart("stations_over_time", partial(read_table, spark, data_dir))
+    return _mart(spark, data_dir, "stations_over_time")
 
 
 def ev_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density mart: each state's stations and ports per 100,000 residents."""
-    return derive_mart("ev_density", partial(read_table, spark, data_dir))
+    return _mart(spark, data_dir, "ev_density")
 
 
 def adoption_vs_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap mart: each state's EVs per station and per 100,000 residents."""
-    return derive_mart("adoption_vs_infrastructure", partial(read_table, spark, data_dir))
+    return _mart(spark, data_dir, "adoption_vs_infrastructure")
 
 
 def stations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region mart: stations, residents, EVs and area, with the ratios of their sums."""
-    return derive_mart("stations_by_region", partial(read_table, spark, data_dir))
+    return _mart(spark, data_dir, "stations_by_region")

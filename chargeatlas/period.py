@@ -3,6 +3,11 @@
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import SparkSession
+
+AS_OF_SETTING = "spark.chargeatlas.asOf"
+REGISTRATION_YEAR_SETTING = "spark.chargeatlas.registrationYear"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -27,3 +32,10 @@ class Period:
 
 
 DEFAULT_PERIOD = Period()
+
+
+def session_period(spark: SparkSession) -> Period:
+    """The period of the ready-made queries: that of the session's settings, or the default."""
+    as_of = spark.conf.get(AS_OF_SETTING, DEFAULT_PERIOD.as_of.isoformat())
+    year = spark.conf.get(REGISTRATION_YEAR_SETTING, str(DEFAULT_PERIOD.registration_year))
+    return Period(date.fromisoformat(as_of), int(year))

@@ -2,7 +2,6 @@
 
 import logging
 
-from chargeatlas.period import DEFAULT_PERIOD, Period
 from chargeatlas.plans import ingest
 from chargeatlas.plans.publish import export_dashboard, publish_changes
 from chargeatlas.plans.transform import build_models
@@ -30,9 +29,7 @@ def _load_yearly_sources(warehouse: Warehouse, data_dir: str) -> None:
     run_together(warehouse.spark, loads)
 
 
-def first_load(
-    warehouse: Warehouse, data_dir: str, site_dir: str, period: Period = DEFAULT_PERIOD
-) -> None:
+def first_load(warehouse: Warehouse, data_dir: str, site_dir: str) -> None:
     """Set up the warehouse, load every landed source, build and test the marts, and export."""
     warehouse.create()
     geography = read_table(warehouse.spark, data_dir, "dim_geography")
@@ -42,14 +39,12 @@ def first_load(
         lambda: _load_yearly_sources(warehouse, data_dir),
     ]
     run_together(warehouse.spark, loads)
-    build_models(warehouse, period=period)
+    build_models(warehouse)
     export_dashboard(warehouse, site_dir)
     warehouse.stations.mark(warehouse.stations.current(), _PUBLISHED)
 
 
-def daily_refresh(
-    warehouse: Warehouse, data_dir: str, site_dir: str, period: Period = DEFAULT_PERIOD
-) -> bool:
+def daily_refresh(warehouse: Warehouse, data_dir: str, site_dir: str) -> bool:
     """Load a changed station source, rebuild, test and publish; say if there was work to do.
 
     What is left to do is read from the stored download and not from the gate: after a stop
@@ -60,16 +55,14 @@ def daily_refresh(
     if stored.label != ingest.DOWNLOAD or warehouse.stations.is_marked(stored, _PUBLISHED):
         logger.info("The marts and the dashboard are up to date")
         return False
-    build_models(warehouse, period=period)
+    build_models(warehouse)
     publish_changes(warehouse, site_dir)
     warehouse.stations.mark(stored, _PUBLISHED)
     return True
 
 
-def annual_refresh(
-    warehouse: Warehouse, data_dir: str, site_dir: str, period: Period = DEFAULT_PERIOD
-) -> None:
+def annual_refresh(warehouse: Warehouse, data_dir: str, site_dir: str) -> None:
     """Load the landed registration files and census answers, rebuild, test and publish."""
     _load_yearly_sources(warehouse, data_dir)
-    build_models(warehouse, period=period)
+    build_models(warehouse)
     publish_changes(warehouse, site_dir)

@@ -35,7 +35,10 @@ def adopt_raw_tables(
 
     The stations, the only large one, are read in place until the first load replaces them.
     """
-    yearly = {"ev_registrations": warehouse.registrations, "census_population": warehouse.population}
+    yearly = {
+        "ev_registrations": warehouse.registrations,
+        "census_population": warehouse.population,
+    }
 
     def adopt(name: str) -> None:
         if name in yearly:

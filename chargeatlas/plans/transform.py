@@ -1,22 +1,19 @@
 """The transform job: publish the staging views, rebuild the marts and test them."""
 
 import logging
-from collections.abc import Iterable
-from contextlib import ExitStack
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeatlas.models import staging
 from chargeatlas.models.checks import check_models, measure_models
-from chargeatlas.models.graph import MARTS, VIEWS, with_inputs
+from chargeatlas.models.graph import MARTS, VIEWS, Reader, with_inputs
 from chargeatlas.models.marts import STATION_COLUMNS
-from chargeatlas.operators.reshape import union_all
-from chargeatlas.period import DEFAULT_PERIOD, Period
 from chargeatlas.session import run_together
-from chargeatlas.storage.scratch import checkpoint, materialized
+from chargeatlas.storage.scratch import cached, checkpoint
 from chargeatlas.storage.warehouse import ANALYTICS, CURATED, RAW, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,34 +26,36 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(CURATED if name in VIEWS else RAW, name)
 
 
-def _build_marts(warehouse: Warehouse, names: list[str], period: Period) -> None:
-    """Write the marts, side by side where their inputs allow."""
-    with ExitStack() as scratch:
-        shared = {}
-        if any("stg_stations" in MARTS[name].inputs for name in names):
-            # Reading the view would deduplicate the stations once for each mart.
-            staged = staging.STATIONS.stage(warehouse.stations.read(), STATION_COLUMNS)
-            shared["stg_stations"] = scratch.enter_context(materialized(staged))
+@contextmanager
+def _reader(warehouse: Warehouse, marts: list[str]) -> Iterator[Reader]:
+    """Reads the models for one build, in which the stations are deduplicated only once.
+
+    The cached rows stay partitioned by id, so testing that key needs no shuffle either.
+    """
+    read = partial(read_model, warehouse)
+    if not any("stg_stations" in MARTS[name].inputs for name in marts):
+        yield read
+        return
+    with cached(read("stg_stations").select("station_id", *STATION_COLUMNS)) as stations:
+        yield lambda name: stations if name == "stg_stations" else read(name)
 
-        def read(name: str) -> DataFrame:
-            return shared[name] if name in shared else read_model(warehouse, name)
 
-        def write(name: str) -> None:
-            warehouse.table(ANALYTICS, name).replace(MARTS[name].build(read, period))
-            logger.info("Rebuilt %s", name)
+def _write_marts(warehouse: Warehouse, marts: list[str], read: Reader) -> None:
+    """Write the marts, side by side where their inputs allow."""
+
+    def write(name: str) -> None:
+        warehouse.table(ANALYTICS, name).replace(MARTS[name].build(read, warehouse.period))
+        logger.info("Rebuilt %s", name)
 
-        pending = TopologicalSorter({name: {*names} & {*MARTS[name].inputs} for name in names})
-        pending.prepare()
-        while ready := pending.get_ready():
-            run_together(warehouse.spark, [partial(write, name) for name in ready])
-            pending.done(*ready)
+    pending = TopologicalSorter({name: {*marts} & {*MARTS[name].inputs} for name in marts})
+    pending.prepare()
+    while ready := pending.get_ready():
+        run_together(warehouse.spark, [partial(write, name) for name in ready])
+        pending.done(*ready)
 
 
 def build_models(
-    warehouse: Warehouse,
-    models: Iterable[str] = (*VIEWS, *MARTS),
-    period: Period = DEFAULT_PERIOD,
-    rebuild_inputs: bool = True,
+    warehouse: Warehouse, models: Iterable[str] = (*VIEWS, *MARTS), rebuild_inputs: bool = True
 ) -> DataFrame:
     """Build models, each after its inputs, and test what was published.
 
@@ -66,19 +65,16 @@ def build_models(
     """
     models = list(models)
     names = [name for name in with_inputs(models) if rebuild_inputs or name in models]
-    views = [name for name in names if name in VIEWS]
-    marts = [name for name in names if name in MARTS]
-    for name in views:
+    for name in VIEWS.keys() & names:
         view = VIEWS[name]
         warehouse.publish_view(CURATED, name, view.sql(warehouse.name(RAW, view.source)))
 
-    def finish(group: list[str]) -> DataFrame:
-        _build_marts(warehouse, [name for name in group if name in MARTS], period)
-        return checkpoint(measure_models(partial(read_model, warehouse), group))
-
-    groups = [partial(finish, group) for group in (views, marts) if group]
-    measurements = union_all(run_together(warehouse.spark, groups))
+    marts = [name for name in names if name in MARTS]
+    with _reader(warehouse, marts) as read:
+        _write_marts(warehouse, marts, read)
+        measurements = checkpoint(measure_models(read, names))
     check_models(measurements)
+
     is_view = F.col("model").isin(*VIEWS)
     return measurements.select(
         "model",

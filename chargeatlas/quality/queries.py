@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.models import queries as models
-from chargeatlas.quality import profiles
+from chargeatlas.period import session_period
+from chargeatlas.quality import positions, profiles
+from chargeatlas.quality.preview import preview_load
 from chargeatlas.quality.reconciliation import reconcile_totals
 from chargeatlas.quality.validation import validate_stations
+from chargeatlas.sources.stations import read_station_files, stamp_ingested, type_stations
 from chargeatlas.sources.tables import read_table
+from chargeatlas.storage.scratch import materialize
 from chargeatlas.storage.warehouse import RAW, Warehouse
 
 
@@ -60,4 +64,18 @@ def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         models.stg_registrations(spark, data_dir),
         models.stg_population(spark, data_dir),
         read_table(spark, data_dir, "dim_geography"),
+        session_period(spark),
     )
+
+
+def preview_station_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, what loading the landed download would add, remove and change."""
+    records = read_station_files(read_table(spark, data_dir, "station_files"))
+    download = stamp_ingested(type_stations(records))
+    return preview_load(read_table(spark, data_dir, "ev_stations"), download)
+
+
+def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations with missing, swapped or implausible coordinates, and their likely position."""
+    columns = ["station_id", "state", "city", "latitude", "longitude"]
+    return positions.misplaced_stations(materialize(models.stg_stations(spark, data_dir, columns)))

@@ -29,15 +29,23 @@ def timeline_scrubber(over_time: DataFrame, first: int = 1998, last: int = 2028)
     )
 
 
+def _growth_series(over_time: DataFrame) -> DataFrame:
+    return over_time.selectExpr(
+        "year", "cumulative_l2_only", "cumulative_dc_fast", "cumulative_stations AS total_stations"
+    )
+
+
+def timeline_until(over_time: DataFrame, year: int) -> DataFrame:
+    """The growth series as the chart shows it with the slider at ``year``."""
+    return _growth_series(over_time).where(F.col("year") <= year)
+
+
 def timeline_reveal_frames(over_time: DataFrame) -> DataFrame:
     """The frames of the animation: for each timeline year, the series up to that year."""
+    series = _growth_series(over_time)
     from_here_on = by_year().rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return over_time.withColumn("shown_in", F.collect_list("year").over(from_here_on)).selectExpr(
-        "explode(shown_in) AS frame_year",
-        "year",
-        "cumulative_l2_only",
-        "cumulative_dc_fast",
-        "cumulative_stations AS total_stations",
+    return series.withColumn("shown_in", F.collect_list("year").over(from_here_on)).select(
+        F.explode("shown_in").alias("frame_year"), *series.columns
     )
 
 

@@ -28,6 +28,11 @@ def nearest_dc_fast_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.nearest_dc_fast(stg_stations(spark, data_dir, grid.STATION_COLUMNS))
 
 
+def fast_charge_access_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each state's slow stations with DC fast charging within 5, 25 and 50 km."""
+    return sites.fast_charge_access(nearest_dc_fast_station(spark, data_dir))
+
+
 def charging_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations joined into physical sites by chains of links of at most 50 metres."""
     return sites.charging_sites(stg_stations(spark, data_dir, grid.STATION_COLUMNS))

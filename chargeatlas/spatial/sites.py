@@ -1,8 +1,11 @@
 """Stations in relation to the stations around them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargeatlas.functions.ratios import percent
 from chargeatlas.functions.sphere import is_located
 from chargeatlas.operators.joins import lookup
 from chargeatlas.operators.proximity import chain_groups, nearest_within
@@ -27,6 +30,23 @@ def nearest_dc_fast(stations: DataFrame, radius_km: float = 50.0) -> DataFrame:
     )
 
 
+def fast_charge_access(nearest: DataFrame, limits_km: Sequence[int] = (5, 25, 50)) -> DataFrame:
+    """Per state, the share of stations without DC fast charging that have it within each limit.
+
+    ``nearest`` is a result of ``nearest_dc_fast`` whose radius covers the limits.
+    """
+    distance, stations = F.col("distance_km"), F.count("*")
+    shares = [
+        percent(F.count_if(distance <= km), stations).alias(f"within_{km}km_pct")
+        for km in limits_km
+    ]
+    return nearest.groupBy("state").agg(
+        stations.alias("slow_stations"),
+        F.count_if(distance.isNull()).alias("out_of_reach"),
+        *shares,
+    )
+
+
 def charging_sites(stations: DataFrame, link_km: float = 0.05) -> DataFrame:
     """Each located station with the physical site it belongs to, and that site's totals.
 

@@ -45,35 +45,43 @@ class Folder:
         with closing(self._file_system.create(self._at(name))) as stream:
             stream.write(text.encode())
 
-    def concatenate(
-        self, name: str, source: "Folder", parts: Sequence[str], head: str, skip: int, tail: str
-    ) -> None:
-        """Write ``head``, the ``parts`` of ``source`` less ``skip`` first bytes, and ``tail``.
+    def join_files(self, parts: Sequence[str], name: str) -> None:
+        """Make the new file ``name`` of the ``parts``, in order, which it may use up.
 
-        The bytes are streamed into a hidden file that is then renamed, so a reader sees either
-        the earlier file or the whole new one.
+        Storage such as HDFS joins them by relinking their blocks. Only where that is not
+        offered are the bytes streamed through this process.
         """
-        draft = self._at(f".{name}.{uuid.uuid4().hex}")
-        copy_bytes = self._hadoop("io.IOUtils").copyBytes
-        with closing(self._file_system.create(draft)) as target:
-            target.write(head.encode())
-            for part in parts:
-                with closing(source._file_system.open(source._at(part))) as stream:
-                    skip -= len(stream.readNBytes(skip))
-                    copy_bytes(stream, target, _COPY_BUFFER_BYTES)
-            target.write(tail.encode())
-        if not self._file_system.rename(draft, self._at(name)):
-            self._rename_over(draft, self._at(name))
+        sources = [p for p in map(self._at, parts) if self._file_system.getFileStatus(p).getLen()]
+        if self._can_concatenate():
+            self.write_note(name)
+            self._file_system.concat(self._at(name), self._java_array(self._path_class, sources))
+            return
+        with closing(self._file_system.create(self._at(name))) as target:
+            for source in sources:
+                with closing(self._file_system.open(source)) as stream:
+                    self._hadoop("io.IOUtils").copyBytes(stream, target, _COPY_BUFFER_BYTES)
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Rename a file into a folder on the same storage, in place of any file of that name."""
+        if not self._file_system.rename(self._at(name), target._at(name)):
+            self._rename_over(self._at(name), target._at(name))
+
+    def _can_concatenate(self) -> bool:
+        is_offered = self._file_system.hasPathCapability(self._at(), "fs.capability.paths.concat")
+        return is_offered and not self._file_system.getFileStatus(self._at()).isEncrypted()
 
     def _rename_over(self, source, target) -> None:
         """Rename on storage such as HDFS, where a plain rename refuses an existing target."""
         rename = self._hadoop("fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
         context = self._hadoop("fs.FileContext").getFileContext(
             self._file_system.getUri(), self._file_system.getConf()
         )
-        context.rename(source, target, options)
+        context.rename(source, target, self._java_array(rename, [rename.OVERWRITE]))
+
+    def _java_array(self, java_class, items: Sequence):
+        array = self.spark.sparkContext._gateway.new_array(java_class, len(items))
+        array[:] = items
+        return array
 
     def new_subfolder(self, purpose: str) -> str:
         """Make a folder with a name of its own, which is removed when the application ends."""

@@ -1,7 +1,7 @@
 """JSON files for a static site: one array of records, or one object, per file.
 
-Executors sort and encode the records; only joining their parts into one file is serial. Each
-record is on a line of its own, so that a large file can be read back in parallel too.
+Executors sort, encode and write the records, and the storage joins their parts into one file.
+Each record is on a line of its own, so that a large file can be read back in parallel too.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
 from chargeatlas.storage.files import Folder
-from chargeatlas.storage.scratch import scratch_space
 
 _DECIMALS = 4
 
@@ -30,26 +29,30 @@ def json_record(rows: DataFrame) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
 
 
-def _write_lines(lines: DataFrame, site: Folder, name: str, head: str, skip: int, tail: str):
-    spark = lines.sparkSession
-    with scratch_space(spark).temporary_subfolder("json") as scratch:
-        written = Folder(spark, f"{scratch}/parts")
-        lines.write.text(written.path, compression="none")
-        parts = [part for part in written.names() if part.startswith("part-")]
-        parts.sort(key=lambda part: (int(part.split("-")[1]), part))
-        site.concatenate(name, written, parts, head, skip, tail)
+def _write_lines(lines: DataFrame, site: Folder, name: str, head: str = "", tail: str = "") -> None:
+    """Put the file together in a hidden folder, so readers see the old one or all of the new."""
+    with site.temporary_subfolder(".draft") as hidden:
+        draft = Folder(site.spark, f"{hidden}/parts")
+        lines.write.option("maxRecordsPerFile", 0).text(draft.path, compression="none")
+        parts = [part for part in draft.names() if part.startswith("part-")]
+        parts.sort(key=lambda part: int(part.split("-")[1]))
+        draft.write_note("head", head)
+        draft.write_note("tail", tail)
+        draft.join_files(["head", *parts, "tail"], name)
+        draft.move(name, site)
 
 
 def write_json_array(rows: DataFrame, order: Sequence[Column], site: Folder, name: str) -> None:
     """Write rows in ``order`` as one JSON array, replacing an earlier file of that name."""
-    # No task knows which record is the first, so all begin with a comma and that one is cut.
-    lines = rows.orderBy(*order).select(F.concat(F.lit(","), json_record(rows)))
-    _write_lines(lines, site, name, head="[", skip=1, tail="]\n")
+    # After a sort, the first row of the first partition is the first of all.
+    separator = F.when(F.monotonically_increasing_id() == 0, "").otherwise(",")
+    lines = rows.orderBy(*order).select(F.concat(separator, json_record(rows)))
+    _write_lines(lines, site, name, head="[", tail="]\n")
 
 
 def write_json_object(row: DataFrame, site: Folder, name: str) -> None:
     """Write a single row as one JSON object, replacing an earlier file of that name."""
-    _write_lines(row.select(json_record(row)), site, name, head="", skip=0, tail="")
+    _write_lines(row.select(json_record(row)), site, name)
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Intermediate results that survive the loss of executors.
 
-They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Those that cut lineage go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 import tempfile
@@ -36,6 +36,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors until the block ends. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

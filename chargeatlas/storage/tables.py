@@ -62,6 +62,10 @@ class VersionedTable:
         self._register(version, schema)
         return self
 
+    def is_new(self) -> bool:
+        """Whether the table has never been replaced."""
+        return self.current() in (None, Version(0))
+
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them after the table is replaced."""
         version = self.current()

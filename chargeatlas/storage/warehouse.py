@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chargeatlas import schemas
+from chargeatlas.period import Period, session_period
+from chargeatlas.storage.files import Folder
 from chargeatlas.storage.scratch import scratch_space
 from chargeatlas.storage.tables import PartitionedTable, VersionedTable, sql_text
 
@@ -19,11 +21,19 @@ class Warehouse:
     """Sources as loaded (raw), cleaned rows (curated) and aggregates (analytics).
 
     Each layer is the database ``PREFIX_LAYER`` stored at ``ROOT/LAYER``. By default the prefix
-    is derived from the root, so several warehouses can share a catalog.
+    is derived from the root, so several warehouses can share a catalog. The marts are built for
+    ``period``, by default that of the session.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str | None = None,
+        period: Period | None = None,
+    ):
         self.spark = spark
+        self.period = period or session_period(spark)
         self.root = root.rstrip("/")
         self.prefix = prefix or f"ev_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
         self._tables: dict[str, VersionedTable] = {}
@@ -79,6 +89,15 @@ class Warehouse:
     def publish_view(self, layer: str, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables' earlier versions. No job ever removes them."""
+        return [
+            folder
+            for layer in LAYERS
+            for table in sorted(Folder(self.spark, f"{self.root}/{layer}").names())
+            for folder in self.table(layer, table).superseded()
+        ]
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress: beside its tables, so the two move together."""
         return f"{self.root}/streams/{stream}"

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargeatlas.models.staging import STATIONS
+from chargeatlas.operators.revision import revise_keys
 from chargeatlas.sources.feed import identified_feed
+from chargeatlas.storage.scratch import materialized
 from chargeatlas.storage.warehouse import CURATED, Warehouse
 from chargeatlas.streaming.sink import batch_label, is_applied, start_stream
 
@@ -47,15 +49,23 @@ def track_latest_stations(
 ) -> StreamingQuery:
     """Keep one stored row per station current as feed records arrive.
 
-    The table is the only state. It is rewritten by each batch, as a download lists every
-    station and so changes every row's counters anyway.
+    The table is the only state. A download lists every station and so changes every row; a
+    batch of stragglers shuffles only its own stations.
     """
     arriving = _summaries(feed)
     table = warehouse.table(CURATED, _TABLE).create(arriving.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not is_applied(table, batch_id):
-            table.replace(_combine(table.read().unionByName(batch)), batch_label(batch_id))
+        if is_applied(table, batch_id):
+            return
+        if table.is_new():
+            table.replace(_combine(batch), batch_label(batch_id))
+            return
+        stored = table.read()
+        with materialized(_combine(batch)) as arrived:
+            summaries = stored.unionByName(arrived)
+            merged = revise_keys(stored, summaries, _combine, arrived.select("station_id"))
+            table.replace(merged, batch_label(batch_id))
 
     return start_stream(arriving, merge, warehouse.stream_checkpoint(_TABLE), every)
 

@@ -1,8 +1,4 @@
-"""Running counts of what the feed delivers.
-
-Both results have a row per day and state or region, so every batch stores them whole, and a
-replayed batch stores the same rows again.
-"""
+"""Running counts of what the feed delivers, with a row per day and state or region."""
 
 from datetime import timedelta
 
@@ -12,44 +8,68 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargeatlas.functions.instants import micros_between, utc_date
 from chargeatlas.models.staging import STATIONS
-from chargeatlas.sources.feed import identified_feed, typed_feed
+from chargeatlas.sources.feed import typed_feed
 from chargeatlas.storage.warehouse import ANALYTICS, Warehouse
-from chargeatlas.streaming.sink import batch_label, start_stream
+from chargeatlas.streaming.sink import BatchLog, batch_label, is_applied, start_stream
 
 DAILY_UPDATES = "daily_updates"
 FEED_ARRIVALS = "feed_arrivals"
 
 
-def daily_updates(feed: DataFrame) -> DataFrame:
-    """Distinct source updates per UTC day and state, however many snapshots repeat them.
+def _as_daily_counts(updates: DataFrame) -> DataFrame:
+    """Each update as the count of a UTC day on which it was its state's only one."""
+    return updates.select(
+        utc_date("updated_at").alias("update_date"),
+        "state",
+        F.expr("1L AS update_count"),
+        F.col("updated_at").alias("first_update_at"),
+        F.col("updated_at").alias("last_update_at"),
+    )
+
 
-    On a stream, every update seen stays in the state store: each snapshot repeats updates that
-    are years old, so no watermark could drop one safely. Use the RocksDB store on a cluster.
-    """
+def add_updates(days: DataFrame, updates: DataFrame) -> DataFrame:
+    """The counts per day and state after some more ``updates``."""
     return (
-        identified_feed(feed)
-        .select("station_id", "state", "updated_at")
-        .where("updated_at IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(utc_date("updated_at").alias("update_date"), "state")
+        days.unionByName(_as_daily_counts(updates))
+        .groupBy("update_date", "state")
         .agg(
-            F.count("*").alias("update_count"),
-            F.min("updated_at").alias("first_update_at"),
-            F.max("updated_at").alias("last_update_at"),
+            F.sum("update_count").alias("update_count"),
+            F.min("first_update_at").alias("first_update_at"),
+            F.max("last_update_at").alias("last_update_at"),
         )
     )
 
 
-def feed_arrivals(
-    feed: DataFrame, geography: DataFrame, late_after: timedelta = timedelta(hours=24)
-) -> DataFrame:
-    """Records, DC fast records and late records per snapshot and region."""
+def track_daily_updates(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Count distinct source updates per day and state, however many snapshots repeat them.
+
+    Every snapshot repeats updates that are years old, so no watermark could forget one. They are
+    remembered in a table rather than in the state store. That needs no executor memory, and
+    lets each task drop its own repeats before the shuffle.
+    """
+    arriving = typed_feed(feed).select("station_id", "state", "updated_at")
+    seen = BatchLog(warehouse, "seen_updates", arriving.schema)
+    days = warehouse.table(ANALYTICS, DAILY_UPDATES).create(_as_daily_counts(arriving).schema)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        if is_applied(days, batch_id):
+            return
+        updates = batch.dropna(subset=["station_id", "updated_at"]).distinct()
+        unseen = seen.add(updates.subtract(seen.before(batch_id)), batch_id)
+        days.replace(add_updates(days.read(), unseen), batch_label(batch_id))
+
+    return start_stream(arriving, count, warehouse.stream_checkpoint(DAILY_UPDATES), every)
+
+
+def state_arrivals(feed: DataFrame, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Records, DC fast records and late records per snapshot and state."""
     is_late = micros_between("snapshot_at", "received_at") > late_after // timedelta(microseconds=1)
     return (
         typed_feed(feed)
         .select("snapshot_at", "received_at", "state", STATIONS.column("has_dc_fast"))
-        .join(geography.select("state", "region"), "state", "left")
-        .groupBy("snapshot_at", "region")
+        .groupBy("snapshot_at", "state")
         .agg(
             F.count("*").alias("record_count"),
             F.count_if("has_dc_fast").alias("dc_fast_records"),
@@ -59,24 +79,30 @@ def feed_arrivals(
     )
 
 
-def _track(totals: DataFrame, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
-    table = warehouse.table(ANALYTICS, name).create(totals.schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch, batch_label(batch_id))
-
-    return start_stream(totals, store, warehouse.stream_checkpoint(name), every, mode="complete")
+def region_arrivals(states: DataFrame, geography: DataFrame) -> DataFrame:
+    """The states' arrivals added up by region, which is null for the states without one."""
+    counts = [F.sum(c).alias(c) for c in ("record_count", "dc_fast_records", "late_records")]
+    return (
+        states.join(geography.select("state", "region"), "state", "left")
+        .groupBy("snapshot_at", "region")
+        .agg(*counts, F.max("last_received_at").alias("last_received_at"))
+    )
 
 
-def track_daily_updates(
+def track_feed_arrivals(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``daily_updates`` of a stream in the analytics table of that name."""
-    return _track(daily_updates(feed), warehouse, DAILY_UPDATES, every)
+    """Keep a stream's arrivals per snapshot and region in the analytics table ``feed_arrivals``.
 
+    The stream counts by state. So no record is joined, and a corrected geography applies to
+    the earlier snapshots too.
+    """
+    states = state_arrivals(feed)
+    schema = region_arrivals(states, warehouse.geography.read()).schema
+    table = warehouse.table(ANALYTICS, FEED_ARRIVALS).create(schema)
 
-def track_feed_arrivals(
-    feed: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``feed_arrivals`` of a stream in the analytics table of that name."""
-    return _track(feed_arrivals(feed, warehouse.geography.read()), warehouse, FEED_ARRIVALS, every)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.replace(region_arrivals(batch, warehouse.geography.read()), batch_label(batch_id))
+
+    checkpoint = warehouse.stream_checkpoint(FEED_ARRIVALS)
+    return start_stream(states, store, checkpoint, every, "complete")

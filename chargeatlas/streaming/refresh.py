@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargeatlas.period import DEFAULT_PERIOD, Period
 from chargeatlas.plans.gate import last_ingested
 from chargeatlas.plans.transform import build_models
 from chargeatlas.schemas import STATION_FIELDS
@@ -30,16 +29,16 @@ def _load_newest(stations: VersionedTable, records: DataFrame, label: str) -> No
     stations.replace(stored.unionByName(rows) if offered == loaded else rows, label)
 
 
-def catch_up_models(warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> None:
+def catch_up_models(warehouse: Warehouse) -> None:
     """Rebuild and test the models, unless that was already done for the stored stations."""
     stored = warehouse.stations.current()
     if not warehouse.stations.is_marked(stored, _BUILT):
-        build_models(warehouse, period=period)
+        build_models(warehouse)
         warehouse.stations.mark(stored, _BUILT)
 
 
 def refresh_on_arrival(
-    feed: DataFrame, warehouse: Warehouse, period: Period = DEFAULT_PERIOD, every: str | None = None
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Load the newest snapshot of each batch and let the marts follow.
 
@@ -49,6 +48,6 @@ def refresh_on_arrival(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(warehouse.stations, batch_id):
             _load_newest(warehouse.stations, batch, batch_label(batch_id))
-        catch_up_models(warehouse, period)
+        catch_up_models(warehouse)
 
     return start_stream(filter_feed(feed), refresh, warehouse.stream_checkpoint("refresh"), every)

@@ -3,9 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chargeatlas.storage.tables import VersionedTable
+from chargeatlas.storage.warehouse import CURATED, Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -33,3 +36,20 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """
     stored = table.current()
     return stored is not None and stored.label == batch_label(batch_id)
+
+
+class BatchLog:
+    """A curated table that grows by one partition per batch. A replay rewrites its own."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+        numbered = StructType([*schema, StructField("batch_id", LongType())])
+        self._table = warehouse.partitioned_table(CURATED, name, numbered, "batch_id").create()
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return them as stored, which is cheap to read again."""
+        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        return self._table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self._table.read().where(F.col("batch_id") < batch_id).drop("batch_id")

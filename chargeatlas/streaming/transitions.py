@@ -7,21 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 from chargeatlas.history.changes import station_timeline
 from chargeatlas.history.snapshots import last_in_snapshot
 from chargeatlas.models.staging import STATIONS
+from chargeatlas.operators.revision import revise_keys
 from chargeatlas.sources.feed import identified_feed
 from chargeatlas.storage.warehouse import CURATED, Warehouse
-from chargeatlas.streaming.sink import batch_label, is_applied, start_stream
+from chargeatlas.streaming.sink import BatchLog, batch_label, is_applied, start_stream
 
 _TABLE = "status_transitions"
 
 
-def status_changes(observations: DataFrame) -> DataFrame:
+def status_changes(records: DataFrame) -> DataFrame:
     """The observations that begin a run of one status, each with the run before it.
 
     A station's first observation is among them, with a null ``from_status``.
     """
     timeline = station_timeline()
     return (
-        observations.withColumn("from_status", F.lag("status").over(timeline))
+        last_in_snapshot(records)
+        .withColumn("from_status", F.lag("status").over(timeline))
         .where("NOT from_status <=> status")
         .select(
             "station_id",
@@ -34,35 +36,41 @@ def status_changes(observations: DataFrame) -> DataFrame:
     )
 
 
+def _revised(runs: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``runs`` of the ``earlier`` records, corrected by those that have just ``arrived``.
+
+    Nothing before the oldest arriving snapshot can change, and the runs sum that time up. So
+    earlier records are read only from that snapshot on, which is usually the newest.
+    """
+    (oldest,) = arrived.select(F.unix_micros(F.min("snapshot_at"))).first()
+    is_open = F.col("snapshot_at") >= F.timestamp_micros(F.lit(oldest))
+    settled = runs.where(~is_open).withColumnRenamed("to_status", "status")
+    recent = earlier.where(is_open).unionByName(arrived)
+    records = recent.unionByName(settled, allowMissingColumns=True)
+    return revise_keys(runs, records, status_changes, arrived.select("station_id"))
+
+
 def track_status_transitions(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the stored transitions right as records arrive, however late.
 
-    Every record is logged, since a late one can alter or withdraw what was found before. But
-    nothing before a batch's oldest snapshot can change, and the stored runs sum that time up.
-    So a batch reads the log only from that snapshot on, which is usually its own.
+    Every record is logged, since a late one can alter or withdraw what was found before.
     """
     arriving = identified_feed(feed).select(
         "station_id", "snapshot_at", "record_id", "state", STATIONS.column("status")
     )
-    logged = arriving.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-    log = warehouse.partitioned_table(CURATED, "status_observations", logged, "batch_id").create()
-    runs = warehouse.table(CURATED, _TABLE).create(status_changes(log.read()).schema)
+    log = BatchLog(warehouse, "status_observations", arriving.schema)
+    runs = warehouse.table(CURATED, _TABLE).create(status_changes(log.before(0)).schema)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         if is_applied(runs, batch_id):
             return
-        log.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-        arrived = log.read().where(F.col("batch_id") == batch_id)
-        (oldest,) = arrived.select(F.unix_micros(F.min("snapshot_at"))).first()
-        if oldest is None:
-            return
-        is_open = F.col("snapshot_at") >= F.timestamp_micros(F.lit(oldest))
-        settled = runs.read().where(~is_open).withColumnRenamed("to_status", "status")
-        recent = last_in_snapshot(log.read().where(is_open))
-        observations = recent.unionByName(settled, allowMissingColumns=True)
-        runs.replace(status_changes(observations), batch_label(batch_id))
+        arrived, label = log.add(batch, batch_id), batch_label(batch_id)
+        if runs.is_new():
+            runs.replace(status_changes(arrived), label)
+        elif not arrived.isEmpty():
+            runs.replace(_revised(runs.read(), log.before(batch_id), arrived), label)
 
     return start_stream(arriving, revise, warehouse.stream_checkpoint(_TABLE), every)
 

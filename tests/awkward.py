@@ -10,9 +10,13 @@ from chargeatlas.schemas import STATION_FIELDS
 from chargeatlas.sources.stations import CSV_HEADERS
 from tests.support import at
 
+BLANKS = [" ", "", None]
 STATES = ["AA", "AA", "AA", "BB", "BB", "CC", "DD", "EE", "FF", "aa", " AA", "TT", "", None]
-CITIES = ["Oak", " oak ", "OAK", "Oak\t", "Élan", "E\N{COMBINING ACUTE ACCENT}lan", "Ash", "Elm", "東京", " ", "", None]
-NAMES = ["Depot", "Depot", 'The "Hub", East', "Back\\slash\\", "Two\nlines", "a\r\nb", " ", "", None]
+CITIES = [
+    *["Oak", " oak ", "OAK", "Oak\t", "Élan", "E\N{COMBINING ACUTE ACCENT}lan"],
+    *["Ash", "Elm", "東京", *BLANKS],
+]
+NAMES = ["Depot", "Depot", 'The "Hub", East', "Back\\slash\\", "Two\nlines", "a\r\nb", *BLANKS]
 LOAD_TIMES = [at(1), at(1), at(1), at(2), None]
 
 GEOGRAPHY = [
@@ -175,11 +179,12 @@ def _polls(chance):
 
 
 _HEADER = "state,state_name,year,ev_count,vehicle_type\n"
+_OTHER_HEADER = "note,vehicle_type,ev_count,year,state_name,state\n"
 REGISTRATION_FILES = [
     (9, "a.csv", at(1), _HEADER + "AA,Alpha,2023,10,ALL\nAA,Alpha,2024,20,ALL\n"),
     (3, "b.csv", at(2), _HEADER + "BB,Beta,2024,1,ALL\n"),
     (4, "b.csv", at(2), _HEADER + '\tbb , ," 2024",+3000\t, all \r\nAA,,2024,-7,ALL\r\n' * 2),
-    (1, "c.csv", at(3), 'note,vehicle_type,ev_count,year,state_name,state\n"a,\nb",ALL,5,2030,G,CC'),
+    (1, "c.csv", at(3), _OTHER_HEADER + '"a,\nb",ALL,5,2030,G,CC'),
     (5, "empty.csv", at(4), ""),
     (6, "header.csv", at(4), _HEADER),
     (7, "narrow.csv", at(4), "state,state_name,year,ev_count\nAA,Alpha,2024,1\n"),

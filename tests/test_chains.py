@@ -56,7 +56,8 @@ def published(site):
 
 
 def file_identities(site):
-    return {path.name: (path.stat().st_ino, path.stat().st_mtime_ns) for path in Path(site).iterdir()}
+    files = {path.name: path.stat() for path in Path(site).iterdir()}
+    return {name: (file.st_ino, file.st_mtime_ns) for name, file in files.items()}
 
 
 def test_models_come_after_their_inputs():
@@ -177,7 +178,9 @@ def test_a_daily_run_without_news_does_nothing(warehouse, awkward_dir, empty_dir
     assert not Path(site).exists()
 
 
-def test_a_second_yearly_run_leaves_the_files_untouched(warehouse, awkward_dir, site, after_loading):
+def test_a_second_yearly_run_leaves_the_files_untouched(
+    warehouse, awkward_dir, site, after_loading
+):
     chains.annual_refresh(adopt_raw_tables(warehouse, awkward_dir), awkward_dir, site)
     identities = file_identities(site)
     chains.annual_refresh(warehouse, awkward_dir, site)

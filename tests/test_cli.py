@@ -44,17 +44,36 @@ def test_a_missing_file_ends_the_command_with_an_error(run, tmp_path):
         run("load-registrations", tmp_path / "absent.csv")
 
 
-def test_commands_on_an_adopted_warehouse(spark, run, tmp_path, awkward_dir):
+def test_commands_on_an_adopted_warehouse(spark, run, tmp_path, awkward_dir, capsys):
     run("adopt", "--data", awkward_dir)
     run("validate")
-    run("archive", "--data", awkward_dir)
+    run("history", "--data", awkward_dir)
     run("stream", "arrivals", "--data", awkward_dir)
-    for table in ("raw.quarantined_stations", "curated.station_snapshots", "analytics.feed_arrivals"):
+    written = ("raw.quarantined_stations", "curated.station_versions", "analytics.feed_arrivals")
+    for table in written:
         assert not spark.table(f"{tmp_path.name}_{table}").isEmpty()
 
+    capsys.readouterr()
+    run("superseded")
+    folders = capsys.readouterr().out.splitlines()
+    assert f"{tmp_path}/warehouse/raw/ev_stations/v000000" in folders
+    assert f"{tmp_path}/warehouse/raw/ev_stations/v000001" not in folders
+
 
 def test_queries_are_listed_and_run(spark, small_data_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     main(["query", "top_states", "--data", small_data_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 15
+
+
+def test_a_query_is_run_for_the_given_period(spark, awkward_dir, tmp_path):
+    options = ["--data", awkward_dir, "--as-of", "2017-05-01", "--registration-year", "2019"]
+    for query in ("stations_over_time", "adoption_vs_infrastructure"):
+        main(["query", query, *options, "--output", str(tmp_path / query)])
+
+    def latest(query, column):
+        return spark.read.parquet(str(tmp_path / query)).agg({column: "max"}).first()[0]
+
+    assert latest("stations_over_time", "year") == 2015
+    assert latest("adoption_vs_infrastructure", "registration_year") == 2019

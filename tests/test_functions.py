@@ -100,7 +100,10 @@ def test_compact_number(spark):
         ),
         (
             parsing.parse_date,
-            {" 2024-02-29": date(2024, 2, 29), "2023-02-29": None, "0000-01-01": None, "2024": None},
+            {
+                " 2024-02-29": date(2024, 2, 29),
+                **dict.fromkeys(["2023-02-29", "0000-01-01", "2024"]),
+            },
         ),
     ],
 )
@@ -108,6 +111,14 @@ def test_text_functions(spark, function, cases):
     check(spark, "a string", function("a"), cases)
 
 
+def test_connector_lists_survive_the_trip_through_json(spark):
+    encoded = text.connectors_to_json(text.split_connectors("a"))
+    check(spark, "a string", encoded, {'CCS "X"': r'["CCS","\"X\""]', None: "[]"})
+    check(spark, "a string", text.connectors_from_json(encoded), {'CCS "X"': ["CCS", '"X"']})
+    check(spark, "a string", text.connectors_from_json("a"), {"[": [], None: []})
+    check(spark, "a array<string>", text.connectors_to_json("a"), {None: "[]"})
+
+
 def test_first_present(spark):
     cases = {("x", "y"): "x", ("", "y"): "y", (None, ""): "", ("", None): None}
     check(spark, "a string, b string", text.first_present("a", "b"), cases)

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chargeatlas.history import merges
-from chargeatlas.history.snapshots import archive_snapshots, stage_snapshots
+from chargeatlas.history import merges, outages, upkeep
+from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models.queries import stg_stations
 from chargeatlas.sources.tables import read_table
 from chargeatlas.storage.warehouse import ANALYTICS, CURATED
@@ -13,6 +13,8 @@ from tests.support import (
     assert_matches_statement,
     assert_rows,
     at,
+    frame,
+    rows_of,
     stated_rows,
     stopping_at,
 )
@@ -51,3 +53,40 @@ def test_the_city_mart_resumes_after_its_last_snapshot(warehouse, feed, awkward_
     assert merges.advance_city_mart(mart, staged) == 3
     assert merges.advance_city_mart(mart, staged) == 0
     assert_matches_statement(mart.read(), "incremental_city_mart", awkward_dir)
+
+
+def test_history_kept_day_by_day_equals_that_of_the_whole_feed(warehouse, feed, awkward_dir):
+    upkeep.update_history(warehouse, feed.where(F.col("snapshot_at") <= at(4)))
+    upkeep.update_history(warehouse, feed.where(F.col("snapshot_at") >= at(4)))
+    statements = {
+        upkeep.CHANGES: "snapshot_changes",
+        upkeep.VERSIONS: "station_version_history",
+        upkeep.DAILY_CITIES: "incremental_city_mart",
+    }
+    for table, name in statements.items():
+        assert_matches_statement(warehouse.read(*table), name, awkward_dir)
+    known = warehouse.read(*upkeep.KNOWN_STATIONS).select("station_id")
+    assert_rows(known, stated_rows("latest_stations", awkward_dir))
+
+
+def test_outages_and_how_they_end(spark):
+    statuses = {"O": "Open", "T": "Temp Unavailable", "P": "Planned"}
+    days_by_station = {1: "OTTOT", 2: "T-TP-", 3: "OOOOO"}
+    staged = frame(
+        spark,
+        "station_id long, snapshot_at timestamp, status string, state string,"
+        " level2_ports long, dc_fast_ports long",
+        [
+            (station, at(day), statuses[code], "AA", station - 1, -1)
+            for station, codes in days_by_station.items()
+            for day, code in enumerate(codes, 1)
+            if code in statuses
+        ],
+    )
+    assert rows_of(outages.station_outages(staged, snapshot_calendar(staged))) == [
+        (1, at(2), at(4), "recovered", 48.0),
+        (1, at(5), None, "ongoing", None),
+        (2, at(1), at(2), "delisted", 24.0),
+        (2, at(3), at(4), "reclassified", 24.0),
+    ]
+    assert_rows(outages.port_availability(staged), [("AA", 3, 2, 17, 5, 100 * 12 / 17)])

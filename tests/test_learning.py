@@ -34,7 +34,8 @@ def test_imputed_ports_beat_the_mean_and_ignore_the_holdout(stations):
         {"holdout_rows": len(holdout), "rmse": error, "train_mean_rmse": baseline}
     )
 
-    altered = stations.withColumn("dc_fast_ports", F.expr(f"dc_fast_ports * if({_IS_HOLDOUT}, 9, 1)"))
+    inflated = F.expr(f"dc_fast_ports * if({_IS_HOLDOUT}, 9, 1)")
+    altered = stations.withColumn("dc_fast_ports", inflated)
     again = equipment.impute_dc_ports(altered.repartition(3)).rows
     columns = ("station_id", "predicted_ports")
     assert rows_of(again, *columns) == rows_of(predictions.rows, *columns)
@@ -128,4 +129,5 @@ def test_segments_of_too_few_cities(spark, sizes, segments):
 )
 def test_degenerate_trends(spark, points, fit):
     states = frame(spark, "ev_adoption_rate double, stations_per_100k double, state string", points)
-    assert_rows(adoption_density_trend(states).select("slope", "r_squared", "underserved"), [fit] * 3)
+    trend = adoption_density_trend(states)
+    assert_rows(trend.select("slope", "r_squared", "underserved"), [fit] * 3)

@@ -76,7 +76,8 @@ def test_density_gap_and_national_figures(spark):
 def test_the_timeline_is_sparse_and_clipped(spark):
     openings = {1999: 4, 2000: 3, 2001: 1, 2002: 15, 2004: 15, 2005: 3, 2006: 9}
     days = [date(year, 12, 31) for year, count in openings.items() for _ in range(count)]
-    stations = staged(spark, [{"station_id": n, "open_date": d} for n, d in enumerate([*days, None])])
+    rows = [{"station_id": n, "open_date": day} for n, day in enumerate([*days, None])]
+    stations = staged(spark, rows)
     over_time = marts.stations_over_time(stations, Period(as_of=date(2005, 1, 1)))
 
     assert rows_of(timeline.yoy_growth(over_time), "year", "total_stations", "yoy_pct") == [
@@ -86,6 +87,7 @@ def test_the_timeline_is_sparse_and_clipped(spark):
         (2004, 34, None),
         (2005, 37, 9),
     ]
+    assert rows_of(timeline.timeline_until(over_time, 2003))[-1] == (2002, 19, 0, 19)
     slider = rows_of(timeline.timeline_scrubber(over_time, 1999, 2003))
     assert (slider[0], slider[-1]) == ((1999, 2000, None, None), (2003, 2002, 2002, 19))
 

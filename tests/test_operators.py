@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chargeatlas.operators.components import connected_components
 from chargeatlas.operators.diff import compare_rows
 from chargeatlas.operators.joins import as_of_join, lookup
+from chargeatlas.operators.revision import revise_keys
 from tests.support import frame, physical_plan, rows_of, session_settings
 
 
@@ -31,6 +32,23 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize(("most_keys", "untouched_total"), [(3, -1), (2, 10)])
+def test_only_a_few_touched_keys_are_broadcast_and_spare_the_others(
+    spark, most_keys, untouched_total
+):
+    def totals(rows):
+        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+
+    # The stored total of key 1 is wrong on purpose, to show whether it was computed again.
+    stored = frame(spark, "k long, v long", [(1, -1), (2, 20)])
+    inputs = frame(spark, "k long, v long", [(1, 10), (2, 20), (2, 1), (2, 2), (3, 30)])
+    touched = frame(spark, "k long", [(2,), (2,), (3,)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        revised = revise_keys(stored, inputs, totals, touched, most_keys)
+        assert rows_of(revised) == [(1, untouched_total), (2, 23), (3, 30)]
+        assert ("Broadcast" in physical_plan(revised)) == (most_keys == 3)
+
+
 def test_as_of_join(spark):
     series = [("a", 2, "two"), ("a", 5, None), ("a", None, "undated"), ("b", 1, "other")]
     targets = [("a", 1), ("a", 2), ("a", 4), ("a", 4), ("a", 9), ("a", None), ("c", 9)]

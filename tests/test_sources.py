@@ -70,7 +70,8 @@ def test_a_large_download_binds_by_header(spark, tmp_path):
 
 def test_geography_binds_by_header_and_keeps_leading_zeros(spark, tmp_path):
     path = tmp_path / "geography.csv"
-    path.write_bytes(b'region,note,state_fips,area_sq_miles,state,state_name\r\n"",x,01,,AA, A \r\n')
+    header = b"region,note,state_fips,area_sq_miles,state,state_name\r\n"
+    path.write_bytes(header + b'"",x,01,,AA, A \r\n')
     result = read_geography_csv(spark, str(path))
     assert result.schema == schemas.DIM_GEOGRAPHY
     assert rows_of(result) == [("AA", " A ", "01", None, None)]

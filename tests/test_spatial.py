@@ -40,7 +40,8 @@ def distances(points, others):
 
     def unit(rows):
         north, east = np.radians(np.array(rows)[:, 1:].T)
-        return np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)], 1)
+        from_axis = np.cos(north)
+        return np.stack([from_axis * np.cos(east), from_axis * np.sin(east), np.sin(north)], 1)
 
     chords = np.linalg.norm(unit(points)[:, None] - unit(others), axis=2)
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / 2, 1))
@@ -84,7 +85,8 @@ def test_equally_distant_candidates_go_to_the_lowest_id(spark):
 
 def test_no_piece_is_much_larger_than_the_capacity(spark):
     members = grid_members(as_frame(spark, ORIGINS), as_frame(spark, CANDIDATES), 50)
-    sizes = into_pieces(members, 50, nearest=True, capacity=100).groupBy("piece", "is_origin").count()
+    pieces = into_pieces(members, 50, nearest=True, capacity=100)
+    sizes = pieces.groupBy("piece", "is_origin").count()
     largest = dict(rows_of(sizes.groupBy("is_origin").max("count")))
     assert largest[True] <= 100
     assert largest[False] <= 130
@@ -141,7 +143,8 @@ def test_corridor_hops_match_a_plain_search(spark, request, tables):
 
 
 def test_a_corridor_has_no_limit_but_does_not_wrap(spark):
-    stops = [(1.0, -180.0 + 2 * leg, True, "Open") for leg in range(41)] + [(1.0, 180.0, True, "Open")]
+    stops = [(1.0, -180.0 + 2 * leg, True, "Open") for leg in range(41)]
+    stops.append((1.0, 180.0, True, "Open"))
     schema = "latitude double, longitude double, has_dc_fast boolean, status string"
     hops = rows_of(corridor_hops(frame(spark, schema, stops)), "hops")
     assert hops == [*zip(range(41)), (None,)]
@@ -171,7 +174,7 @@ def test_proposals_match_greedy_choice_over_all_cells(spark, request, tables):
 
 def test_the_shortlist_loses_no_pick_around_a_single_peak(spark):
     grid = [
-        {"cell_y": y, "cell_x": x, "stations": 2 ** (30 - abs(y) - abs(x)), "nearby_open_dc_fast": 0}
+        dict(cell_y=y, cell_x=x, stations=2 ** (30 - abs(y) - abs(x)), nearby_open_dc_fast=0)
         for y, x in around((0, 0), 12)
     ]
     schema = "cell_y int, cell_x int, stations long, nearby_open_dc_fast long"

@@ -14,7 +14,8 @@ from tests.support import at, frame, rows_of, session_settings
 
 
 def failing(rows, column):
-    return rows.withColumn(column, F.when(F.rand() < 2, F.raise_error("made-up failure")).cast("long"))
+    failure = F.when(F.rand() < 2, F.raise_error("made-up failure"))
+    return rows.withColumn(column, failure.cast("long"))
 
 
 def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, warehouse):
@@ -102,7 +103,11 @@ def test_json_values(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["rows.json"]
 
 
-def test_a_json_array_keeps_its_order_across_many_parts_and_blocks(spark, tmp_path):
+@pytest.mark.parametrize("storage_joins_files", [True, False])
+def test_a_json_array_keeps_its_order_across_many_parts_and_blocks(
+    spark, tmp_path, monkeypatch, storage_joins_files
+):
+    monkeypatch.setattr(Folder, "_can_concatenate", lambda _: storage_joins_files)
     small_tasks = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.files.maxPartitionBytes": "4096",
@@ -112,10 +117,19 @@ def test_a_json_array_keeps_its_order_across_many_parts_and_blocks(spark, tmp_pa
         json_files.write_json_array(spark.range(3_000), [F.desc("id")], site, "ids.json")
         fields = json_files.read_json_fields(spark, [str(tmp_path / "ids.json")])
         positions = rows_of(fields, "record_no", "number_value")
-    assert json.loads((tmp_path / "ids.json").read_text())[::-1] == [{"id": n} for n in range(3_000)]
+    records = json.loads((tmp_path / "ids.json").read_text())
+    assert records[::-1] == [{"id": n} for n in range(3_000)]
     assert positions == [(n, 3_000 - n) for n in range(1, 3_001)]
 
 
+def test_a_failed_export_leaves_the_published_file_and_nothing_else(spark, tmp_path):
+    site = Folder(spark, str(tmp_path))
+    json_files.write_json_object(spark.range(1), site, "one.json")
+    with pytest.raises(Exception, match="made-up failure"):
+        json_files.write_json_object(failing(spark.range(1), "id"), site, "one.json")
+    assert (site.names(), json.loads(site.read_note("one.json"))) == (["one.json"], {"id": 0})
+
+
 def test_renaming_over_an_existing_file(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.write_note("new", "new text")
