@@ -4,47 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.joins import lookup
+from chargeatlas.operators.tile_search import find_components
 from chargeatlas.storage.scratch import materialize
 
 
-def _with_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each edge's ends under their leaders: the neighbour, or the node itself, hashing lowest."""
-    ends = edges.selectExpr("inline(array((a AS id, b AS other), (b AS id, a AS other)))")
-    leaders = (
-        ends.groupBy("id")
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``id`` with its ``leader``: the neighbour, or the node itself, that hashes lowest."""
+    return (
+        edges.selectExpr("inline(array((a AS id, b AS other), (b AS id, a AS other)))")
+        .groupBy("id")
         .agg(F.expr(f"min_by(other, xxhash64(other, {seed})) AS best"))
         .selectExpr("id", f"if(xxhash64(best, {seed}) < xxhash64(id, {seed}), best, id) AS leader")
     )
-    for end in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end], "inner")
-    return edges
 
 
-def _leaders(step: DataFrame) -> DataFrame:
-    ends = "inline(array((a AS id, a_leader AS leader), (b AS id, b_leader AS leader)))"
-    return step.selectExpr(ends).distinct()
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that are left when every node is replaced by its leader."""
+    for end in ("a", "b"):
+        edges = lookup(edges, leaders.toDF(end, "leader"), [end], "inner")
+        edges = edges.withColumn(end, F.col("leader")).drop("leader")
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, capacity: int = 500_000) -> DataFrame:
     """Each ``id`` in the undirected edges ``(a, b)``, with the least id of its ``component``.
 
     Every step merges the nodes that share a leader, which shrinks any graph by a constant
     factor on average. So even a chain takes only logarithmically many steps, each cheaper than
-    the last, and no component is ever gathered in one place. The hashes affect only the speed.
+    the last, until a task can finish the ``capacity`` edges that are left at most. The hashes
+    affect only the speed. The edges are read more than once.
     """
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        step = materialize(_with_leaders(edges.distinct(), seed=len(steps)))
-        steps.append(step)
-        edges = step.where("a_leader != b_leader").selectExpr(
-            "least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b"
-        )
+    while edges.count() > capacity:
+        steps.append(materialize(_leaders(edges, seed=len(steps))))
+        edges = materialize(_contract(edges, steps[-1]))
+    labels = edges.groupBy().applyInArrow(find_components, "id long, component long")
     if not steps:
-        return edges.limit(0).toDF("id", "component")
-
-    labels = _leaders(steps.pop())
-    for step in reversed(steps):
-        merged = lookup(_leaders(step), labels.toDF("leader", "final"), ["leader"])
-        labels = merged.selectExpr("id", "coalesce(final, leader) AS leader")
-    least = labels.groupBy("leader").agg(F.min("id").alias("component"))
-    return materialize(lookup(labels, least, ["leader"]).drop("leader"))
+        return materialize(labels)
+
+    for leaders in reversed(steps):
+        merged = lookup(leaders, labels.toDF("leader", "component"), ["leader"])
+        labels = merged.selectExpr("id", "coalesce(component, leader) AS component")
+    least = labels.groupBy("component").agg(F.min("id").alias("least"))
+    return materialize(lookup(labels, least, ["component"]).selectExpr("id", "least AS component"))

@@ -6,12 +6,10 @@ what crosses the cuts. Points have a unique ``id``, a ``latitude`` and a ``longi
 read more than once, so materialize them if they are dear to compute.
 """
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.sphere import AXES, cartesian_km
-from chargeatlas.operators import tile_search
 from chargeatlas.operators.components import connected_components
 from chargeatlas.operators.joins import lookup
 from chargeatlas.operators.ranking import first_per_key
@@ -19,9 +17,6 @@ from chargeatlas.operators.tile_search import CUBES_PER_LINK, find_chains, find_
 from chargeatlas.operators.tiles import PIECE_CAPACITY, grid_members, into_pieces
 from chargeatlas.storage.scratch import materialize
 
-# The searches travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(tile_search)
-
 # A cube with more points than this is crowded.
 _CROWD = 32
 
@@ -57,9 +52,9 @@ def nearest_within(
     return first_per_key(per_piece, ["id"], [F.asc_nulls_last("distance_km"), "nearest_id"])
 
 
-def _merge_groups(grouped: DataFrame, ties: DataFrame) -> DataFrame:
+def _merge_groups(grouped: DataFrame, ties: DataFrame, capacity: int) -> DataFrame:
     """Give the groups that the ``ties`` connect the least ``group_id`` among them."""
-    merged = connected_components(ties).toDF("group_id", "component")
+    merged = connected_components(ties, capacity).toDF("group_id", "component")
     return (
         lookup(grouped, merged, ["group_id"])
         .withColumn("group_id", F.coalesce("component", "group_id"))
@@ -78,7 +73,7 @@ def _sparse_groups(points: DataFrame, link_km: float, capacity: int) -> DataFram
         .distinct()
     )
     ties = memberships.where("group_id != least").selectExpr("group_id AS a", "least AS b")
-    return _merge_groups(memberships.where("group_id = least").drop("least"), ties)
+    return _merge_groups(memberships.where("group_id = least").drop("least"), ties, capacity)
 
 
 def _overlooked_ties(
@@ -129,4 +124,4 @@ def chain_groups(points: DataFrame, link_km: float, capacity: int = PIECE_CAPACI
     grouped = lookup(placed, groups.withColumnRenamed("id", "stand_in"), ["stand_in"])
     grouped = materialize(grouped.select(*points.columns, "cube", "group_id"))
     ties = _overlooked_ties(grouped, crowded, link_km, capacity)
-    return _merge_groups(grouped.select("id", "group_id"), materialize(ties.distinct()))
+    return _merge_groups(grouped.select("id", "group_id"), materialize(ties.distinct()), capacity)

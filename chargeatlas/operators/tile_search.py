@@ -1,13 +1,18 @@
-"""The searches that a task runs on one piece of bounded size, over Arrow tables of points."""
+"""The searches that a task runs on one piece of bounded size, given as an Arrow table."""
 
+import sys
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 
 from chargeatlas.functions.sphere import AXES, EARTH_RADIUS_KM
 
+# The searches travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A micrometre, which is far above the rounding error of a position, keeps pruning safe.
 TOLERANCE_KM = 1e-9
 
@@ -15,95 +20,112 @@ TOLERANCE_KM = 1e-9
 # reaches beyond the second cube along an axis.
 CUBES_PER_LINK = 1.75
 
-_MOST_DISTANCES_AT_ONCE = 8192
+# The ways from a cube to those in reach, one of each opposite pair, the shortest first.
+_STEPS = sorted((s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)), key=np.linalg.norm)
+
+_MOST_DISTANCES_AT_ONCE = 50_000
 
 
-def _coordinates(points: pa.Table) -> np.ndarray:
-    """One row per point: x, y, z, latitude and longitude."""
-    return np.column_stack([points[name] for name in (*AXES, "latitude", "longitude")])
+def _columns(points: pa.Table, *names: str) -> np.ndarray:
+    return np.stack([points[name] for name in names])
 
 
 def _great_circle_km(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    north, east = (np.sin(np.radians(end[..., i] - start[..., i]) / 2) ** 2 for i in (3, 4))
-    angle = north + np.cos(np.radians(start[..., 3])) * np.cos(np.radians(end[..., 3])) * east
+    """Haversine distances between two arrays, each of latitudes and longitudes."""
+    north, east = np.sin(np.radians(end - start) / 2) ** 2
+    angle = north + np.cos(np.radians(start[0])) * np.cos(np.radians(end[0])) * east
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(angle, 1)))
 
 
-def _nearest(origins: np.ndarray, candidates: np.ndarray, radius_km: float):
-    """Each origin's first nearest candidate and its distance, exact if within the radius.
+def _closest_pairs(origins: np.ndarray, candidates: np.ndarray, radius_km: float) -> np.ndarray:
+    """Index pairs of each origin and the candidates closest to it in a straight line.
 
     The origins are halved again and again, and each half keeps only the candidates that could
-    be nearest to some point in its bounds (Kanungo et al., IEEE TPAMI 2002).
+    be closest, and within the radius, for a point in its bounds (Kanungo et al., TPAMI 2002).
     """
-    index, km = np.zeros(len(origins), int), np.full(len(origins), np.inf)
-    pending = [(np.arange(len(origins)), np.arange(len(candidates)))]
+    pairs = [np.empty((2, 0), int)]
+    pending = [(np.arange(origins.shape[1]), np.arange(candidates.shape[1]))]
     while pending:
         asking, left = pending.pop()
         if not len(asking) or not len(left):
             continue
-        here, there = origins[asking], candidates[left]
+        here, there = origins.take(asking, 1), candidates.take(left, 1)
         if len(asking) == 1 or len(asking) * len(left) <= _MOST_DISTANCES_AT_ONCE:
-            distances = _great_circle_km(here[:, None], there)
-            index[asking], km[asking] = left[distances.argmin(1)], distances.min(1)
+            squares = sum(np.subtract.outer(*along) ** 2 for along in zip(here, there, strict=True))
+            is_closest = squares <= (np.sqrt(squares.min(1, keepdims=True)) + TOLERANCE_KM) ** 2
+            ones, others = divmod(np.flatnonzero(is_closest), len(left))
+            pairs.append(np.stack([asking[ones], left[others]]))
             continue
-        order = here[:, np.ptp(here[:, :3], axis=0).argmax()].argsort()
-        for half in np.array_split(order, 2):
-            below = here[half, :3].min(0) - there[:, :3]
-            above = there[:, :3] - here[half, :3].max(0)
-            gap = np.linalg.norm(np.maximum(below, above).clip(min=0), axis=1)
-            worst_case = np.linalg.norm(np.minimum(below, above), axis=1).min()
+        widest = here[np.ptp(here, axis=1).argmax()]
+        for half in np.array_split(widest.argsort(), 2):
+            box = here.take(half, 1)
+            below, above = box.min(1, keepdims=True) - there, there - box.max(1, keepdims=True)
+            gap = np.linalg.norm(np.maximum(below, above).clip(min=0), axis=0)
+            worst_case = np.linalg.norm(np.minimum(below, above), axis=0).min()
             pending.append((asking[half], left[gap <= min(worst_case, radius_km) + TOLERANCE_KM]))
-    return index, km
+    return np.concatenate(pairs, axis=1)
 
 
 def find_nearest(piece: pa.Table, radius_km: float) -> pa.Table:
     """The piece's origins with ``nearest_id`` and ``distance_km``, null beyond the radius."""
     origins = piece.filter(piece["is_origin"])
     candidates = piece.filter(pc.invert(piece["is_origin"])).sort_by("id")
-    index, km = _nearest(_coordinates(origins), _coordinates(candidates), radius_km)
-    nearest_id = candidates["id"].take(pa.array(index, mask=km > radius_km))
+    ones, others = _closest_pairs(_columns(origins, *AXES), _columns(candidates, *AXES), radius_km)
+    pair_km = _great_circle_km(
+        _columns(origins, "latitude", "longitude")[:, ones],
+        _columns(candidates, "latitude", "longitude")[:, others],
+    )
+    km, nearest = np.full(len(origins), np.inf), np.full(len(origins), len(candidates))
+    np.minimum.at(km, ones, pair_km)
+    is_best = pair_km == km[ones]
+    np.minimum.at(nearest, ones[is_best], others[is_best])
+
+    nearest_id = candidates["id"].take(pa.array(nearest, mask=km > radius_km))
     origins = origins.append_column("nearest_id", nearest_id)
     return origins.append_column("distance_km", pa.array(km, mask=km > radius_km))
 
 
+def _merge(leaders: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
+    """Merge the groups of each pair of indices. A group's leader is its least index."""
+    while (apart := leaders[ones] != leaders[others]).any():
+        ones, others = leaders[ones[apart]], leaders[others[apart]]
+        np.minimum.at(leaders, np.maximum(ones, others), np.minimum(ones, others))
+        while ((above := leaders[leaders]) != leaders).any():
+            leaders[:] = above
+
+
+def find_components(edges: pa.Table) -> pa.Table:
+    """Each ``id`` in the edges ``(a, b)`` with the least id of its ``component``."""
+    ids, ends = np.unique(_columns(edges, "a", "b").ravel(), return_inverse=True)
+    leaders = np.arange(len(ids))
+    _merge(leaders, *ends.reshape(2, -1))
+    return pa.table({"id": ids, "component": ids[leaders]})
+
+
 def find_chains(piece: pa.Table, link_km: float) -> pa.Table:
     """Each ``id`` of the piece with the lowest ``group_id`` that its links reach in the piece.
 
-    It is cubes that are joined. Their points are compared only if their first points are too
-    far apart and no other chain has joined the two yet.
+    A cube's points start as one group. Each point then tries the points of every cube in reach
+    in turn, until it is in their group. That is quick as long as no cube is crowded.
     """
     ids, rows = np.unique(piece["id"], return_index=True)
-    points = _coordinates(piece)[rows]
-    corners = np.floor(points[:, :3] * CUBES_PER_LINK / link_km).astype(np.int64)
-    corners -= corners.min(0) - 2
-    shape = corners.max(0) + 3
-    cubes, first, cube_of = np.unique(
-        np.ravel_multi_index(corners.T, shape), return_index=True, return_inverse=True
-    )
-    by_cube = points[cube_of.argsort()]
-    starts = np.concatenate([[0], np.bincount(cube_of).cumsum()])
-    leaders = np.arange(len(cubes))
-
-    def leader(cube: int) -> int:
-        while leaders[cube] != cube:
-            leaders[cube] = leaders[leaders[cube]]
-            cube = leaders[cube]
-        return cube
-
-    def touch(*two: int) -> bool:
-        _, km = _nearest(*[by_cube[starts[cube] : starts[cube + 1]] for cube in two], link_km)
-        return km.min() <= link_km
-
-    steps = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    for dx, dy, dz in sorted(steps, key=np.linalg.norm):
+    degrees = _columns(piece, "latitude", "longitude")[:, rows]
+    corners = np.floor(_columns(piece, *AXES)[:, rows] * CUBES_PER_LINK / link_km).astype(np.int64)
+    corners -= corners.min(1, keepdims=True) - 2
+    shape = corners.max(1) + 3
+    cubes, first, cube_of, sizes = np.unique_all(np.ravel_multi_index(corners, shape))
+    by_cube, starts = cube_of.argsort(), sizes.cumsum() - sizes
+
+    leaders = first[cube_of]
+    for dx, dy, dz in _STEPS:
         wanted = cubes + (dx * shape[1] + dy) * shape[2] + dz
         found = np.searchsorted(cubes, wanted).clip(max=len(cubes) - 1)
-        ones = np.flatnonzero(cubes[found] == wanted)
-        is_near = _great_circle_km(points[first[ones]], points[first[found[ones]]]) <= link_km
-        for one, other, near in zip(ones, found[ones], is_near, strict=True):
-            kept, merged = sorted((leader(one), leader(other)), key=first.__getitem__)
-            if kept != merged and (near or touch(one, other)):
-                leaders[merged] = kept
-    while (leaders[leaders] != leaders).any():
-        leaders = leaders[leaders]
-    return pa.table({"id": ids, "group_id": ids[first[leaders[cube_of]]]})
+        ones, turn = np.flatnonzero((cubes[found] == wanted)[cube_of]), 0
+        while len(ones):
+            tried = found[cube_of[ones]]
+            goes_on = (turn < sizes[tried]) & (leaders[ones] != leaders[first[tried]])
+            ones, others = ones[goes_on], by_cube[starts[tried[goes_on]] + turn]
+            is_linked = _great_circle_km(degrees[:, ones], degrees[:, others]) <= link_km
+            _merge(leaders, ones[is_linked], others[is_linked])
+            turn += 1
+    return pa.table({"id": ids, "group_id": ids[leaders]})

@@ -13,7 +13,7 @@ from chargeatlas.models.checks import check_models, measure_models
 from chargeatlas.models.graph import MARTS, VIEWS, Reader, with_inputs
 from chargeatlas.models.marts import STATION_COLUMNS
 from chargeatlas.session import run_together
-from chargeatlas.storage.scratch import cached, checkpoint
+from chargeatlas.storage.scratch import checkpoint, materialized
 from chargeatlas.storage.warehouse import ANALYTICS, CURATED, RAW, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,15 +28,12 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
 
 @contextmanager
 def _reader(warehouse: Warehouse, marts: list[str]) -> Iterator[Reader]:
-    """Reads the models for one build, in which the stations are deduplicated only once.
-
-    The cached rows stay partitioned by id, so testing that key needs no shuffle either.
-    """
+    """Reads the models for one build. Its marts and tests share one pass over the station view."""
     read = partial(read_model, warehouse)
     if not any("stg_stations" in MARTS[name].inputs for name in marts):
         yield read
         return
-    with cached(read("stg_stations").select("station_id", *STATION_COLUMNS)) as stations:
+    with materialized(read("stg_stations").select("station_id", *STATION_COLUMNS)) as stations:
         yield lambda name: stations if name == "stg_stations" else read(name)
 
 

@@ -76,8 +76,8 @@ def test_rows_are_compared_as_multisets(spark):
     assert rows_of(compare_rows(new, old)) == [("a", 3, 2, 0), ("b", 0, 0, 1), (None, 1, 0, 0)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_connected_components(spark, seed):
+@pytest.mark.parametrize(("seed", "capacity"), [(1, 0), (2, 0), (1, 50), (2, 10_000)])
+def test_connected_components(spark, seed, capacity):
     ids = random.Random(seed).sample(range(-1_000, 1_000), 700)
     chain, star, ring = ids[:400], ids[400:690], ids[690:699]
     edges = [
@@ -87,4 +87,5 @@ def test_connected_components(spark, seed):
         (ids[-1], ids[-1]),
     ]
     expected = [(node, min(part)) for part in (chain, star, ring, ids[-1:]) for node in part]
-    assert rows_of(connected_components(frame(spark, "a long, b long", edges))) == sorted(expected)
+    found = connected_components(frame(spark, "a long, b long", edges), capacity)
+    assert rows_of(found) == sorted(expected)
