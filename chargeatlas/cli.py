@@ -154,7 +154,9 @@ def stream(args: Arguments) -> None:
 
 def query(args: Arguments) -> None:
     """Run a ready-made query on a data folder."""
-    spark, period = start_session().newSession(), _period(args)
+    # The databases of a temporary warehouse must not be left behind in a shared metastore.
+    spark = start_session(settings={"spark.sql.catalogImplementation": "in-memory"}).newSession()
+    period = _period(args)
     spark.conf.set(AS_OF_SETTING, period.as_of.isoformat())
     spark.conf.set(REGISTRATION_YEAR_SETTING, period.registration_year)
     result = all_queries()[args.query](spark, args.data)

@@ -31,6 +31,7 @@ def update_history(warehouse: Warehouse, feed: DataFrame) -> None:
     """Archive the feed's snapshots and update the tables that follow from the archive.
 
     The feed need hold only the snapshots that are new or corrected, but each of those whole.
+    The city mart only moves forward, so it shows a correction with the next new snapshot.
     Running the job again, also after a stop, doubles nothing.
     """
     archive = archive_snapshots(warehouse, stage_snapshots(feed))

@@ -56,16 +56,17 @@ def build_models(
 ) -> DataFrame:
     """Build models, each after its inputs, and test what was published.
 
-    With ``rebuild_inputs`` off, models that are not named are read as they are stored, which
+    With ``rebuild_inputs`` off, marts that are not named are read as they are stored, which
     spares a pass over the stations when only a yearly source has changed. Returns one row of
     measurements per model, or raises ``ModelCheckError``.
     """
     models = list(models)
-    names = [name for name in with_inputs(models) if rebuild_inputs or name in models]
-    for name in VIEWS.keys() & names:
+    needed = with_inputs(models)
+    for name in VIEWS.keys() & needed:
         view = VIEWS[name]
         warehouse.publish_view(CURATED, name, view.sql(warehouse.name(RAW, view.source)))
 
+    names = [name for name in needed if rebuild_inputs or name in models]
     marts = [name for name in names if name in MARTS]
     with _reader(warehouse, marts) as read:
         _write_marts(warehouse, marts, read)

@@ -27,6 +27,11 @@ class Folder:
     def _at(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def location(self) -> str:
+        """The full path with its scheme. The catalog would resolve a relative one differently."""
+        return self._file_system.makeQualified(self._at()).toString()
+
     def has(self, name: str = "") -> bool:
         return self._file_system.exists(self._at(name))
 

@@ -84,7 +84,7 @@ class VersionedTable:
     def link(self, path: str, schema: StructType) -> None:
         """Make existing Parquet data the table's content, without copying or ever changing it."""
         version = self._next()
-        self._folder.write_note(f"{version}/{_LINK}", path)
+        self._folder.write_note(f"{version}/{_LINK}", Folder(self.spark, path).location)
         self._folder.write_note(f"{version}/{_COMPLETE}")
         self._register(version, schema)
 
@@ -113,7 +113,7 @@ class VersionedTable:
             return
         link = f"{version}/{_LINK}"
         is_link = self._folder.has(link)
-        path = self._folder.read_note(link) if is_link else f"{self._folder.path}/{version}"
+        path = self._folder.read_note(link) if is_link else f"{self._folder.location}/{version}"
         schema = schema or self.spark.read.parquet(path).schema
         if self.spark.catalog.tableExists(self.name):
             if self.spark.table(self.name).schema.simpleString() == schema.simpleString():
@@ -146,12 +146,13 @@ class PartitionedTable:
     def create(self) -> "PartitionedTable":
         """Create the table unless it exists, taking in any partitions already stored."""
         if not self.spark.catalog.tableExists(self.name):
-            has_files = Folder(self.spark, self._path).has()
+            folder = Folder(self.spark, self._path)
+            has_files = folder.has()
             # As an option of the writer, the mode would not keep the other partitions.
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()})"
                 " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
-                f" PARTITIONED BY ({self._column}) LOCATION {sql_text(self._path)}"
+                f" PARTITIONED BY ({self._column}) LOCATION {sql_text(folder.location)}"
             )
             if has_files:
                 self.spark.catalog.recoverPartitions(self.name)

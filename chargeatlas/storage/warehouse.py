@@ -1,6 +1,7 @@
 """The warehouse: three layers of catalog tables under one root folder."""
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,7 +36,8 @@ class Warehouse:
         self.spark = spark
         self.period = period or session_period(spark)
         self.root = root.rstrip("/")
-        self.prefix = prefix or f"ev_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self._location = Folder(spark, root).location
+        self.prefix = prefix or f"ev_{hashlib.sha256(self._location.encode()).hexdigest()[:12]}"
         self._tables: dict[str, VersionedTable] = {}
         self.stations = self.table(RAW, "ev_stations")
         self.geography = self.table(RAW, "dim_geography")
@@ -54,10 +56,7 @@ class Warehouse:
     def create(self) -> "Warehouse":
         """Create whichever layers and raw tables are absent. Stored rows are never touched."""
         for layer in LAYERS:
-            location = sql_text(f"{self.root}/{layer}")
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION {location}"
-            )
+            self._create_database(f"{self.prefix}_{layer}", f"{self._location}/{layer}")
         self.stations.create(schemas.EV_STATIONS)
         self.geography.create(schemas.DIM_GEOGRAPHY)
         self.registrations.create()
@@ -101,3 +100,9 @@ class Warehouse:
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress: beside its tables, so the two move together."""
         return f"{self.root}/streams/{stream}"
+
+    def _create_database(self, name: str, location: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+        found = self.spark.catalog.getDatabase(name).locationUri
+        if location not in (found, unquote(found)):
+            raise ValueError(f"{name} belongs to the warehouse at {found}; choose another prefix")

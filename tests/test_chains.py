@@ -13,7 +13,7 @@ from chargeatlas.models.graph import MARTS, with_inputs
 from chargeatlas.plans import chains, queries
 from chargeatlas.plans.ingest import adopt_raw_tables
 from chargeatlas.plans.transform import build_models
-from chargeatlas.storage.warehouse import ANALYTICS, CURATED
+from chargeatlas.storage.warehouse import ANALYTICS, CURATED, Warehouse
 from tests import by_hand
 from tests.support import (
     Stopped,
@@ -79,6 +79,16 @@ def test_chosen_models_are_published_as_views_and_tables(spark, warehouse, awkwa
     assert_matches_statement(warehouse.read(CURATED, "stg_stations"), "stg_stations", awkward_dir)
 
 
+def test_one_mart_is_rebuilt_by_a_catalog_that_never_saw_its_inputs(spark, warehouse, awkward_dir):
+    build_models(adopt_raw_tables(warehouse, awkward_dir), ["stations_by_state"])
+    stored = warehouse.table(ANALYTICS, "stations_by_state").current()
+
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}_again").create()
+    build_models(reopened, ["ev_density"], rebuild_inputs=False)
+    assert reopened.table(ANALYTICS, "stations_by_state").current() == stored
+    assert_matches_statement(reopened.read(ANALYTICS, "ev_density"), "ev_density", awkward_dir)
+
+
 @pytest.mark.parametrize(
     ("broken", "complaint"),
     [

@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -7,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from chargeatlas.plans.ingest import adopt_raw_tables
 from chargeatlas.storage import json_files, scratch
 from chargeatlas.storage.files import Folder
 from chargeatlas.storage.warehouse import CURATED, RAW, Warehouse
-from tests.support import at, frame, rows_of, session_settings
+from tests.support import at, frame, rows_of, session_settings, table_rows
 
 
 def failing(rows, column):
@@ -86,6 +88,20 @@ def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_relative_paths_mean_the_same_to_the_catalog(spark, tmp_path, awkward_dir):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path)).create()
+    adopt_raw_tables(warehouse, os.path.relpath(awkward_dir))
+    warehouse.table(CURATED, "numbers").replace(spark.range(2))
+    assert warehouse.read(CURATED, "numbers").count() == 2
+    assert warehouse.stations.read().count() == len(table_rows(awkward_dir, "ev_stations"))
+    assert (tmp_path / RAW / "census_population" / "year=2020").is_dir()
+
+
+def test_the_prefix_of_another_warehouse_is_refused(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="another prefix"):
+        Warehouse(spark, str(tmp_path / "other"), warehouse.prefix).create()
+
+
 def test_json_values(spark, tmp_path):
     rows = frame(
         spark,
