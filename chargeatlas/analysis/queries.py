@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargeatlas.analysis import cities, gaps, registrations, sketches
 from chargeatlas.analysis.connectors import connector_mix
 from chargeatlas.analysis.spellings import resolve_spellings
+from chargeatlas.models import counts
 from chargeatlas.models import queries as models
 from chargeatlas.period import session_period
 from chargeatlas.sources.tables import read_table
@@ -22,7 +23,7 @@ def gap_history_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stations_needed_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more stations each state needs to get down to 50 EVs per station."""
-    return gaps.stations_needed(models.adoption_vs_infrastructure(spark, data_dir))
+    return gaps.stations_needed(counts.state_gaps(spark, data_dir))
 
 
 def port_gap_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each state's stations are concentrated in a few cities."""
-    return cities.city_concentration(models.stations_by_city(spark, data_dir))
+    return cities.city_concentration(counts.city_totals(spark, data_dir))
 
 
 def city_growth_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

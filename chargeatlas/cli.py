@@ -42,6 +42,10 @@ _OPTIONS = {
     "--batch-gib": {"type": int, "default": 512, "help": "most input that one batch takes"},
     "--output": {"help": "new folder for the result as Parquet; without it, show the first rows"},
     "--only": {"action": "store_true", "help": "read the models' inputs as they are stored"},
+    "--single-line": {
+        "action": "store_true",
+        "help": "no field spans lines, so several tasks may read one large file",
+    },
     "path": {"help": "file, folder or pattern"},
     "paths": {"nargs": "+", "help": "files, folders or patterns"},
     "models": {"nargs": "*", "default": [*VIEWS, *MARTS], "help": "all by default"},
@@ -90,7 +94,8 @@ def annual(args: Arguments) -> None:
 def load_stations(args: Arguments) -> None:
     """Replace the stations with a CSV download."""
     warehouse = _warehouse(args)
-    ingest.replace_stations(warehouse, read_station_download(warehouse.spark, args.path))
+    records = read_station_download(warehouse.spark, args.path, multi_line=not args.single_line)
+    ingest.replace_stations(warehouse, records)
 
 
 def load_registrations(args: Arguments) -> None:
@@ -178,7 +183,7 @@ _COMMANDS = {
     "first-load": (first_load, _CHAIN),
     "daily": (daily, _CHAIN),
     "annual": (annual, _CHAIN),
-    "load-stations": (load_stations, (*_WAREHOUSE, "path")),
+    "load-stations": (load_stations, (*_WAREHOUSE, "--single-line", "path")),
     "load-registrations": (load_registrations, (*_WAREHOUSE, "paths")),
     "load-census": (load_census, (*_WAREHOUSE, "--vintage", "paths")),
     "load-geography": (load_geography, (*_WAREHOUSE, "path")),

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.learning import equipment, trends
 from chargeatlas.learning.segments import segment_cities
+from chargeatlas.models import counts
 from chargeatlas.models import queries as models
 from chargeatlas.period import session_period
 
 
 def adoption_density_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states that have fewer stations than their EV adoption predicts."""
-    return trends.adoption_density_trend(models.adoption_vs_infrastructure(spark, data_dir))
+    return trends.adoption_density_trend(counts.state_gaps(spark, data_dir))
 
 
 def forecast_state_stations(spark: SparkSession, data_dir: str) -> DataFrame:

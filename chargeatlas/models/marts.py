@@ -83,6 +83,19 @@ def state_registrations(registrations: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def with_density(states: DataFrame, population: DataFrame, geography: DataFrame) -> DataFrame:
+    """Add the census figures to each state's ``total_stations``; nulls if it has none."""
+    joined = states.join(state_population(population, geography), "state", "left")
+    return joined.withColumn("stations_per_100k", per_100k("total_stations"))
+
+
+def with_adoption(density: DataFrame, registrations: DataFrame, period: Period) -> DataFrame:
+    """Add the EVs and their rates to each state's stations and residents; nulls if it has none."""
+    return density.join(state_registrations(registrations, period), "state", "left").withColumns(
+        {"evs_per_station": evs_per_station(), "ev_adoption_rate": per_100k("ev_count")}
+    )
+
+
 def within_regions(states: DataFrame, geography: DataFrame) -> DataFrame:
     """The rows whose state belongs to a region, with that region and the state's area."""
     regions = geography.where("region IS NOT NULL").select("state", "region", "area_sq_miles")
@@ -121,7 +134,7 @@ def stations_over_time(stations: DataFrame, period: Period = DEFAULT_PERIOD) ->
 
 def ev_density(by_state: DataFrame, population: DataFrame, geography: DataFrame) -> DataFrame:
     """Stations and ports per 100,000 residents; a state without a census row keeps nulls."""
-    return by_state.join(state_population(population, geography), "state", "left").select(
+    return with_density(by_state, population, geography).select(
         "state",
         "state_name",
         "population",
@@ -130,7 +143,7 @@ def ev_density(by_state: DataFrame, population: DataFrame, geography: DataFrame)
         "open_stations",
         "stations_with_dc_fast",
         "total_level2_ports",
-        per_100k("total_stations").alias("stations_per_100k"),
+        "stations_per_100k",
         per_100k("open_stations").alias("open_stations_per_100k"),
         per_100k("total_level2_ports").alias("level2_ports_per_100k"),
     )
@@ -140,8 +153,7 @@ def adoption_vs_infrastructure(
     density: DataFrame, registrations: DataFrame, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """EVs per station and per 100,000 residents; a state without registrations keeps nulls."""
-    gap = evs_per_station()
-    return density.join(state_registrations(registrations, period), "state", "left").select(
+    return with_adoption(density, registrations, period).select(
         "state",
         "state_name",
         "population",
@@ -152,9 +164,9 @@ def adoption_vs_infrastructure(
         "stations_per_100k",
         "ev_count",
         "registration_year",
-        gap.alias("evs_per_station"),
-        gap.alias("infrastructure_gap_score"),
-        per_100k("ev_count").alias("ev_adoption_rate"),
+        "evs_per_station",
+        F.col("evs_per_station").alias("infrastructure_gap_score"),
+        "ev_adoption_rate",
     )
 
 

@@ -114,29 +114,29 @@ def load_coverage(
     )
 
 
+def _unconverted(field: str) -> Column:
+    """A field's text if it fails to convert, empty text if it is missing, and otherwise null."""
+    text = F.col(field)
+    is_missing = text.isNull() | is_blank(text)
+    return F.when(is_missing, "").when(PARSERS[field](text).isNull(), text).alias(field)
+
+
 def cast_failures(feed: DataFrame) -> DataFrame:
     """What lenient typing loses: per snapshot and field, values missing, converted or failed.
 
-    Only failed values keep their text, so the sound ones collapse before the shuffle.
+    Only failed values keep their text, so the sound records collapse before the shuffle and
+    before they are unpivoted.
     """
-    fields = {
-        name: {"text": F.col(name), "converted": parse(name).isNotNull()}
-        for name, parse in PARSERS.items()
-    }
-    bad_value = F.when(~F.col("converted") & ~is_blank("text"), F.col("text"))
     outcomes = (
-        filter_feed(feed)
-        .select("snapshot_at", labelled_rows("field", fields))
-        .groupBy("snapshot_at", "field", "converted", bad_value.alias("bad_value"))
-        .agg(F.count("*").alias("n"))
+        _count_rows(filter_feed(feed), "snapshot_at", *map(_unconverted, PARSERS))
+        .unpivot(["snapshot_at", "row_count"], [*PARSERS], "field", "text")
+        .groupBy("snapshot_at", "field", "text")
+        .agg(F.sum("row_count").alias("n"))
     )
     return outcomes.groupBy("snapshot_at", "field").agg(
         F.expr("sum(n) AS record_count"),
-        F.expr("sum(if(NOT converted AND bad_value IS NULL, n, 0)) AS missing_count"),
-        F.expr("sum(if(converted, n, 0)) AS converted_count"),
-        F.expr("sum(if(bad_value IS NOT NULL, n, 0)) AS failed_count"),
-        F.expr(
-            "min_by(bad_value, (-n, bad_value)) FILTER (WHERE bad_value IS NOT NULL)"
-            " AS top_bad_value"
-        ),
+        F.expr("sum(if(text = '', n, 0)) AS missing_count"),
+        F.expr("sum(if(text IS NULL, n, 0)) AS converted_count"),
+        F.expr("sum(if(text != '', n, 0)) AS failed_count"),
+        F.expr("min_by(text, (-n, text)) FILTER (WHERE text != '') AS top_bad_value"),
     )

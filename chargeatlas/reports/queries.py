@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeatlas.models import counts
 from chargeatlas.models import queries as models
 from chargeatlas.reports import charts, kpis, rankings, timeline
 from chargeatlas.sources.tables import read_table
@@ -9,12 +10,12 @@ from chargeatlas.sources.tables import read_table
 
 def gap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 states with the most EVs per charging station."""
-    return rankings.gap_ranking(models.adoption_vs_infrastructure(spark, data_dir))
+    return rankings.gap_ranking(counts.state_gaps(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 states with the most stations."""
-    return rankings.top_states(models.stations_by_state(spark, data_dir))
+    return rankings.top_states(counts.state_totals(spark, data_dir))
 
 
 def top_states_charger_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,12 @@ def top_states_charger_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 cities with the most stations."""
-    return rankings.top_cities(models.stations_by_city(spark, data_dir))
+    return rankings.top_cities(counts.city_totals(spark, data_dir))
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's 15 cities with the most stations."""
-    return rankings.top_cities_per_state(models.stations_by_city(spark, data_dir))
+    return rankings.top_cities_per_state(counts.city_totals(spark, data_dir))
 
 
 def dc_fast_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +55,13 @@ def region_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """National stations, EVs and EVs per station, with their tile labels."""
-    adoption = models.adoption_vs_infrastructure(spark, data_dir)
+    adoption = counts.state_gaps(spark, data_dir)
     return kpis.with_tile_labels(kpis.national_kpis(adoption))
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """National totals, the mean state density and the number of underserved states."""
-    return kpis.overview_kpis(models.adoption_vs_infrastructure(spark, data_dir))
+    return kpis.overview_kpis(counts.state_gaps(spark, data_dir))
 
 
 def region_dc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,17 +73,17 @@ def region_dc_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_gap_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unweighted mean of the states' EVs per station, nationally and per region."""
     geography = read_table(spark, data_dir, "dim_geography")
-    return kpis.mean_gap_by_region(models.adoption_vs_infrastructure(spark, data_dir), geography)
+    return kpis.mean_gap_by_region(counts.state_gaps(spark, data_dir), geography)
 
 
 def density_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations per 100,000 residents for the state map."""
-    return charts.density_map(models.ev_density(spark, data_dir))
+    return charts.density_map(counts.state_densities(spark, data_dir))
 
 
 def adoption_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """EV adoption against station density for the bubble chart."""
-    return charts.adoption_scatter(models.adoption_vs_infrastructure(spark, data_dir))
+    return charts.adoption_scatter(counts.state_gaps(spark, data_dir))
 
 
 def charger_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

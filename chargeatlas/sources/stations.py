@@ -71,10 +71,10 @@ def read_station_download(spark: SparkSession, path: str, multi_line: bool = Tru
 
 def type_stations(records: DataFrame) -> DataFrame:
     """Convert the fields that are still text. A bad value becomes null and its row stays."""
-    types = dict(records.dtypes)
+    texts = {name for name, data_type in records.dtypes if data_type == "string"}
     converters = {**PARSERS, "ev_connector_types": split_connectors}
     return records.withColumns(
-        {name: convert(name) for name, convert in converters.items() if types[name] == "string"}
+        {name: convert(name) for name, convert in converters.items() if name in texts}
     )
 
 

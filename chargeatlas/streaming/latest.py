@@ -6,22 +6,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargeatlas.models.staging import STATIONS
 from chargeatlas.operators.revision import revise_keys
-from chargeatlas.sources.feed import identified_feed
+from chargeatlas.sources.feed import identified_records
+from chargeatlas.sources.stations import PARSERS, type_stations
 from chargeatlas.storage.scratch import materialized
 from chargeatlas.storage.warehouse import CURATED, Warehouse
 from chargeatlas.streaming.sink import batch_label, is_applied, start_stream
 
 _TABLE = "latest_stations"
+_PRECEDENCE = ("updated_at", "snapshot_at", "record_id")
+_SIGHTINGS = ("first_seen_at", "last_seen_at", "record_count")
 _VALUES = ("state", "city", "status", "has_dc_fast", "level2_ports", "dc_fast_ports")
+# The feed's fields from which those values are derived.
+_FIELDS = (
+    "state",
+    "city",
+    "status_code",
+    "ev_connector_types",
+    "ev_level2_evse_num",
+    "ev_dc_fast_num",
+)
 
 
-def _summaries(feed: DataFrame) -> DataFrame:
+def _sightings(feed: DataFrame) -> DataFrame:
     """Each record as the summary of a station that was seen just that once."""
-    return identified_feed(feed).select(
+    return identified_records(feed).select(
         "station_id",
         "record_id",
-        *map(STATIONS.column, _VALUES),
-        "updated_at",
+        *_FIELDS,
+        PARSERS["updated_at"]("updated_at").alias("updated_at"),
         "snapshot_at",
         F.col("snapshot_at").alias("first_seen_at"),
         F.col("snapshot_at").alias("last_seen_at"),
@@ -29,12 +41,12 @@ def _summaries(feed: DataFrame) -> DataFrame:
     )
 
 
-def _combine(summaries: DataFrame) -> DataFrame:
+def _combine(summaries: DataFrame, values: tuple[str, ...] = _VALUES) -> DataFrame:
     """One summary per station. Combining is associative, so batches may be cut anywhere."""
     return (
         summaries.groupBy("station_id")
         .agg(
-            F.max(F.struct("updated_at", "snapshot_at", "record_id", *_VALUES)).alias("record"),
+            F.max(F.struct(*_PRECEDENCE, *values)).alias("record"),
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
             F.sum("record_count").alias("record_count"),
@@ -44,6 +56,18 @@ def _combine(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _summarize(sightings: DataFrame) -> DataFrame:
+    """One summary per station with staged values. Only the winning records are typed."""
+    return type_stations(_combine(sightings, _FIELDS)).select(
+        "station_id",
+        "record_id",
+        *map(STATIONS.column, _VALUES),
+        "updated_at",
+        "snapshot_at",
+        *_SIGHTINGS,
+    )
+
+
 def track_latest_stations(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -52,17 +76,17 @@ def track_latest_stations(
     The table is the only state. A download lists every station and so changes every row; a
     batch of stragglers shuffles only its own stations.
     """
-    arriving = _summaries(feed)
-    table = warehouse.table(CURATED, _TABLE).create(arriving.schema)
+    arriving = _sightings(feed)
+    table = warehouse.table(CURATED, _TABLE).create(_summarize(arriving).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if is_applied(table, batch_id):
             return
         if table.is_new():
-            table.replace(_combine(batch), batch_label(batch_id))
+            table.replace(_summarize(batch), batch_label(batch_id))
             return
         stored = table.read()
-        with materialized(_combine(batch)) as arrived:
+        with materialized(_summarize(batch)) as arrived:
             summaries = stored.unionByName(arrived)
             merged = revise_keys(stored, summaries, _combine, arrived.select("station_id"))
             table.replace(merged, batch_label(batch_id))

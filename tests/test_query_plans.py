@@ -40,7 +40,8 @@ def test_hot_keys_are_cut_down_before_each_ranking_shuffle(plan_of, name):
 def test_the_gap_ranking_reads_the_stations_once_and_narrowly(plan_of):
     plan = plan_of("gap_ranking")
     (scan,) = [line for line in plan.splitlines() if "ev_stations.parquet" in line]
-    assert not re.search("station_name|zip|latitude", scan)
+    read = re.findall(r"(\w+):", scan.split("ReadSchema:")[1])
+    assert read == ["station_id", "state", "updated_at", "_ingested_at"]
     assert "EqualTo(year,2024)" in plan
     assert "TakeOrderedAndProject" in plan
 
