@@ -3,20 +3,22 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 from chargeatlas.history.upkeep import update_history
 from chargeatlas.models.graph import MARTS, VIEWS
 from chargeatlas.period import AS_OF_SETTING, DEFAULT_PERIOD, REGISTRATION_YEAR_SETTING, Period
 from chargeatlas.plans import chains, ingest, publish
 from chargeatlas.plans.transform import build_models
+from chargeatlas.quality.preview import preview_load
 from chargeatlas.quality.validation import validate_stations
 from chargeatlas.queries import all_queries
 from chargeatlas.session import start_session
 from chargeatlas.sources.census import read_census_files
 from chargeatlas.sources.registrations import read_registration_files
-from chargeatlas.sources.stations import read_station_download
+from chargeatlas.sources.stations import read_station_download, read_station_files
 from chargeatlas.sources.tables import read_table, stream_table
+from chargeatlas.storage.scratch import checkpoint
 from chargeatlas.storage.warehouse import RAW, Warehouse
 from chargeatlas.streaming import latest, monitors, refresh, transitions
 
@@ -37,6 +39,7 @@ _OPTIONS = {
     "--site": {"required": True, "help": "folder of the dashboard's JSON files"},
     "--as-of": {"type": date.fromisoformat, "help": "reporting day; today by default"},
     "--registration-year": {"type": int, "default": DEFAULT_PERIOD.registration_year},
+    "--since": {"type": date.fromisoformat, "help": "first day to take; all by default"},
     "--vintage": {"type": int, "required": True, "help": "year that the answers are for"},
     "--every": {"help": "batch interval such as '10 minutes'; without it, catch up and end"},
     "--batch-gib": {"type": int, "default": 512, "help": "most input that one batch takes"},
@@ -91,6 +94,16 @@ def annual(args: Arguments) -> None:
     chains.annual_refresh(_warehouse(args), args.data, args.site)
 
 
+def preview(args: Arguments) -> None:
+    """Show what the landed download would change; end with an error if it looks cut off."""
+    warehouse = _warehouse(args)
+    files = read_table(warehouse.spark, args.data, "station_files")
+    states = checkpoint(preview_load(warehouse.stations.read(), read_station_files(files)))
+    states.orderBy("removed_pct", ascending=False).show()
+    if not states.where("looks_truncated").isEmpty():
+        raise SystemExit("The download looks cut off")
+
+
 def load_stations(args: Arguments) -> None:
     """Replace the stations with a CSV download."""
     warehouse = _warehouse(args)
@@ -139,7 +152,10 @@ def validate(args: Arguments) -> None:
 def history(args: Arguments) -> None:
     """Archive the feed's snapshots and update the history tables."""
     warehouse = _warehouse(args)
-    update_history(warehouse, read_table(warehouse.spark, args.data, "station_feed"))
+    feed = read_table(warehouse.spark, args.data, "station_feed")
+    if args.since:
+        feed = feed.where(feed.snapshot_at >= datetime.combine(args.since, time(), UTC))
+    update_history(warehouse, feed)
 
 
 def superseded(args: Arguments) -> None:
@@ -183,6 +199,7 @@ _COMMANDS = {
     "first-load": (first_load, _CHAIN),
     "daily": (daily, _CHAIN),
     "annual": (annual, _CHAIN),
+    "preview": (preview, (*_WAREHOUSE, "--data")),
     "load-stations": (load_stations, (*_WAREHOUSE, "--single-line", "path")),
     "load-registrations": (load_registrations, (*_WAREHOUSE, "paths")),
     "load-census": (load_census, (*_WAREHOUSE, "--vintage", "paths")),
@@ -190,7 +207,7 @@ _COMMANDS = {
     "build": (build, (*_WAREHOUSE, *_PERIOD, "--only", "models")),
     "export": (export, (*_WAREHOUSE, "--site")),
     "validate": (validate, _WAREHOUSE),
-    "history": (history, (*_WAREHOUSE, "--data")),
+    "history": (history, (*_WAREHOUSE, "--data", "--since")),
     "superseded": (superseded, _WAREHOUSE),
     "stream": (stream, ("stream", *_WAREHOUSE, "--data", *_PERIOD, "--every", "--batch-gib")),
     "query": (query, ("query", "--data", "--output", *_PERIOD)),

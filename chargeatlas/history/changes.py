@@ -4,7 +4,7 @@ Both take staged snapshots and their calendar. A station has at most one staged
 so a window over one station stays small however often the feed repeats it.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A difference in any of these makes a change; a new updated_at alone does not.
@@ -111,3 +111,29 @@ def version_history(
             "now.*",
         )
     )
+
+
+def extend_changes(stored: DataFrame, recent: DataFrame, anchor: Column) -> DataFrame:
+    """The ``stored`` changes up to the snapshot ``anchor``, and the ``recent`` ones after it."""
+    return stored.where(F.col("snapshot_at") <= anchor).unionByName(recent)
+
+
+def extend_versions(stored: DataFrame, recent: DataFrame, anchor: Column) -> DataFrame:
+    """Join the ``stored`` history to the ``recent`` one, which begins at the snapshot ``anchor``.
+
+    The versions that are valid at the anchor are in both: they keep their stored beginning and
+    take their recent end.
+    """
+    is_closed, start = F.col("valid_to") <= anchor, F.col("valid_from")
+    past = (
+        stored.where(start <= anchor)
+        .groupBy("station_id")
+        .agg(F.count_if(is_closed).cast("int").alias("closed"), F.max(start).alias("last_start"))
+    )
+    continued = recent.join(past, "station_id", "left").withColumns(
+        {
+            "version_no": F.expr("version_no + coalesce(closed, 0)"),
+            "valid_from": F.when(start == anchor, F.col("last_start")).otherwise(start),
+        }
+    )
+    return stored.where(is_closed).unionByName(continued.select(*stored.columns))

@@ -64,4 +64,6 @@ def archive_snapshots(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         CURATED, "station_snapshots", rows.schema, "snapshot_micros"
     ).create()
     archive.replace_partitions(rows)
-    return archive.read().drop("snapshot_micros")
+    # Taking the time from the partition lets a filter on it skip the other snapshots' folders.
+    snapshot_at = F.timestamp_micros("snapshot_micros")
+    return archive.read().withColumn("snapshot_at", snapshot_at).drop("snapshot_micros")

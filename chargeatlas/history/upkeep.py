@@ -1,12 +1,16 @@
 """The job that keeps a warehouse's history tables up to date with the feed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from chargeatlas.history.changes import snapshot_changes, version_history
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chargeatlas.history import changes
 from chargeatlas.history.merges import advance_city_mart, upsert_stations
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models.staging import STATIONS
 from chargeatlas.session import run_together
+from chargeatlas.storage.tables import VersionedTable
 from chargeatlas.storage.warehouse import ANALYTICS, CURATED, Warehouse
 
 CHANGES = (CURATED, "station_changes")
@@ -27,18 +31,45 @@ def update_known_stations(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return known.read()
 
 
+def _extend(
+    table: VersionedTable,
+    archive: DataFrame,
+    feed: DataFrame,
+    compute: Callable[[DataFrame, DataFrame], DataFrame],
+    extend: Callable[[DataFrame, DataFrame, Column], DataFrame],
+) -> None:
+    """Update a table of the archive's history, which is labelled with its newest snapshot.
+
+    The archive is read from an anchor on: the last snapshot that the table already covers and
+    that is older than anything in the feed.
+    """
+    stored, snapshot = table.current(), F.unix_micros("snapshot_at")
+    is_covered = snapshot <= int(stored.label) if stored else F.lit(False)
+    is_settled = is_covered & (snapshot < feed.agg(F.min(snapshot)).scalar())
+    settled, newest = archive.agg(F.max(F.when(is_settled, snapshot)), F.max(snapshot)).first()
+    if newest is None:
+        return
+    if settled is None:
+        rows = compute(archive, snapshot_calendar(archive))
+    else:
+        anchor = F.timestamp_micros(F.lit(settled))
+        recent = archive.where(F.col("snapshot_at") >= anchor)
+        rows = extend(table.read(), compute(recent, snapshot_calendar(recent)), anchor)
+    table.replace(rows, label=str(newest))
+
+
 def update_history(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Archive the feed's snapshots and update the tables that follow from the archive.
+    """Archive the feed's snapshots and extend the tables that follow from the archive.
 
     The feed need hold only the snapshots that are new or corrected, but each of those whole.
     The city mart only moves forward, so it shows a correction with the next new snapshot.
     Running the job again, also after a stop, doubles nothing.
     """
     archive = archive_snapshots(warehouse, stage_snapshots(feed))
-    calendar = snapshot_calendar(archive)
+    log, versions = warehouse.table(*CHANGES), warehouse.table(*VERSIONS)
     updates = [
-        lambda: warehouse.table(*CHANGES).replace(snapshot_changes(archive, calendar)),
-        lambda: warehouse.table(*VERSIONS).replace(version_history(archive, calendar)),
+        lambda: _extend(log, archive, feed, changes.snapshot_changes, changes.extend_changes),
+        lambda: _extend(versions, archive, feed, changes.version_history, changes.extend_versions),
         lambda: advance_city_mart(warehouse.table(*DAILY_CITIES), archive),
         lambda: update_known_stations(warehouse, feed),
     ]

@@ -54,6 +54,8 @@ def nearest_within(
 
 def _merge_groups(grouped: DataFrame, ties: DataFrame, capacity: int) -> DataFrame:
     """Give the groups that the ``ties`` connect the least ``group_id`` among them."""
+    if ties.isEmpty():
+        return grouped
     merged = connected_components(ties, capacity).toDF("group_id", "component")
     return (
         lookup(grouped, merged, ["group_id"])

@@ -18,7 +18,7 @@ from chargeatlas.sources.geography import read_geography_csv
 from chargeatlas.sources.registrations import parse_registration_files
 from chargeatlas.sources.stations import read_station_files, stamp_ingested, type_stations
 from chargeatlas.sources.tables import read_table, table_path
-from chargeatlas.storage.scratch import checkpoint
+from chargeatlas.storage.scratch import materialized
 from chargeatlas.storage.tables import PartitionedTable, VersionedTable
 from chargeatlas.storage.warehouse import RAW, Warehouse
 
@@ -99,26 +99,38 @@ def _judge(envelopes: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _replace_years(
-    table: PartitionedTable, deliveries: Deliveries, rejections: VersionedTable
-) -> DataFrame:
-    """Apply deliveries in their order of arrival, after all of them have been judged.
+def _write_accepted(table: PartitionedTable, records: DataFrame, accepted: DataFrame) -> None:
+    """Apply the accepted deliveries in their order of arrival.
 
-    A delivery replaces whole years, so only the last sound one for each year leaves a trace.
-    Writing just those gives the same table as a write per delivery would.
+    A delivery replaces whole years, so only the last one for each year leaves a trace. Writing
+    just those gives the same table as a write per delivery would.
     """
-    records = checkpoint(deliveries.records)
-    verdicts = checkpoint(_judge(deliveries.envelopes, records))
-    claims = verdicts.where("reason IS NULL").selectExpr(
+    claims = accepted.selectExpr(
         "delivery_id", "delivered_at AS _ingested_at", "is_empty", "explode(years) AS year"
     )
     final = first_per_key(claims, ["year"], [F.desc("_ingested_at"), F.desc("delivery_id")])
-
-    rejections.replace(verdicts.where("reason IS NOT NULL").drop("years", "is_empty"))
-    for delivery in rejections.read().toLocalIterator():
-        logger.warning("Rejected %s (%d): %s", delivery.name, delivery.delivery_id, delivery.reason)
-
     table.replace_partitions(records.join(final, ["delivery_id", "year"]))
     for emptied in final.where("is_empty").select("year").collect():
         table.empty_partition(emptied.year)
+
+
+def _report_rejected(rejections: VersionedTable, rejected: DataFrame) -> None:
+    rejections.replace(rejected.drop("years", "is_empty"))
+    for delivery in rejected.toLocalIterator():
+        logger.warning("Rejected %s (%d): %s", delivery.name, delivery.delivery_id, delivery.reason)
+
+
+def _replace_years(
+    table: PartitionedTable, deliveries: Deliveries, rejections: VersionedTable
+) -> DataFrame:
+    """Judge all deliveries before anything is written; return the rejected."""
+    with (
+        materialized(deliveries.records) as records,
+        materialized(_judge(deliveries.envelopes, records)) as verdicts,
+    ):
+        writes = [
+            lambda: _write_accepted(table, records, verdicts.where("reason IS NULL")),
+            lambda: _report_rejected(rejections, verdicts.where("reason IS NOT NULL")),
+        ]
+        run_together(table.spark, writes)
     return rejections.read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.ratios import percent
 from chargeatlas.history.changes import COMPARED_COLUMNS
 from chargeatlas.models.staging import STATIONS
+from chargeatlas.sources.stations import stamp_ingested, type_stations
 
 
 def _staged(raw: DataFrame, name: str) -> DataFrame:
@@ -13,16 +14,19 @@ def _staged(raw: DataFrame, name: str) -> DataFrame:
     return identified.select("station_id", F.struct(*COMPARED_COLUMNS).alias(name))
 
 
-def preview_load(stored: DataFrame, download: DataFrame, most_lost_pct: float = 10) -> DataFrame:
-    """Per state, the stations that replacing one raw table by the other adds, removes or changes.
+def preview_load(
+    stored: DataFrame, records: DataFrame, most_lost_pct: float = 10, most_lost: int = 10
+) -> DataFrame:
+    """Per state, the ``stored`` stations that loading text ``records`` adds, removes or changes.
 
     A station counts in the state that the download gives it. A state ``looks_truncated`` if it
-    would lose more than ``most_lost_pct`` of its stored stations.
+    would lose both more than ``most_lost`` stations and more than ``most_lost_pct`` of them.
     """
     is_in_both = "old IS NOT NULL AND new IS NOT NULL"
+    loses_many = (F.col("removed") > most_lost) & (F.col("removed_pct") > most_lost_pct)
     return (
         _staged(stored, "old")
-        .join(_staged(download, "new"), "station_id", "full")
+        .join(_staged(stamp_ingested(type_stations(records)), "new"), "station_id", "full")
         .groupBy(F.coalesce("new", "old")["state"].alias("state"))
         .agg(
             F.expr("count(old) AS stored_stations"),
@@ -31,5 +35,5 @@ def preview_load(stored: DataFrame, download: DataFrame, most_lost_pct: float =
             F.expr(f"count_if({is_in_both} AND NOT old <=> new) AS changed"),
         )
         .withColumn("removed_pct", percent("removed", "stored_stations"))
-        .withColumn("looks_truncated", (F.col("removed_pct") > most_lost_pct).eqNullSafe(True))
+        .withColumn("looks_truncated", loses_many)
     )

@@ -8,7 +8,7 @@ from chargeatlas.quality import positions, profiles
 from chargeatlas.quality.preview import preview_load
 from chargeatlas.quality.reconciliation import reconcile_totals
 from chargeatlas.quality.validation import validate_stations
-from chargeatlas.sources.stations import read_station_files, stamp_ingested, type_stations
+from chargeatlas.sources.stations import read_station_files
 from chargeatlas.sources.tables import read_table
 from chargeatlas.storage.scratch import materialize
 from chargeatlas.storage.warehouse import RAW, Warehouse
@@ -71,8 +71,7 @@ def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_station_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, what loading the landed download would add, remove and change."""
     records = read_station_files(read_table(spark, data_dir, "station_files"))
-    download = stamp_ingested(type_stations(records))
-    return preview_load(read_table(spark, data_dir, "ev_stations"), download)
+    return preview_load(read_table(spark, data_dir, "ev_stations"), records)
 
 
 def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:

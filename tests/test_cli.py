@@ -60,6 +60,13 @@ def test_commands_on_an_adopted_warehouse(spark, run, tmp_path, awkward_dir, cap
     assert f"{tmp_path}/warehouse/raw/ev_stations/v000001" not in folders
 
 
+def test_a_download_that_looks_cut_off_fails_its_preview(run, small_data_dir, empty_dir):
+    run("adopt", "--data", small_data_dir)
+    run("preview", "--data", small_data_dir)
+    with pytest.raises(SystemExit, match="cut off"):
+        run("preview", "--data", empty_dir)
+
+
 def test_queries_are_listed_and_run(spark, small_data_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

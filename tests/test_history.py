@@ -1,5 +1,7 @@
 """Reruns and restarts of the jobs that keep history."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tests.support import (
     assert_rows,
     at,
     frame,
+    physical_plan,
     rows_of,
     stated_rows,
     stopping_at,
@@ -55,9 +58,21 @@ def test_the_city_mart_resumes_after_its_last_snapshot(warehouse, feed, awkward_
     assert_matches_statement(mart.read(), "incremental_city_mart", awkward_dir)
 
 
+def test_reading_one_archived_snapshot_skips_the_others(warehouse, feed):
+    one_day = archive_snapshots(warehouse, stage_snapshots(feed)).where("snapshot_at = now()")
+    assert re.search(r"PartitionFilters: \[[^\]]*snapshot_micros", physical_plan(one_day))
+
+
 def test_history_kept_day_by_day_equals_that_of_the_whole_feed(warehouse, feed, awkward_dir):
-    upkeep.update_history(warehouse, feed.where(F.col("snapshot_at") <= at(4)))
-    upkeep.update_history(warehouse, feed.where(F.col("snapshot_at") >= at(4)))
+    def days(*numbers):
+        return feed.where(F.col("snapshot_at").isin(*map(at, numbers)))
+
+    upkeep.update_history(warehouse, days(2, 3))
+    # The 4th is archived by a run that stops, and is not delivered again.
+    with stopping_at(upkeep, "run_together"), pytest.raises(Stopped):
+        upkeep.update_history(warehouse, days(4))
+    upkeep.update_history(warehouse, days(6))
+    upkeep.update_history(warehouse, days(6, 7))
     statements = {
         upkeep.CHANGES: "snapshot_changes",
         upkeep.VERSIONS: "station_version_history",
@@ -69,6 +84,15 @@ def test_history_kept_day_by_day_equals_that_of_the_whole_feed(warehouse, feed,
     assert_rows(known, stated_rows("latest_stations", awkward_dir))
 
 
+def test_a_late_snapshot_takes_its_place_in_the_history(warehouse, feed, awkward_dir):
+    is_late = F.col("snapshot_at") == at(4)
+    upkeep.update_history(warehouse, feed.where(~is_late))
+    upkeep.update_history(warehouse, feed.where(is_late))
+    assert_matches_statement(warehouse.read(*upkeep.CHANGES), "snapshot_changes", awkward_dir)
+    versions = warehouse.read(*upkeep.VERSIONS)
+    assert_matches_statement(versions, "station_version_history", awkward_dir)
+
+
 def test_outages_and_how_they_end(spark):
     statuses = {"O": "Open", "T": "Temp Unavailable", "P": "Planned"}
     days_by_station = {1: "OTTOT", 2: "T-TP-", 3: "OOOOO"}

@@ -79,5 +79,5 @@ def test_the_preview_counts_what_a_load_would_change(spark, request, tmp_path, t
     expected = []
     for state, counts in states.items():
         lost = 100 * counts["removed"] / counts["stored"] if counts["stored"] else None
-        expected.append((state, *counts.values(), lost, (lost or 0) > 10))
+        expected.append((state, *counts.values(), lost, counts["removed"] > 10 and lost > 10))
     assert_rows(queries.preview_station_download(spark, folder), expected)
