@@ -15,7 +15,7 @@ from chargeatlas.operators.reshape import union_all
 from chargeatlas.operators.tile_search import TOLERANCE_KM
 from chargeatlas.storage.scratch import materialize
 
-# The most origins in a piece, and about the most candidates: some twenty megabytes in all.
+# The most origins in a piece, and the most candidates: some twenty megabytes in all.
 PIECE_CAPACITY = 150_000
 
 _GRID_SIDE_KM = 400
@@ -83,10 +83,26 @@ def _split(crowded: DataFrame, columns: list[str], reach_km: float, nearest: boo
     return origins.select(*columns).unionByName(candidates.select(*columns))
 
 
-def _deal(members: DataFrame, columns: list[str], hands: str) -> DataFrame:
-    """Deal each tile's candidates out over ``hands`` pieces, which all repeat its origins."""
-    hand = f"if(is_origin, sequence(0, {hands} - 1), array(pmod(xxhash64(id), {hands})))"
-    dealt = members.selectExpr(*columns, f"explode({hand}) AS hand")
+def _oversized(members: DataFrame, capacity: int) -> DataFrame:
+    """The tiles with too many origins or candidates; one ``is_crowded`` with too many of both."""
+    return (
+        members.groupBy("tile")
+        .agg(
+            F.expr("count_if(is_origin) AS origins"),
+            F.expr("count_if(NOT is_origin) AS candidates"),
+            *_origin_bounds(),
+        )
+        .where(F.greatest("origins", "candidates") > capacity)
+        .withColumn("is_crowded", F.least("origins", "candidates") > capacity)
+    )
+
+
+def _deal(measured: DataFrame, columns: list[str], capacity: int) -> DataFrame:
+    """Deal an oversized tile's larger side out over half-full pieces, which repeat the other."""
+    hands = f"coalesce(2 * greatest(origins, candidates) div {capacity}, 0) + 1"
+    is_dealt = "is_origin = (origins > candidates)"
+    hand = f"if({is_dealt}, array(pmod(xxhash64(id), {hands})), sequence(0, {hands} - 1))"
+    dealt = measured.selectExpr(*columns, f"explode({hand}) AS hand")
     return dealt.selectExpr("* EXCEPT (tile, hand)", "xxhash64(tile, hand) AS piece")
 
 
@@ -94,25 +110,15 @@ def into_pieces(members: DataFrame, reach_km: float, nearest: bool, capacity: in
     """The members, each with a ``piece`` of bounded size in place of its tile.
 
     An origin shares a piece with each of its tile's candidates within reach or, if only the
-    ``nearest`` are wanted, with at least those. Tiles with too many origins are sliced until
-    none is left, which takes a number of passes logarithmic in the crowding.
+    ``nearest`` are wanted, with at least those. Crowded tiles are sliced until none is left,
+    which takes a number of passes logarithmic in the crowding.
     """
     columns = members.columns
-    is_crowded = F.expr(f"coalesce(origins, 0) > {capacity}")
     pieces = []
-    while True:
-        oversized = materialize(
-            members.groupBy("tile")
-            .agg(
-                F.expr("count_if(is_origin) AS origins"),
-                F.expr("count_if(NOT is_origin) AS candidates"),
-                *_origin_bounds(),
-            )
-            .where(f"greatest(origins, candidates) > {capacity}")
-        )
-        if oversized.isEmpty():
-            return union_all([*pieces, members.withColumnRenamed("tile", "piece")])
+    while not (oversized := materialize(_oversized(members, capacity))).isEmpty():
         measured = lookup(members, oversized, ["tile"])
-        hands = f"coalesce(candidates div {capacity}, 0) + 1"
-        pieces.append(_deal(measured.where(~is_crowded), columns, hands))
-        members = materialize(_split(measured.where(is_crowded), columns, reach_km, nearest))
+        pieces.append(_deal(measured.where("is_crowded IS NOT TRUE"), columns, capacity))
+        if oversized.where("is_crowded").isEmpty():
+            return union_all(pieces)
+        members = materialize(_split(measured.where("is_crowded"), columns, reach_km, nearest))
+    return union_all([*pieces, members.withColumnRenamed("tile", "piece")])

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.columns import ColumnOrName
+from chargeatlas.session import estimated_bytes
 
 # A quote opens a quoted field only at the field's start; elsewhere it is ordinary text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -19,6 +20,8 @@ _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 # The records of a larger document are shared out among tasks before they are parsed.
 LARGE_DOCUMENT_BYTES = 16 << 20
+# About what the largest possible document, of 2 GB, takes in a compressed file.
+_LARGEST_STORED_BYTES = 512 << 20
 
 
 def split_records(document: ColumnOrName) -> Column:
@@ -37,6 +40,15 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), {inner}, {field})"""
 
 
+def _one_may_dominate(documents: DataFrame) -> bool:
+    """Whether one document could be more than a core's share of them all.
+
+    If not, none holds up the job, and finding the large ones is not worth a second scan.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(documents) < cores * _LARGEST_STORED_BYTES
+
+
 def read_documents(
     documents: DataFrame,
     headers: Mapping[str, str],
@@ -60,10 +72,12 @@ def read_documents(
             .selectExpr(*keep, "places", "explode(slice(records, 2, size(records))) AS record")
         )
 
-    is_large = F.octet_length("csv_text") > large_bytes
-    records = records_of(documents.where(~is_large)).unionByName(
-        records_of(documents.where(is_large)).hint("rebalance")
-    )
+    if _one_may_dominate(documents):
+        is_large = F.octet_length("csv_text") > large_bytes
+        shared_out = records_of(documents.where(is_large)).hint("rebalance")
+        records = records_of(documents.where(~is_large)).unionByName(shared_out)
+    else:
+        records = records_of(documents)
     columns = list(headers.values())
     return (
         records.withColumn("fields", split_fields(F.col("record")))

@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +69,11 @@ def test_a_download_that_looks_cut_off_fails_its_preview(run, small_data_dir, em
         run("preview", "--data", empty_dir)
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == all_queries().keys()
+
+
 def test_queries_are_listed_and_run(spark, small_data_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

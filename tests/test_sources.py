@@ -1,5 +1,6 @@
 import csv
 import io
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from chargeatlas.sources.geography import read_geography_csv
 from chargeatlas.sources.stations import read_station_download
 from tests import by_hand
 from tests.awkward import csv_text
-from tests.support import assert_rows, frame, rows_of, table_rows
+from tests.support import assert_rows, frame, physical_plan, rows_of, table_rows
 
 
 def read(spark, texts, **options):
@@ -53,6 +54,13 @@ def test_very_long_fields_and_records_stay_whole(spark):
     assert rows_of(read(spark, texts)) == [(0, name, "z" * 500_000), (1, "1", "2")]
 
 
+def test_a_vast_download_is_scanned_once_and_not_shuffled(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("chargeatlas.sources.csv_text.estimated_bytes", lambda _: 100 << 40)
+    records = queries.read_station_csv(spark, awkward_dir)
+    assert re.findall("FileScan|Exchange", physical_plan(records)) == ["FileScan"]
+    assert_rows(records, by_hand.station_records(table_rows(awkward_dir, "station_files")))
+
+
 def test_a_quote_inside_a_field_is_text(spark):
     text = 'A,B\n12" post,1\n7" post,2\n'
     expected = [(0, *record) for record in list(csv.reader(io.StringIO(text)))[1:]]
