@@ -1,17 +1,4 @@
-WITH lines AS (
-    SELECT file_id, unnest(records) AS record, generate_subscripts(records, 1) AS line_no
-    FROM (
-        SELECT file_id, regexp_extract_all(csv_text, '("[^"]*"|[^"\r\n])+') AS records
-        FROM station_files
-    )
-),
-cells AS (
-    SELECT file_id, line_no, list_transform(
-        regexp_extract_all(record || ',', '(("[^"]*"|[^",])*),', 1),
-        lambda cell: if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell)
-    ) AS cells
-    FROM lines
-)
+-- uses: csv_records
 SELECT
     file_id,
     cells[list_position(header, 'ID')] AS station_id,
@@ -28,6 +15,5 @@ SELECT
     cells[list_position(header, 'Status Code')] AS status_code,
     nullif(cells[list_position(header, 'Open Date')], '') AS open_date,
     nullif(cells[list_position(header, 'Updated At')], '') AS updated_at
-FROM cells
-JOIN (SELECT file_id, cells AS header FROM cells WHERE line_no = 1) USING (file_id)
-WHERE line_no > 1
+FROM csv_records
+WHERE source = 'stations'

@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, one file per result. They are written for
 clarity rather than scale and share no code with the Spark jobs, which the tests compare with
-them. A line ``-- uses: a, b`` names the other statements that a file selects from.
+them. A line ``-- uses: a, b`` names the other statements that a file selects from, and
+``a AS table`` puts one in the place of an input table for those that follow.
 """
 
 import re
@@ -25,8 +26,11 @@ def statement(name: str) -> str:
             return
         body = _FILES[part].read_text(encoding="utf-8")
         for line in _USES.findall(body):
-            for used in line.split(", "):
+            for entry in line.split(", "):
+                used, _, table = entry.partition(" AS ")
                 include(used)
+                if table:
+                    bodies[table] = f"SELECT * FROM {used}\n"
         bodies[part] = body
 
     include(name)

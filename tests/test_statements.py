@@ -12,6 +12,14 @@ QUERIES = all_queries()
 STATEMENTS = {
     **{name: name for name in QUERIES if name in statement_names()},
     "build_all_marts": "model_measurements",
+    "load_geography_dimension": "geography_after_load",
+    "ingest_station_snapshot": "stations_after_load_as_text",
+    "load_registration_files": "registrations_after_load",
+    "load_census_vintages": "population_after_load",
+    "first_load_end_to_end": "gaps_after_first_load",
+    "daily_refresh_end_to_end": "cities_after_daily_run",
+    "annual_refresh_end_to_end": "regions_after_yearly_run",
+    "stream_refresh_on_arrival": "gaps_of_newest_snapshot",
     "stream_latest_stations": "latest_stations",
     "stream_daily_updates": "daily_updates",
     "stream_status_transitions": "status_transitions",
