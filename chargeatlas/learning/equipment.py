@@ -42,7 +42,7 @@ def _terms(port_counts: Sequence[str]) -> Column:
 
 
 def _with_features(stations: DataFrame) -> DataFrame:
-    """Mark which of the terms most common in training each station has."""
+    """Mark, once for all passes, which of the terms most common in training each station has."""
     common = (
         stations.where("data_role = 'train'")
         .select(F.explode("terms").alias("term"))
@@ -54,7 +54,8 @@ def _with_features(stations: DataFrame) -> DataFrame:
     )
     # No station has the empty term; it keeps the vocabulary from being empty.
     vocabulary = [row.term for row in common] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(stations)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    return materialize(vectorizer.transform(stations).drop("terms"))
 
 
 def _report(model: str, rows: DataFrame, quality: DataFrame) -> Predictions:
