@@ -54,6 +54,15 @@ def fold_name(city: ColumnOrName) -> Column:
     return name
 
 
+def _doubt() -> Column:
+    """An order of similar names in which the likeliest to be right comes first.
+
+    That is the commonest. Among equals, a doubled and then a dropped letter are suspected.
+    """
+    doubled_letters = F.regexp_count("name", F.lit(r"(.)\1"))
+    return F.array(-F.col("stations"), doubled_letters, -F.length("name"))
+
+
 def _neighbourhoods(names: DataFrame) -> DataFrame:
     """Lists of a state's ``names`` that are equal once each drops at most one letter.
 
@@ -63,6 +72,7 @@ def _neighbourhoods(names: DataFrame) -> DataFrame:
     without_letter = "i -> xxhash64(concat(left(name, i), substr(name, i + 2)))"
     rests = f"array_distinct(transform(sequence(0, length(name)), {without_letter}))"
     key = ["rest", "state", "digits"]
+    entry = F.struct(_doubt().alias("doubt"), "name", "stations", "north", "east")
     return (
         names.where(F.length("name") >= _SHORTEST_CORRECTED_NAME)
         .selectExpr("*", r"regexp_replace(name, r'\D', '') AS digits")
@@ -70,7 +80,7 @@ def _neighbourhoods(names: DataFrame) -> DataFrame:
         .withColumn("sharing", F.count("*").over(Window.partitionBy(*key)))
         .where("sharing > 1")
         .groupBy(*key)
-        .agg(F.expr("collect_list((-stations AS rarity, name, stations, north, east)) AS names"))
+        .agg(F.collect_list(entry).alias("names"))
     )
 
 

@@ -43,6 +43,14 @@ def test_spellings_merge_and_distinct_towns_do_not(spark):
     assert rows_of(result.where("city = 'ST. ÉLAN'"), "resolved_stations") == [(30,)]
 
 
+def test_of_two_equally_common_spellings_the_likelier_names_the_town(spark):
+    # Made-up towns, each once right and once with a deliberately doubled or dropped letter.
+    meant = {"MELKEEVYSTON": "MELKEVYSTON", "WENDANRDGE": "WENDANRIDGE"}
+    stations = [("AA", city, 40, -100) for pair in meant.items() for city in pair]
+    result = resolve_spellings(frame(spark, _SCHEMA, stations)).where("match_type = 'typo'")
+    assert dict(rows_of(result, "city", "resolved_city")) == meant
+
+
 def test_slips_planted_in_real_towns_are_found(spark, data_dir):
     chance = random.Random(7)
     stations = [
