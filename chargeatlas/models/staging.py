@@ -18,6 +18,10 @@ DC_FAST_CONNECTORS = ("CCS", "CHADEMO", "TESLA", "J3400")
 STATUS_NAMES = {"E": "Open", "P": "Planned", "T": "Temp Unavailable"}
 
 _STATUS_CASES = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in STATUS_NAMES.items())
+# Cheaper than arrays_overlap, which builds a hash set for every row.
+_LISTS_DC_FAST = " OR ".join(
+    f"array_contains(ev_connector_types, '{token}')" for token in DC_FAST_CONNECTORS
+)
 
 
 @dataclass(frozen=True)
@@ -81,7 +85,7 @@ STATIONS = StagingModel(
         "level1_ports": "coalesce(ev_level1_evse_num, 0)",
         "level2_ports": "coalesce(ev_level2_evse_num, 0)",
         "dc_fast_ports": "coalesce(ev_dc_fast_num, 0)",
-        "has_dc_fast": f"arrays_overlap(ev_connector_types, array{DC_FAST_CONNECTORS}) IS TRUE",
+        "has_dc_fast": f"({_LISTS_DC_FAST}) IS TRUE",
         "status": f"CASE status_code {_STATUS_CASES} ELSE 'Unknown' END",
         "open_date": "open_date",
         "updated_at": "updated_at",

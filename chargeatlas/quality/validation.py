@@ -38,11 +38,13 @@ def failing_rows(stations: DataFrame, geography: DataFrame) -> DataFrame:
         .where("copies_in_load > 1")
     )
     verdicts = [F.when(is_broken(), name) for name, is_broken in _RULES.items()]
+    # Unlike array_compact, this way of dropping the nulls stays within generated code.
+    failed_rules = F.split(F.concat_ws(",", *verdicts), ",")
     return (
         lookup(stations, repeated, _LOAD_KEY)
         .join(geography.select("state", "state_fips"), "state", "left")
         .where(F.coalesce(*verdicts).isNotNull())
-        .select(*stations.columns, F.array_compact(F.array(*verdicts)).alias("failed_rules"))
+        .select(*stations.columns, failed_rules.alias("failed_rules"))
     )
 
 

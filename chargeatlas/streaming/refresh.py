@@ -50,4 +50,5 @@ def refresh_on_arrival(
             _load_newest(warehouse.stations, batch, batch_label(batch_id))
         catch_up_models(warehouse)
 
-    return start_stream(filter_feed(feed), refresh, warehouse.stream_checkpoint("refresh"), every)
+    arriving = filter_feed(feed).select("snapshot_at", *STATION_FIELDS)
+    return start_stream(arriving, refresh, warehouse.stream_checkpoint("refresh"), every)
