@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.operators.joins import lookup
-from chargeatlas.operators.tile_search import find_components
-from chargeatlas.storage.scratch import materialize
+from chargeatlas.storage.scratch import materialize, scratch_tables, successive_tables
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``id`` with its ``leader``: the neighbour, or the node itself, that hashes lowest."""
-    return (
+    """Each ``id`` with its ``leader``: its neighbour of lowest hash, or that one's if lower still.
+
+    The second hop merges a whole star at once, whatever the hash of its centre.
+    """
+    hops = (
         edges.selectExpr("inline(array((a AS id, b AS other), (b AS id, a AS other)))")
         .groupBy("id")
-        .agg(F.expr(f"min_by(other, xxhash64(other, {seed})) AS best"))
-        .selectExpr("id", f"if(xxhash64(best, {seed}) < xxhash64(id, {seed}), best, id) AS leader")
+        .agg(F.expr(f"min_by(other, xxhash64(other, {seed})) AS near"))
+    )
+    return lookup(hops, hops.toDF("near", "far"), ["near"], "inner").selectExpr(
+        "id", f"if(xxhash64(near, {seed}) < xxhash64(far, {seed}), near, far) AS leader"
     )
 
 
@@ -26,24 +30,23 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def connected_components(edges: DataFrame, capacity: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``id`` in the undirected edges ``(a, b)``, with the least id of its ``component``.
 
     Every step merges the nodes that share a leader, which shrinks any graph by a constant
     factor on average. So even a chain takes only logarithmically many steps, each cheaper than
-    the last, until a task can finish the ``capacity`` edges that are left at most. The hashes
-    affect only the speed. The edges are read more than once.
+    the last, until no edge is left. The hashes affect only the speed. The edges are read more
+    than once.
     """
-    steps: list[DataFrame] = []
-    while edges.count() > capacity:
-        steps.append(materialize(_leaders(edges, seed=len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
-    labels = edges.groupBy().applyInArrow(find_components, "id long, component long")
-    if not steps:
-        return materialize(labels)
-
-    for leaders in reversed(steps):
-        merged = lookup(leaders, labels.toDF("leader", "component"), ["leader"])
-        labels = merged.selectExpr("id", "coalesce(component, leader) AS component")
-    least = labels.groupBy("component").agg(F.min("id").alias("least"))
-    return materialize(lookup(labels, least, ["component"]).selectExpr("id", "least AS component"))
+    with scratch_tables() as keep, successive_tables() as replace:
+        steps = [keep(_leaders(edges, seed=0))]
+        while not (edges := replace(_contract(edges, steps[-1]))).isEmpty():
+            steps.append(keep(_leaders(edges, seed=len(steps))))
+
+        labels = steps.pop().toDF("id", "component")
+        for leaders in reversed(steps):
+            merged = lookup(leaders, labels.toDF("leader", "component"), ["leader"])
+            labels = merged.selectExpr("id", "coalesce(component, leader) AS component")
+        least = labels.groupBy("component").agg(F.min("id").alias("least"))
+        named = lookup(labels, least, ["component"]).selectExpr("id", "least AS component")
+        return materialize(named)

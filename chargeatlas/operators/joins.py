@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A hash table of this many narrow rows takes a few tens of megabytes.
+MOST_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(stored: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Stored rows of a fixed, small width, marked for broadcast if a count shows them to be few.
+
+    A join with more of them shuffles both sides as usual.
+    """
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to ``table``. Null matches null.

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from chargeatlas.functions.sphere import AXES, EARTH_RADIUS_KM
+from chargeatlas.operators.union_find import merge_groups
 
 # The searches travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,23 +86,6 @@ def find_nearest(piece: pa.Table, radius_km: float) -> pa.Table:
     return origins.append_column("distance_km", pa.array(km, mask=km > radius_km))
 
 
-def _merge(leaders: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
-    """Merge the groups of each pair of indices. A group's leader is its least index."""
-    while (apart := leaders[ones] != leaders[others]).any():
-        ones, others = leaders[ones[apart]], leaders[others[apart]]
-        np.minimum.at(leaders, np.maximum(ones, others), np.minimum(ones, others))
-        while ((above := leaders[leaders]) != leaders).any():
-            leaders[:] = above
-
-
-def find_components(edges: pa.Table) -> pa.Table:
-    """Each ``id`` in the edges ``(a, b)`` with the least id of its ``component``."""
-    ids, ends = np.unique(_columns(edges, "a", "b").ravel(), return_inverse=True)
-    leaders = np.arange(len(ids))
-    _merge(leaders, *ends.reshape(2, -1))
-    return pa.table({"id": ids, "component": ids[leaders]})
-
-
 def find_chains(piece: pa.Table, link_km: float) -> pa.Table:
     """Each ``id`` of the piece with the lowest ``group_id`` that its links reach in the piece.
 
@@ -126,6 +110,6 @@ def find_chains(piece: pa.Table, link_km: float) -> pa.Table:
             goes_on = (turn < sizes[tried]) & (leaders[ones] != leaders[first[tried]])
             ones, others = ones[goes_on], by_cube[starts[tried[goes_on]] + turn]
             is_linked = _great_circle_km(degrees[:, ones], degrees[:, others]) <= link_km
-            _merge(leaders, ones[is_linked], others[is_linked])
+            merge_groups(leaders, ones[is_linked], others[is_linked])
             turn += 1
     return pa.table({"id": ids, "group_id": ids[leaders]})

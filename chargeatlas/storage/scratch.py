@@ -4,13 +4,18 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.storage.files import Folder
 
+Keep = Callable[..., DataFrame]
+Options = Mapping[str, str] | None
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,22 +41,56 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _write_and_read(rows: DataFrame, folder: str, options: Options) -> DataFrame:
+    rows.write.options(**options or {}).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into Parquet, kept until the application ends.
+def materialize(rows: DataFrame, options: Options = None) -> DataFrame:
+    """Compute rows once into Parquet, written with ``options`` and kept until the application ends.
 
     Unlike with a checkpoint, readers prune its columns and Spark knows its true size. So a join
     broadcasts it if it is small, without shuffling the other side first, and otherwise does not.
     """
-    return _write_and_read(rows, scratch_space(rows.sparkSession).new_subfolder("rows"))
+    return _write_and_read(rows, scratch_space(rows.sparkSession).new_subfolder("rows"), options)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, options: Options = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy lasts only until the block ends."""
     with scratch_space(rows.sparkSession).temporary_subfolder("rows") as folder:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, options)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Keep]:
+    """A function like ``materialize`` whose copies all last until the block ends."""
+    with ExitStack() as copies:
+        yield lambda rows, options=None: copies.enter_context(materialized(rows, options))
+
+
+@contextmanager
+def successive_tables() -> Iterator[Keep]:
+    """A function like ``materialize`` for the state of a loop: each copy replaces the last."""
+    with ExitStack() as current:
+
+        def replace(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(materialized(rows))
+
+        yield replace
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each action in the block as soon as it has ended.
+
+    They otherwise stay until a garbage collection, so a job of several large steps that each
+    store their result would need the disk of all of them at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

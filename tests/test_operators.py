@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas.operators.components import connected_components
 from chargeatlas.operators.diff import compare_rows
-from chargeatlas.operators.joins import as_of_join, lookup
+from chargeatlas.operators.joins import as_of_join, broadcast_if_few, lookup
 from chargeatlas.operators.revision import revise_keys
 from tests.support import frame, physical_plan, rows_of, session_settings
 
@@ -76,8 +76,8 @@ def test_rows_are_compared_as_multisets(spark):
     assert rows_of(compare_rows(new, old)) == [("a", 3, 2, 0), ("b", 0, 0, 1), (None, 1, 0, 0)]
 
 
-@pytest.mark.parametrize(("seed", "capacity"), [(1, 0), (2, 0), (1, 50), (2, 10_000)])
-def test_connected_components(spark, seed, capacity):
+@pytest.mark.parametrize("seed", [1, 2])
+def test_connected_components(spark, seed):
     ids = random.Random(seed).sample(range(-1_000, 1_000), 700)
     chain, star, ring = ids[:400], ids[400:690], ids[690:699]
     edges = [
@@ -87,5 +87,17 @@ def test_connected_components(spark, seed, capacity):
         (ids[-1], ids[-1]),
     ]
     expected = [(node, min(part)) for part in (chain, star, ring, ids[-1:]) for node in part]
-    found = connected_components(frame(spark, "a long, b long", edges), capacity)
+    found = connected_components(frame(spark, "a long, b long", edges))
     assert rows_of(found) == sorted(expected)
+
+
+def test_no_edges_make_no_components(spark):
+    assert rows_of(connected_components(frame(spark, "a long, b long", []))) == []
+
+
+@pytest.mark.parametrize(("most_rows", "is_broadcast"), [(10, True), (9, False)])
+def test_rows_are_broadcast_only_within_their_bound(spark, most_rows, is_broadcast):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(broadcast_if_few(spark.range(10), most_rows), "id")
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+        assert joined.count() == 10

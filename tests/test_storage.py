@@ -166,3 +166,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_space(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def _is_stored(rows):
+    return all(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+
+def test_each_step_of_a_loop_releases_the_one_before(spark):
+    with scratch.successive_tables() as replace:
+        first = replace(spark.range(3))
+        second = replace(first.where("id > 0"))
+        assert (_is_stored(first), _is_stored(second), second.count()) == (False, True, 2)
+    assert not _is_stored(second)
+
+
+def test_scratch_tables_are_released_together(spark):
+    with scratch.scratch_tables() as keep:
+        copies = [keep(spark.range(size)) for size in (1, 2)]
+        assert all(map(_is_stored, copies))
+    assert not any(map(_is_stored, copies))
