@@ -110,7 +110,7 @@ class _OpenElements:
             self.close(tag)
         parent = self.innermost
         name, element = _describe(tag, attributes, start, parent)
-        if tag not in _VOID and not attributes.endswith("/"):
+        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             self._stack.append((name, element))
             self._counts[tag] += 1
         return name, parent
