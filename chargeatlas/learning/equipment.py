@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +19,11 @@ from chargeatlas.storage.scratch import materialize
 logger = logging.getLogger(__name__)
 
 _ROLE = "if(station_id % 5 = 0, 'holdout', 'train')"
-_VOCABULARY_SIZE = 512
-_LEAST_STATIONS_PER_TERM = 3
+# Every term is hashed into this many features, so no vocabulary is kept.
+FEATURE_COUNT = 1 << 18
+# The penalty draws a term's weight to zero as strongly as this many stations would, at any size.
+_PORT_PRIOR_STATIONS, _FLAG_PRIOR_STATIONS = 4.0, 2.0
+_PASSES = 20
 
 # Predictions are cut to this many decimals, below which the order of summing would show.
 _DECIMALS = 6
@@ -41,21 +44,10 @@ def _terms(port_counts: Sequence[str]) -> Column:
     return F.array_union(words, F.array(*sizes)).alias("terms")
 
 
-def _with_features(stations: DataFrame) -> DataFrame:
-    """Mark, once for all passes, which of the terms most common in training each station has."""
-    common = (
-        stations.where("data_role = 'train'")
-        .select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= _LEAST_STATIONS_PER_TERM)
-        .orderBy(F.desc("count"), "term")
-        .take(_VOCABULARY_SIZE)
-    )
-    # No station has the empty term; it keeps the vocabulary from being empty.
-    vocabulary = [row.term for row in common] or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    return materialize(vectorizer.transform(stations).drop("terms"))
+def _with_features(stations: DataFrame, feature_count: int) -> DataFrame:
+    """Hash each station's ``terms`` into ``features``, once for all passes."""
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=feature_count)
+    return materialize(hashing.transform(stations).drop("terms"))
 
 
 def _report(model: str, rows: DataFrame, quality: DataFrame) -> Predictions:
@@ -64,29 +56,32 @@ def _report(model: str, rows: DataFrame, quality: DataFrame) -> Predictions:
     return predictions
 
 
-def impute_dc_ports(stations: DataFrame) -> Predictions:
+def impute_dc_ports(stations: DataFrame, feature_count: int = FEATURE_COUNT) -> Predictions:
     """Estimate the DC ports of every DC fast station by ridge regression on those reporting any.
 
     The quality is the holdout's root mean squared error, beside that of the training mean.
     """
-    known = materialize(
-        stations.where("station_id IS NOT NULL AND (has_dc_fast OR dc_fast_ports > 0)").select(
-            "station_id",
-            "state",
-            F.expr(f"if(dc_fast_ports > 0, {_ROLE}, 'impute') AS data_role"),
-            F.expr("if(dc_fast_ports > 0, dc_fast_ports, NULL) AS reported_ports"),
-            _terms(["level1_ports", "level2_ports"]),
-        )
+    fast = stations.where("station_id IS NOT NULL AND (has_dc_fast OR dc_fast_ports > 0)").select(
+        "station_id",
+        "state",
+        F.expr(f"if(dc_fast_ports > 0, {_ROLE}, 'impute') AS data_role"),
+        F.expr("if(dc_fast_ports > 0, dc_fast_ports, NULL) AS reported_ports"),
+        _terms(["level1_ports", "level2_ports"]),
     )
-    (mean,) = known.where("data_role = 'train'").agg(F.avg("reported_ports")).first()
-    if mean is None:
-        scored = known.withColumn("prediction", F.lit(1.0))
+    known = _with_features(fast, feature_count)
+    train = known.where("data_role = 'train'")
+    count, mean, spread = train.agg(*[f("reported_ports") for f in (F.count, F.avg, F.std)]).first()
+    if not spread:
+        scored = known.withColumn("prediction", F.lit(mean or 1.0))
     else:
-        featured = _with_features(known)
         ridge = LinearRegression(
-            labelCol="reported_ports", regParam=0.02, standardization=False, solver="normal"
+            labelCol="reported_ports",
+            regParam=_PORT_PRIOR_STATIONS * spread / count,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=_PASSES,
         )
-        scored = ridge.fit(featured.where("data_role = 'train'")).transform(featured)
+        scored = ridge.fit(train).transform(known)
 
     ports = F.round(F.greatest("prediction", F.lit(1.0)), _DECIMALS).alias("predicted_ports")
     rows = scored.select("station_id", "state", "data_role", "reported_ports", ports)
@@ -116,26 +111,28 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def predict_dc_fast(stations: DataFrame) -> Predictions:
+def predict_dc_fast(stations: DataFrame, feature_count: int = FEATURE_COUNT) -> Predictions:
     """Score how likely each station offers DC fast charging, without seeing its connectors.
 
     A high score on an unflagged station points to a missing or wrong connector list.
     """
-    known = materialize(
-        stations.where("station_id IS NOT NULL").select(
-            "station_id",
-            F.expr(f"{_ROLE} AS data_role"),
-            "has_dc_fast",
-            _terms(["level1_ports", "level2_ports", "dc_fast_ports"]),
-        )
-    ).withColumn("label", F.col("has_dc_fast").cast("double"))
-    (share,) = known.where("data_role = 'train'").agg(F.avg("label")).first()
+    identified = stations.where("station_id IS NOT NULL").select(
+        "station_id",
+        F.expr(f"{_ROLE} AS data_role"),
+        "has_dc_fast",
+        F.col("has_dc_fast").cast("double").alias("label"),
+        _terms(["level1_ports", "level2_ports", "dc_fast_ports"]),
+    )
+    known = _with_features(identified, feature_count)
+    train = known.where("data_role = 'train'")
+    count, share = train.agg(F.count("label"), F.avg("label")).first()
     if share in (None, 0, 1):
         scored = known.withColumn("score", F.lit(share or 0.0))
     else:
-        featured = _with_features(known)
-        logit = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)
-        scored = logit.fit(featured.where("data_role = 'train'")).transform(featured)
+        logit = LogisticRegression(
+            regParam=_FLAG_PRIOR_STATIONS / count, standardization=False, maxIter=_PASSES
+        )
+        scored = logit.fit(train).transform(known)
         scored = scored.withColumn("score", vector_to_array("probability")[1])
 
     score = F.round("score", _DECIMALS).alias("dc_fast_score")

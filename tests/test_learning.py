@@ -82,14 +82,32 @@ def test_predictions_without_anything_to_learn_from(stations):
     assert set(rows_of(scores, "dc_fast_score")) == {(1.0,)}
 
 
-def test_predictions_from_too_few_stations_for_any_term(spark, stations):
+def test_even_the_terms_of_a_single_station_count(spark, stations):
     few = [
         {"station_id": 1, "has_dc_fast": True, "dc_fast_ports": 2},
         {"station_id": 2, "has_dc_fast": False, "dc_fast_ports": 6},
     ]
     few = frame(spark, stations.schema.toNullable(), few)
     assert rows_of(equipment.impute_dc_ports(few).rows, "predicted_ports") == [(4.0,), (4.0,)]
-    assert rows_of(equipment.predict_dc_fast(few).rows, "dc_fast_score") == [(0.5,), (0.5,)]
+    scores = dict(rows_of(equipment.predict_dc_fast(few).rows, "station_id", "dc_fast_score"))
+    assert scores[1] > 0.5 > scores[2]
+
+
+def test_thousands_of_operators_are_all_learned(spark):
+    stations = spark.range(60_000).selectExpr(
+        "id AS station_id",
+        "id div 20 AS operator",
+        "concat('Operator', operator, ' Plaza') AS station_name",
+        "'AA' AS state",
+        "0 AS level1_ports",
+        "0 AS level2_ports",
+        "hash(operator) % 2 = 0 AS has_dc_fast",
+    )
+    flagged = equipment.predict_dc_fast(stations.withColumn("dc_fast_ports", F.lit(0)))
+    assert flagged.quality["auc"] >= 0.85
+    ports = F.expr("1L + pmod(hash(operator, 1), 12)")
+    errors = equipment.impute_dc_ports(stations.withColumn("dc_fast_ports", ports)).quality
+    assert errors["rmse"] <= 0.8 * errors["train_mean_rmse"]
 
 
 def test_segments_are_tight_and_repeatable(spark, data_dir):
