@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.instants import utc_date
 from chargeatlas.sources.polls import read_markers
+from chargeatlas.storage.scratch import checkpoint
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -38,54 +39,60 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_last_certain_load(markers: DataFrame) -> DataFrame:
-    """Add ``certain_load``: the latest earlier poll that loads whatever happened before it.
-
-    Those are the polls whose marker is later than the previous readable poll, since no load
-    can be later than that. They are found month by month and carried across month ends.
-    """
-    in_month = _before(Window.partitionBy("month").orderBy("polled_at", "poll_id"))
-    marker = F.col("source_updated_at")
-    previous_poll = F.max(F.when(marker.isNotNull(), F.col("polled_at"))).over(in_month)
-    polls = markers.withColumn("month", F.trunc(utc_date("polled_at"), "month")).withColumn(
-        "certain", F.when(marker > previous_poll, F.struct("polled_at", "poll_id"))
-    )
+def _with_latest_earlier(polls: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the greatest ``value`` of all earlier polls, found day by day and carried over nights."""
+    polls = polls.withColumns({"day": utc_date("polled_at"), "value": value})
     carried = (
-        polls.groupBy("month")
-        .agg(F.max("certain").alias("last"))
-        .select("month", F.max("last").over(_before(Window.orderBy("month"))).alias("carried"))
+        polls.groupBy("day")
+        .agg(F.max("value").alias("last"))
+        .select("day", F.max("last").over(_before(Window.orderBy("day"))).alias("carried"))
     )
+    in_day = F.max("value").over(_before(Window.partitionBy("day").orderBy("poll")))
+    latest = polls.join(carried, "day").withColumn(name, F.coalesce(in_day, "carried"))
+    return latest.drop("day", "value", "carried")
+
+
+def _late_loads(polls: DataFrame) -> DataFrame:
+    """The ``poll``s that load although their marker is no later than the poll before.
+
+    The source reported those changes late. Within a ``stretch``, only the first poll to show a
+    marker later than the stretch's start can be one, so just these few are replayed in turn.
+    """
+    replay = """aggregate(contenders, array(stretch), (loads, next) -> if(
+        next.source_updated_at > element_at(loads, -1).polled_at,
+        array_append(loads, next.poll),
+        loads))"""
     return (
-        polls.withColumn("in_month", F.max("certain").over(in_month))
-        .join(carried, "month")
-        .select(*markers.columns, F.coalesce("in_month", "carried").alias("certain_load"))
+        polls.where("NOT is_certain AND source_updated_at > stretch.polled_at")
+        .groupBy("stretch", "source_updated_at")
+        .agg(F.min("poll").alias("poll"))
+        .groupBy("stretch")
+        .agg(F.expr("sort_array(collect_list(struct(poll, source_updated_at))) AS contenders"))
+        .selectExpr(f"explode({replay}) AS poll")
     )
 
 
 def replay_gate(polls: DataFrame) -> DataFrame:
     """What the gate decides at each poll, starting from an empty table: load, skip or error.
 
-    Each decision depends on the ones before. But the certain loads cut the history into
-    independent stretches, and within one only the polls whose marker is later than its start
-    can load. So only those few, where the source reported a change late, are replayed in turn.
+    Each decision depends on the ones before. But a poll is certain to load if it is the first
+    readable one or its marker is later than the previous such poll, since no load can be later
+    than that. These certain loads cut the history into independent stretches.
     """
-    marker, start = F.col("source_updated_at"), F.col("certain_load.polled_at")
-    in_stretch = _before(Window.partitionBy("certain_load").orderBy("polled_at", "poll_id"))
-    may_load = F.when(needs_refresh(marker, start), F.struct("polled_at", "source_updated_at"))
-
-    def after_poll(loaded_at: Column, poll: Column) -> Column:
-        loads = needs_refresh(poll["source_updated_at"], loaded_at)
-        return F.when(loads, poll["polled_at"]).otherwise(loaded_at)
-
+    markers, marker = read_markers(polls), F.col("source_updated_at")
+    ordered = markers.withColumn("poll", F.struct("polled_at", "poll_id"))
+    readable_at = F.when(marker.isNotNull(), F.col("polled_at"))
+    judged = _with_latest_earlier(ordered, readable_at, "previous")
+    judged = judged.withColumn("is_certain", needs_refresh(marker, F.col("previous")))
+    certain = F.when(F.col("is_certain"), F.col("poll"))
+    stretches = checkpoint(_with_latest_earlier(judged, certain, "stretch"))
+
+    loads = stretches.join(_late_loads(stretches).withColumn("is_late", F.lit(True)), "poll", "left")
+    loaded_at = F.expr("if(is_certain OR is_late, polled_at, NULL)")
     decision = (
         F.when(marker.isNull(), "error")
         .when(needs_refresh(marker, F.col("last_loaded_at")), "load")
         .otherwise("skip")
     )
-    return (
-        _with_last_certain_load(read_markers(polls))
-        .withColumn("contenders", F.collect_list(may_load).over(in_stretch))
-        .withColumn("last_loaded_at", F.aggregate("contenders", start, after_poll))
-        .withColumn("decision", decision)
-        .drop("certain_load", "contenders")
-    )
+    replayed = _with_latest_earlier(loads, loaded_at, "last_loaded_at")
+    return replayed.select(*markers.columns, "last_loaded_at", decision.alias("decision"))
