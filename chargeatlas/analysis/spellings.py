@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chargeatlas.functions.columns import ColumnOrName
 from chargeatlas.functions.sphere import is_located
 from chargeatlas.operators.joins import lookup
-from chargeatlas.storage.scratch import materialize
+from chargeatlas.storage.scratch import materialize, successive_tables
 
 # Words that place names abbreviate, each under the pattern of its short forms.
 ABBREVIATIONS = {
@@ -116,13 +116,14 @@ def _corrections(names: DataFrame) -> DataFrame:
 
 def _follow(corrections: DataFrame) -> DataFrame:
     """Follow a slip of a slip to its end. Each pass halves every chain."""
-    while True:
-        corrections = materialize(corrections)
-        onward = corrections.toDF("state", "meant", "further")
-        linked = lookup(corrections, onward, ["state", "meant"])
-        if linked.where("further IS NOT NULL").isEmpty():
-            return corrections
-        corrections = linked.selectExpr("state", "name", "coalesce(further, meant) AS meant")
+    with successive_tables() as replace:
+        while True:
+            corrections = replace(corrections)
+            onward = corrections.toDF("state", "meant", "further")
+            linked = lookup(corrections, onward, ["state", "meant"])
+            if linked.where("further IS NOT NULL").isEmpty():
+                return materialize(corrections)
+            corrections = linked.selectExpr("state", "name", "coalesce(further, meant) AS meant")
 
 
 def _spellings(stations: DataFrame) -> DataFrame:

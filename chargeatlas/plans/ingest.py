@@ -116,8 +116,8 @@ def _write_accepted(table: PartitionedTable, records: DataFrame, accepted: DataF
 
 def _report_rejected(rejections: VersionedTable, rejected: DataFrame) -> None:
     rejections.replace(rejected.drop("years", "is_empty"))
-    for delivery in rejected.toLocalIterator():
-        logger.warning("Rejected %s (%d): %s", delivery.name, delivery.delivery_id, delivery.reason)
+    if count := rejected.count():
+        logger.warning("Rejected %d deliveries; the reasons are in %s", count, rejections.name)
 
 
 def _replace_years(

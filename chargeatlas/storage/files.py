@@ -6,8 +6,6 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Folder:
     """A folder on any storage that the session can reach. It need not exist yet."""
@@ -50,30 +48,21 @@ class Folder:
         with closing(self._file_system.create(self._at(name))) as stream:
             stream.write(text.encode())
 
-    def join_files(self, parts: Sequence[str], name: str) -> None:
-        """Make the new file ``name`` of the ``parts``, in order, which it may use up.
+    def can_join_files(self) -> bool:
+        """Whether the storage of this existing folder joins files itself, as HDFS does."""
+        is_offered = self._file_system.hasPathCapability(self._at(), "fs.capability.paths.concat")
+        return is_offered and not self._file_system.getFileStatus(self._at()).isEncrypted()
 
-        Storage such as HDFS joins them by relinking their blocks. Only where that is not
-        offered are the bytes streamed through this process.
-        """
+    def join_files(self, parts: Sequence[str], name: str) -> None:
+        """Have the storage make the new file ``name`` of the ``parts``, which it may use up."""
         sources = [p for p in map(self._at, parts) if self._file_system.getFileStatus(p).getLen()]
-        if self._can_concatenate():
-            self.write_note(name)
-            self._file_system.concat(self._at(name), self._java_array(self._path_class, sources))
-            return
-        with closing(self._file_system.create(self._at(name))) as target:
-            for source in sources:
-                with closing(self._file_system.open(source)) as stream:
-                    self._hadoop("io.IOUtils").copyBytes(stream, target, _COPY_BUFFER_BYTES)
-
-    def move(self, name: str, target: "Folder") -> None:
-        """Rename a file into a folder on the same storage, in place of any file of that name."""
-        if not self._file_system.rename(self._at(name), target._at(name)):
-            self._rename_over(self._at(name), target._at(name))
+        self.write_note(name)
+        self._file_system.concat(self._at(name), self._java_array(self._path_class, sources))
 
-    def _can_concatenate(self) -> bool:
-        is_offered = self._file_system.hasPathCapability(self._at(), "fs.capability.paths.concat")
-        return is_offered and not self._file_system.getFileStatus(self._at()).isEncrypted()
+    def move(self, name: str, target: "Folder", new_name: str) -> None:
+        """Rename a file into a folder on the same storage, in place of any file of that name."""
+        if not self._file_system.rename(self._at(name), target._at(new_name)):
+            self._rename_over(self._at(name), target._at(new_name))
 
     def _rename_over(self, source, target) -> None:
         """Rename on storage such as HDFS, where a plain rename refuses an existing target."""

@@ -1,7 +1,8 @@
 """JSON files for a static site: one array of records, or one object, per file.
 
-Executors sort, encode and write the records, and the storage joins their parts into one file.
-Each record is on a line of its own, so that a large file can be read back in parallel too.
+Executors sort and encode the records in parallel. The storage joins their parts into one file or,
+where it cannot, one last task does. Each record is on a line of its own, so that a large file can
+be read back in parallel too.
 """
 
 from collections.abc import Sequence
@@ -29,17 +30,34 @@ def json_record(rows: DataFrame) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
 
 
+def _write_parts(lines: DataFrame, draft: Folder) -> list[str]:
+    lines.write.option("maxRecordsPerFile", 0).text(draft.path, compression="none")
+    parts = [part for part in draft.names() if part.startswith("part-")]
+    return sorted(parts, key=lambda part: int(part.split("-")[1]))
+
+
+def _in_one_task(lines: DataFrame, head: str, tail: str) -> DataFrame:
+    """The lines in their order as one partition, between those of ``head`` and ``tail``."""
+    numbered = lines.select(F.monotonically_increasing_id().alias("line_no"), "line")
+    ends = lines.sparkSession.sql(
+        "SELECT * FROM VALUES (-1, :head), (9223372036854775807, :tail) WHERE col2 != ''",
+        {"head": head.strip(), "tail": tail.strip()},
+    )
+    return numbered.union(ends).repartition(1).sortWithinPartitions("line_no").select("line")
+
+
 def _write_lines(lines: DataFrame, site: Folder, name: str, head: str = "", tail: str = "") -> None:
     """Put the file together in a hidden folder, so readers see the old one or all of the new."""
     with site.temporary_subfolder(".draft") as hidden:
         draft = Folder(site.spark, f"{hidden}/parts")
-        lines.write.option("maxRecordsPerFile", 0).text(draft.path, compression="none")
-        parts = [part for part in draft.names() if part.startswith("part-")]
-        parts.sort(key=lambda part: int(part.split("-")[1]))
-        draft.write_note("head", head)
-        draft.write_note("tail", tail)
-        draft.join_files(["head", *parts, "tail"], name)
-        draft.move(name, site)
+        if site.can_join_files():
+            parts = _write_parts(lines, draft)
+            draft.write_note("head", head)
+            draft.write_note("tail", tail)
+            draft.join_files(["head", *parts, "tail"], whole := name)
+        else:
+            (whole,) = _write_parts(_in_one_task(lines.toDF("line"), head, tail), draft)
+        draft.move(whole, site, name)
 
 
 def write_json_array(rows: DataFrame, order: Sequence[Column], site: Folder, name: str) -> None:
@@ -47,7 +65,7 @@ def write_json_array(rows: DataFrame, order: Sequence[Column], site: Folder, nam
     # After a sort, the first row of the first partition is the first of all.
     separator = F.when(F.monotonically_increasing_id() == 0, "").otherwise(",")
     lines = rows.orderBy(*order).select(F.concat(separator, json_record(rows)))
-    _write_lines(lines, site, name, head="[", tail="]\n")
+    _write_lines(lines, site, name, head="[\n", tail="]\n")
 
 
 def write_json_object(row: DataFrame, site: Folder, name: str) -> None:

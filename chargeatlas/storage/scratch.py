@@ -24,7 +24,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="chargeatlas-")
+        folder = Folder(spark, tempfile.gettempdir()).new_subfolder("chargeatlas")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder

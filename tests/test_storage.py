@@ -102,6 +102,15 @@ def test_the_prefix_of_another_warehouse_is_refused(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path / "other"), warehouse.prefix).create()
 
 
+@pytest.fixture(params=[True, False], ids=["storage joins", "task joins"])
+def either_storage(request, monkeypatch):
+    """Runs a test on storage that joins files and on storage that cannot."""
+    monkeypatch.setattr(Folder, "can_join_files", lambda _: request.param)
+    if not request.param:
+        monkeypatch.delattr(Folder, "join_files")
+
+
+@pytest.mark.usefixtures("either_storage")
 def test_json_values(spark, tmp_path):
     rows = frame(
         spark,
@@ -119,11 +128,8 @@ def test_json_values(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["rows.json"]
 
 
-@pytest.mark.parametrize("storage_joins_files", [True, False])
-def test_a_json_array_keeps_its_order_across_many_parts_and_blocks(
-    spark, tmp_path, monkeypatch, storage_joins_files
-):
-    monkeypatch.setattr(Folder, "_can_concatenate", lambda _: storage_joins_files)
+@pytest.mark.usefixtures("either_storage")
+def test_a_json_array_keeps_its_order_across_many_parts_and_blocks(spark, tmp_path):
     small_tasks = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.files.maxPartitionBytes": "4096",
@@ -138,6 +144,7 @@ def test_a_json_array_keeps_its_order_across_many_parts_and_blocks(
     assert positions == [(n, 3_000 - n) for n in range(1, 3_001)]
 
 
+@pytest.mark.usefixtures("either_storage")
 def test_a_failed_export_leaves_the_published_file_and_nothing_else(spark, tmp_path):
     site = Folder(spark, str(tmp_path))
     json_files.write_json_object(spark.range(1), site, "one.json")
