@@ -1,12 +1,10 @@
-"""Keeping stored tables current by merging snapshots into them instead of rebuilding them."""
+"""Keeping the stored stations current by merging snapshots into them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.history.snapshots import newest_sightings
-from chargeatlas.models.marts import CITY_MEASURES, measures
 from chargeatlas.models.staging import STATIONS
-from chargeatlas.storage.scratch import materialized
 from chargeatlas.storage.tables import VersionedTable
 
 
@@ -37,40 +35,3 @@ def merge_stations(target: DataFrame, source: DataFrame) -> DataFrame:
 def upsert_stations(table: VersionedTable, feed: DataFrame) -> None:
     """Merge the feed into a stored table of staged stations. A repeat changes no station."""
     table.replace(merge_stations(table.read(), newest_sightings(feed)))
-
-
-def merge_cities(stored: DataFrame, cities: DataFrame, changed_at: Column) -> DataFrame:
-    """The city mart after a snapshot whose figures are ``cities``.
-
-    A stored row with the same figures keeps its ``last_changed_at``, new and differing cities
-    get ``changed_at``, and stored cities that the snapshot lacks are deleted.
-    """
-    same = " AND ".join(f"new.{name} <=> old.{name}" for name in cities.columns)
-    return (
-        cities.alias("new")
-        .join(stored.alias("old"), F.expr(same), "left")
-        .select("new.*", F.coalesce("old.last_changed_at", changed_at).alias("last_changed_at"))
-    )
-
-
-def advance_city_mart(mart: VersionedTable, staged: DataFrame) -> int:
-    """Apply, in order, the staged snapshots after the last one applied; return how many.
-
-    Each version of the mart is labelled with its snapshot, which is where a later run resumes.
-    The stations of all pending snapshots are aggregated in one pass before the first merge.
-    """
-    stored = mart.current()
-    if stored and stored.label:
-        staged = staged.where(F.col("snapshot_at") > F.timestamp_micros(F.lit(int(stored.label))))
-    snapshot = F.unix_micros("snapshot_at").alias("snapshot")
-    figures = staged.groupBy(snapshot, "state", "city").agg(*measures(*CITY_MEASURES))
-    mart.create(figures.drop("snapshot").schema.add("last_changed_at", "timestamp"))
-
-    # Sorted files let each merge skip the row groups of the other snapshots.
-    with materialized(figures.sortWithinPartitions("snapshot")) as pending:
-        snapshots = sorted(row.snapshot for row in pending.select("snapshot").distinct().collect())
-        for micros in snapshots:
-            cities = pending.where(F.col("snapshot") == micros).drop("snapshot")
-            changed_at = F.timestamp_micros(F.lit(micros))
-            mart.replace(merge_cities(mart.read(), cities, changed_at), label=str(micros))
-    return len(snapshots)

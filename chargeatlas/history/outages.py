@@ -15,7 +15,9 @@ def station_outages(staged: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per unbroken run of snapshots in which a station is temporarily unavailable.
 
     In the snapshot ``ended_at`` the station is open again (``recovered``), has another status
-    (``reclassified``) or is gone (``delisted``). An ``ongoing`` outage has no end and no length.
+    (``reclassified``) or is gone (``delisted``). An ``ongoing`` outage has no end. Unless the
+    snapshot before lists the station (``start_is_known``), the outage may have begun long before
+    ``started_at``. ``hours_down`` is null in both cases, as it would be only a lower bound.
     """
     timeline = Window.partitionBy("station_id").orderBy("valid_from")
     stays_listed = F.lead("valid_from").over(timeline).eqNullSafe(F.col("valid_to"))
@@ -25,12 +27,20 @@ def station_outages(staged: DataFrame, calendar: DataFrame) -> DataFrame:
         .when(F.lead("status").over(timeline) == "Open", "recovered")
         .otherwise("reclassified")
     )
+    was_listed = F.lag("valid_to").over(timeline).eqNullSafe(F.col("valid_from"))
+    hours = F.when(F.col("start_is_known"), seconds_between("valid_from", "valid_to") / 3_600)
     return (
         version_history(staged, calendar, ("status",))
-        .withColumn("outcome", outcome)
+        .withColumns({"outcome": outcome, "start_is_known": was_listed})
         .where(_IS_DOWN)
-        .selectExpr("station_id", "valid_from AS started_at", "valid_to AS ended_at", "outcome")
-        .withColumn("hours_down", seconds_between("started_at", "ended_at") / 3_600)
+        .select(
+            "station_id",
+            F.col("valid_from").alias("started_at"),
+            F.col("valid_to").alias("ended_at"),
+            "start_is_known",
+            "outcome",
+            hours.alias("hours_down"),
+        )
     )
 
 

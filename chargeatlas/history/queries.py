@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeatlas.history import changes, outages, upkeep
 from chargeatlas.history.backfill import gap_by_snapshot
-from chargeatlas.history.merges import advance_city_mart
+from chargeatlas.history.cities import CityMart
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models import queries as models
 from chargeatlas.period import session_period
@@ -29,7 +29,7 @@ def stage_feed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations added, removed or changed each day, with the columns that changed."""
-    return changes.snapshot_changes(_staged(spark, data_dir), _calendar(spark, data_dir))
+    return changes.feed_changes(read_table(spark, data_dir, "station_feed"))
 
 
 def station_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def upsert_stations_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_city_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city mart after every snapshot in turn, with when each city last changed."""
-    mart = Warehouse.temporary(spark).table(*upkeep.DAILY_CITIES)
-    advance_city_mart(mart, _staged(spark, data_dir))
+    mart = CityMart(Warehouse.temporary(spark))
+    mart.advance(_staged(spark, data_dir))
     return mart.read()
 
 

@@ -21,9 +21,14 @@ def _staged(records: DataFrame, *keep: str) -> DataFrame:
     return type_stations(records).select(*keep, *map(STATIONS.column, STATIONS.columns))
 
 
+def stage_records(records: DataFrame) -> DataFrame:
+    """One clean row per snapshot and station of the feed's identified records."""
+    return _staged(last_in_snapshot(records), "snapshot_at", "record_id")
+
+
 def stage_snapshots(feed: DataFrame) -> DataFrame:
     """One clean row per snapshot and station. Nothing is carried over between snapshots."""
-    return _staged(last_in_snapshot(identified_records(feed)), "snapshot_at", "record_id")
+    return stage_records(identified_records(feed))
 
 
 def newest_sightings(feed: DataFrame) -> DataFrame:

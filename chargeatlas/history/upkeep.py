@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.history import changes
-from chargeatlas.history.merges import advance_city_mart, upsert_stations
+from chargeatlas.history.cities import CityMart
+from chargeatlas.history.merges import upsert_stations
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models.staging import STATIONS
 from chargeatlas.session import run_together
 from chargeatlas.storage.tables import VersionedTable
-from chargeatlas.storage.warehouse import ANALYTICS, CURATED, Warehouse
+from chargeatlas.storage.warehouse import CURATED, Warehouse
 
 CHANGES = (CURATED, "station_changes")
 VERSIONS = (CURATED, "station_versions")
 KNOWN_STATIONS = (CURATED, "known_stations")
-DAILY_CITIES = (ANALYTICS, "daily_stations_by_city")
 
 
 def update_known_stations(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -62,15 +62,15 @@ def update_history(warehouse: Warehouse, feed: DataFrame) -> None:
     """Archive the feed's snapshots and extend the tables that follow from the archive.
 
     The feed need hold only the snapshots that are new or corrected, but each of those whole.
-    The city mart only moves forward, so it shows a correction with the next new snapshot.
     Running the job again, also after a stop, doubles nothing.
     """
     archive = archive_snapshots(warehouse, stage_snapshots(feed))
     log, versions = warehouse.table(*CHANGES), warehouse.table(*VERSIONS)
+    (earliest,) = feed.agg(F.min(F.unix_micros("snapshot_at"))).first()
     updates = [
         lambda: _extend(log, archive, feed, changes.snapshot_changes, changes.extend_changes),
         lambda: _extend(versions, archive, feed, changes.version_history, changes.extend_versions),
-        lambda: advance_city_mart(warehouse.table(*DAILY_CITIES), archive),
+        lambda: CityMart(warehouse).advance(archive, corrected_micros=earliest),
         lambda: update_known_stations(warehouse, feed),
     ]
     run_together(warehouse.spark, updates)

@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chargeatlas.history import merges, outages, upkeep
+from chargeatlas.history import cities, merges, outages, upkeep
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models.queries import stg_stations
 from chargeatlas.sources.tables import read_table
-from chargeatlas.storage.warehouse import ANALYTICS, CURATED
+from chargeatlas.storage.warehouse import CURATED
 from tests.support import (
     Stopped,
     assert_matches_statement,
@@ -50,14 +50,45 @@ def test_a_repeated_merge_changes_no_station(spark, warehouse, feed, awkward_dir
 
 
 def test_the_city_mart_resumes_after_its_last_snapshot(warehouse, feed, awkward_dir):
-    mart, staged = warehouse.table(ANALYTICS, "cities"), stage_snapshots(feed)
-    with stopping_at(merges, "merge_cities", after_calls=2), pytest.raises(Stopped):
-        merges.advance_city_mart(mart, staged)
-    assert merges.advance_city_mart(mart, staged) == 3
-    assert merges.advance_city_mart(mart, staged) == 0
+    mart, staged = cities.CityMart(warehouse), stage_snapshots(feed)
+    with stopping_at(cities, "city_changes", after_calls=2), pytest.raises(Stopped):
+        mart.advance(staged)
+    assert cities.CityMart(warehouse).advance(staged) == 3
+    assert mart.advance(staged) == 0
     assert_matches_statement(mart.read(), "incremental_city_mart", awkward_dir)
 
 
+def test_the_city_mart_stores_only_changes_and_takes_in_late_records(spark, warehouse):
+    def staged(**towns_by_day):
+        schema = (
+            "snapshot_at timestamp, state string, city string, status string, has_dc_fast boolean,"
+            " level2_ports long, dc_fast_ports long"
+        )
+        days = enumerate(towns_by_day.values(), 1)
+        rows = [(at(day), None, town, "Open", False, 2, 0) for day, towns in days for town in towns]
+        return frame(spark, schema, rows)
+
+    def stored_changes():
+        changes = warehouse.read(*cities.CITY_CHANGES)
+        return rows_of(changes, F.day(F.timestamp_micros("snapshot_micros")), "city", "action")
+
+    mart = cities.CityMart(warehouse)
+    mart.advance(staged(first="ABC", second="ABBD", third="ABB"))
+    changes = [
+        *[(1, town, "insert") for town in "ABC"],
+        *[(2, "B", "update"), (2, "C", "delete"), (2, "D", "insert")],
+    ]
+    assert stored_changes() == [*changes, (3, "D", "delete")]
+
+    mart.advance(staged(first="", second="", third="ABBD"))
+    assert stored_changes() == changes
+    assert rows_of(mart.read()) == [
+        (None, "A", 1, 1, 2, 0, 0, at(1)),
+        (None, "B", 2, 2, 4, 0, 0, at(2)),
+        (None, "D", 1, 1, 2, 0, 0, at(2)),
+    ]
+
+
 def test_reading_one_archived_snapshot_skips_the_others(warehouse, feed):
     one_day = archive_snapshots(warehouse, stage_snapshots(feed)).where("snapshot_at = now()")
     assert re.search(r"PartitionFilters: \[[^\]]*snapshot_micros", physical_plan(one_day))
@@ -76,7 +107,7 @@ def test_history_kept_day_by_day_equals_that_of_the_whole_feed(warehouse, feed,
     statements = {
         upkeep.CHANGES: "snapshot_changes",
         upkeep.VERSIONS: "station_version_history",
-        upkeep.DAILY_CITIES: "incremental_city_mart",
+        cities.DAILY_CITIES: "incremental_city_mart",
     }
     for table, name in statements.items():
         assert_matches_statement(warehouse.read(*table), name, awkward_dir)
@@ -91,6 +122,8 @@ def test_a_late_snapshot_takes_its_place_in_the_history(warehouse, feed, awkward
     assert_matches_statement(warehouse.read(*upkeep.CHANGES), "snapshot_changes", awkward_dir)
     versions = warehouse.read(*upkeep.VERSIONS)
     assert_matches_statement(versions, "station_version_history", awkward_dir)
+    mart = warehouse.read(*cities.DAILY_CITIES)
+    assert_matches_statement(mart, "incremental_city_mart", awkward_dir)
 
 
 def test_outages_and_how_they_end(spark):
@@ -108,9 +141,9 @@ def test_outages_and_how_they_end(spark):
         ],
     )
     assert rows_of(outages.station_outages(staged, snapshot_calendar(staged))) == [
-        (1, at(2), at(4), "recovered", 48.0),
-        (1, at(5), None, "ongoing", None),
-        (2, at(1), at(2), "delisted", 24.0),
-        (2, at(3), at(4), "reclassified", 24.0),
+        (1, at(2), at(4), True, "recovered", 48.0),
+        (1, at(5), None, True, "ongoing", None),
+        (2, at(1), at(2), False, "delisted", None),
+        (2, at(3), at(4), False, "reclassified", None),
     ]
     assert_rows(outages.port_availability(staged), [("AA", 3, 2, 17, 5, 100 * 12 / 17)])
