@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargeatlas.functions.instants import micros_between, utc_date
 from chargeatlas.models.staging import STATIONS
+from chargeatlas.operators.joins import broadcast_if_few, lookup
 from chargeatlas.sources.feed import typed_feed
+from chargeatlas.storage.scratch import materialized
 from chargeatlas.storage.warehouse import ANALYTICS, Warehouse
 from chargeatlas.streaming.sink import BatchLog, batch_label, is_applied, start_stream
 
@@ -40,6 +42,16 @@ def add_updates(days: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def unseen_updates(updates: DataFrame, history: DataFrame) -> DataFrame:
+    """Those of some stored, distinct ``updates`` that the ``history`` lacks.
+
+    The history is first narrowed to their keys, so a small batch does not shuffle it.
+    """
+    key = ["station_id", "updated_at"]
+    related = history.join(broadcast_if_few(updates.select(key)), key, "semi")
+    return lookup(updates, related, updates.columns, "anti")
+
+
 def track_daily_updates(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -56,8 +68,8 @@ def track_daily_updates(
     def count(batch: DataFrame, batch_id: int) -> None:
         if is_applied(days, batch_id):
             return
-        updates = batch.dropna(subset=["station_id", "updated_at"]).distinct()
-        unseen = seen.add(updates.subtract(seen.before(batch_id)), batch_id)
+        with materialized(batch.dropna(subset=["station_id", "updated_at"]).distinct()) as updates:
+            unseen = seen.add(unseen_updates(updates, seen.before(batch_id)), batch_id)
         days.replace(add_updates(days.read(), unseen), batch_label(batch_id))
 
     return start_stream(arriving, count, warehouse.stream_checkpoint(DAILY_UPDATES), every)
