@@ -28,7 +28,7 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
 
 @contextmanager
 def _reader(warehouse: Warehouse, marts: list[str]) -> Iterator[Reader]:
-    """Reads the models for one build, whose marts and tests share one pass over the stations.
+    """Reads the models for one build, whose marts share one pass over the stations.
 
     That pass runs the station view's own query narrowed to their columns, which halves its shuffle.
     """
@@ -41,12 +41,12 @@ def _reader(warehouse: Warehouse, marts: list[str]) -> Iterator[Reader]:
         yield lambda name: stations if name == "stg_stations" else read(name)
 
 
-def _write_marts(warehouse: Warehouse, marts: list[str], read: Reader) -> None:
-    """Write the marts, side by side where their inputs allow."""
+def write_marts(warehouse: Warehouse, marts: list[str], read: Reader, prefix: str = "") -> None:
+    """Write the marts under their names after a ``prefix``, side by side where inputs allow."""
 
     def write(name: str) -> None:
-        warehouse.table(ANALYTICS, name).replace(MARTS[name].build(read, warehouse.period))
-        logger.info("Rebuilt %s", name)
+        warehouse.table(ANALYTICS, prefix + name).replace(MARTS[name].build(read, warehouse.period))
+        logger.info("Rebuilt %s", prefix + name)
 
     pending = TopologicalSorter({name: {*marts} & {*MARTS[name].inputs} for name in marts})
     pending.prepare()
@@ -73,8 +73,8 @@ def build_models(
     names = [name for name in needed if rebuild_inputs or name in models]
     marts = [name for name in names if name in MARTS]
     with _reader(warehouse, marts) as read:
-        _write_marts(warehouse, marts, read)
-        measurements = checkpoint(measure_models(read, names))
+        write_marts(warehouse, marts, read)
+    measurements = checkpoint(measure_models(partial(read_model, warehouse), names))
     check_models(measurements)
 
     is_view = F.col("model").isin(*VIEWS)

@@ -114,6 +114,20 @@ def test_a_failed_model_test_stops_the_export(warehouse, awkward_dir, site, monk
     assert not Path(site).exists()
 
 
+def test_a_published_view_that_repeats_keys_stops_the_export(
+    warehouse, awkward_dir, site, monkeypatch
+):
+    publish = warehouse.publish_view
+
+    def publish_doubled(layer, view, query):
+        publish(layer, view, f"({query}) UNION ALL ({query})" if view == "stg_stations" else query)
+
+    monkeypatch.setattr(warehouse, "publish_view", publish_doubled)
+    with pytest.raises(ModelCheckError, match="stg_stations repeats"):
+        chains.first_load(warehouse, awkward_dir, site)
+    assert not Path(site).exists()
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_exported_files_are_read_back_field_by_field(spark, request, tables):
     folder = request.getfixturevalue(tables)
