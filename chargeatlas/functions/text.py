@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from chargeatlas.functions.columns import ColumnOrName, as_column
 
+# The last white space in Unicode is the ideographic space.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
+
 
 def normalize_key(text: ColumnOrName) -> Column:
     """Upper-case text without its outer spaces. Tabs and no-break spaces stay."""
@@ -12,8 +15,8 @@ def normalize_key(text: ColumnOrName) -> Column:
 
 
 def strip_white_space(text: ColumnOrName) -> Column:
-    """Text without outer spaces, tabs and line breaks."""
-    return F.btrim(text, F.lit(" \t\n\v\f\r"))
+    """Text without outer white space of any script, no-break spaces included."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def is_blank(text: ColumnOrName) -> Column:

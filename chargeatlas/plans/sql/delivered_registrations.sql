@@ -11,7 +11,10 @@ WITH records AS (
         cells[list_position(header, 'vehicle_type')] AS vehicle_type,
         received_at AS _ingested_at
     FROM (
-        SELECT * REPLACE ([regexp_replace(cell, '^\s+|\s+$', '', 'g') FOR cell IN cells] AS cells)
+        SELECT * REPLACE ([
+            regexp_replace(cell, '^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$', '', 'g')
+            FOR cell IN cells
+        ] AS cells)
         FROM csv_records
         WHERE source = 'registrations'
     )

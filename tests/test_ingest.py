@@ -123,3 +123,10 @@ def test_missing_and_empty_loose_files_are_reported(spark, warehouse, tmp_path):
     rejected = dict(rows_of(ingest.load_registrations(warehouse, files), "name", "reason"))
     assert rejected == {str(empty): "no records", str(missing): "file not found"}
     assert rows_of(warehouse.registrations.read(), "state", "ev_count") == [("AA", 5)]
+
+
+def test_white_space_of_any_script_is_stripped_from_registrations(spark, warehouse):
+    text = "state,state_name,year,ev_count,vehicle_type\n\u2003AA,Al\xa0pha,2024,5\xa0,ALL\u3000\n"
+    files = frame(spark, schemas.REGISTRATION_FILES, [(1, "padded.csv", at(1), text)])
+    assert ingest.load_registrations(warehouse, files).isEmpty()
+    assert rows_of(warehouse.registrations.read()) == [("AA", "Al\xa0pha", 2024, 5, "ALL", at(1))]
