@@ -1,10 +1,10 @@
-"""Starting a Spark session, running actions on it side by side, and asking it for sizes."""
+"""Starting a Spark session, and running actions on it side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # No result depends on these settings. Adaptive execution is what picks broadcast joins from
 # measured sizes and splits the join partitions of hot keys, so leave it on.
@@ -39,8 +39,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a DataFrame's size, which for a table is that of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

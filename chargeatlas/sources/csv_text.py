@@ -5,24 +5,19 @@ missing one. These expressions can do both, and stay in the JVM. Every repetitio
 patterns is possessive, so matching takes linear time and no stack, however long a field is.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.columns import ColumnOrName
-from chargeatlas.session import estimated_bytes
+from chargeatlas.storage.scratch import materialize
 
 # A quote opens a quoted field only at the field's start; elsewhere it is ordinary text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*+"
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
-# The records of a larger document are shared out among tasks before they are parsed.
-LARGE_DOCUMENT_BYTES = 16 << 20
-# About what the largest possible document, of 2 GB, takes in a compressed file.
-_LARGEST_STORED_BYTES = 512 << 20
-
 
 def split_records(document: ColumnOrName) -> Column:
     """A document's records, the header first. Quoted line breaks stay; empty lines go."""
@@ -40,47 +35,75 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), {inner}, {field})"""
 
 
-def _one_may_dominate(documents: DataFrame) -> bool:
-    """Whether one document could be more than a core's share of them all.
+def _with_header(rows: DataFrame, line: Column) -> DataFrame:
+    """Add the names in a header ``line`` as ``header``; null has none."""
+    names = F.expr(f"coalesce(transform(header, name -> {_unquoted('name')}), array())")
+    unmarked = F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))
+    return rows.withColumn("header", split_fields(unmarked)).withColumn("header", names)
 
-    If not, none holds up the job, and finding the large ones is not worth a second scan.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(documents) < cores * _LARGEST_STORED_BYTES
 
+def _places(headers: Iterable[str]) -> Column:
+    """Where each of the wanted ``headers`` is in the ``header``, from 0; -1 if it is not."""
+    return F.array(*[F.array_position("header", name).cast("int") - 1 for name in headers])
 
-def read_documents(
-    documents: DataFrame,
-    headers: Mapping[str, str],
-    keep: Sequence[str],
-    large_bytes: int = LARGE_DOCUMENT_BYTES,
+
+def split_documents(
+    documents: DataFrame, headers: Iterable[str], keep: Sequence[str], keep_empty: bool = False
 ) -> DataFrame:
-    """One row per record of each ``csv_text``, with the document's ``keep`` columns.
+    """Each ``record`` of each ``csv_text``, with its ``header`` and the wanted ``places`` in it.
+
+    With ``keep_empty``, a document without records gives one null record.
+    """
+    explode = "explode_outer" if keep_empty else "explode"
+    cut = documents.select(*keep, split_records("csv_text").alias("records"))
+    return (
+        _with_header(cut, F.get("records", 0))
+        .withColumn("places", _places(headers))
+        .selectExpr(*keep, "header", "places", f"{explode}(slice(records, 2, size(records))) record")
+    )
+
+
+def split_lines(spark: SparkSession, path: str, headers: Iterable[str]) -> DataFrame:
+    """Like ``split_documents``, for files of any size in which no field spans lines.
+
+    Several tasks read one file, so its header is found first and then joined to its lines. A
+    line that repeats the header is not a record.
+    """
+    lines = spark.read.text(path).where("value != ''").selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS block", "value AS record"
+    )
+    first_lines = (
+        lines.where("block = 0")
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("record", "line_no").alias("first_line"))
+    )
+    layouts = _with_header(first_lines, F.col("first_line")).withColumn("places", _places(headers))
+    return lines.join(materialize(layouts), "file_path").where("record != first_line")
 
-    ``headers`` maps a header to the column that takes its untrimmed text. A header that the
-    document lacks, or a field that the record lacks, gives null; an empty field stays empty.
+
+def bind_records(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Add each record's ``fields``, and the column that each header maps to with untrimmed text.
+
+    A header that the document lacks, or a field that the record lacks, gives null; an empty
+    field stays empty.
     """
-    wanted = F.array(*map(F.lit, headers))
-    names = F.expr(f"transform(header, name -> {_unquoted('name')})")
-    places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-
-    def records_of(some: DataFrame) -> DataFrame:
-        return (
-            some.select(*keep, split_records("csv_text").alias("records"))
-            .withColumn("header", split_fields(F.get("records", 0)))
-            .withColumn("places", places)
-            .selectExpr(*keep, "places", "explode(slice(records, 2, size(records))) AS record")
-        )
-
-    if _one_may_dominate(documents):
-        is_large = F.octet_length("csv_text") > large_bytes
-        shared_out = records_of(documents.where(is_large)).hint("rebalance")
-        records = records_of(documents.where(~is_large)).unionByName(shared_out)
-    else:
-        records = records_of(documents)
     columns = list(headers.values())
     return (
         records.withColumn("fields", split_fields(F.col("record")))
-        .selectExpr(*keep, *[f"get(fields, places[{i}]) AS {c}" for i, c in enumerate(columns)])
-        .selectExpr(*keep, *[f"{_unquoted(column)} AS {column}" for column in columns])
+        .withColumns({c: F.expr(f"get(fields, places[{i}])") for i, c in enumerate(columns)})
+        .withColumns({column: F.expr(_unquoted(column)) for column in columns})
     )
+
+
+def read_documents(
+    documents: DataFrame, headers: Mapping[str, str], keep: Sequence[str], share_out: bool = False
+) -> DataFrame:
+    """The bound records of each ``csv_text``, with the document's ``keep`` columns.
+
+    One task cuts a document into records. If the documents are few and large, ``share_out`` the
+    records so that all tasks parse them, at the price of a shuffle.
+    """
+    records = split_documents(documents, headers, keep).drop("header")
+    spread = records.hint("rebalance") if share_out else records
+    return bind_records(spread, headers).select(*keep, *headers.values())

@@ -37,3 +37,20 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "modificationTime AS received_at",
         "CAST(content AS string) AS text",
     )
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``csv_text`` of each file under a path that has any content."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path", "value AS csv_text")
+
+
+def land_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each ``csv_text`` as a file of its own in a new folder, and read the folder back.
+
+    Spark ends every file with a line feed, so a text that has none at its end gains one.
+    """
+    unended = r"regexp_replace(csv_text, r'\n\z', '') AS csv_text"
+    files.selectExpr("file_id", unended).write.partitionBy("file_id").text(folder, "none")
+    file_id = "CAST(regexp_extract(file_path, 'file_id=(-?[0-9]+)/[^/]+$') AS bigint) AS file_id"
+    return read_whole_files(files.sparkSession, folder).selectExpr(file_id, "csv_text")

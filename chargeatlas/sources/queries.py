@@ -1,7 +1,10 @@
 """The station sources of a data folder, read but not yet loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chargeatlas.functions.text import connectors_from_json, connectors_to_json, join_connectors
+from chargeatlas.models.staging import STATIONS
 from chargeatlas.sources.feed import typed_feed
 from chargeatlas.sources.stations import read_station_files, with_connector_text
 from chargeatlas.sources.tables import read_table
@@ -15,3 +18,21 @@ def read_station_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's domestic electric records with typed values; bad values are null."""
     return with_connector_text(typed_feed(read_table(spark, data_dir, "station_feed")))
+
+
+def station_connectors_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw station's connector list as JSON text, and what parsing that text gives back."""
+    connectors = "ev_connector_types"
+    return (
+        read_table(spark, data_dir, "ev_stations")
+        .withColumn("connectors_json", connectors_to_json(connectors))
+        .withColumn(connectors, connectors_from_json("connectors_json"))
+        .select(
+            "station_id",
+            "_ingested_at",
+            "connectors_json",
+            F.size(connectors).alias("connector_count"),
+            join_connectors(connectors).alias("connectors"),
+            STATIONS.column("has_dc_fast"),
+        )
+    )

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.parsing import parse_date, parse_decimal, parse_integer, parse_timestamp
 from chargeatlas.functions.text import join_connectors, split_connectors
-from chargeatlas.sources.csv_text import read_documents
+from chargeatlas.sources.csv_text import bind_records, read_documents, split_lines
+from chargeatlas.sources.documents import read_whole_files
 
 # The download's header for each station column.
 CSV_HEADERS = {
@@ -42,31 +43,27 @@ PARSERS = {
 _NULL_WHEN_EMPTY = (*PORT_COUNTS, "open_date", "updated_at")
 
 
-def _drop_empty_values(records: DataFrame) -> DataFrame:
+def drop_empty_values(records: DataFrame) -> DataFrame:
+    """Make the empty counts and times null; other empty fields stay empty text."""
     return records.withColumns({name: F.expr(f"nullif({name}, '')") for name in _NULL_WHEN_EMPTY})
 
 
 def read_station_files(files: DataFrame) -> DataFrame:
     """The records of landed CSV files as text, each file read by its own header."""
-    return _drop_empty_values(read_documents(files, CSV_HEADERS, keep=["file_id"]))
+    return drop_empty_values(read_documents(files, CSV_HEADERS, keep=["file_id"]))
 
 
 def read_station_download(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The records of CSV files of any size that share one header, as text.
+    """The records of loose CSV files as text, each file read by its own header.
 
-    Turn ``multi_line`` off if no field spans lines: several tasks can then read one file.
+    A file holds under 2 GB. Turn ``multi_line`` off if no field spans lines: it may then be of
+    any size, and several tasks read it.
     """
-    records = spark.read.csv(
-        path, header=True, escape='"', multiLine=multi_line, enforceSchema=False
-    )
-
-    def text(header: str) -> Column:
-        if header in records.columns:
-            return F.coalesce(records[header], F.lit(""))
-        return F.lit(None).cast("string")
-
-    named = records.select(*[text(header).alias(name) for header, name in CSV_HEADERS.items()])
-    return _drop_empty_values(named)
+    if multi_line:
+        records = read_documents(read_whole_files(spark, path), CSV_HEADERS, [], share_out=True)
+    else:
+        records = bind_records(split_lines(spark, path, CSV_HEADERS), CSV_HEADERS)
+    return drop_empty_values(records.select(*CSV_HEADERS.values()))
 
 
 def type_stations(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import csv
 import io
+import json
 import re
 
 import pytest
@@ -13,7 +14,15 @@ from chargeatlas.sources.geography import read_geography_csv
 from chargeatlas.sources.stations import read_station_download
 from tests import by_hand
 from tests.awkward import csv_text
-from tests.support import assert_rows, frame, physical_plan, rows_of, table_rows
+from tests.support import (
+    assert_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    session_settings,
+    table_rows,
+    write_tables,
+)
 
 
 def read(spark, texts, **options):
@@ -44,7 +53,7 @@ def test_any_written_csv_is_read_back_unchanged(spark, documents):
         for records, quoting, line_end in documents
     ]
     expected = [(n, a, b) for n, (records, *_) in enumerate(documents) for b, a in records]
-    assert_rows(read(spark, texts, large_bytes=40), expected)
+    assert_rows(read(spark, texts, share_out=True), expected)
 
 
 def test_very_long_fields_and_records_stay_whole(spark):
@@ -54,8 +63,7 @@ def test_very_long_fields_and_records_stay_whole(spark):
     assert rows_of(read(spark, texts)) == [(0, name, "z" * 500_000), (1, "1", "2")]
 
 
-def test_a_vast_download_is_scanned_once_and_not_shuffled(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("chargeatlas.sources.csv_text.estimated_bytes", lambda _: 100 << 40)
+def test_a_download_is_scanned_once_and_not_shuffled(spark, awkward_dir):
     records = queries.read_station_csv(spark, awkward_dir)
     assert re.findall("FileScan|Exchange", physical_plan(records)) == ["FileScan"]
     assert_rows(records, by_hand.station_records(table_rows(awkward_dir, "station_files")))
@@ -76,6 +84,32 @@ def test_a_large_download_binds_by_header(spark, tmp_path):
     assert values == [("7", "00501", 'A "B",\nC', "", None, None)]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_loose_files_each_bind_by_their_own_header(spark, tmp_path, multi_line):
+    many = "".join(f"AA,{n},Oak\n" for n in range(10, 2_000))
+    (tmp_path / "one.csv").write_text(f"\nState,ID,City\n{many}")
+    (tmp_path / "two.csv").write_text('\ufeffID,City,State\r\n1,"Elm, East",\r\n\r\n2,Ash')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        result = read_station_download(spark, str(tmp_path), multi_line)
+        values = rows_of(result.selectExpr("int(station_id)", "city", "state"))
+    assert values[:2] == [(1, "Elm, East", ""), (2, "Ash", None)]
+    assert values[2:] == [(n, "Oak", "AA") for n in range(10, 2_000)]
+
+
+def test_connector_lists_survive_the_trip_through_json(spark, tmp_path):
+    lists = [None, [], [None], ["CCS", None, "CCS"], ["ccs", ' "a"\\\n', "", "東\U0001f50c"]]
+    stations = [{"station_id": n, "ev_connector_types": tokens} for n, tokens in enumerate(lists)]
+    result = rows_of(queries.station_connectors_json(spark, write_tables(tmp_path, ev_stations=stations)))
+    assert [json.loads(row[2]) for row in result] == [tokens or [] for tokens in lists]
+    assert [row[3:] for row in result] == [
+        (0, "", False),
+        (0, "", False),
+        (1, "", False),
+        (3, "CCS CCS", True),
+        (4, 'ccs  "a"\\\n  東\U0001f50c', False),
+    ]
+
+
 def test_geography_binds_by_header_and_keeps_leading_zeros(spark, tmp_path):
     path = tmp_path / "geography.csv"
     header = b"region,note,state_fips,area_sq_miles,state,state_name\r\n"
