@@ -9,12 +9,15 @@ from chargeatlas.history.upkeep import update_history
 from chargeatlas.models.graph import MARTS, VIEWS
 from chargeatlas.period import AS_OF_SETTING, DEFAULT_PERIOD, REGISTRATION_YEAR_SETTING, Period
 from chargeatlas.plans import chains, ingest, publish
+from chargeatlas.plans.cleansing import cleanse_stations
 from chargeatlas.plans.transform import build_models
+from chargeatlas.quality.layouts import audit_layouts
 from chargeatlas.quality.preview import preview_load
 from chargeatlas.quality.validation import validate_stations
 from chargeatlas.queries import all_queries
 from chargeatlas.session import start_session
 from chargeatlas.sources.census import read_census_files
+from chargeatlas.sources.documents import read_whole_files
 from chargeatlas.sources.registrations import read_registration_files
 from chargeatlas.sources.stations import read_station_download, read_station_files
 from chargeatlas.sources.tables import read_table, stream_table
@@ -149,6 +152,18 @@ def validate(args: Arguments) -> None:
     validate_stations(warehouse.stations.read(), warehouse.geography.read(), quarantine).show()
 
 
+def cleanse(args: Arguments) -> None:
+    """Repair positions, states and city spellings, and build marts from the repaired stations."""
+    cleanse_stations(_warehouse(args))
+
+
+def audit(args: Arguments) -> None:
+    """Show the loose station files whose headers or records depart from the expected layout."""
+    files = audit_layouts(read_whole_files(start_session(), args.path), "file_path")
+    is_odd = "short_records > 0 OR missing_headers != '' OR ignored_headers != ''"
+    files.where(is_odd).orderBy("file_path").show(truncate=False)
+
+
 def history(args: Arguments) -> None:
     """Archive the feed's snapshots and update the history tables."""
     warehouse = _warehouse(args)
@@ -207,6 +222,8 @@ _COMMANDS = {
     "build": (build, (*_WAREHOUSE, *_PERIOD, "--only", "models")),
     "export": (export, (*_WAREHOUSE, "--site")),
     "validate": (validate, _WAREHOUSE),
+    "cleanse": (cleanse, (*_WAREHOUSE, *_PERIOD)),
+    "audit": (audit, ("path",)),
     "history": (history, (*_WAREHOUSE, "--data", "--since")),
     "superseded": (superseded, _WAREHOUSE),
     "stream": (stream, ("stream", *_WAREHOUSE, "--data", *_PERIOD, "--every", "--batch-gib")),

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from chargeatlas.operators.reshape import union_all
 from chargeatlas.plans import chains, ingest
+from chargeatlas.plans.cleansing import cleanse_stations
 from chargeatlas.plans.gate import replay_gate
 from chargeatlas.plans.publish import export_dashboard, publish_changes
 from chargeatlas.plans.transform import build_models, read_model
 from chargeatlas.quality.profiles import column_inventory
+from chargeatlas.quality.repairs import REPAIRED_COLUMNS
 from chargeatlas.schemas import RAW_TABLES
 from chargeatlas.sources.geography import write_geography_csv
 from chargeatlas.sources.stations import with_connector_text
@@ -123,3 +125,15 @@ def annual_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _adopted(spark, data_dir)
     chains.annual_refresh(warehouse, data_dir, _site(warehouse))
     return read_model(warehouse, "stations_by_region")
+
+
+def cleanse_stations_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stations after their positions, states and city spellings have been repaired."""
+    return cleanse_stations(_adopted(spark, data_dir)).select(
+        "station_id",
+        "staged_state",
+        "staged_city",
+        *REPAIRED_COLUMNS,
+        "position_repaired",
+        "state_inferred",
+    )

@@ -1,72 +1,129 @@
-"""Stations whose coordinates cannot be right, judged by the other stations of their city."""
+"""Stations whose coordinates cannot be right, judged by the other stations around them.
 
-from pyspark.sql import Column, DataFrame
+A *home* is where the stations of an area lie: a centre, and how many degrees it reaches along
+either axis. Every station is held against the home of its city if that is known, else against
+that of its state, and else against the nation's.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.sphere import is_located
+from chargeatlas.functions.text import normalize_key
 from chargeatlas.operators.joins import lookup
 from chargeatlas.operators.ranking import first_per_key
 from chargeatlas.spatial.grid import CELL, with_cell
+from chargeatlas.storage.scratch import materialize
 
 _CITY = ("state", "city")
-_CELLS_PER_DEGREE = 4
-# A city's position is known once this many of its stations agree on a map cell.
-_LEAST_AGREEING = 3
-# A station belongs to its city if neither coordinate is further off than this.
+_HOMES = ("city_home", "state_home", "nation_home")
+_CITY_CELLS_PER_DEGREE = 4
 _CITY_DEGREES = 1
+# Fewer stations than this cannot outvote a wrong one, so the next larger area judges them.
+_QUORUM = 3
+
+
+def _home(area: str, north: Column, east: Column, reach: Column) -> Column:
+    fields = {"area": F.lit(area), "north": north, "east": east, "reach": reach.cast("double")}
+    return F.struct(*[value.alias(name) for name, value in fields.items()]).alias(f"{area}_home")
+
+
+def _degrees_apart(latitude: Column, longitude: Column, north: Column, east: Column) -> Column:
+    across = F.abs(longitude - east)
+    return F.greatest(F.abs(latitude - north), F.least(across, 360 - across))
 
 
-def city_positions(stations: DataFrame) -> DataFrame:
-    """Each named city's ``north`` and ``east``: the centre of the cell with most of its stations.
+def _city_homes(stations: DataFrame) -> DataFrame:
+    """Each named city's home, around the map cell with most of its stations.
 
     Unlike a mean, that cell is not moved by the very faults that are being looked for.
     """
+    cells = with_cell(stations.where("city != ''"), _CITY_CELLS_PER_DEGREE).groupBy(*_CITY, *CELL)
+    agreed = cells.count().where(F.col("count") >= _QUORUM)
+    centre = [(F.col(axis) + 0.5) / _CITY_CELLS_PER_DEGREE for axis in CELL]
+    return first_per_key(agreed, _CITY, [F.desc("count"), *CELL]).select(
+        *_CITY, _home("city", *centre, F.lit(_CITY_DEGREES))
+    )
+
+
+def _wide_areas(stations: DataFrame) -> DataFrame:
+    """Each ``state_key``, and null for the nation, with its fullest cell of one degree.
+
+    The ``spread`` is the distance from that cell within which half of the stations lie.
+    """
     cells = (
-        with_cell(stations.where("city != ''"), _CELLS_PER_DEGREE)
-        .groupBy(*_CITY, *CELL)
+        with_cell(stations, 1)
+        .withColumn("state_key", F.expr("explode(array_distinct(array(state_key, NULL)))"))
+        .groupBy("state_key", *CELL)
         .count()
-        .where(F.col("count") >= _LEAST_AGREEING)
     )
-    return first_per_key(cells, _CITY, [F.desc("count"), *CELL]).select(
-        *_CITY,
-        ((F.col("cell_y") + 0.5) / _CELLS_PER_DEGREE).alias("north"),
-        ((F.col("cell_x") + 0.5) / _CELLS_PER_DEGREE).alias("east"),
+    area = Window.partitionBy("state_key")
+    centre = F.first(F.struct(*CELL)).over(area.orderBy(F.desc("count"), *CELL))
+    apart = _degrees_apart(*map(F.col, CELL), *[F.col("centre")[axis] for axis in CELL])
+    return (
+        cells.withColumns({"centre": centre, "stations": F.sum("count").over(area)})
+        .withColumn("apart", apart)
+        .withColumn("within", F.sum("count").over(area.orderBy("apart")))
+        .where(f"2 * within >= stations AND (stations >= {_QUORUM} OR state_key IS NULL)")
+        .groupBy("state_key", "centre")
+        .agg(F.min("apart").alias("spread"))
     )
 
 
-def _is_in_city(latitude: Column, longitude: Column) -> Column:
-    across = F.abs(longitude - F.col("east"))
-    apart = F.greatest(F.abs(latitude - F.col("north")), F.least(across, 360 - across))
-    return is_located(latitude, longitude) & (apart <= _CITY_DEGREES)
+def _with_wide_homes(stations: DataFrame) -> DataFrame:
+    keyed = stations.withColumn("state_key", F.nullif(normalize_key("state"), F.lit("")))
+    areas = materialize(_wide_areas(keyed))
+    # Generous enough for the far corners of a state that is mostly one city, and still far
+    # short of where swapped or mirrored coordinates land.
+    extent = [*[F.col("centre")[axis] + 0.5 for axis in CELL], 3 * F.col("spread") + 8]
+    states = areas.select("state_key", _home("state", *extent))
+    nation = areas.where("state_key IS NULL").select(_home("nation", *extent)).scalar()
+    placed = keyed.join(states, "state_key", "left").withColumn("nation_home", nation)
+    return placed.drop("state_key")
 
 
-def _finding(fault: str, latitude: Column, longitude: Column) -> Column:
-    return F.struct(
-        F.lit(fault).alias("fault"),
-        latitude.alias("likely_latitude"),
-        longitude.alias("likely_longitude"),
-    )
+def _lies_in(home: Column, latitude: Column, longitude: Column) -> Column:
+    apart = _degrees_apart(latitude, longitude, home["north"], home["east"])
+    return is_located(latitude, longitude) & home.isNotNull() & (apart <= home["reach"])
 
 
-def misplaced_stations(stations: DataFrame) -> DataFrame:
-    """The staged stations with a ``fault`` in their position, and where they are likely to be.
+def with_position_faults(stations: DataFrame) -> DataFrame:
+    """The staged stations with the ``fault`` in their position, if any, and their likely one.
 
-    Swapped coordinates and a longitude with the wrong sign are put right. For other faults the
-    city's position is offered, which is null if it is unknown.
+    ``swapped`` coordinates and a longitude with the ``wrong_sign`` are put right. For a position
+    that is ``missing``, ``out_of_range`` or far from its home, the city's is offered if known.
+    The stations are read several times.
     """
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    city = (F.col("north"), F.col("east"))
+    given = latitude, longitude = F.col("latitude"), F.col("longitude")
+    repairs = {"swapped": (longitude, latitude), "wrong_sign": (latitude, -longitude)}
+
+    def is_mended(repair: tuple[Column, Column], homes: tuple[str, ...]) -> Column:
+        return reduce(or_, [_lies_in(h, *repair) & ~_lies_in(h, *given) for h in map(F.col, homes)])
+
+    def finding(fault: Column | str, likely: tuple[Column, Column]) -> Column:
+        names = ("fault", "likely_latitude", "likely_longitude")
+        return F.struct(*[value.alias(name) for value, name in zip((F.lit(fault), *likely), names)])
+
+    home, city = F.coalesce(*_HOMES), (F.col("city_home.north"), F.col("city_home.east"))
     is_missing = latitude.isNull() | longitude.isNull() | ((latitude == 0) & (longitude == 0))
-    finding = (
-        F.when(is_missing, _finding("missing", *city))
-        .when(_is_in_city(longitude, latitude), _finding("swapped", longitude, latitude))
-        .when(_is_in_city(latitude, -longitude), _finding("wrong_sign", latitude, -longitude))
-        .when(is_located(), _finding("far_from_city", *city))
-        .otherwise(_finding("out_of_range", *city))
-    )
+    found = F.when(is_missing, finding("missing", city)).when(_lies_in(home, *given), None)
+    for fault, repair in repairs.items():
+        found = found.when(is_mended(repair, _HOMES), finding(fault, repair))
+    found = found.when(is_located(), finding(F.concat(F.lit("far_from_"), home["area"]), city))
+
+    placed = _with_wide_homes(stations)
+    is_mirrored = reduce(or_, [is_mended(repair, _HOMES[1:]) for repair in repairs.values()])
     return (
-        lookup(stations, city_positions(stations), _CITY)
-        .where(~_is_in_city(latitude, longitude))
-        .withColumn("finding", finding)
-        .select("station_id", *_CITY, "latitude", "longitude", "finding.*")
+        lookup(placed, _city_homes(placed.where(~is_mirrored)), _CITY)
+        .withColumn("found", found.otherwise(finding("out_of_range", city)))
+        .select(*stations.columns, "found.*")
     )
+
+
+def misplaced_stations(stations: DataFrame) -> DataFrame:
+    """The staged stations that ``with_position_faults`` finds fault with."""
+    located = stations.select("station_id", *_CITY, "latitude", "longitude")
+    return with_position_faults(located).where("fault IS NOT NULL")

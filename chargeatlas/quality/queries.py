@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from chargeatlas.models import queries as models
 from chargeatlas.period import session_period
 from chargeatlas.quality import positions, profiles
+from chargeatlas.quality.layouts import audit_layouts
 from chargeatlas.quality.preview import preview_load
 from chargeatlas.quality.reconciliation import reconcile_totals
 from chargeatlas.quality.validation import validate_stations
+from chargeatlas.sources.documents import land_files
 from chargeatlas.sources.stations import read_station_files
 from chargeatlas.sources.tables import read_table
-from chargeatlas.storage.scratch import materialize
+from chargeatlas.storage.scratch import materialize, scratch_space
 from chargeatlas.storage.warehouse import RAW, Warehouse
 
 
@@ -78,3 +80,10 @@ def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations with missing, swapped or implausible coordinates, and their likely position."""
     columns = ["station_id", "state", "city", "latitude", "longitude"]
     return positions.misplaced_stations(materialize(models.stg_stations(spark, data_dir, columns)))
+
+
+def audit_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the download as loose files and report each one's odd headers and short records."""
+    landing = scratch_space(spark).new_subfolder("landing")
+    files = land_files(read_table(spark, data_dir, "station_files"), f"{landing}/stations")
+    return audit_layouts(files, "file_id")

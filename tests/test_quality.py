@@ -6,6 +6,7 @@ from chargeatlas import schemas
 from chargeatlas.quality import queries
 from chargeatlas.quality.positions import misplaced_stations
 from chargeatlas.quality.validation import validate_stations
+from chargeatlas.sources.stations import CSV_HEADERS
 from chargeatlas.storage.warehouse import RAW
 from tests import by_hand
 from tests.support import assert_rows, at, frame, rows_of, stated_rows, table_rows, write_tables
@@ -37,23 +38,61 @@ def test_each_failing_row_is_quarantined_once_with_its_rules(spark, warehouse):
 
 
 def test_faulty_positions_are_named_and_put_right(spark):
-    # Made-up stations, all but the first four of each town misplaced on purpose.
+    # Made-up stations, many of them misplaced on purpose.
     towns = {
-        "OAK": [(40.1, -100.1)] * 3
+        ("AA", "OAK"): [(40.1, -100.1)] * 30
         + [(40.9, -99.5), (-100.2, 40.2), (40.2, 100.2), (45.0, -100.1), (401.0, 1.0), (0.0, 0.0)],
-        "CAPE": [(10.1, 179.9)] * 3 + [(10.1, -179.9)],
-        "LONE": [(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (60.0, 60.0), (None, 1.0)],
+        ("BB", "CAPE"): [(10.1, 179.9)] * 3 + [(10.1, -179.9)],
+        ("AA", "SOUND"): [(43.0, -96.0)],
+        ("AA", "LONE"): [(-95.0, 41.0)],
+        ("AA", "MIRROR"): [(42.1, 101.1)] * 3 + [(42.1, -101.1)],
+        ("aa ", None): [(41.0, 99.0), (60.0, 60.0), (None, 1.0)],
+        (None, ""): [(-99.0, 38.0), (38.0, -99.0), (1.0, 1.0)],
+        ("CC", "TINY"): [(39.0, 102.0)],
     }
-    rows = [(n, None, city, *spot) for city, spots in towns.items() for n, spot in enumerate(spots)]
+    rows = [(n, *town, *spot) for town, spots in towns.items() for n, spot in enumerate(spots)]
     schema = "station_id long, state string, city string, latitude double, longitude double"
     found = misplaced_stations(frame(spark, schema, rows))
     assert rows_of(found, "city", "station_id", "fault", "likely_latitude", "likely_longitude") == [
-        ("LONE", 4, "missing", None, None),
-        ("OAK", 4, "swapped", 40.2, -100.2),
-        ("OAK", 5, "wrong_sign", 40.2, -100.2),
-        ("OAK", 6, "far_from_city", 40.125, -100.125),
-        ("OAK", 7, "out_of_range", 40.125, -100.125),
-        ("OAK", 8, "missing", 40.125, -100.125),
+        ("", 0, "swapped", 38.0, -99.0),
+        ("", 2, "far_from_nation", None, None),
+        ("LONE", 0, "swapped", 41.0, -95.0),
+        *[("MIRROR", n, "wrong_sign", 42.1, -101.1) for n in range(3)],
+        ("OAK", 31, "swapped", 40.2, -100.2),
+        ("OAK", 32, "wrong_sign", 40.2, -100.2),
+        ("OAK", 33, "far_from_city", 40.125, -100.125),
+        ("OAK", 34, "out_of_range", 40.125, -100.125),
+        ("OAK", 35, "missing", 40.125, -100.125),
+        ("TINY", 0, "wrong_sign", 39.0, -102.0),
+        (None, 0, "wrong_sign", 41.0, -99.0),
+        (None, 1, "far_from_state", None, None),
+        (None, 2, "missing", None, None),
+    ]
+
+
+def test_no_swapped_or_mirrored_station_goes_unnoticed(spark, data_dir):
+    def is_in_country(north, east):
+        return 20 < north < 55 and -130 < east < -60
+
+    expected = []
+    for row in stated_rows("stg_stations", data_dir):
+        north, east = row["latitude"] or 0, row["longitude"] or 0
+        for fault, position in {"swapped": (east, north), "wrong_sign": (north, -east)}.items():
+            if is_in_country(*position):
+                expected.append((row["station_id"], fault, *position))
+    found = queries.misplaced_stations(spark, data_dir).where("fault IN ('swapped', 'wrong_sign')")
+    assert expected
+    assert_rows(found.drop("state", "city", "latitude", "longitude"), expected)
+
+
+def test_the_audit_shows_what_lenient_loading_hides(spark, tmp_path):
+    expected = ",".join(CSV_HEADERS)
+    texts = ["", f"{expected}\r\n", f'Note,{expected[3:]},"i,d"\n,"a\nb",\n\n' + ",x" * 14]
+    folder = write_tables(tmp_path, station_files=[(-n, "a.csv", t) for n, t in enumerate(texts)])
+    assert rows_of(queries.audit_station_files(spark, folder)) == [
+        (-2, 2, 1, "ID", "Note,i,d", 13, 1),
+        (-1, 0, 0, "", "", 0, 0),
+        (0, 0, 0, expected, "", 0, 0),
     ]
 
 
