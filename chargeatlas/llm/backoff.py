@@ -25,6 +25,7 @@ from chargeatlas.llm.batches import (
     portions,
     split_words,
 )
+from chargeatlas.llm.documents import whole_text
 from chargeatlas.operators.reshape import union_all
 from chargeatlas.storage.scratch import materialize, releasing_shuffles, scratch_tables
 
@@ -61,7 +62,8 @@ def _cut_into_blocks(docs: DataFrame, block_bytes: int, **roles: bool) -> DataFr
                     }
                 )
 
-    blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _BLOCK_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    blocks = texts.mapInArrow(cut, _BLOCK_SCHEMA)
     return blocks.withColumns({role: F.lit(value) for role, value in roles.items()})
 
 
@@ -81,7 +83,7 @@ def _ngrams(words: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarray,
 
 
 def _explode_ngrams(blocks: DataFrame, n: int, partitions: int) -> DataFrame:
-    """Per ``block`` and hash ``partition``, the distinct ``grams`` in order and their ``counts``."""
+    """Per ``block`` and hash ``partition``, the sorted distinct ``grams`` and their ``counts``."""
 
     def explode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row.as_py() for batch in rows for row in batch.to_struct_array()):

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from chargeatlas.functions.columns import ColumnOrName
+from chargeatlas.llm.documents import whole_text
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
@@ -27,14 +28,14 @@ def per_text(function: Callable[[str], object], result_type: str, text: ColumnOr
     arrow_type = to_arrow_type(spark_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(one.as_py() or "") for one in texts], arrow_type)
+        return pa.array([function(one.as_py()) for one in texts], arrow_type)
 
-    return F.arrow_udf(apply, spark_type)(text)
+    return F.arrow_udf(apply, spark_type)(whole_text(text))
 
 
 def portions(texts: pa.Array, portion_bytes: int) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``portion_bytes``, to bound working memory."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    sizes = pc.binary_length(texts).to_numpy()
     _, starts = np.unique((sizes.cumsum() - sizes) // portion_bytes, return_index=True)
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
@@ -66,8 +67,8 @@ class Words:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters, marks and digits of each text. Null has none."""
-    pieces = pc.split_pattern_regex(pc.utf8_lower(texts.fill_null("")), _BETWEEN_WORDS)
+    """The lower-cased runs of letters, marks and digits of each text."""
+    pieces = pc.split_pattern_regex(pc.utf8_lower(texts), _BETWEEN_WORDS)
     is_word = pc.not_equal(pieces.flatten(), "")
     coded = pieces.flatten().filter(is_word).dictionary_encode()
     lengths = np.bincount(pc.list_parent_indices(pieces).filter(is_word), minlength=len(texts))

@@ -104,12 +104,12 @@ def encode(text: ColumnOrName, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Co
         for texts in batches:
             ids, sizes = bytearray(), []
             for one in texts:
-                packed = b"".join(map(ids_of, splitter.findall(one.as_py() or "", concurrent=False)))
+                packed = b"".join(map(ids_of, splitter.findall(one.as_py(), concurrent=False)))
                 ids += packed
                 sizes.append(len(packed) // 4)
             yield as_lists(np.frombuffer(ids, np.int32), sizes)
 
-    return F.arrow_udf(encode_batches, "array<int>")(text)
+    return F.arrow_udf(encode_batches, "array<int>")(whole_text(text))
 
 
 def decode(ids: ColumnOrName, ranks: Ranks) -> Column:

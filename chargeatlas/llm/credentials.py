@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeatlas.llm.documents import document_key, join_documents
+from chargeatlas.llm.documents import document_key, join_documents, whole_text
 from chargeatlas.operators.joins import lookup
 from chargeatlas.storage.scratch import materialize, materialized
 
@@ -87,7 +87,7 @@ def _locate_parts(docs: DataFrame) -> DataFrame:
     value = F.regexp_extract("piece.match", _ASSIGNMENT, 1)
     measured = (
         docs.where(reduce(or_, [text.rlike(part.pattern) for part in telling]))
-        .select(document_key(), "text")
+        .select(document_key(), whole_text().alias("text"))
         .select("document", F.inline(kinds))
         .select("document", "kind", "role", F.posexplode("all").alias("place", "piece"))
         .where("piece.match IS NOT NULL")
@@ -157,7 +157,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def _clear_stretches(spans: DataFrame) -> DataFrame:
-    """Per document, the ``stretches`` before and between its spans, and where the ``rest`` starts."""
+    """The ``stretches`` before and between a document's spans, and where the ``rest`` starts."""
     earlier = Window.partitionBy("document").orderBy("start", "end")
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     stretch = "(coalesce(covered, 0) AS first, start - coalesce(covered, 0) AS length)"
@@ -180,12 +180,14 @@ def redact_secrets(
     affected = spans.select("document").distinct()
     # Slices of an array cost their own length, while substrings cost their offset as well.
     pieces = F.expr(
-        "array_append(transform(stretches, s -> array_join(slice(letters, s.first + 1, s.length),"
-        " '')), substr(row.text, rest + 1))"
+        "transform(array_append(stretches, (rest AS first, size(letters) - rest AS length)),"
+        " stretch -> array_join(slice(letters, stretch.first + 1, stretch.length), ''))"
     )
+    # Exploding keeps Spark from moving the split into the loop over the stretches.
+    letters = F.explode(F.array(F.split(whole_text("row.text"), "")))
     redacted = (
         lookup(join_documents(docs, affected, "semi"), _clear_stretches(spans), ["document"])
-        .withColumn("letters", F.explode(F.array(F.split("row.text", ""))))
+        .withColumn("letters", letters)
         .select(F.col("row").withField("text", F.array_join(pieces, placeholder)).alias("row"))
     )
     return join_documents(docs, affected, "anti").select("row").union(redacted).select("row.*")

@@ -45,7 +45,7 @@ def postings(docs: DataFrame) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each ``item_id`` with every ``phrase`` of so many consecutive words; a shorter item is one."""
+    """Each ``item_id`` with every ``phrase`` of so many words in a row; a shorter item is one."""
     starts = f"sequence(1, greatest(size(words) - {window_words - 1}, 1))"
     return (
         benchmark.select("item_id", _words().alias("words"))
@@ -133,7 +133,7 @@ def find_phrases(
     whether the match ``is_exact``. The number of ``lists`` to intersect affects only the speed.
     """
     with scratch_tables() as keep:
-        phrases = phrases.select("phrase").distinct().withColumn("phrase_id", F.xxhash64("phrase"))
+        phrases = keep(phrases.selectExpr("phrase", "xxhash64(phrase) AS phrase_id").distinct())
         plans = keep(_rarest_terms(index, phrases, lists, keep))
         places = keep(_intersect(index, plans, slop, lists))
         return materialize(_confirm(docs, places, phrases, slop))

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargeatlas.functions.columns import ColumnOrName
 from chargeatlas.operators.joins import broadcast_if_few
 
 
-def whole_text() -> Column:
-    """A document's ``text``, which is empty where it is null."""
-    return F.coalesce("text", F.lit(""))
+def whole_text(text: ColumnOrName = "text") -> Column:
+    """A text as the operators read it: empty if null, and with U+FFFD for any broken UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def document_key() -> Column:

@@ -48,9 +48,13 @@ def _score(token: Token, weights: Weights) -> float:
 
 def main_text(html: str, weights: Weights) -> str:
     """The words of one page's best region, with single spaces between them."""
-    tokens = list(read_tokens(html))
-    region = best_region(_score(token, weights) for token in tokens)
-    return " ".join("".join(token.text for token in tokens[region]).split())
+
+    def best_words(tokens: list[Token]) -> str:
+        region = best_region(_score(token, weights) for token in tokens)
+        return " ".join("".join(token.text for token in tokens[region]).split())
+
+    # A wrapper with a class such as "sidebar-left" makes a whole page look like furniture.
+    return best_words([*read_tokens(html)]) or best_words([*read_tokens(html, trust_headline=True)])
 
 
 def _marked_content(html: str) -> tuple[int, int] | None:

@@ -111,14 +111,15 @@ def _scan(text: str, automaton: ahocorasick.Automaton) -> tuple:
     expressions = _read_tags(data, tags) if tags else []
     readings = [evaluate(postfix) if postfix else (UNKNOWN, {UNKNOWN}) for postfix in expressions]
     tagged = {family for _, families in readings for family in families}
+    noticed = _outermost_labels(notices)
     terms = {found for found, _ in readings}
-    terms.update(FAMILIES.get(label, UNKNOWN) for label in _outermost_labels(notices) - tagged)
+    terms.update(FAMILIES.get(label, UNKNOWN) for label in noticed - tagged)
     if terms - {"proprietary", UNKNOWN}:
         terms.discard("proprietary")
 
     scores = [_TAG_SCORE if postfix else _MALFORMED_TAG_SCORE for postfix in expressions]
     score = max([_NOTICE_SCORE if notices else 0.0, *scores])
-    labels = sorted(tagged.union(notice.label for notice in notices))
+    labels = sorted(tagged | noticed)
     return len(words), mentions, labels, max(terms, key=TERMS.index, default=None), score
 
 
@@ -126,9 +127,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     """What each row's whole text says about its licence, beside its ``doc_id`` and ``n_words``.
 
     ``mentions`` has every place of a notice or tag, overlapping ones too, in order. ``labels``
-    are the sorted families of all notices and expressions. ``terms`` are the strictest that
-    apply: a tag overrides the notices of the families that it names, a notice the shorter ones
-    inside it, and any grant the words "all rights reserved". ``score`` is the certainty that the
+    are the sorted families of the expressions and of the notices that are not inside a longer
+    one. ``terms`` are the strictest that apply: a tag overrides the notices of the families that
+    it names, and any grant the words "all rights reserved". ``score`` is the certainty that the
     text states its licensing, from 0 without a mention to 1 with a well-formed tag.
 
     Null and empty texts have no words or mentions, and null terms. A malformed expression is

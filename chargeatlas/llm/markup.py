@@ -40,6 +40,7 @@ _FURNITURE_WORDS = set(
     "navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe".split()
 )
+_SITE_HEADER = ("banner", "header", "masthead")
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S*+")
 _LETTERS = re.compile("[a-z]+")
@@ -115,6 +116,13 @@ class _OpenElements:
             self._counts[tag] += 1
         return name, parent
 
+    def acquit(self) -> bool:
+        """Stop treating the open elements as furniture, unless inside the site's header."""
+        if self.innermost.furniture in _SITE_HEADER:
+            return False
+        self._stack = [(name, element._replace(furniture="")) for name, element in self._stack]
+        return True
+
     def close(self, tag: str) -> tuple[str, _Element]:
         """Leave an element, if it is open, and all inside it. Returns its name and its parent."""
         name, left_open = tag, self._counts[tag] - 1
@@ -124,12 +132,13 @@ class _OpenElements:
         return name, self.innermost
 
 
-def read_tokens(html: str) -> Iterator[Token]:
+def read_tokens(html: str, trust_headline: bool = False) -> Iterator[Token]:
     """The tokens of a page in order, in linear time however broken its markup is.
 
     Scripts, styles and comments give none. Page furniture, such as a menu, form or advert,
     counts as markup: it gives its outermost tags and no words. Entities are decoded, and a tag
-    that breaks the line has a space as its text.
+    that breaks the line has a space as its text. With ``trust_headline``, whatever encloses the
+    first article or headline is not furniture, whatever its name.
     """
     elements = _OpenElements()
 
@@ -148,6 +157,8 @@ def read_tokens(html: str) -> Iterator[Token]:
         if found["slash"]:
             name, parent = elements.close(tag)
         else:
+            if trust_headline and tag in ("article", "h1"):
+                trust_headline = not elements.acquit()
             name, parent = elements.open(tag, found["attributes"], found.start())
         if not parent.furniture:
             kind = INLINE if tag in _INLINE else BLOCK if tag in _BLOCK else LAYOUT

@@ -86,7 +86,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("base.word").alias("first_word"),
         F.array_max("base.word").alias("last_word"),
         _joined(F.sort_array(F.array_distinct("base.label"))).alias("base_labels"),
-        _joined(F.col("labels")).alias("labels"),
+        _joined(F.sort_array(F.array_union("base.label", "labels"))).alias("labels"),
         "score",
         "terms",
     )
@@ -114,7 +114,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return _joined(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+        return _joined(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
 
     strong = credentials.STRONG_KINDS
     return credentials.scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(

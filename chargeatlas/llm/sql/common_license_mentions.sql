@@ -13,7 +13,9 @@ places AS (
             WHEN word = 'general' AND lead(word) OVER in_text = 'public'
                 AND lead(word, 2) OVER in_text = 'license' THEN 'gpl'
         END AS label
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts)
+    FROM (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+    )
     WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY label IS NOT NULL
 )

@@ -41,14 +41,16 @@ class ToxicityModel:
             ordinary, toxic = np.concatenate([np.empty((0, 2)), *parts]).T
             return pa.array(toxic - ordinary)
 
-        return F.arrow_udf(compare, "double")(text)
+        return F.arrow_udf(compare, "double")(whole_text(text))
 
     def score(self, log_ratio: Column) -> Column:
         """The probability of being toxic that a log-ratio per word amounts to."""
         return 1 / (1 + F.exp(-self.log_odds - _TYPICAL_WORDS * log_ratio))
 
 
-def _training_texts(docs: DataFrame, labels: DataFrame, most_docs: int, most_chars: int) -> pa.Table:
+def _training_texts(
+    docs: DataFrame, labels: DataFrame, most_docs: int, most_chars: int
+) -> pa.Table:
     """The distinct whole texts of each ``label`` that fit the bounds, in a repeatable order."""
     chosen = union_all(
         sample_class(docs, labels, label, most_docs).withColumn("label", F.lit(label))

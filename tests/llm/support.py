@@ -53,7 +53,7 @@ ODD_ROWS = [
     (906, prose("other")),
     (None, prose("nameless")),
     (None, None),
-    (907, "Ünïcode İK   東京 \U0001f50c\x00 tab\tand\r\nbreak"),
+    (907, "Ünïcode İK \u00a0 東京 \U0001f50c\x00 tab\tand\r\nbreak"),
 ]
 
 

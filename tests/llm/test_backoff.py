@@ -40,7 +40,10 @@ def plain_score(text, counts, order):
 
 def scored_by_the_others(rows, order):
     counts = plain_counts([text for _, text in rows], order)
-    return [(n, *plain_score(text, counts - plain_counts([text], order), order)) for n, text in rows]
+    return [
+        (doc_id, *plain_score(text, counts - plain_counts([text], order), order))
+        for doc_id, text in rows
+    ]
 
 
 def test_a_score_worked_by_hand(spark):

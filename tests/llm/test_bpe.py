@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import struct
+from itertools import pairwise
 
 import pytest
 import tiktoken
@@ -19,10 +20,12 @@ LIBRARY = tiktoken.Encoding(
 
 def merge_by_rescanning(piece, ranks):
     parts = [bytes([byte]) for byte in piece]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+    while True:
+        pairs = [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]
+        if not pairs:
+            return [ranks[part] for part in parts]
         _, i = min(pairs)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
-    return [ranks[part] for part in parts]
 
 
 @settings(database=None, derandomize=True, max_examples=300)
@@ -46,7 +49,7 @@ def test_a_vast_word_is_merged_whole():
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["none", "odd"])
 def test_odd_texts_encode_as_in_the_library_and_decode_again(spark, rows):
-    texts = ["it's  I'LL <|endoftext|>   \n\n x ", "a" * 5_001, "\x1c\x85  ٣३ é﻿"]
+    texts = ["it's  I'LL <|endoftext|>   \n\n x ", "a" * 5_001, "\x1c\x85\u2028 ٣३ e\u0301\ufeff"]
     rows = rows and [*rows, *enumerate(texts)]
     expected = [
         (doc_id, ids := LIBRARY.encode_ordinary(text or ""), len(ids), (text or "").encode(), True)
@@ -55,6 +58,12 @@ def test_odd_texts_encode_as_in_the_library_and_decode_again(spark, rows):
     assert_rows(bpe.tokenize(documents(spark, rows), RANKS), expected)
 
 
+def test_broken_utf8_is_read_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS string) AS text")
+    assert rows_of(bpe.tokenize(docs, RANKS), "decoded") == [("a\ufffdb".encode(),)]
+
+
 def test_decoding_gives_bytes_and_refuses_unknown_ids(spark):
     half_a_letter = RANKS[b"\xc3"]
     lists = [[half_a_letter], [], None, [-1], [len(RANKS)], [1, None]]
@@ -75,7 +84,8 @@ def test_the_digests_of_every_document(spark, data_dir):
     for doc in table_rows(data_dir, "documents"):
         ids = LIBRARY.encode_ordinary(doc["text"])
         contents = (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode())
-        expected.append((doc["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
+        expected.append((doc["doc_id"], len(ids), *digests))
     result = queries.token_digests(spark, data_dir)
     assert_rows(result, expected)
     assert physical_plan(result).count("encode_batches") == 1

@@ -44,7 +44,7 @@ def plain_matches(words, phrase, slop):
     """The first and last word of each occurrence, trying every start."""
     for first in (place for place, word in enumerate(words) if word == phrase[0]):
         rest = iter(enumerate(words[first : first + len(phrase) + slop], first))
-        places = [next((place for place, word in rest if word == wanted), None) for wanted in phrase]
+        places = [next((at for at, word in rest if word == wanted), None) for wanted in phrase]
         if None not in places:
             yield first, places[-1]
 

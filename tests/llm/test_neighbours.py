@@ -32,7 +32,8 @@ def test_recall_on_the_embeddings(spark, large_data_dir):
     rows = sorted(table_rows(large_data_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
     result = queries.nearest_embeddings(spark, large_data_dir)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [data_type for _, data_type in result.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall_of(result, vectors, range(0, len(vectors), 20), 20) >= 0.99
 
 

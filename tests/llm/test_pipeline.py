@@ -30,7 +30,8 @@ REDACTED = f"{prose(405)} [REDACTED]"
 
 def data_folder(folder, **tables):
     for name, schema in SCHEMAS.items():
-        write_parquet(table_path(str(folder), name), StructType.fromDDL(schema), tables.get(name, []))
+        path = table_path(str(folder), name)
+        write_parquet(path, StructType.fromDDL(schema), tables.get(name, []))
     return str(folder)
 
 

@@ -24,18 +24,17 @@ def plain_groups(prints, radius=4):
     """For each fingerprint, the indices of all that it reaches, from all pairs."""
     values = np.array(prints, np.uint64)
     is_linked = np.bitwise_count(values[:, None] ^ values) <= radius
-    labels = np.arange(len(prints))
-    while len(prints) and ((lower := np.where(is_linked, labels, len(prints)).min(1)) < labels).any():
+    labels, most = np.arange(len(prints)), len(prints)
+    while ((lower := np.where(is_linked, labels, most).min(1, initial=most)) < labels).any():
         labels = lower
     return [np.flatnonzero(labels == label) for label in labels]
 
 
 def plain_result(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
-    return [
-        (doc_id, f"{bits:016x}", min({rows[i][0] for i in group} - {None}, default=None), len(group))
-        for (doc_id, _), bits, group in zip(rows, prints, plain_groups(prints))
-    ]
+    for (doc_id, _), bits, group in zip(rows, prints, plain_groups(prints)):
+        ids = {rows[member][0] for member in group} - {None}
+        yield doc_id, f"{bits:016x}", min(ids, default=None), len(group)
 
 
 def crowded_fingerprints():
@@ -74,7 +73,8 @@ def test_trees_find_what_all_pairs_find_and_key_children_by_distance():
 def test_a_search_leaves_most_of_a_tree_unvisited(monkeypatch):
     draw = random.Random(1)
     column = pa.array([signed([draw.getrandbits(64) for _ in range(1_000)])])
-    forest, measure, visits = bk_trees.Forest(column, bk_trees.grow_trees(column)), np.bitwise_count, []
+    forest = bk_trees.Forest(column, bk_trees.grow_trees(column))
+    measure, visits = np.bitwise_count, []
     monkeypatch.setattr(np, "bitwise_count", lambda bits: visits.append(len(bits)) or measure(bits))
     list(forest.within(column, 2))
     assert sum(visits) < 0.1 * 1_000**2
@@ -87,7 +87,7 @@ def test_groups_are_exact_however_the_trees_are_cut_and_sent(
     values = crowded_fingerprints()
     numbers = np.array(signed(values))
     nodes = frame(spark, "fingerprint long", [(number,) for number in numbers])
-    expected = [(number, numbers[group].min()) for number, group in zip(numbers, plain_groups(values))]
+    expected = zip(numbers, [numbers[group].min() for group in plain_groups(values)])
     assert_rows(simhash.group_fingerprints(nodes, 4, capacity, most_broadcast), expected)
     (search,) = [plan for plan in written_plans if "MapInArrow" in plan]
     assert ("BroadcastHashJoin" in search) == bool(most_broadcast)
@@ -108,7 +108,8 @@ def test_every_document_against_all_pairs(spark, data_dir):
 def test_odd_rows(spark, rows):
     rows = rows and [*rows, *enumerate(["one", "A b\vC", "a B c", "a b c d e", "É", "é"])]
     found = simhash.near_duplicates(documents(spark, rows))
-    assert_rows(found.withColumn("fingerprint", simhash.as_hex(found.fingerprint)), plain_result(rows))
+    in_hex = found.withColumn("fingerprint", simhash.as_hex(found.fingerprint))
+    assert_rows(in_hex, plain_result(rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
