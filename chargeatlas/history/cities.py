@@ -22,7 +22,7 @@ _CHANGE_COLUMNS = (
 
 
 def city_changes(stored: DataFrame, cities: DataFrame) -> DataFrame:
-    """The ``insert``, ``update`` and ``delete`` rows that make ``cities`` of the ``stored`` ones."""
+    """The ``insert``, ``update`` and ``delete`` rows that turn ``stored`` into ``cities``."""
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.struct(*_KEY).alias("key"), F.struct(*CITY_MEASURES).alias(name))
@@ -78,11 +78,12 @@ class CityMart:
     def _apply(self, cities: DataFrame, micros: int) -> None:
         """Store a snapshot's changes to the mart before it, in place of any stored for it."""
         before = self._warehouse.spark.sql(self._mart_after(f"snapshot_micros < {micros}"))
-        with materialized(city_changes(before, cities)) as changes:
+        dated = city_changes(before, cities).withColumn("snapshot_micros", F.lit(micros))
+        with materialized(dated) as changes:
             if changes.isEmpty():
                 self._changes.empty_partition(micros)
             else:
-                self._changes.replace_partitions(changes.withColumn("snapshot_micros", F.lit(micros)))
+                self._changes.replace_partitions(changes)
         self._applied.write_note(str(micros))
 
     def _mart_after(self, condition: str) -> str:

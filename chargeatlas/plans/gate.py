@@ -68,7 +68,7 @@ def _late_loads(polls: DataFrame) -> DataFrame:
         .agg(F.min("poll").alias("poll"))
         .groupBy("stretch")
         .agg(F.expr("sort_array(collect_list(struct(poll, source_updated_at))) AS contenders"))
-        .selectExpr(f"explode({replay}) AS poll")
+        .selectExpr(f"explode({replay}) AS poll", "true AS is_late")
     )
 
 
@@ -87,7 +87,7 @@ def replay_gate(polls: DataFrame) -> DataFrame:
     certain = F.when(F.col("is_certain"), F.col("poll"))
     stretches = checkpoint(_with_latest_earlier(judged, certain, "stretch"))
 
-    loads = stretches.join(_late_loads(stretches).withColumn("is_late", F.lit(True)), "poll", "left")
+    loads = stretches.join(_late_loads(stretches), "poll", "left")
     loaded_at = F.expr("if(is_certain OR is_late, polled_at, NULL)")
     decision = (
         F.when(marker.isNull(), "error")

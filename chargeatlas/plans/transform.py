@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chargeatlas.models.checks import check_models, measure_models
 from chargeatlas.models.graph import MARTS, VIEWS, Reader, with_inputs
 from chargeatlas.models.marts import STATION_COLUMNS
+from chargeatlas.operators.reshape import union_all
 from chargeatlas.session import run_together
 from chargeatlas.storage.scratch import checkpoint, materialized
 from chargeatlas.storage.warehouse import ANALYTICS, CURATED, RAW, Warehouse
@@ -72,9 +73,18 @@ def build_models(
 
     names = [name for name in needed if rebuild_inputs or name in models]
     marts = [name for name in names if name in MARTS]
-    with _reader(warehouse, marts) as read:
-        write_marts(warehouse, marts, read)
-    measurements = checkpoint(measure_models(partial(read_model, warehouse), names))
+
+    def measure(published: list[str]) -> DataFrame:
+        return checkpoint(measure_models(partial(read_model, warehouse), published))
+
+    def rebuild() -> DataFrame:
+        with _reader(warehouse, marts) as read:
+            write_marts(warehouse, marts, read)
+        return measure(marts)
+
+    views = [name for name in names if name in VIEWS]
+    steps = [step for step, some in ((partial(measure, views), views), (rebuild, marts)) if some]
+    measurements = union_all(run_together(warehouse.spark, steps))
     check_models(measurements)
 
     is_view = F.col("model").isin(*VIEWS)

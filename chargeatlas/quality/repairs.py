@@ -46,10 +46,11 @@ def repair_states(stations: DataFrame, radius_km: float = 25.0) -> DataFrame:
         .where("nearest_id IS NOT NULL")
         .selectExpr("id AS station_id", "nearest_id AS id")
     )
-    inferred = donors.join(broadcast_if_few(nearest), "id")
+    donated = donors.join(broadcast_if_few(nearest), "id").select("station_id", "state")
     return (
-        lookup(stations, materialize(inferred.selectExpr("station_id", "state AS given")), ["station_id"])
-        .withColumns({"state": F.coalesce("state", "given"), "state_inferred": F.isnotnull("given")})
+        lookup(stations, materialize(donated.toDF("station_id", "given")), ["station_id"])
+        .withColumn("state", F.coalesce("state", "given"))
+        .withColumn("state_inferred", F.isnotnull("given"))
         .drop("given")
     )
 

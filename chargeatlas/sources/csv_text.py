@@ -54,12 +54,13 @@ def split_documents(
 
     With ``keep_empty``, a document without records gives one null record.
     """
-    explode = "explode_outer" if keep_empty else "explode"
+    explode = F.explode_outer if keep_empty else F.explode
+    record = explode(F.slice("records", 2, F.size("records"))).alias("record")
     cut = documents.select(*keep, split_records("csv_text").alias("records"))
     return (
         _with_header(cut, F.get("records", 0))
         .withColumn("places", _places(headers))
-        .selectExpr(*keep, "header", "places", f"{explode}(slice(records, 2, size(records))) record")
+        .select(*keep, "header", "places", record)
     )
 
 

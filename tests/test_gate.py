@@ -12,7 +12,8 @@ def polls_of(spark, rows):
     def answer(marker):
         return f'{{"last_updated": "{marker.isoformat()}"}}' if marker else '{"error": "busy"}'
 
-    return frame(spark, schemas.FEED_POLLS, [(n, time, answer(marker)) for n, time, marker, *_ in rows])
+    polls = [(poll_id, polled_at, answer(marker)) for poll_id, polled_at, marker, *_ in rows]
+    return frame(spark, schemas.FEED_POLLS, polls)
 
 
 def test_decisions_worked_out_by_hand(spark):
@@ -52,4 +53,5 @@ def test_a_long_history_of_a_frozen_source(spark):
         "timestamp(1700000000 + 60 * id) AS polled_at",
         """'{"last_updated": "2020-01-01T00:00:00Z"}' AS json_text""",
     )
-    assert rows_of(replay_gate(polls).groupBy("decision").count()) == [("load", 1), ("skip", 99_999)]
+    decisions = replay_gate(polls).groupBy("decision").count()
+    assert rows_of(decisions) == [("load", 1), ("skip", 99_999)]

@@ -99,7 +99,8 @@ def test_loose_files_each_bind_by_their_own_header(spark, tmp_path, multi_line):
 def test_connector_lists_survive_the_trip_through_json(spark, tmp_path):
     lists = [None, [], [None], ["CCS", None, "CCS"], ["ccs", ' "a"\\\n', "", "東\U0001f50c"]]
     stations = [{"station_id": n, "ev_connector_types": tokens} for n, tokens in enumerate(lists)]
-    result = rows_of(queries.station_connectors_json(spark, write_tables(tmp_path, ev_stations=stations)))
+    folder = write_tables(tmp_path, ev_stations=stations)
+    result = rows_of(queries.station_connectors_json(spark, folder))
     assert [json.loads(row[2]) for row in result] == [tokens or [] for tokens in lists]
     assert [row[3:] for row in result] == [
         (0, "", False),

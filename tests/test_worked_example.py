@@ -246,7 +246,10 @@ EXPECTED = {
         *[(at(5), "AA", 2, 2, -1, 101.0, 1), (at(5), "BB", 1, 1, 1, 100.0, 2)],
         (at(5), None, 1, 1, 1, None, None),
     ],
-    "connector_mix_by_state": [("AA", "CCS", 1, 1, 50.0, True), ("AA", "J1772", 2, 1, 100.0, False)],
+    "connector_mix_by_state": [
+        ("AA", "CCS", 1, 1, 50.0, True),
+        ("AA", "J1772", 2, 1, 100.0, False),
+    ],
 }
 
 
