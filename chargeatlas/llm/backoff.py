@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def _cut_into_blocks(docs: DataFrame, block_bytes: int, **roles: bool) -> DataFr
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for some in portions(batch["text"], block_bytes):
+            for some in portions(pc.binary_length(batch["text"]), block_bytes):
                 words = split_words(batch["text"][some])
                 yield pa.record_batch(
                     {

@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 from chargeatlas.functions.columns import ColumnOrName
 from chargeatlas.llm.documents import whole_text
 
-_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -33,11 +33,11 @@ def per_text(function: Callable[[str], object], result_type: str, text: ColumnOr
     return F.arrow_udf(apply, spark_type)(whole_text(text))
 
 
-def portions(texts: pa.Array, portion_bytes: int) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``portion_bytes``, to bound working memory."""
-    sizes = pc.binary_length(texts).to_numpy()
-    _, starts = np.unique((sizes.cumsum() - sizes) // portion_bytes, return_index=True)
-    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
+def portions(sizes: pa.Array, portion_size: int) -> Iterator[slice]:
+    """Cut a batch into runs of rows whose ``sizes`` sum to about so much, to bound memory."""
+    sizes = sizes.to_numpy()
+    _, starts = np.unique((sizes.cumsum() - sizes) // portion_size, return_index=True)
+    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -68,7 +68,7 @@ class Words:
 
 def split_words(texts: pa.Array) -> Words:
     """The lower-cased runs of letters, marks and digits of each text."""
-    pieces = pc.split_pattern_regex(pc.utf8_lower(texts), _BETWEEN_WORDS)
+    pieces = pc.split_pattern_regex(pc.utf8_lower(texts), f"[^{WORD_CHARACTERS}]+")
     is_word = pc.not_equal(pieces.flatten(), "")
     coded = pieces.flatten().filter(is_word).dictionary_encode()
     lengths = np.bincount(pc.list_parent_indices(pieces).filter(is_word), minlength=len(texts))

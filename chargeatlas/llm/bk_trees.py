@@ -9,11 +9,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from chargeatlas.llm.batches import as_lists, places
+from chargeatlas.llm.batches import as_lists, places, portions
 from chargeatlas.operators.union_find import merge_groups
 
 _DISTANCES = 65
-_MOST_VISITS_AT_ONCE = 1 << 16
+_NODES_AT_ONCE = _MOST_VISITS_AT_ONCE = 1 << 16
 
 
 def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +77,7 @@ class Forest:
                 pending.append(np.stack([np.repeat(asking, followed), below]))
 
 
-def spanning_links(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
+def _spanning_links(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     """Links (a, b) that connect each row's ``queries`` with all their matches in its tree.
 
     A fingerprint is linked only to the least one that it reaches, so a crowd of matches gives as
@@ -92,3 +92,10 @@ def spanning_links(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     led = np.flatnonzero(leaders != np.arange(len(distinct)))
     signed = distinct.view(np.int64)
     return pa.record_batch({"a": signed[led], "b": signed[leaders[led]]})
+
+
+def find_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """The spanning links of rows with a tree and its queries, a few trees at a time."""
+    for batch in batches:
+        for some in portions(batch["parents"].value_lengths(), _NODES_AT_ONCE):
+            yield _spanning_links(batch[some], radius)

@@ -1,17 +1,23 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002) searched in BK-trees.
 
 Equal fingerprints are merged first, so a group of copies costs one node. The distinct ones are
-dealt into shards of bounded size in such a way that any two within the radius share a shard.
-Each shard becomes a BK-tree, and the links found in the trees are closed into components.
+dealt into shards in such a way that any two within the radius share a shard. Each shard becomes
+BK-trees of bounded size, and the links found in the trees are closed into groups.
+
+A crowded shard has several trees, and the links between those take a second search. By then a
+crowd of near copies is almost all one group, so only the few members outside of it have to ask.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.llm.batches import per_text
-from chargeatlas.llm.bk_trees import grow_trees, spanning_links
+from chargeatlas.llm.bk_trees import find_links, grow_trees
 from chargeatlas.llm.documents import document_key, join_documents
 from chargeatlas.operators.components import connected_components
 from chargeatlas.operators.joins import MOST_BROADCAST_ROWS, lookup
@@ -21,7 +27,7 @@ from chargeatlas.storage.scratch import Keep, materialize, scratch_tables
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SHARD_CAPACITY = 1_024
+TREE_CAPACITY = 1_024
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -45,74 +51,113 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def _split_shards(members: DataFrame, radius: int) -> DataFrame:
-    """Put each ``fingerprint`` in ``radius + 1`` shards that fix more bits than its ``mask``.
+    """Put each ``fingerprint`` in ``radius + 1`` parts of its ``shard`` that fix more bits.
 
-    The free bits are dealt into that many bands. Two fingerprints within the radius cannot
-    differ in all of them, so they meet again in the shard of some band.
+    The bits outside of the shard's ``mask`` are dealt into that many bands. Two fingerprints
+    within the radius cannot differ in all of them, so they meet again in the part of some band.
     """
     band = f"filter(free, (bit, place) -> place % {radius + 1} = band)"
     wider = f"aggregate({band}, mask, (fixed, bit) -> fixed | shiftleft(1L, bit))"
     return (
         members.withColumn("free", F.expr("filter(sequence(0, 63), b -> bit_get(mask, b) = 0)"))
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(radius))))
-        .selectExpr("fingerprint", f"{wider} AS mask")
-        .withColumn("shard", F.expr("xxhash64(mask, fingerprint & mask)"))
+        .withColumn("mask", F.expr(wider))
+        .withColumn("shard", F.expr("xxhash64(shard, mask, fingerprint & mask)"))
+        .select(members.columns)
     )
 
 
-def _shards(nodes: DataFrame, radius: int, capacity: int, keep: Keep) -> DataFrame:
-    """Each ``shard`` with its two to ``capacity`` ``fingerprints``; fuller ones are split again."""
-    members = _split_shards(nodes.selectExpr("fingerprint", "0L AS mask"), radius)
-    settled = []
-    while True:
-        sizes = members.groupBy("shard").count()
-        crowded = keep(sizes.where(F.col("count") > capacity).select("shard"))
-        if crowded.isEmpty():
-            break
-        settled.append(members.join(crowded, "shard", "anti"))
-        members = keep(_split_shards(members.join(crowded, "shard", "semi"), radius).distinct())
-    return (
-        union_all([*settled, members])
-        .groupBy("shard")
-        .agg(F.sort_array(F.collect_set("fingerprint")).alias("fingerprints"))
-        .where(F.size("fingerprints") > 1)
-    )
+def _with_groups(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add each ``fingerprint``'s ``group``: its component if it is ``linked``, or else itself."""
+    grouped = rows.join(linked.toDF("fingerprint", "group"), "fingerprint", "left")
+    return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
-def _search(trees: DataFrame, queries: DataFrame, radius: int, most_nodes: int) -> DataFrame:
-    """The links between each shard's ``queries`` and its tree.
+@dataclass(frozen=True)
+class _Search:
+    radius: int
+    capacity: int
+    most_broadcast_nodes: int
+    keep: Keep
+
+    def trees(self, members: DataFrame) -> DataFrame:
+        """Each ``shard`` as one ``tree`` or, if its ``count`` is over capacity, as several."""
+        tree = f"pmod(xxhash64(shard, fingerprint), ceil(coalesce(count, 1) / {self.capacity}))"
+        return self.keep(
+            members.groupBy("shard", "count", F.expr(tree).alias("tree"))
+            .agg(F.sort_array(F.collect_set("fingerprint")).alias("fingerprints"))
+            .where("size(fingerprints) > 1 OR count > 1")
+            .withColumn("parents", F.arrow_udf(grow_trees, "array<int>")("fingerprints"))
+        )
 
-    The trees are broadcast to the queries if they have ``most_nodes`` at most, and otherwise
-    meet them by shuffle.
-    """
-    (nodes,) = trees.agg(F.sum(F.size("parents"))).first()
-    sent = trees.hint("broadcast" if (nodes or 0) <= most_nodes else "merge")
-    return queries.join(sent, "shard").mapInArrow(
-        lambda batches: (spanning_links(batch, radius) for batch in batches), "a long, b long"
-    )
+    def links(self, trees: DataFrame, queries: DataFrame) -> DataFrame:
+        """The links between lists of ``queries`` and the tree that each is meant for.
+
+        The trees are broadcast to the queries if they have few enough nodes, and otherwise meet
+        them by shuffle. Searching is dear for its bytes, so the partitions are not merged.
+        """
+        (nodes,) = trees.agg(F.sum(F.size("parents"))).first()
+        sent = trees.hint("broadcast" if (nodes or 0) <= self.most_broadcast_nodes else "merge")
+        partitions = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        met = queries.repartition(partitions, "shard", "tree").join(sent, ["shard", "tree"])
+        return met.mapInArrow(partial(find_links, radius=self.radius), "a long, b long").distinct()
+
+    def undecided(self, members: DataFrame) -> DataFrame:
+        """The members of the shards that hold several groups, with those who ``ask`` marked.
+
+        A link that matters has an end outside of its shard's largest group, so only such members
+        ask. A shard with more of them than the capacity is split until its parts have fewer.
+        """
+        sizes = members.groupBy("shard", "group").count()
+        largest = first_per_key(sizes, ["shard"], [F.desc("count"), "group"])
+        columns = ["shard", "mask", "fingerprint", "group", "asks"]
+        members = lookup(members, largest.selectExpr("shard", "group AS largest"), ["shard"])
+        members = members.withColumn("asks", F.expr("group != largest")).select(columns)
+
+        is_busy, settled = F.col("askers") > self.capacity, []
+        while True:
+            members = self.keep(members)
+            shards = members.groupBy("shard").agg(
+                F.count("*").alias("count"),
+                F.count_if("asks").alias("askers"),
+                (F.min("group") != F.max("group")).alias("is_mixed"),
+            )
+            mixed = self.keep(shards.where("is_mixed"))
+            settled.append(members.join(mixed.where(~is_busy), "shard"))
+            if (busy := mixed.where(is_busy)).isEmpty():
+                return union_all(settled)
+            members = _split_shards(members.join(busy, "shard", "semi"), self.radius)
 
 
 def group_fingerprints(
     nodes: DataFrame,
     max_distance: int = MAX_DISTANCE,
-    shard_capacity: int = SHARD_CAPACITY,
+    capacity: int = TREE_CAPACITY,
     most_broadcast_nodes: int = MOST_BROADCAST_ROWS,
 ) -> DataFrame:
     """Stored rows with distinct ``fingerprint``s, each with the least one it reaches as ``group``.
 
-    The result is exact: the capacity and the broadcast bound affect only the speed.
+    A tree has about ``capacity`` nodes at most, and meets no more queries than that. The result
+    is exact: the capacity and the broadcast bound affect only the speed.
     """
-    if shard_capacity < 2**max_distance:
-        raise ValueError("A shard must be able to hold 2 ** max_distance fingerprints")
+    if capacity < 2**max_distance:
+        raise ValueError("A tree must be able to hold 2 ** max_distance fingerprints")
     with scratch_tables() as keep:
-        shards = _shards(nodes, max_distance, shard_capacity, keep)
-        parents = F.arrow_udf(grow_trees, "array<int>")("fingerprints")
-        trees = keep(shards.withColumn("parents", parents))
-        queries = trees.selectExpr("shard", "fingerprints AS queries")
-        links = keep(_search(trees, queries, max_distance, most_broadcast_nodes).distinct())
-        groups = connected_components(links).toDF("fingerprint", "group")
-    grouped = nodes.join(groups, "fingerprint", "left")
-    return grouped.withColumn("group", F.coalesce("group", "fingerprint"))
+        search = _Search(max_distance, capacity, most_broadcast_nodes, keep)
+        everything = nodes.selectExpr("fingerprint", "0L AS shard", "0L AS mask")
+        members = keep(_split_shards(everything, max_distance))
+        crowded = keep(members.groupBy("shard").count().where(F.col("count") > capacity))
+
+        trees = search.trees(members.join(crowded, "shard", "left"))
+        queries = trees.selectExpr("shard", "tree", "fingerprints AS queries")
+        linked = connected_components(keep(search.links(trees, queries)))
+        if not crowded.isEmpty():
+            left = search.undecided(_with_groups(members.join(crowded, "shard", "semi"), linked))
+            asked = F.collect_list("fingerprint").alias("queries")
+            trees, askers = search.trees(left), left.where("asks").groupBy("shard").agg(asked)
+            queries = lookup(trees.select("shard", "tree"), askers, ["shard"], "inner")
+            linked = connected_components(keep(search.links(trees, queries).union(linked)))
+    return _with_groups(nodes, linked)
 
 
 def _grouped_documents(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

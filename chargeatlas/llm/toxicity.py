@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ class ToxicityModel:
             return F.lit(0.0)
 
         def compare(texts: pa.Array) -> pa.Array:
-            parts = [models.log_likelihoods(texts[s]) for s in portions(texts, _PORTION_BYTES)]
+            runs = portions(pc.binary_length(texts), _PORTION_BYTES)
+            parts = [models.log_likelihoods(texts[run]) for run in runs]
             ordinary, toxic = np.concatenate([np.empty((0, 2)), *parts]).T
             return pa.array(toxic - ordinary)
 

@@ -5,9 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from chargeatlas.llm import bk_trees, queries, simhash
-from chargeatlas.storage.scratch import materialize
 from tests.llm.support import ODD_ROWS, assert_kept, documents, prose
 from tests.support import assert_rows, frame, rows_of, table_rows
 
@@ -56,6 +56,15 @@ def signed(values):
     return np.array(values, np.uint64).view(np.int64).tolist()
 
 
+def nodes_of(spark, values):
+    return frame(spark, "fingerprint long", [(number,) for number in signed(values)])
+
+
+def plain_leaders(values):
+    numbers = np.array(signed(values))
+    return zip(numbers, [numbers[group].min() for group in plain_groups(values)])
+
+
 def test_trees_find_what_all_pairs_find_and_key_children_by_distance():
     values = crowded_fingerprints()
     lists = [values[:700], values[700:701], values[701:]]
@@ -85,18 +94,26 @@ def test_groups_are_exact_however_the_trees_are_cut_and_sent(
     spark, written_plans, capacity, most_broadcast
 ):
     values = crowded_fingerprints()
-    numbers = np.array(signed(values))
-    nodes = frame(spark, "fingerprint long", [(number,) for number in numbers])
-    expected = zip(numbers, [numbers[group].min() for group in plain_groups(values)])
-    assert_rows(simhash.group_fingerprints(nodes, 4, capacity, most_broadcast), expected)
-    (search,) = [plan for plan in written_plans if "MapInArrow" in plan]
-    assert ("BroadcastHashJoin" in search) == bool(most_broadcast)
-
-
-def test_no_shard_exceeds_its_capacity(spark):
-    nodes = frame(spark, "fingerprint long", [(n,) for n in signed(crowded_fingerprints())])
-    shards = simhash._shards(nodes, 4, 40, materialize)
-    assert max(len(members) for (members,) in rows_of(shards, "fingerprints")) <= 40
+    grouped = simhash.group_fingerprints(nodes_of(spark, values), 4, capacity, most_broadcast)
+    assert_rows(grouped, plain_leaders(values))
+    searches = [plan.split("MapInArrow")[1] for plan in written_plans if "MapInArrow" in plan]
+    joins = [re.search(r"\w+Join", plan)[0] for plan in searches]
+    assert joins == (["BroadcastHashJoin"] if most_broadcast else ["SortMergeJoin"] * 2)
+
+
+def test_a_crowded_shard_of_strangers_is_split_and_loses_no_link(spark, monkeypatch):
+    draw, one_band = random.Random(4), sum(1 << bit for bit in range(0, 64, 5))
+    strangers = [draw.getrandbits(64) & ~one_band for _ in range(300)]
+    values = [*strangers, *[bits ^ 0b11110 for bits in strangers]]
+    search, sizes = simhash._Search.links, []
+
+    def measured(self, trees, queries):
+        sizes.extend(rows_of(trees, F.size("parents")) + rows_of(queries, F.size("queries")))
+        return search(self, trees, queries)
+
+    monkeypatch.setattr(simhash._Search, "links", measured)
+    assert_rows(simhash.group_fingerprints(nodes_of(spark, values), 4, 40), plain_leaders(values))
+    assert max(sizes) <= (2 * 40,)
 
 
 def test_every_document_against_all_pairs(spark, data_dir):
