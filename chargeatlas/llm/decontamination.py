@@ -27,18 +27,19 @@ def _words() -> Column:
 
 
 def _posted_id() -> Column:
-    """Rows that share this number share postings, which only adds places to be checked."""
-    return F.coalesce("doc_id", F.lit(-1)).alias("doc")
+    """A hash of id and text. Two rows that happen to share it only add places to be checked."""
+    return F.xxhash64("doc_id", "text").alias("doc")
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """The index: the hash of each word as ``term``, its ``doc`` and its ``position`` from 0.
+    """The index: each word's ``term`` and ``doc``, both as hashes, and its ``position`` from 0.
 
     It is partitioned like the documents and ordered by term within each partition, so building
     it shuffles nothing and no term is a hot key. Store it to test several benchmarks against it.
     """
     return (
-        docs.select(_posted_id(), F.posexplode(_words()).alias("position", "word"))
+        docs.select(_posted_id(), "text")
+        .select("doc", F.posexplode(_words()).alias("position", "word"))
         .select(F.xxhash64("word").alias("term"), "doc", "position")
         .sortWithinPartitions("term")
     )

@@ -105,3 +105,9 @@ def test_the_overlap_matches_its_statement_without_any_python(spark, data_dir, w
     assert not overlap.where("contaminated").isEmpty()
     plans = "".join([*written_plans, physical_plan(overlap)])
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plans)
+
+
+def test_a_vast_text_with_a_hit_at_every_turn_takes_linear_time(spark):
+    docs = documents(spark, [(1, "short and rare or not " * 100_000)])
+    found = decontamination.contamination(docs, benchmark(spark, ITEMS))
+    assert_rows(found, [(1, 500_000, 300_000, 300_000, [2])])
