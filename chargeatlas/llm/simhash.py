@@ -75,6 +75,8 @@ def _with_groups(rows: DataFrame, linked: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
+    """The steps of one search, which ``keep`` their results until it ends."""
+
     radius: int
     capacity: int
     most_broadcast_nodes: int
@@ -103,26 +105,21 @@ class _Search:
         return met.mapInArrow(partial(find_links, radius=self.radius), "a long, b long").distinct()
 
     def undecided(self, members: DataFrame) -> DataFrame:
-        """The members of the shards that hold several groups, with those who ``ask`` marked.
+        """The members of the shards that hold several groups, with their shard's ``largest``.
 
-        A link that matters has an end outside of its shard's largest group, so only such members
-        ask. A shard with more of them than the capacity is split until its parts have fewer.
+        A link that matters has an end outside of that group, so only such members have to ask. A
+        shard with more of them than the capacity is split until its parts have fewer.
         """
-        sizes = members.groupBy("shard", "group").count()
-        largest = first_per_key(sizes, ["shard"], [F.desc("count"), "group"])
-        columns = ["shard", "mask", "fingerprint", "group", "asks"]
-        members = lookup(members, largest.selectExpr("shard", "group AS largest"), ["shard"])
-        members = members.withColumn("asks", F.expr("group != largest")).select(columns)
-
         is_busy, settled = F.col("askers") > self.capacity, []
         while True:
             members = self.keep(members)
-            shards = members.groupBy("shard").agg(
-                F.count("*").alias("count"),
-                F.count_if("asks").alias("askers"),
-                (F.min("group") != F.max("group")).alias("is_mixed"),
+            sizes = members.groupBy("shard", "group").agg(F.count("*").alias("size"))
+            shards = sizes.groupBy("shard").agg(
+                F.expr("sum(size) AS count"),
+                F.expr("sum(size) - max(size) AS askers"),
+                F.expr("max(struct(size, group)).group AS largest"),
             )
-            mixed = self.keep(shards.where("is_mixed"))
+            mixed = self.keep(shards.where("askers > 0"))
             settled.append(members.join(mixed.where(~is_busy), "shard"))
             if (busy := mixed.where(is_busy)).isEmpty():
                 return union_all(settled)
@@ -154,7 +151,8 @@ def group_fingerprints(
         if not crowded.isEmpty():
             left = search.undecided(_with_groups(members.join(crowded, "shard", "semi"), linked))
             asked = F.collect_list("fingerprint").alias("queries")
-            trees, askers = search.trees(left), left.where("asks").groupBy("shard").agg(asked)
+            askers = left.where("group != largest").groupBy("shard").agg(asked)
+            trees = search.trees(left)
             queries = lookup(trees.select("shard", "tree"), askers, ["shard"], "inner")
             linked = connected_components(keep(search.links(trees, queries).union(linked)))
     return _with_groups(nodes, linked)

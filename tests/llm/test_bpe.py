@@ -49,7 +49,8 @@ def test_a_vast_word_is_merged_whole():
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["none", "odd"])
 def test_odd_texts_encode_as_in_the_library_and_decode_again(spark, rows):
-    texts = ["it's  I'LL <|endoftext|>   \n\n x ", "a" * 5_001, "\x1c\x85\u2028 ٣३ e\u0301\ufeff"]
+    unusual = "\x1c\x85\u2028 ٣३ e\u0301\ufeff"
+    texts = ["it's  I'LL <|endoftext|>   \n\n x ", "a" * 5_001, unusual]
     rows = rows and [*rows, *enumerate(texts)]
     expected = [
         (doc_id, ids := LIBRARY.encode_ordinary(text or ""), len(ids), (text or "").encode(), True)
