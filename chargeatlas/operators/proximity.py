@@ -27,15 +27,11 @@ def _places(points: DataFrame) -> DataFrame:
     return points.groupBy(*others).agg(F.min("id").alias("id"))
 
 
-def _nearest_per_piece(
-    members: DataFrame, keep: list[str], radius_km: float, capacity: int
-) -> DataFrame:
-    schema = members.select(*keep).schema.add("nearest_id", "long").add("distance_km", "double")
+def _nearest_per_piece(pieces: DataFrame, keep: list[str], radius_km: float) -> DataFrame:
+    schema = pieces.select(*keep).schema.add("nearest_id", "long").add("distance_km", "double")
     columns = schema.names
-    return (
-        into_pieces(members, radius_km, nearest=True, capacity=capacity)
-        .groupBy("piece")
-        .applyInArrow(lambda piece: find_nearest(piece, radius_km).select(columns), schema)
+    return pieces.groupBy("piece").applyInArrow(
+        lambda piece: find_nearest(piece, radius_km).select(columns), schema
     )
 
 
@@ -48,8 +44,13 @@ def nearest_within(
     """
     places = _places(candidates.select("id", "latitude", "longitude"))
     members = grid_members(origins, places, radius_km)
-    per_piece = _nearest_per_piece(members, origins.columns, radius_km, capacity)
-    return first_per_key(per_piece, ["id"], [F.asc_nulls_last("distance_km"), "nearest_id"])
+    pieces = into_pieces(members, radius_km, nearest=True, capacity=capacity)
+    final, partial = (
+        _nearest_per_piece(pieces.where(condition), origins.columns, radius_km)
+        for condition in ("NOT repeats_origins", "repeats_origins")
+    )
+    closest_first = [F.asc_nulls_last("distance_km"), "nearest_id"]
+    return final.union(first_per_key(partial, ["id"], closest_first))
 
 
 def _merge_groups(grouped: DataFrame, ties: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def _overlooked_ties(
         .selectExpr("xxhash64(own, cube) AS tile", "if(is_origin, cube, own) AS cube", "is_origin")
     )
     members = materialize(_places(lookup(grouped, ends, ["cube"], "inner").drop("cube")))
-    found = _nearest_per_piece(members.withColumns(cartesian_km()), ["group_id"], link_km, capacity)
+    placed = members.withColumns(cartesian_km())
+    pieces = into_pieces(placed, link_km, nearest=True, capacity=capacity)
+    found = _nearest_per_piece(pieces, ["group_id"], link_km)
     reached = found.selectExpr("group_id AS a", "nearest_id AS id").distinct()
     return reached.join(grouped, "id").selectExpr("a", "group_id AS b")
 

@@ -102,7 +102,8 @@ def _deal(measured: DataFrame, columns: list[str], capacity: int) -> DataFrame:
     hands = f"coalesce(2 * greatest(origins, candidates) div {capacity}, 0) + 1"
     is_dealt = "is_origin = (origins > candidates)"
     hand = f"if({is_dealt}, array(pmod(xxhash64(id), {hands})), sequence(0, {hands} - 1))"
-    dealt = measured.selectExpr(*columns, f"explode({hand}) AS hand")
+    repeats = "coalesce(origins <= candidates, false) AS repeats_origins"
+    dealt = measured.selectExpr(*columns, repeats, f"explode({hand}) AS hand")
     return dealt.selectExpr("* EXCEPT (tile, hand)", "xxhash64(tile, hand) AS piece")
 
 
@@ -111,7 +112,8 @@ def into_pieces(members: DataFrame, reach_km: float, nearest: bool, capacity: in
 
     An origin shares a piece with each of its tile's candidates within reach or, if only the
     ``nearest`` are wanted, with at least those. Crowded tiles are sliced until none is left,
-    which takes a number of passes logarithmic in the crowding.
+    which takes a number of passes logarithmic in the crowding. An origin is in one piece only,
+    unless that ``repeats_origins``.
     """
     columns = members.columns
     pieces = []
@@ -121,4 +123,5 @@ def into_pieces(members: DataFrame, reach_km: float, nearest: bool, capacity: in
         if oversized.where("is_crowded").isEmpty():
             return union_all(pieces)
         members = materialize(_split(measured.where("is_crowded"), columns, reach_km, nearest))
-    return union_all([*pieces, members.withColumnRenamed("tile", "piece")])
+    whole = members.withColumnRenamed("tile", "piece").withColumn("repeats_origins", F.lit(False))
+    return union_all([*pieces, whole])
