@@ -13,8 +13,9 @@ from chargeatlas.storage.scratch import materialize, successive_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic."""
-    model = toxicity.fit_toxicity(docs, TOXIC.training_labels(spark, sf_dir))
+    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    labelled = read_corpus_table(spark, sf_dir, "documents")
+    model = toxicity.fit_toxicity(labelled, TOXIC.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
