@@ -41,6 +41,17 @@ def prose(seed, length=60, vocabulary=500):
     return " ".join(f"w{draw.randrange(vocabulary)}x" for _ in range(length))
 
 
+def rude(seed):
+    """A text in which made-up words stand in for insults."""
+    draw, words = random.Random(seed), prose(seed).split()
+    for _ in range(3):
+        words.insert(draw.randrange(len(words)), draw.choice(["grumbug", "snarfle", "snarfing"]))
+    return " ".join(words)
+
+
+# Every fourth of these is toxic.
+TRAINING = [(n, rude(n) if n % 4 == 0 else prose(n)) for n in range(200)]
+
 # Null, empty, blank and very long texts, a repeated row, a shared id and null ids.
 ODD_ROWS = [
     (901, None),

@@ -6,8 +6,7 @@ from chargeatlas.llm import bpe
 from chargeatlas.llm.tables import read_corpus_table
 from chargeatlas.sources.tables import table_path
 from chargeatlas.storage.scratch import materialize
-from tests.llm.support import prose
-from tests.llm.test_toxicity import TRAINING, rude
+from tests.llm.support import TRAINING, prose, rude
 from tests.support import rows_of, write_parquet
 
 SCHEMAS = {

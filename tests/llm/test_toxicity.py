@@ -1,5 +1,4 @@
 import math
-import random
 import zlib
 from collections import Counter
 
@@ -9,21 +8,18 @@ import pytest
 
 from chargeatlas.llm import queries, toxicity
 from chargeatlas.llm.kneser_ney import ClassModels, discount
-from tests.llm.support import ODD_ROWS, area_under_roc, assert_kept, documents, prose
+from tests.llm.support import (
+    ODD_ROWS,
+    TRAINING,
+    area_under_roc,
+    assert_kept,
+    documents,
+    prose,
+    rude,
+)
 from tests.support import frame, physical_plan, rows_of, table_rows
 
 
-def rude(seed):
-    """A text in which made-up words stand in for insults."""
-    draw, words = random.Random(seed), prose(seed).split()
-    for _ in range(3):
-        words.insert(draw.randrange(len(words)), draw.choice(["grumbug", "snarfle", "snarfing"]))
-    return " ".join(words)
-
-
-TRAINING = [(n, rude(n) if n % 4 == 0 else prose(n)) for n in range(200)]
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     marks = [*[(n, int(n % 4 == 0)) for n, _ in TRAINING], (None, 1), (905, None), (901, 0)]
