@@ -7,13 +7,14 @@ its examples prove. A rare pair proves nothing and is shared like its word, a ra
 stem, and a rare stem evenly. So the models differ only where the classes do.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from chargeatlas.llm.batches import (
+    WORD_CHARACTERS,
     chain_hashes,
     hash_strings,
     logistic,
@@ -30,8 +31,7 @@ _STEMS, _ENDINGS = 1e6, 1e3
 _DOUBT = 8.0
 
 
-@dataclass(frozen=True)
-class _Table:
+class _Table(NamedTuple):
     """Sorted hashes, each with a row of values for the two classes."""
 
     keys: np.ndarray
@@ -42,6 +42,10 @@ class _Table:
         return np.where((self.keys[found] == keys)[:, None], self.values[found], default)
 
 
+def has_words(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, f"[{WORD_CHARACTERS}]").to_numpy(zero_copy_only=False)
+
+
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct words and of their stems, the words' codes and the lengths.
 
@@ -57,17 +61,31 @@ def _codes_before(codes: np.ndarray, lengths: np.ndarray, steps: int) -> np.ndar
     return np.where(places(lengths) >= steps, np.roll(codes, steps), -1)
 
 
-def _witnesses(
-    entries: np.ndarray, settings: np.ndarray, docs: np.ndarray, labels: np.ndarray
-) -> np.ndarray:
-    """For each entry and class, the texts that use it in a setting which is new to the class.
+class _Level(NamedTuple):
+    """The distinct ``keys`` of one order, the ``first`` use of each, and each use's ``entry``."""
 
-    Neither a text that repeats a word nor a crowd of near copies can then make it look typical.
-    """
-    _, fresh = np.unique(settings + labels[docs].astype(np.uint64), return_index=True)
-    uses = np.sort(entries[fresh] * len(labels) + docs[fresh])
-    entry, doc = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(labels))
-    return np.bincount(2 * entry + labels[doc], minlength=2 * entries.max() + 2).reshape(-1, 2)
+    keys: np.ndarray
+    first: np.ndarray
+    entry: np.ndarray
+
+    @classmethod
+    def of(cls, uses: np.ndarray) -> "_Level":
+        keys, *indices = np.unique(uses, return_index=True, return_inverse=True)
+        return cls(keys, *(index.astype(np.int32) for index in indices))
+
+    def witnesses(self, settings: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """For each entry and class, the texts that use it in a setting which is new to the class.
+
+        Neither a text that repeats a word nor a crowd of near copies can make it look typical.
+        """
+        _, fresh = np.unique(settings + labels.astype(np.uint8)[docs], return_index=True)
+        counts = []
+        for label in (0, 1):
+            own = fresh[labels[docs[fresh]] == label]
+            uses = np.sort(self.entry[own].astype(np.int64) * len(labels) + docs[own])
+            entries = uses[np.diff(uses, prepend=-1) > 0] // len(labels)
+            counts.append(np.bincount(entries, minlength=len(self.keys)).astype(np.float32))
+        return np.stack(counts, axis=1)
 
 
 def _shares(witnesses: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -81,7 +99,7 @@ def discount(counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.n
     """Each entry's discounted probability in its context, and each context's backoff weight."""
     taken = np.minimum(counts, _DISCOUNT)
     totals, freed = (
-        np.stack([np.bincount(contexts, column) for column in part.T], axis=1)
+        np.stack([np.bincount(contexts, column) for column in part.T], axis=1, dtype=counts.dtype)
         for part in (counts, taken)
     )
     return (counts - taken) / totals[contexts], freed / totals
@@ -92,33 +110,29 @@ class ClassModels:
 
     def __init__(self, texts: pa.Array, labels: np.ndarray):
         vocabulary, stems, codes, lengths = _hashed_words(texts)
-        docs = owners(lengths)
-        before, two_before = (vocabulary[_codes_before(codes, lengths, n)] for n in (1, 2))
-        pairs = chain_hashes(before, vocabulary[codes])
-        stem, word, pair = map(np.unique_all, (stems[codes], vocabulary[codes], pairs))
-        stem_of_word = stem.inverse_indices[word.indices]
-        word_of_pair = word.inverse_indices[pair.indices]
-
-        def witnesses(level, settings: np.ndarray) -> np.ndarray:
-            return _witnesses(level.inverse_indices, settings, docs, labels)
+        docs = owners(lengths).astype(np.int32)
+        before = _codes_before(codes, lengths, 1)
+        pairs = chain_hashes(vocabulary[before], vocabulary[codes])
+        stem, word, pair = _Level.of(stems[codes]), _Level.of(vocabulary[codes]), _Level.of(pairs)
+        stem_of_word, word_of_pair = stem.entry[word.first], word.entry[pair.first]
+        context = _Level.of(vocabulary[before[pair.first]])
 
-        of_stems = witnesses(stem, pairs)
+        of_stems = stem.witnesses(pairs, docs, labels)
         even = of_stems.sum(0) / of_stems.sum()
         stem_shares = _shares(of_stems, even)
-        word_shares = _shares(witnesses(word, pairs), stem_shares[stem_of_word])
-        of_pairs = witnesses(pair, chain_hashes(pairs, two_before))
-        pair_shares = _shares(of_pairs, word_shares[word_of_pair])
-
-        def smooth(level, shared: np.ndarray, shares: np.ndarray, contexts: np.ndarray | int = 0):
-            counts = shared[:, None] * shares / even
-            kept, weights = discount(counts, np.broadcast_to(contexts, len(shared)))
-            return _Table(level.values, kept.astype(np.float32)), weights
-
-        context = np.unique_inverse(before[pair.indices])
-        self._stems, self._stem_backoff = smooth(stem, np.bincount(stem_of_word), stem_shares)
-        self._words, self._word_backoff = smooth(word, np.bincount(word_of_pair), word_shares)
-        self._pairs, weights = smooth(pair, pair.counts, pair_shares, context.inverse_indices)
-        self._pair_backoff = _Table(context.values, weights.astype(np.float32))
+        word_shares = _shares(word.witnesses(pairs, docs, labels), stem_shares[stem_of_word])
+        triples = chain_hashes(pairs, vocabulary[_codes_before(codes, lengths, 2)])
+        pair_shares = _shares(pair.witnesses(triples, docs, labels), word_shares[word_of_pair])
+
+        def smooth(level: _Level, counted: np.ndarray, shares: np.ndarray, contexts=0):
+            counts = np.bincount(counted).astype(np.float32)[:, None] * shares / even
+            kept, weights = discount(counts, np.broadcast_to(contexts, len(counts)))
+            return _Table(level.keys, kept), weights
+
+        self._stems, self._stem_backoff = smooth(stem, stem_of_word, stem_shares)
+        self._words, self._word_backoff = smooth(word, word_of_pair, word_shares)
+        self._pairs, weights = smooth(pair, pair.entry, pair_shares, context.entry)
+        self._pair_backoff = _Table(context.keys, weights)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Each text's log-likelihood per word under the two models; 0 if it has no words."""

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.columns import ColumnOrName
-from chargeatlas.llm.batches import portions, split_words
+from chargeatlas.llm.batches import portions
 from chargeatlas.llm.documents import sample_class, whole_text
-from chargeatlas.llm.kneser_ney import ClassModels
+from chargeatlas.llm.kneser_ney import ClassModels, has_words
 from chargeatlas.operators.reshape import union_all
 
 # Each class is learned from at most this many documents and this many characters in them.
@@ -88,7 +88,7 @@ def fit_toxicity(
     texts, classes = sample["text"].combine_chunks(), sample["label"].to_numpy()
     toxic, ordinary = labels.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     log_odds = math.log((toxic + 1) / (ordinary + 2))
-    has_both = len(set(classes[split_words(texts).lengths > 0])) == 2
+    has_both = len(set(classes[has_words(texts)])) == 2
     return ToxicityModel(ClassModels(texts, classes) if has_both else None, log_odds)
 
 
