@@ -13,16 +13,23 @@ from statistics import fmean
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chargeatlas.llm.batches import per_text
 from chargeatlas.llm.documents import bounded_sample
 from chargeatlas.llm.markup import BLOCK, INLINE, LAYOUT, LINK, PROSE, Token, read_tokens
 
-# How likely a token is to lie in the content, by its kind and name.
-Weights = Mapping[tuple[str, str], float]
+# How likely a token is to lie in the content, by its kind, its name and whether the page marks it
+# as part of an article.
+Weights = Mapping[tuple[str, str, bool], float]
 
 # What is assumed of a name that no labelled page shows. It weighs as much as one such page.
 _UNSEEN = {PROSE: 0.95, LINK: 0.1, INLINE: 0.9, BLOCK: 0.8, LAYOUT: 0.05}
+_UNSEEN_IN_ARTICLE = 0.95
+
+_SHARES = pa.list_(
+    pa.struct({"kind": "string", "name": "string", "in_article": "bool", "share": "double"})
+)
 
 MOST_TRAINING_PAGES = 2_000
 
@@ -39,8 +46,13 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
+def _assumed(kind: str, in_article: bool) -> float:
+    return _UNSEEN_IN_ARTICLE if in_article else _UNSEEN[kind]
+
+
 def _score(token: Token, weights: Weights) -> float:
-    probability = weights.get((token.kind, token.name), _UNSEEN[token.kind])
+    learned = weights.get((token.kind, token.name, token.in_article))
+    probability = learned or _assumed(token.kind, token.in_article)
     if token.kind in (PROSE, LINK):
         return probability * len(token.text.split())
     return math.log(probability)
@@ -79,18 +91,21 @@ def label_by_markup(pages: DataFrame, most_pages: int = MOST_TRAINING_PAGES) ->
 
 
 def _content_shares(html: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """For each page, the share of its tokens of each kind and name that lie in its content."""
+    """For each page, the share of its tokens of each sort that lie in its content.
+
+    A token in an article also counts as one outside, to teach about pages that mark none.
+    """
 
-    def shares(page: str, start: int, end: int) -> list[tuple[str, str, float]]:
+    def shares(page: str, start: int, end: int) -> list[tuple[str, str, bool, float]]:
         is_content = defaultdict(list)
         for token in read_tokens(page):
             if token.kind not in (PROSE, LINK) or token.text.strip():
-                is_content[token.kind, token.name].append(start <= token.start < end)
+                for marked in {False, token.in_article}:
+                    is_content[token.kind, token.name, marked].append(start <= token.start < end)
         return [(*key, fmean(flags)) for key, flags in is_content.items()]
 
-    share = pa.struct([("kind", pa.string()), ("name", pa.string()), ("share", pa.float64())])
     columns = (column.to_pylist() for column in (html, starts, ends))
-    return pa.array(list(map(shares, *columns)), pa.list_(share))
+    return pa.array(list(map(shares, *columns)), _SHARES)
 
 
 def fit_weights(labelled: DataFrame) -> Weights:
@@ -100,17 +115,17 @@ def fit_weights(labelled: DataFrame) -> Weights:
     with the class names of the labelled pages, so pass a bounded sample.
     """
     columns = ["html", "content_start", "content_end"]
-    shares = F.arrow_udf(_content_shares, "array<struct<kind string, name string, share double>>")
+    shares = F.arrow_udf(_content_shares, from_arrow_type(_SHARES))
     votes = (
         labelled.select(columns)
         .dropna()
         .select(F.inline(shares(*columns)))
-        .groupBy("kind", "name")
+        .groupBy("kind", "name", "in_article")
         .agg(F.sum(F.col("share").cast("decimal(10, 9)")).cast("double"), F.count("*"))
     )
     return {
-        (kind, name): (inside + _UNSEEN[kind]) / (pages + 1)
-        for kind, name, inside, pages in votes.collect()
+        (kind, name, in_article): (inside + _assumed(kind, in_article)) / (pages + 1)
+        for kind, name, in_article, inside, pages in votes.collect()
     }
 
 

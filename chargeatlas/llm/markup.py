@@ -35,22 +35,26 @@ _FURNITURE = set(
 )
 # Words in a class, id or role by which sites commonly name what is not the article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr "
+    "header login masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo recommended related replies reply share sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar".split()
 )
 _SITE_HEADER = ("banner", "header", "masthead")
+# Words by which they name the article, alone or with one of the second kind.
+_ARTICLE_WORDS, _BODY_WORDS = {"article", "entry", "post", "story"}, {"body", "content", "text"}
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S*+")
-_LETTERS = re.compile("[a-z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Token(NamedTuple):
     """A tag or a run of text that starts at the code point ``start`` of its page.
 
     ``name`` is the tag with its classes or, for text, the nearest such tag that has any.
-    ``section`` is where the innermost article or main element around it starts, if there is one.
+    ``section`` is where the article around it, or else the main element, starts, if there is one,
+    and ``in_article`` says whether that is an article.
     """
 
     kind: str
@@ -58,35 +62,47 @@ class Token(NamedTuple):
     text: str
     start: int
     section: int | None
+    in_article: bool
 
 
 class _Element(NamedTuple):
     tag: str
     container: str = ""
     section: int | None = None
+    in_article: bool = False
     is_link: bool = False
     furniture: str = ""
 
+    def holding(self, kind: str, name: str, text: str, start: int) -> Token:
+        return Token(kind, name, text, start, self.section, self.in_article)
+
 
 def _describe(tag: str, attributes: str, start: int, parent: _Element) -> tuple[str, _Element]:
     """An opening tag's name with its classes, and what holds for everything inside it."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    naming = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = _LETTERS.findall(_DESCRIPTION.sub("", naming)) if tag not in ("html", "body") else []
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    naming = _DESCRIPTION.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+    words = [word.lower() for word in _NAME_WORD.findall(naming) if tag not in ("html", "body")]
     name = ".".join([tag, *words])
 
     marks = _FURNITURE.intersection([tag]) | _FURNITURE_WORDS.intersection(words)
-    if parent.section is not None:
+    names_article = not _ARTICLE_WORDS.isdisjoint(words)
+    if parent.section is not None or names_article:
         marks.discard("header")
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         marks.add("hidden")
-    is_main = "main" in (tag, values.get("role")) or values.get("itemprop") == "articlebody"
+    is_main = "main" in (tag, values.get("role"))
+    is_article = not parent.in_article and (
+        tag == "article"
+        or values.get("itemprop") == "articleBody"
+        or (names_article and {*words} <= _ARTICLE_WORDS | _BODY_WORDS)
+    )
     # Some frameworks wrap the whole page, article included, in one form.
-    inherited = "" if (tag, parent.furniture) == ("article", "form") else parent.furniture
+    inherited = "" if is_article and parent.furniture == "form" else parent.furniture
     return name, _Element(
         tag,
         container=name if words and tag not in _INLINE else parent.container,
-        section=start if is_main or tag == "article" else parent.section,
+        section=start if is_main or is_article else parent.section,
+        in_article=parent.in_article or is_article,
         is_link=parent.is_link or (tag == "a" and "href" in values),
         furniture="" if is_main else min(marks, default=inherited),
     )
@@ -146,7 +162,7 @@ def read_tokens(html: str, trust_headline: bool = False) -> Iterator[Token]:
         around = elements.innermost
         if start < end and not around.furniture:
             kind = LINK if around.is_link else PROSE
-            yield Token(kind, around.container, _decode(html[start:end]), start, around.section)
+            yield around.holding(kind, around.container, _decode(html[start:end]), start)
 
     position = 0
     for found in _MARKUP.finditer(html):
@@ -162,7 +178,7 @@ def read_tokens(html: str, trust_headline: bool = False) -> Iterator[Token]:
             name, parent = elements.open(tag, found["attributes"], found.start())
         if not parent.furniture:
             kind = INLINE if tag in _INLINE else BLOCK if tag in _BLOCK else LAYOUT
-            yield Token(kind, name, "" if kind == INLINE else " ", found.start(), parent.section)
+            yield parent.holding(kind, name, "" if kind == INLINE else " ", found.start())
     yield from text_between(position, len(html))
 
 
