@@ -38,8 +38,7 @@ def _unquoted(field: str) -> str:
 def _with_header(rows: DataFrame, line: Column) -> DataFrame:
     """Add the names in a header ``line`` as ``header``; null has none."""
     names = F.expr(f"coalesce(transform(header, name -> {_unquoted('name')}), array())")
-    unmarked = F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))
-    return rows.withColumn("header", split_fields(unmarked)).withColumn("header", names)
+    return rows.withColumn("header", split_fields(line)).withColumn("header", names)
 
 
 def _places(headers: Iterable[str]) -> Column:

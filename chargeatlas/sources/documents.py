@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargeatlas.operators.reshape import union_all
 
@@ -40,9 +41,13 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` and ``csv_text`` of each file under a path that has any content."""
+    """The ``file_path`` and ``csv_text`` of each file under a path, less any byte order mark.
+
+    Spark passes over files without a single byte.
+    """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path", "value AS csv_text")
+    text = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    return files.select("_metadata.file_path", text.alias("csv_text"))
 
 
 def land_files(files: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from chargeatlas.cli import main
 from chargeatlas.queries import all_queries
+from chargeatlas.sources.stations import CSV_HEADERS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -69,6 +70,13 @@ def test_a_download_that_looks_cut_off_fails_its_preview(run, small_data_dir, em
         run("preview", "--data", empty_dir)
 
 
+def test_the_audit_names_only_the_files_that_drift(tmp_path, capsys):
+    (tmp_path / "sound.csv").write_text(",".join(CSV_HEADERS))
+    (tmp_path / "narrow.csv").write_text("ID,City\n1\n")
+    main(["audit", str(tmp_path)])
+    assert re.findall(r"\w+\.csv", capsys.readouterr().out) == ["narrow.csv"]
+
+
 def test_every_query_is_documented():
     page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == all_queries().keys()

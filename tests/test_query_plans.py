@@ -57,3 +57,8 @@ def test_typing_the_feed_filters_at_the_scan_and_does_not_shuffle(plan_of):
 )
 def test_profiles_take_one_pass(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
+
+
+def test_steady_stations_are_left_out_before_the_feed_is_shuffled(plan_of):
+    above_feed = plan_of("snapshot_changes").split("station_feed.parquet")[0]
+    assert re.findall("Exchange|LeftSemi", above_feed)[-1] == "LeftSemi"
