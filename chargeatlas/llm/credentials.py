@@ -125,8 +125,9 @@ def _with_complement(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame
         f" AND (weak.role = '{SECRET}') != (other.role = '{SECRET}')"
         f" AND greatest(weak.start - other.end, other.start - weak.end) BETWEEN 0 AND {reach}"
     )
-    near = binned(weak, 0).alias("weak")
-    return near.join(binned(parts, reach).alias("other"), is_complement, "semi").drop("bin")
+    # Spark would estimate the size of a broadcast from the parts and not from their bins.
+    others = binned(parts, reach).hint("merge").alias("other")
+    return binned(weak, 0).alias("weak").join(others, is_complement, "semi").drop("bin")
 
 
 def find_spans(docs: DataFrame, reach: int = REACH) -> DataFrame:
