@@ -3,7 +3,7 @@
 import base64
 import os
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargeatlas.functions.columns import ColumnOrName
-from chargeatlas.llm.batches import as_lists
+from chargeatlas.llm.batches import as_lists, portions
 from chargeatlas.llm.documents import whole_text
 
 # The bytes of each token with its rank, which is also its id.
@@ -27,6 +27,7 @@ _NO_MERGE = 1 << 62
 # A task remembers the ids of this many pieces, if they are no longer than a long word.
 _CACHED_PIECES = 1 << 19
 _LONGEST_CACHED_PIECE = 40
+_PORTION_BYTES = 1 << 20
 
 
 def read_ranks(path: str | None = None) -> Ranks:
@@ -96,35 +97,46 @@ class _PackedIds(dict):
         return packed
 
 
-def encode(text: ColumnOrName, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Column:
-    """The token ids of each whole text; null has none. No text is read as a special token."""
+def _encoder(ranks: Ranks, pattern: str) -> Callable[[pa.Array], pa.Array]:
+    splitter, ids_of = regex.compile(pattern), _PackedIds(ranks).__getitem__
 
-    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter, ids_of = regex.compile(pattern), _PackedIds(ranks).__getitem__
-        for texts in batches:
-            ids, sizes = bytearray(), []
-            for one in texts:
-                packed = b"".join(map(ids_of, splitter.findall(one.as_py(), concurrent=False)))
-                ids += packed
-                sizes.append(len(packed) // 4)
-            yield as_lists(np.frombuffer(ids, np.int32), sizes)
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        ids, sizes = bytearray(), []
+        for text in texts:
+            packed = b"".join(map(ids_of, splitter.findall(text.as_py(), concurrent=False)))
+            ids += packed
+            sizes.append(len(packed) // 4)
+        return as_lists(np.frombuffer(ids, np.int32), sizes)
 
-    return F.arrow_udf(encode_batches, "array<int>")(whole_text(text))
+    return encode_texts
 
 
-def decode(ids: ColumnOrName, ranks: Ranks) -> Column:
-    """The bytes that each list of ids stands for; null if it is null or has an unknown id."""
+def _decoder(ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
+    def decode_lists(lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
         is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
         pieces = tokens.take(pc.if_else(is_known, flat, None))
         joined = pc.binary_join(as_lists(pieces, lists.value_lengths().fill_null(0)), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
-    return F.arrow_udf(decode_batch, "binary")(ids)
+    return decode_lists
+
+
+def encode(text: ColumnOrName, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Column:
+    """The token ids of each whole text; null has none. No text is read as a special token."""
+
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_encoder(ranks, pattern), batches)
+
+    return F.arrow_udf(encode_batches, "array<int>")(whole_text(text))
+
+
+def decode(ids: ColumnOrName, ranks: Ranks) -> Column:
+    """The bytes that each list of ids stands for; null if it is null or has an unknown id."""
+    return F.arrow_udf(_decoder(ranks), "binary")(ids)
 
 
 def tokenize(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -135,10 +147,25 @@ def tokenize(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> Dat
     whole. Repeated rows each get their result, other columns are ignored, no rows give no rows,
     and nothing is shuffled.
     """
-    return (
-        docs.select("doc_id", "text", encode("text", ranks, pattern).alias("token_ids"))
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("decoded", decode("token_ids", ranks))
-        .withColumn("round_trips", F.col("decoded") == whole_text().cast("binary"))
-        .drop("text")
+
+    # As two column functions, encoding and decoding would take two Python workers per task.
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode_texts, decode_lists = _encoder(ranks, pattern), _decoder(ranks)
+        for batch in batches:
+            for some in portions(pc.binary_length(batch["text"]), _PORTION_BYTES):
+                ids = encode_texts(batch["text"][some])
+                decoded = decode_lists(ids)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][some],
+                        "token_ids": ids,
+                        "n_tokens": ids.value_lengths().cast(pa.int64()),
+                        "decoded": decoded,
+                        "round_trips": pc.equal(decoded, batch["text"][some].cast(pa.binary())),
+                    }
+                )
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
+        there_and_back,
+        "doc_id long, token_ids array<int>, n_tokens long, decoded binary, round_trips boolean",
     )

@@ -34,14 +34,13 @@ def _posted_id() -> Column:
 def postings(docs: DataFrame) -> DataFrame:
     """The index: each word's ``term`` and ``doc``, both as hashes, and its ``position`` from 0.
 
-    It is partitioned like the documents and ordered by term within each partition, so building
-    it shuffles nothing and no term is a hot key. Store it to test several benchmarks against it.
+    It is partitioned like the documents, each partition holding its part of every term's list. So
+    building it shuffles nothing and no term is a hot key. Store it to test several benchmarks.
     """
     return (
         docs.select(_posted_id(), "text")
         .select("doc", F.posexplode(_words()).alias("position", "word"))
         .select(F.xxhash64("word").alias("term"), "doc", "position")
-        .sortWithinPartitions("term")
     )
 
 

@@ -65,6 +65,12 @@ def test_broken_utf8_is_read_as_replacement_characters(spark):
     assert rows_of(bpe.tokenize(docs, RANKS), "decoded") == [("a\ufffdb".encode(),)]
 
 
+def test_the_column_functions_undo_each_other(spark):
+    docs = documents(spark, ODD_ROWS)
+    again = bpe.decode(bpe.encode("text", RANKS), RANKS).cast("string")
+    assert_rows(docs.select("doc_id", again), [(doc_id, text or "") for doc_id, text in ODD_ROWS])
+
+
 def test_decoding_gives_bytes_and_refuses_unknown_ids(spark):
     half_a_letter = RANKS[b"\xc3"]
     lists = [[half_a_letter], [], None, [-1], [len(RANKS)], [1, None]]
@@ -89,4 +95,4 @@ def test_the_digests_of_every_document(spark, data_dir):
         expected.append((doc["doc_id"], len(ids), *digests))
     result = queries.token_digests(spark, data_dir)
     assert_rows(result, expected)
-    assert physical_plan(result).count("encode_batches") == 1
+    assert "Exchange" not in physical_plan(result)
