@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -22,6 +22,16 @@ WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, let the session read rows and hand them to Python in batches that suit texts.
+
+    The defaults suit narrow rows. With texts a batch has tens of megabytes and exists in several
+    copies, in the executor and in its Python workers, and neither soon returns that memory.
+    """
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "256")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+
+
 def per_text(function: Callable[[str], object], result_type: str, text: ColumnOrName) -> Column:
     """``function`` of each text, which it receives as the empty text where it is null."""
     spark_type = DataType.fromDDL(result_type)

@@ -27,7 +27,7 @@ _NO_MERGE = 1 << 62
 # A task remembers the ids of this many pieces, if they are no longer than a long word.
 _CACHED_PIECES = 1 << 19
 _LONGEST_CACHED_PIECE = 40
-_PORTION_BYTES = 1 << 20
+_PORTION_BYTES = 1 << 19
 
 
 def read_ranks(path: str | None = None) -> Ranks:

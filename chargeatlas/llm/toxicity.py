@@ -21,7 +21,7 @@ MOST_TRAINING_CHARS = 4_000_000
 
 # Evidence per word is weighed against the odds of the classes as in a text of this length.
 _TYPICAL_WORDS = 300
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
