@@ -1,43 +1,66 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact and encode.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, whatever their names. Texts of
+any length are read whole, any column may be null, and no documents give no rows.
+
+The same executors run one stage after another, so the stages that use Python lower the batch
+sizes of the session to keep their memory down. No result depends on those settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.llm import bpe, credentials, decontamination, simhash, toxicity
+from chargeatlas.llm.batches import use_small_batches
 from chargeatlas.llm.tables import TOXIC, read_corpus_table
 from chargeatlas.storage.scratch import materialize, successive_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    Equal texts share their fate. Null and empty ones stay unless most labels are toxic.
+    """
+    use_small_batches(spark)
     labelled = read_corpus_table(spark, sf_dir, "documents")
     model = toxicity.fit_toxicity(labelled, TOXIC.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near duplicates."""
+    """Keep the document with the least id of each group of SimHash near duplicates.
+
+    A repeated row stays once. Null and empty texts are one group, and a null id comes last.
+    """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of the benchmark."""
+    """Drop the documents that share ten consecutive words with an item of the benchmark.
+
+    A shorter item must occur whole. Equal texts share their fate; null and empty ones stay.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials blanked out and ``n_chars`` brought up to date."""
+    """Keep every document, with its credentials blanked out and ``n_chars`` brought up to date.
+
+    Texts without credentials, null and empty ones included, are unchanged. Repeats stay repeated.
+    """
     is_redacted = F.col("text").contains(credentials.PLACEHOLDER)
     n_chars = F.when(is_redacted, F.length("text")).otherwise(F.col("n_chars"))
     return credentials.redact_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether decoding them gives its text back."""
+    """Each document's token ids, and whether decoding them gives its text back.
+
+    Null and empty texts have no tokens. Repeats stay repeated.
+    """
+    use_small_batches(spark)
     return bpe.tokenize(docs, bpe.read_ranks()).drop("decoded")
 
 
