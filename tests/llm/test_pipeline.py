@@ -7,14 +7,15 @@ from chargeatlas.llm.tables import read_corpus_table
 from chargeatlas.sources.tables import table_path
 from chargeatlas.storage.scratch import materialize
 from tests.llm.support import TRAINING, prose, rude
-from tests.support import rows_of, write_parquet
+from tests.support import assert_rows, rows_of, write_parquet
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long, row string",
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
 }
-CLEAN = {n: text for n, text in TRAINING if n % 4} | {300: prose(300, 20_000), 301: None}
+ODD = {300: prose(300, 20_000), 301: None, None: prose("nameless")}
+CLEAN = {n: text for n, text in TRAINING if n % 4} | ODD
 # The password is made up for the test.
 PLANTED = {
     400: rude(400),
@@ -64,8 +65,8 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark, plan
 def test_the_tokens_decode_to_the_texts_that_were_kept(spark, planted_dir):
     tokens = corpus_pipeline.run(spark, planted_dir)
     decoded = bpe.decode("token_ids", bpe.read_ranks()).cast("string")
-    expected = sorted((n, text or "", True) for n, text in (CLEAN | {405: REDACTED}).items())
-    assert rows_of(tokens.select("doc_id", decoded, "round_trips")) == expected
+    expected = [(n, text or "", True) for n, text in (CLEAN | {405: REDACTED}).items()]
+    assert_rows(tokens.select("doc_id", decoded, "round_trips"), expected)
 
 
 def test_empty_tables_give_no_tokens(spark, tmp_path):
