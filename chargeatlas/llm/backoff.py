@@ -5,7 +5,7 @@ sums its share of the count table and joins it to the n-grams that it was sent.
 return to their documents, where the scores are summed. No model is collected or broadcast.
 
 N-grams travel as arrays, already counted within a block of documents. So a hot n-gram costs its
-partition one element per block, and no n-gram bears the overhead of a row. They are known by
+partition one element per block, and many n-grams share the overhead of a row. They are known by
 64-bit hashes, which even among 10^13 n-grams confuse fewer than one in a million.
 """
 
