@@ -5,10 +5,11 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeatlas.session import session_settings
 from chargeatlas.storage.files import Folder
 
 Keep = Callable[..., DataFrame]
@@ -81,16 +82,10 @@ def successive_tables() -> Iterator[Keep]:
         yield replace
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark remove the shuffle files of each action in the block as soon as it has ended.
 
     They otherwise stay until a garbage collection, so a job of several large steps that each
     store their result would need the disk of all of them at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return session_settings(spark, {_SHUFFLE_CLEANUP: "true"})
