@@ -13,6 +13,7 @@ from chargeatlas.functions.columns import ColumnOrName
 from chargeatlas.llm.batches import portions
 from chargeatlas.llm.documents import sample_class, whole_text
 from chargeatlas.llm.kneser_ney import ClassModels, has_words
+from chargeatlas.operators.ranking import first_per_key
 from chargeatlas.operators.reshape import union_all
 
 # Each class is learned from at most this many documents and this many characters in them.
@@ -53,17 +54,24 @@ class ToxicityModel:
 def _training_texts(
     docs: DataFrame, labels: DataFrame, most_docs: int, most_chars: int
 ) -> pa.Table:
-    """The distinct whole texts of each ``label`` that fit the bounds, in a repeatable order."""
+    """The distinct whole texts of each ``label`` that fit the bounds, in a repeatable order.
+
+    An id lends one text however many share it, so no task meets more than ``most_docs``.
+    """
     chosen = union_all(
         sample_class(docs, labels, label, most_docs).withColumn("label", F.lit(label))
         for label in (0, 1)
     )
-    so_far = Window.partitionBy("label").orderBy(F.xxhash64("text"))
-    return (
+    texts = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .select("label", "text")
         .where(F.length("text") <= most_chars)
+    )
+    draw = F.xxhash64("text")
+    so_far = Window.partitionBy("label").orderBy(draw)
+    return (
+        first_per_key(texts, ["label", "doc_id"], [draw])
+        .select("label", "text")
         .distinct()
         .withColumn("chars", F.sum(F.length("text")).over(so_far))
         .where(F.col("chars") <= most_chars)
@@ -81,8 +89,9 @@ def fit_toxicity(
     """Learn from (doc_id, label) rows, where 1 is toxic and 0 ordinary; nulls teach nothing.
 
     Each class is fitted on a sample of up to ``most_docs`` whole texts with ``most_chars`` in
-    all, which bounds what tasks receive at some tens of megabytes. If a class has no words,
-    every text scores the share of toxic labels, which is taken as a third without any label.
+    all, which bounds what tasks receive at some tens of megabytes. Of the texts that share an id,
+    one is drawn. If a class has no words, every text scores the share of toxic labels, which is
+    taken as a third without any label.
     """
     sample = _training_texts(docs, labels, most_docs, most_chars)
     texts, classes = sample["text"].combine_chunks(), sample["label"].to_numpy()

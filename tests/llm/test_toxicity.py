@@ -103,6 +103,14 @@ def test_training_keeps_within_its_bounds(spark):
     assert len(toxicity._training_texts(docs, labels, 100, 1_000)) == 4
 
 
+def test_an_id_that_many_texts_share_lends_one_of_them_to_the_sample(spark):
+    labels = frame(spark, "doc_id long, label int", [(1, 0), (2, 1)])
+    docs = documents(spark, [*[(1, prose(n)) for n in range(300)], (2, rude(2))])
+    sample = toxicity._training_texts(docs, labels, 5, 10**6)
+    assert sample["label"].to_pylist() == [0, 1]
+    assert sample == toxicity._training_texts(docs.repartition(7), labels, 5, 10**6)
+
+
 @pytest.mark.parametrize("rows", [[], TRAINING[:3]], ids=["none", "one class"])
 def test_without_toxic_examples_nothing_is_dropped(spark, rows):
     docs = documents(spark, rows)
