@@ -18,18 +18,21 @@ from chargeatlas.llm.documents import whole_text
 
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
+# Spark's batch sizes suit narrow rows. With texts a batch has tens of megabytes and exists in
+# several copies, in the executor and in its Python workers, and neither soon returns that memory.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
+
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """From now on, let the session read rows and hand them to Python in batches that suit texts.
-
-    The defaults suit narrow rows. With texts a batch has tens of megabytes and exists in several
-    copies, in the executor and in its Python workers, and neither soon returns that memory.
-    """
-    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "256")
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+    """From now on, let the session read texts and hand them to Python in ``SMALL_BATCHES``."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, value)
 
 
 def per_text(function: Callable[[str], object], result_type: str, text: ColumnOrName) -> Column:
