@@ -5,15 +5,17 @@ folder. All but the last return the columns that they were given, whatever their
 any length are read whole, any column may be null, and no documents give no rows.
 
 The same executors run one stage after another, so the stages that use Python lower the batch
-sizes of the session to keep their memory down. No result depends on those settings.
+sizes of the session to keep their memory down. No result depends on those settings. ``run`` puts
+them back; a stage called alone leaves them, since its caller has yet to compute its rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeatlas.llm import bpe, credentials, decontamination, simhash, toxicity
-from chargeatlas.llm.batches import use_small_batches
+from chargeatlas.llm.batches import SMALL_BATCHES, use_small_batches
 from chargeatlas.llm.tables import TOXIC, read_corpus_table
+from chargeatlas.session import session_settings
 from chargeatlas.storage.scratch import materialize, successive_tables
 
 
@@ -77,7 +79,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading what the last wrote as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with successive_tables() as replace:
+    with session_settings(spark, SMALL_BATCHES), successive_tables() as replace:
         for _, stage in filters:
             docs = replace(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
