@@ -4,6 +4,7 @@ import re
 import pytest
 
 from chargeatlas.llm import decontamination, queries
+from chargeatlas.session import session_settings
 from chargeatlas.storage.scratch import materialize
 from tests.llm.support import (
     ODD_ROWS,
@@ -13,7 +14,7 @@ from tests.llm.support import (
     documents,
     prose,
 )
-from tests.support import assert_rows, frame, physical_plan, session_settings
+from tests.support import assert_rows, frame, physical_plan
 
 ITEMS = [
     (10, prose("item", 14)),

@@ -4,6 +4,7 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from chargeatlas.llm import bpe
 from chargeatlas.llm.tables import read_corpus_table
+from chargeatlas.session import session_settings
 from chargeatlas.sources.tables import table_path
 from chargeatlas.storage.scratch import materialize
 from tests.llm.support import TRAINING, prose, rude
@@ -69,5 +70,11 @@ def test_the_tokens_decode_to_the_texts_that_were_kept(spark, planted_dir):
     assert_rows(tokens.select("doc_id", decoded, "round_trips"), expected)
 
 
-def test_empty_tables_give_no_tokens(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(tmp_path)).isEmpty()
+def test_empty_tables_give_no_tokens_and_the_session_keeps_its_batch_sizes(spark, tmp_path):
+    own = {
+        "spark.sql.parquet.columnarReaderBatchSize": "1000",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    }
+    with session_settings(spark, own):
+        assert corpus_pipeline.run(spark, data_folder(tmp_path)).isEmpty()
+        assert {key: spark.conf.get(key) for key in own} == own
