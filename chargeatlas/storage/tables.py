@@ -4,6 +4,7 @@ Each table has one writer at a time.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from chargeatlas.storage.files import Folder
 _VERSION_NAME = re.compile(r"v(\d+)(?:-(.+))?")
 _COMPLETE = "_SUCCESS"
 _LINK = "_LINK"
+_BUCKETS = "_BUCKETS"
 
 
 def sql_text(text: str) -> str:
@@ -133,14 +135,26 @@ class PartitionedTable:
     """A table partitioned by one whole-number column and reloaded some partitions at a time.
 
     Spark stages the new files and swaps the partitions only when all tasks have succeeded.
+
+    A join on the ``bucket_key`` does not shuffle the table. It gets as many buckets as the session
+    that creates it has shuffle partitions, and that number is kept beside its files.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType, column: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        schema: StructType,
+        column: str,
+        bucket_key: Sequence[str] = (),
+    ):
         self.spark = spark
         self.name = name
         self.schema = schema
         self._path = path
         self._column = column
+        self._bucket_key = bucket_key
         self._data_columns = [field for field in schema.names if field != column]
 
     def create(self) -> "PartitionedTable":
@@ -148,11 +162,16 @@ class PartitionedTable:
         if not self.spark.catalog.tableExists(self.name):
             folder = Folder(self.spark, self._path)
             has_files = folder.has()
+            if self._bucket_key and not has_files:
+                folder.write_note(_BUCKETS, self.spark.conf.get("spark.sql.shuffle.partitions"))
+            layout = f"PARTITIONED BY ({self._column})"
+            if buckets := self._buckets():
+                layout += f" CLUSTERED BY ({', '.join(self._bucket_key)}) INTO {buckets} BUCKETS"
             # As an option of the writer, the mode would not keep the other partitions.
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()})"
                 " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
-                f" PARTITIONED BY ({self._column}) LOCATION {sql_text(folder.location)}"
+                f" {layout} LOCATION {sql_text(folder.location)}"
             )
             if has_files:
                 self.spark.catalog.recoverPartitions(self.name)
@@ -163,6 +182,9 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that occur in ``rows``."""
+        if buckets := self._buckets():
+            # Otherwise every task would write a file for every bucket.
+            rows = rows.repartition(buckets, *self._bucket_key)
         rows.select(*self._data_columns, self._column).write.insertInto(self.name, overwrite=True)
         if rows.sparkSession is not self.spark:
             # A stream's batches belong to a session of their own, with its own file listings.
@@ -174,3 +196,9 @@ class PartitionedTable:
             f"INSERT OVERWRITE {self.name} PARTITION ({self._column} = {value:d})"
             f" SELECT {', '.join('NULL' for _ in self._data_columns)} WHERE false"
         )
+
+    def _buckets(self) -> int:
+        """How many buckets the stored files are in; 0 if the table was created without any."""
+        if self._bucket_key and (folder := Folder(self.spark, self._path)).has(_BUCKETS):
+            return int(folder.read_note(_BUCKETS) or 0)
+        return 0

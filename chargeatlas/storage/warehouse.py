@@ -1,6 +1,7 @@
 """The warehouse: three layers of catalog tables under one root folder."""
 
 import hashlib
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,11 +80,16 @@ class Warehouse:
         return self._tables[name]
 
     def partitioned_table(
-        self, layer: str, table: str, schema: StructType, column: str
+        self,
+        layer: str,
+        table: str,
+        schema: StructType,
+        column: str,
+        bucket_key: Sequence[str] = (),
     ) -> PartitionedTable:
         """A table that is replaced by values of ``column``."""
-        path = f"{self.root}/{layer}/{table}"
-        return PartitionedTable(self.spark, self.name(layer, table), path, schema, column)
+        name, path = self.name(layer, table), f"{self.root}/{layer}/{table}"
+        return PartitionedTable(self.spark, name, path, schema, column, bucket_key)
 
     def publish_view(self, layer: str, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query}")

@@ -17,6 +17,9 @@ from chargeatlas.streaming.sink import BatchLog, batch_label, is_applied, start_
 DAILY_UPDATES = "daily_updates"
 FEED_ARRIVALS = "feed_arrivals"
 
+# With the time in the key, a station that is updated very often still spreads over all buckets.
+UPDATE_KEY = ["station_id", "updated_at"]
+
 
 def _as_daily_counts(updates: DataFrame) -> DataFrame:
     """Each update as the count of a UTC day on which it was its state's only one."""
@@ -45,10 +48,10 @@ def add_updates(days: DataFrame, updates: DataFrame) -> DataFrame:
 def unseen_updates(updates: DataFrame, history: DataFrame) -> DataFrame:
     """Those of some stored, distinct ``updates`` that the ``history`` lacks.
 
-    The history is first narrowed to their keys, so a small batch does not shuffle it.
+    The history is first narrowed to their keys where it lies. Few keys are broadcast, and more are
+    sent to its buckets, so a history bucketed by ``UPDATE_KEY`` is never shuffled.
     """
-    key = ["station_id", "updated_at"]
-    related = history.join(broadcast_if_few(updates.select(key)), key, "semi")
+    related = history.join(broadcast_if_few(updates.select(UPDATE_KEY)), UPDATE_KEY, "semi")
     return lookup(updates, related, updates.columns, "anti")
 
 
@@ -62,7 +65,7 @@ def track_daily_updates(
     lets each task drop its own repeats before the shuffle.
     """
     arriving = typed_feed(feed).select("station_id", "state", "updated_at")
-    seen = BatchLog(warehouse, "seen_updates", arriving.schema)
+    seen = BatchLog(warehouse, "seen_updates", arriving.schema, UPDATE_KEY)
     days = warehouse.table(ANALYTICS, DAILY_UPDATES).create(_as_daily_counts(arriving).schema)
 
     def count(batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,6 @@
 """Applying each micro-batch to a stored table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +41,12 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
 class BatchLog:
     """A curated table that grows by one partition per batch. A replay rewrites its own."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType, bucket_key: Sequence[str] = ()
+    ):
         numbered = StructType([*schema, StructField("batch_id", LongType())])
-        self._table = warehouse.partitioned_table(CURATED, name, numbered, "batch_id").create()
+        self._table = warehouse.partitioned_table(CURATED, name, numbered, "batch_id", bucket_key)
+        self._table.create()
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored, which is cheap to read again."""
