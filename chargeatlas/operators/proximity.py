@@ -15,7 +15,7 @@ from chargeatlas.operators.joins import lookup
 from chargeatlas.operators.ranking import first_per_key
 from chargeatlas.operators.tile_search import CUBES_PER_LINK, find_chains, find_nearest
 from chargeatlas.operators.tiles import PIECE_CAPACITY, grid_members, into_pieces
-from chargeatlas.storage.scratch import materialize
+from chargeatlas.storage.scratch import Keep, materialize, scratch_tables
 
 # A cube with more points than this is crowded.
 _CROWD = 32
@@ -65,11 +65,11 @@ def _merge_groups(grouped: DataFrame, ties: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_groups(points: DataFrame, link_km: float, capacity: int) -> DataFrame:
+def _sparse_groups(points: DataFrame, link_km: float, capacity: int, keep: Keep) -> DataFrame:
     """Each ``id`` with its ``group_id``. A point near a cut ties its pieces' groups together."""
     members = grid_members(points, points, link_km)
-    memberships = materialize(
-        into_pieces(members, link_km, nearest=False, capacity=capacity)
+    memberships = keep(
+        into_pieces(members, link_km, nearest=False, capacity=capacity, keep=keep)
         .groupBy("piece")
         .applyInArrow(lambda piece: find_chains(piece, link_km), "id bigint, group_id bigint")
         .withColumn("least", F.min("group_id").over(Window.partitionBy("id")))
@@ -80,7 +80,7 @@ def _sparse_groups(points: DataFrame, link_km: float, capacity: int) -> DataFram
 
 
 def _overlooked_ties(
-    grouped: DataFrame, crowded: DataFrame, link_km: float, capacity: int
+    grouped: DataFrame, crowded: DataFrame, link_km: float, capacity: int, keep: Keep
 ) -> DataFrame:
     """The ties made by the points of crowded cubes that stood back.
 
@@ -91,42 +91,52 @@ def _overlooked_ties(
     around = crowded.join(cubes, "cube").selectExpr("cube AS own", "group_id AS own_group")
     for axis in AXES:
         around = around.selectExpr("*", f"explode(sequence(own.{axis} - 2, own.{axis} + 2)) {axis}")
-    ends = materialize(
+    ends = keep(
         around.withColumn("cube", F.struct(*AXES))
         .join(cubes, "cube")
         .where("group_id != own_group")
         .selectExpr("own", "cube", "explode(array(true, false)) AS is_origin")
         .selectExpr("xxhash64(own, cube) AS tile", "if(is_origin, cube, own) AS cube", "is_origin")
     )
-    members = materialize(_places(lookup(grouped, ends, ["cube"], "inner").drop("cube")))
+    members = keep(_places(lookup(grouped, ends, ["cube"], "inner").drop("cube")))
     placed = members.withColumns(cartesian_km())
-    pieces = into_pieces(placed, link_km, nearest=True, capacity=capacity)
+    pieces = into_pieces(placed, link_km, nearest=True, capacity=capacity, keep=keep)
     found = _nearest_per_piece(pieces, ["group_id"], link_km)
     reached = found.selectExpr("group_id AS a", "nearest_id AS id").distinct()
     return reached.join(grouped, "id").selectExpr("a", "group_id AS b")
 
 
-def chain_groups(points: DataFrame, link_km: float, capacity: int = PIECE_CAPACITY) -> DataFrame:
-    """Each ``id`` with the lowest id that chains of links reach from it, as ``group_id``.
+def _groups(points: DataFrame, link_km: float, capacity: int, keep: Keep) -> DataFrame:
+    """Each ``id`` with its ``group_id``, however dense the points are.
 
-    Two points are linked if they are at most ``link_km`` apart. In a cube small enough to be
-    linked throughout, one point stands in for a crowd. That bounds the density, and with it the
-    overlap between pieces. What the others would have linked is added afterwards.
+    In a cube small enough to be linked throughout, one point stands in for a crowd. That bounds
+    the density, and with it the overlap between pieces. What the others would have linked is
+    added afterwards.
     """
-    points = points.select("id", "latitude", "longitude")
     corner = [F.floor(km * CUBES_PER_LINK / link_km).alias(a) for a, km in cartesian_km().items()]
     placed = points.withColumn("cube", F.struct(*corner))
-    crowded = materialize(
+    crowded = keep(
         placed.groupBy("cube")
         .agg(F.count("*").alias("crowd"), F.min("id").alias("stand_in"))
         .where(F.col("crowd") > _CROWD)
     )
     if crowded.isEmpty():
-        return _sparse_groups(points, link_km, capacity)
+        return _sparse_groups(points, link_km, capacity, keep)
 
     placed = lookup(placed, crowded, ["cube"]).withColumn("stand_in", F.coalesce("stand_in", "id"))
-    groups = _sparse_groups(placed.where("id = stand_in").select(points.columns), link_km, capacity)
+    stand_ins = placed.where("id = stand_in").select(points.columns)
+    groups = _sparse_groups(stand_ins, link_km, capacity, keep)
     grouped = lookup(placed, groups.withColumnRenamed("id", "stand_in"), ["stand_in"])
-    grouped = materialize(grouped.select(*points.columns, "cube", "group_id"))
-    ties = _overlooked_ties(grouped, crowded, link_km, capacity)
-    return _merge_groups(grouped.select("id", "group_id"), materialize(ties.distinct()))
+    grouped = keep(grouped.select(*points.columns, "cube", "group_id"))
+    ties = _overlooked_ties(grouped, crowded, link_km, capacity, keep)
+    return _merge_groups(grouped.select("id", "group_id"), keep(ties.distinct()))
+
+
+def chain_groups(points: DataFrame, link_km: float, capacity: int = PIECE_CAPACITY) -> DataFrame:
+    """Each ``id`` with the lowest id that chains of links reach from it, as ``group_id``.
+
+    Two points are linked if they are at most ``link_km`` apart. Only the result stays stored.
+    """
+    points = points.select("id", "latitude", "longitude")
+    with scratch_tables() as keep:
+        return materialize(_groups(points, link_km, capacity, keep))

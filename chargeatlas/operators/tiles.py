@@ -13,7 +13,7 @@ from chargeatlas.functions.sphere import AXES, cartesian_km
 from chargeatlas.operators.joins import lookup
 from chargeatlas.operators.reshape import union_all
 from chargeatlas.operators.tile_search import TOLERANCE_KM
-from chargeatlas.storage.scratch import materialize
+from chargeatlas.storage.scratch import Keep, materialize, scratch_tables
 
 # The most origins in a piece, and the most candidates: some twenty megabytes in all.
 PIECE_CAPACITY = 150_000
@@ -63,12 +63,14 @@ def _slice_of_tile() -> Column:
     return F.xxhash64("tile", *slices, share)
 
 
-def _split(crowded: DataFrame, columns: list[str], reach_km: float, nearest: bool) -> DataFrame:
+def _split(
+    crowded: DataFrame, columns: list[str], reach_km: float, nearest: bool, keep: Keep
+) -> DataFrame:
     """Slice the bounds of each tile's origins, and pass its candidates on to the slices."""
     origins = crowded.where("is_origin").withColumns(
         {"parent": F.col("tile"), "tile": _slice_of_tile()}
     )
-    tiles = materialize(origins.groupBy("parent", "tile").agg(*_origin_bounds()))
+    tiles = keep(origins.groupBy("parent", "tile").agg(*_origin_bounds()))
     candidates = crowded.where("NOT is_origin").select(*columns).withColumnRenamed("tile", "parent")
 
     reach = F.lit(reach_km)
@@ -76,7 +78,7 @@ def _split(crowded: DataFrame, columns: list[str], reach_km: float, nearest: boo
         # Every origin has a candidate as near as this, so no farther one is anyone's nearest.
         worst_case = F.min(_length("greatest({0} - {0}_min, {0}_max - {0})")).alias("worst_case")
         offers = lookup(candidates, tiles, ["parent"], "inner")
-        tiles = materialize(offers.groupBy(*tiles.columns).agg(worst_case))
+        tiles = keep(offers.groupBy(*tiles.columns).agg(worst_case))
         reach = F.least(reach, "worst_case")
     gap = _length("greatest({0}_min - {0}, {0} - {0}_max, 0)")
     candidates = lookup(candidates, tiles, ["parent"], "inner").where(gap <= reach + TOLERANCE_KM)
@@ -107,21 +109,25 @@ def _deal(measured: DataFrame, columns: list[str], capacity: int) -> DataFrame:
     return dealt.selectExpr("* EXCEPT (tile, hand)", "xxhash64(tile, hand) AS piece")
 
 
-def into_pieces(members: DataFrame, reach_km: float, nearest: bool, capacity: int) -> DataFrame:
+def into_pieces(
+    members: DataFrame, reach_km: float, nearest: bool, capacity: int, keep: Keep = materialize
+) -> DataFrame:
     """The members, each with a ``piece`` of bounded size in place of its tile.
 
     An origin shares a piece with each of its tile's candidates within reach or, if only the
     ``nearest`` are wanted, with at least those. Crowded tiles are sliced until none is left,
     which takes a number of passes logarithmic in the crowding. An origin is in one piece only,
-    unless that ``repeats_origins``.
+    unless that ``repeats_origins``. The result reads each pass as stored by ``keep``.
     """
     columns = members.columns
     pieces = []
-    while not (oversized := materialize(_oversized(members, capacity))).isEmpty():
+    while not (oversized := keep(_oversized(members, capacity))).isEmpty():
         measured = lookup(members, oversized, ["tile"])
         pieces.append(_deal(measured.where("is_crowded IS NOT TRUE"), columns, capacity))
         if oversized.where("is_crowded").isEmpty():
             return union_all(pieces)
-        members = materialize(_split(measured.where("is_crowded"), columns, reach_km, nearest))
+        with scratch_tables() as for_this_pass:
+            crowded = measured.where("is_crowded")
+            members = keep(_split(crowded, columns, reach_km, nearest, for_this_pass))
     whole = members.withColumnRenamed("tile", "piece").withColumn("repeats_origins", F.lit(False))
     return union_all([*pieces, whole])

@@ -13,6 +13,7 @@ from chargeatlas.operators.tiles import grid_members, into_pieces
 from chargeatlas.spatial import queries
 from chargeatlas.spatial.corridors import corridor_hops
 from chargeatlas.spatial.grid import propose_sites
+from chargeatlas.storage.scratch import scratch_space
 from tests.support import assert_rows, frame, rows_of, stated_rows
 
 METRE = 0.001 / np.radians(EARTH_RADIUS_KM)
@@ -119,6 +120,14 @@ def test_chains_are_exact_in_crowds_at_the_pole_and_across_the_date_line(spark,
     assert_rows(found, chain_groups_by_hand(points, 0.05))
 
 
+def test_only_the_groups_stay_in_the_scratch_space(spark):
+    points = as_frame(spark, scatter(7, (300, (40, -100), 5 * METRE), (50, (40, -100), 1)))
+    before = set(scratch_space(spark).names())
+    groups = chain_groups(points, 0.1)
+    assert len(set(scratch_space(spark).names()) - before) == 1
+    assert groups.count() == 350
+
+
 def around(cell, distance):
     steps = range(-distance, distance + 1)
     return {(cell[0] + dy, cell[1] + dx) for dy, dx in product(steps, steps)}
