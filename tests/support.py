@@ -130,15 +130,3 @@ def stopping_at(owner, step, after_calls=0):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_settings(spark, settings):
-    previous = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)

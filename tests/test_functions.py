@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from chargeatlas.functions import instants, labels, parsing, ratios, text
 from chargeatlas.functions.sphere import is_located
-from tests.support import at, frame, session_settings
+from chargeatlas.session import session_settings
+from tests.support import at, frame
 
 
 def evaluate(spark, schema, rows, column):

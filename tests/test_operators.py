@@ -7,7 +7,8 @@ from chargeatlas.operators.components import connected_components
 from chargeatlas.operators.diff import compare_rows
 from chargeatlas.operators.joins import as_of_join, broadcast_if_few, lookup
 from chargeatlas.operators.revision import revise_keys
-from tests.support import frame, physical_plan, rows_of, session_settings
+from chargeatlas.session import session_settings
+from tests.support import frame, physical_plan, rows_of
 
 
 def test_lookup_matches_null_with_null(spark):

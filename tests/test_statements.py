@@ -5,8 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from chargeatlas.queries import all_queries
+from chargeatlas.session import session_settings
 from chargeatlas.statements import statement_names
-from tests.support import assert_matches_statement, session_settings
+from tests.support import assert_matches_statement
 
 QUERIES = all_queries()
 STATEMENTS = {

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargeatlas.plans.ingest import adopt_raw_tables
+from chargeatlas.session import session_settings
 from chargeatlas.storage import json_files, scratch
 from chargeatlas.storage.files import Folder
 from chargeatlas.storage.warehouse import CURATED, RAW, Warehouse
-from tests.support import at, frame, rows_of, session_settings, table_rows
+from tests.support import at, frame, rows_of, table_rows
 
 
 def failing(rows, column):
