@@ -1,21 +1,64 @@
 """The feed in staged form, and the archive that keeps it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargeatlas.models.staging import STATIONS
+from chargeatlas.operators.joins import broadcast_if_few
 from chargeatlas.operators.ranking import first_per_key
 from chargeatlas.sources.feed import identified_records
 from chargeatlas.sources.stations import type_stations
-from chargeatlas.storage.scratch import materialize
+from chargeatlas.storage.scratch import materialize, materialized
 from chargeatlas.storage.warehouse import CURATED, Warehouse
 
+# Records are counted by a hash of their key. A bucket so far above the mean holds a hot key.
+_KEY_BUCKETS = 1024
+_HOT_SURPLUS = 100_000
+
 
 def last_in_snapshot(records: DataFrame) -> DataFrame:
     """Of a station's records in one snapshot, the one that landed last."""
     return first_per_key(records, ["station_id", "snapshot_at"], [F.desc("record_id")])
 
 
+def _newest_per_key(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's record that landed last in its last snapshot, ranked only after the shuffle.
+
+    Left alone, Spark also ranks before it, so that a task sorts all it has read: some twenty
+    times the bytes of its Parquet split. Only hot keys gain from such a first cut, so only their
+    records get one, shared out among all tasks.
+    """
+    newest_first = [F.desc("snapshot_at"), F.desc("record_id")]
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    sizes = dict(records.groupBy(bucket).count().collect())
+    mean = sum(sizes.values()) / _KEY_BUCKETS
+    if hot := [number for number, size in sizes.items() if size > mean + _HOT_SURPLUS]:
+        shared_out = records.where(bucket.isin(hot)).hint("rebalance", "record_id")
+        cut_down = first_per_key(shared_out, key, newest_first)
+        records = records.where(~bucket.isin(hot)).union(cut_down)
+    return first_per_key(records.repartition(*key), key, newest_first)
+
+
+def _last_listings(records: DataFrame) -> DataFrame:
+    """The records less those whose station is in a later snapshot, told by ids and times alone.
+
+    A snapshot is a full download, so only the stations that have left the feed are looked up.
+    """
+    listed = records.groupBy("station_id").agg(F.max("snapshot_at").alias("last_listed_at"))
+    with materialized(listed) as stations:
+        (micros,) = stations.agg(F.max(F.unix_micros("last_listed_at"))).first()
+        newest = F.timestamp_micros(F.lit(micros).cast("bigint"))
+        departed = broadcast_if_few(materialize(stations.where(F.col("last_listed_at") < newest)))
+    is_outdated = F.col("snapshot_at") < F.coalesce("last_listed_at", newest)
+    return (
+        records.join(departed, "station_id", "left")
+        .where(~is_outdated.eqNullSafe(True))
+        .drop("last_listed_at")
+    )
+
+
 def _staged(records: DataFrame, *keep: str) -> DataFrame:
     """Type and clean records. Typing is the dearest step, so repeats are dropped before it."""
     return type_stations(records).select(*keep, *map(STATIONS.column, STATIONS.columns))
@@ -28,13 +71,13 @@ def stage_records(records: DataFrame) -> DataFrame:
 
 def stage_snapshots(feed: DataFrame) -> DataFrame:
     """One clean row per snapshot and station. Nothing is carried over between snapshots."""
-    return stage_records(identified_records(feed))
+    records = _newest_per_key(identified_records(feed), ["station_id", "snapshot_at"])
+    return _staged(records, "snapshot_at", "record_id")
 
 
 def newest_sightings(feed: DataFrame) -> DataFrame:
     """Each station's staged row from the last snapshot that lists it."""
-    newest_first = [F.desc("snapshot_at"), F.desc("record_id")]
-    return _staged(first_per_key(identified_records(feed), ["station_id"], newest_first))
+    return _staged(_newest_per_key(_last_listings(identified_records(feed)), ["station_id"]))
 
 
 def snapshot_calendar(rows: DataFrame) -> DataFrame:

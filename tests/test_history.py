@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chargeatlas.history import cities, merges, outages, upkeep
+from chargeatlas import schemas
+from chargeatlas.history import cities, merges, outages, snapshots, upkeep
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models.queries import stg_stations
+from chargeatlas.session import session_settings
 from chargeatlas.sources.tables import read_table
 from chargeatlas.storage.warehouse import CURATED
 from tests.support import (
@@ -20,6 +22,7 @@ from tests.support import (
     rows_of,
     stated_rows,
     stopping_at,
+    write_tables,
 )
 
 
@@ -49,6 +52,53 @@ def test_a_repeated_merge_changes_no_station(spark, warehouse, feed, awkward_dir
     assert_rows(table.read(), [{**row, "merge_action": "kept"} for row in merged_once])
 
 
+def listing(record_id, station_id, snapshot_at):
+    """A feed record whose station is named after the record."""
+    return {
+        "record_id": record_id,
+        "snapshot_at": snapshot_at,
+        "fuel_type_code": "ELEC",
+        "country": "US",
+        "station_id": str(station_id),
+        "station_name": str(record_id),
+    }
+
+
+def steps_after_scans(result):
+    """For each scan of the feed, whether a sort or a shuffle is the first to take its records."""
+    above_scans = physical_plan(result).split("EqualTo(fuel_type_code,ELEC)")[:-1]
+    return [re.findall(r"\b(Sort|Exchange) ", above)[-1] for above in above_scans]
+
+
+@pytest.fixture
+def full_plans(spark):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield
+
+
+@pytest.mark.parametrize("stage", [snapshots.newest_sightings, stage_snapshots])
+def test_no_task_sorts_the_part_of_the_feed_that_it_reads(feed, full_plans, stage):
+    assert steps_after_scans(stage(feed)) == ["Exchange"]
+
+
+@pytest.mark.parametrize("stage", [snapshots.newest_sightings, stage_snapshots])
+def test_a_hot_station_is_cut_down_apart_from_the_others(spark, tmp_path, full_plans, stage):
+    records = [listing(n, min(n, 3), at(1)) for n in range(1, 120_001)]
+    feed = read_table(spark, write_tables(tmp_path, station_feed=records), "station_feed")
+    staged = stage(feed)
+    assert steps_after_scans(staged) == ["Exchange", "Exchange"]
+    assert re.search("WindowGroupLimit .*, Partial", physical_plan(staged))
+    assert rows_of(staged, "station_id", "station_name") == [(1, "1"), (2, "2"), (3, "120000")]
+
+
+def test_a_station_is_taken_from_the_last_snapshot_that_lists_it(spark):
+    days = {1: [at(3), at(3), at(1)], 2: [at(2), at(1), None], 3: [None, None]}
+    records = [listing(n, station, day) for station in days for n, day in enumerate(days[station])]
+    feed = frame(spark, schemas.STATION_FEED, records * 2)
+    newest = rows_of(snapshots.newest_sightings(feed), "station_id", "station_name")
+    assert newest == [(1, "1"), (2, "0"), (3, "1")]
+
+
 def test_the_city_mart_resumes_after_its_last_snapshot(warehouse, feed, awkward_dir):
     mart, staged = cities.CityMart(warehouse), stage_snapshots(feed)
     with stopping_at(cities, "city_changes", after_calls=2), pytest.raises(Stopped):
