@@ -16,7 +16,9 @@ def audit_layouts(files: DataFrame, key: str) -> DataFrame:
     """
     records = split_documents(files, CSV_HEADERS, [key], keep_empty=True)
     bound = drop_empty_values(bind_records(records, CSV_HEADERS))
-    values = f"array({', '.join(CSV_HEADERS.values())})"
+
+    def values_that(condition: str) -> str:
+        return " + ".join(f"int({column} {condition})" for column in CSV_HEADERS.values())
 
     def total(name: str, per_record: str) -> Column:
         return F.expr(f"sum(if(record IS NULL, 0, {per_record})) AS {name}")
@@ -27,8 +29,8 @@ def audit_layouts(files: DataFrame, key: str) -> DataFrame:
         .agg(
             total("record_count", "1"),
             total("short_records", "int(size(fields) < size(header))"),
-            total("null_values", f"size(filter({values}, value -> value IS NULL))"),
-            total("empty_values", f"size(filter({values}, value -> value = ''))"),
+            total("null_values", values_that("IS NULL")),
+            total("empty_values", values_that("<=> ''")),
         )
         .select(
             key,

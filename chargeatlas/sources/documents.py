@@ -1,12 +1,19 @@
 """Loose files as rows, in the shape of the tables of landed deliveries."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from chargeatlas.operators.ranking import position
 from chargeatlas.operators.reshape import union_all
+from chargeatlas.storage.files import Folder
+
+_FILES_PER_TASK = 1_000
 
 
 def _read_path(spark: SparkSession, path: str) -> DataFrame:
@@ -50,12 +57,52 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("_metadata.file_path", text.alias("csv_text"))
 
 
+def _write_batches(texts: DataFrame, folder: str) -> None:
+    """Write each ``text`` and a line feed as a file, numbered within the folder of its ``batch``.
+
+    Tasks write to a mounted file system themselves. Hadoop would add a checksum file to each
+    file there and, without its native library, start a ``chmod`` process for both.
+    """
+    location = Folder(texts.sparkSession, folder).location
+    if not location.startswith("file:"):
+        texts.write.option("maxRecordsPerFile", 1).partitionBy("batch").text(folder, "none")
+        return
+    root = Path(location.removeprefix("file:"))
+    root.mkdir(parents=True)
+
+    def write(rows: Iterator[Row]) -> None:
+        for batch, members in groupby(rows, lambda row: row.batch):
+            # Readers pass over a hidden draft, so a failed or repeated task leaves no half file.
+            draft = root / f"batch={batch}" / f".{uuid.uuid4().hex}"
+            draft.parent.mkdir(exist_ok=True)
+            for number, row in enumerate(members):
+                draft.write_bytes(row.text + b"\n")
+                draft.replace(draft.with_name(f"part.c{number:03d}.txt"))
+
+    texts.withColumn("text", F.col("text").cast("binary")).foreachPartition(write)
+
+
 def land_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each ``csv_text`` as a file of its own in a new folder, and read the folder back.
 
-    Spark ends every file with a line feed, so a text that has none at its end gains one.
+    A subfolder per file would have to be made, committed and listed one by one. So each task
+    writes a batch of files into one subfolder in order of ``file_id``, and a file's number there
+    tells its id. Every file ends with a line feed, so a text that has none at its end gains one.
     """
-    unended = r"regexp_replace(csv_text, r'\n\z', '') AS csv_text"
-    files.selectExpr("file_id", unended).write.partitionBy("file_id").text(folder, "none")
-    file_id = "CAST(regexp_extract(file_path, 'file_id=(-?[0-9]+)/[^/]+$') AS bigint) AS file_id"
-    return read_whole_files(files.sparkSession, folder).selectExpr(file_id, "csv_text")
+    spark, count = files.sparkSession, files.count()
+    batches = max(1 + count // _FILES_PER_TASK, min(count, spark.sparkContext.defaultParallelism))
+    batched = files.withColumn("batch", F.pmod(F.hash("file_id"), F.lit(batches)))
+    in_order = batched.repartitionById(batches, "batch").sortWithinPartitions("batch", "file_id")
+    unended = r"regexp_replace(ifnull(csv_text, ''), r'\n\z', '') AS text"
+    _write_batches(in_order.selectExpr("batch", unended), folder)
+
+    ids = batched.select("file_id", "batch", (position(["file_id"], ["batch"]) - 1).alias("number"))
+    # Spark reckons every file at 4 MB or more, and would start a task for every few of them.
+    landed = read_whole_files(spark, folder).coalesce(batches).selectExpr(
+        "int(regexp_extract(file_path, '/batch=([0-9]+)/[^/]+$')) AS batch",
+        "int(regexp_extract(file_path, '[.]c([0-9]+)[^/]*$')) AS number",
+        "csv_text",
+    )
+    text = F.coalesce("csv_text", F.raise_error(f"A file landed in {folder} is missing"))
+    named = ids.join(landed.hint("merge"), ["batch", "number"], "left")
+    return named.select("file_id", text.alias("csv_text"))

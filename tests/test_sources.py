@@ -2,6 +2,7 @@ import csv
 import io
 import json
 import re
+import uuid
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from chargeatlas import schemas
 from chargeatlas.session import session_settings
 from chargeatlas.sources import queries
 from chargeatlas.sources.csv_text import read_documents
+from chargeatlas.sources.documents import land_files
 from chargeatlas.sources.geography import read_geography_csv
 from chargeatlas.sources.stations import read_station_download
 from tests import by_hand
@@ -96,6 +98,36 @@ def test_loose_files_each_bind_by_their_own_header(spark, tmp_path, multi_line):
     assert values[2:] == [(n, "Oak", "AA") for n in range(10, 2_000)]
 
 
+@pytest.fixture(params=["mounted", "hadoop"])
+def storage(spark, tmp_path, request):
+    """The test's folder by its own path, and by one that only Hadoop can open."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./store"
+    spark.conf.set(link, tmp_path.as_uri())
+    yield str(tmp_path) if request.param == "mounted" else f"viewfs://{table}/store"
+    spark.conf.unset(link)
+
+
+def test_landed_files_share_folders_and_keep_their_ids(spark, tmp_path, storage):
+    tasks = spark.sparkContext.defaultParallelism
+    ids = [None, 7, 7, *[(-1) ** n * n * 10**12 for n in range(20 * tasks)]]
+    rows = [(file_id, f'A,B\r\n{n},"東\n"\n') for n, file_id in enumerate(ids)]
+    files = frame(spark, "file_id long, csv_text string", rows).repartition(3)
+    assert_rows(land_files(files, f"{storage}/landed"), rows)
+    landed = list(tmp_path.glob("landed/*/part*"))
+    assert len({path.parent for path in landed}) <= tasks
+    assert sorted(path.read_bytes() for path in landed) == sorted(t.encode() for _, t in rows)
+
+
+def test_a_landed_file_that_is_lost_fails_the_read(spark, tmp_path):
+    files = frame(spark, "file_id long, csv_text string", [(1, "A\n"), (2, "B\n")])
+    with session_settings(spark, {"spark.sql.files.ignoreMissingFiles": "true"}):
+        landed = land_files(files, str(tmp_path / "landed"))
+        next(tmp_path.glob("landed/*/part*")).unlink()
+        with pytest.raises(Exception, match="is missing"):
+            landed.collect()
+
+
 def test_connector_lists_survive_the_trip_through_json(spark, tmp_path):
     lists = [None, [], [None], ["CCS", None, "CCS"], ["ccs", ' "a"\\\n', "", "東\U0001f50c"]]
     stations = [{"station_id": n, "ev_connector_types": tokens} for n, tokens in enumerate(lists)]
