station_version_history: shuffle the feed once, by station

Symptom: Building the version history shuffled 261 MB for a feed of 0.06 GB.
Evidence: Staging shuffled all 3.4 million records by station and snapshot (128 MB), and the timeline shuffled them again by station (132 MB).
Fix: Staging shuffles by station alone, so dropping repeats and following a station share one shuffle and one sort. Hot keys are found per station, and the number of tasks follows the record count, since these rows compress too well to size tasks by bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 491 s, shuffle 2.88 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 2069 -> 1876 s, shuffle 17.73 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.73 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 235 -> 604 MB; with hot keys, at 1 GB of input CPU 591 -> 516 s, shuffle 2.66 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.76 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -13,32 +13,47 @@ from chargeatlas.sources.stations import type_stations
 from chargeatlas.storage.scratch import materialize, materialized
 from chargeatlas.storage.warehouse import CURATED, Warehouse
 
-# Records are counted by a hash of their key. A bucket so far above the mean holds a hot key.
+# Records are counted by a hash of their station. A bucket so far above the mean holds a hot key.
 _KEY_BUCKETS = 1024
 _HOT_SURPLUS = 100_000
 
+# Sorting this many records with all their fields takes about 100 MB.
+_RECORDS_PER_TASK = 250_000
+
 
 def last_in_snapshot(records: DataFrame) -> DataFrame:
     """Of a station's records in one snapshot, the one that landed last."""
     return first_per_key(records, ["station_id", "snapshot_at"], [F.desc("record_id")])
 
 
-def _newest_per_key(records: DataFrame, key: Sequence[str]) -> DataFrame:
+def _newest_per_key(
+    records: DataFrame, key: Sequence[str], per_task: int | None = None
+) -> DataFrame:
     """Each key's record that landed last in its last snapshot, ranked only after the shuffle.
 
     Left alone, Spark also ranks before it, so that a task sorts all it has read: some twenty
     times the bytes of its Parquet split. Only hot keys gain from such a first cut, so only their
     records get one, shared out among all tasks.
+
+    The key includes ``station_id``, and the shuffle is by that alone, so that later steps can
+    follow a station through its snapshots without another. Its records then compress so well that
+    Spark, which goes by bytes, would give a task too many: ``per_task`` sizes tasks by count.
     """
     newest_first = [F.desc("snapshot_at"), F.desc("record_id")]
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    bucket = F.pmod(F.xxhash64("station_id"), F.lit(_KEY_BUCKETS))
     sizes = dict(records.groupBy(bucket).count().collect())
-    mean = sum(sizes.values()) / _KEY_BUCKETS
+    total = sum(sizes.values())
+    mean = total / _KEY_BUCKETS
     if hot := [number for number, size in sizes.items() if size > mean + _HOT_SURPLUS]:
         shared_out = records.where(bucket.isin(hot)).hint("rebalance", "record_id")
         cut_down = first_per_key(shared_out, key, newest_first)
         records = records.where(~bucket.isin(hot)).union(cut_down)
-    return first_per_key(records.repartition(*key), key, newest_first)
+    if per_task:
+        tasks = max(total // per_task + 1, records.sparkSession.sparkContext.defaultParallelism)
+        by_station = records.repartition(tasks, "station_id")
+    else:
+        by_station = records.repartition("station_id")
+    return first_per_key(by_station, key, newest_first)
 
 
 def _last_listings(records: DataFrame) -> DataFrame:
@@ -71,7 +86,8 @@ def stage_records(records: DataFrame) -> DataFrame:
 
 def stage_snapshots(feed: DataFrame) -> DataFrame:
     """One clean row per snapshot and station. Nothing is carried over between snapshots."""
-    records = _newest_per_key(identified_records(feed), ["station_id", "snapshot_at"])
+    key = ["station_id", "snapshot_at"]
+    records = _newest_per_key(identified_records(feed), key, _RECORDS_PER_TASK)
     return _staged(records, "snapshot_at", "record_id")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeatlas import schemas
 from chargeatlas.history import cities, merges, outages, snapshots, upkeep
+from chargeatlas.history.changes import version_history
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models.queries import stg_stations
 from chargeatlas.session import session_settings
@@ -99,6 +100,61 @@ def test_a_station_is_taken_from_the_last_snapshot_that_lists_it(spark):
     assert newest == [(1, "1"), (2, "0"), (3, "1")]
 
 
+@pytest.fixture
+def odd_feed(spark):
+    """Records made up for the tests: nulls, bad ids, repeats that differ, and absences."""
+    listed = [
+        *[(1, day, None) for day in (1, 2, 3)],
+        *[(2, day, "A") for day in (1, 1, 3)],
+        *[("007", 1, "A"), (7, 2, "C"), (" 7 ", 2, " a "), (7, 3, "")],
+        *[("", 1, "A"), ("x", 4, "A")],
+    ]
+    records = [
+        {**listing(n, station, at(day)), "station_name": None, "city": city}
+        for n, (station, day, city) in enumerate(listed)
+    ]
+    records.append({**listing(len(listed), 0, at(2)), "station_id": None})
+    return frame(spark, schemas.STATION_FEED, records * 2)
+
+
+def shuffle_keys(result):
+    """The key columns of each shuffle, from the last to the first."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", physical_plan(result))
+    return [re.findall(r"(\w+)#", keys) for keys in shuffles]
+
+
+def test_staging_and_versions_share_one_shuffle(feed):
+    versions = version_history(stage_snapshots(feed), snapshot_calendar(feed))
+    assert shuffle_keys(versions) == [["station_id"]]
+
+
+def test_staging_gets_more_tasks_as_the_feed_grows(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "_RECORDS_PER_TASK", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    feed = frame(spark, schemas.STATION_FEED, [listing(n, n, at(1)) for n in range(10 * tasks - 1)])
+    assert stage_snapshots(feed).rdd.getNumPartitions() == tasks
+
+
+def test_a_station_that_is_hot_only_over_all_snapshots_is_cut_down(spark, tmp_path):
+    records = [listing(n, 1, at(1 + n % 3)) for n in range(120_000)]
+    feed = read_table(spark, write_tables(tmp_path, station_feed=records), "station_feed")
+    staged = stage_snapshots(feed)
+    assert re.search("WindowGroupLimit .*, Partial", physical_plan(staged))
+    assert rows_of(staged, "record_id") == [(119_997,), (119_998,), (119_999,)]
+
+
+def test_versions_of_odd_records(odd_feed):
+    staged = stage_snapshots(odd_feed)
+    versions = version_history(staged, snapshot_calendar(staged))
+    assert rows_of(versions, "station_id", "version_no", "valid_from", "valid_to", "city") == [
+        (1, 1, at(1), None, None),
+        (2, 1, at(1), at(2), "A"),
+        (2, 2, at(3), None, "A"),
+        (7, 1, at(1), at(3), "A"),
+        (7, 2, at(3), None, ""),
+    ]
+
+
 def test_the_city_mart_resumes_after_its_last_snapshot(warehouse, feed, awkward_dir):
     mart, staged = cities.CityMart(warehouse), stage_snapshots(feed)
     with stopping_at(cities, "city_changes", after_calls=2), pytest.raises(Stopped):
