incremental_city_mart: move only what changes between snapshots

Symptom: Keeping the city mart shuffled 93 MB on top of staging, 221 MB in all, for a feed of 0.06 GB.
Evidence: Every station was aggregated again for every snapshot (1.44 million rows, 45 MB), and each merge shuffled all cities and all changes stored so far (48 MB).
Fix: Given a calendar, the mart adds a station to its city when a version begins and takes it off when it ends. Past what earlier runs stored, a merge compares only the city figures that end or begin in its snapshot. Each snapshot's inserts, updates and deletes are stored and recorded as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 646 -> 618 s, shuffle 2.42 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 143 MB; at 6 GB of input CPU 2084 -> 2010 s, shuffle 14.61 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.86 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 285 -> 604 MB; with hot keys, at 1 GB of input CPU 764 -> 739 s, shuffle 2.49 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.94 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 403 -> 117 MB.

@@ -1,9 +1,12 @@
 """The daily city mart, kept by storing only what each snapshot inserts, updates and deletes."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargeatlas.history.changes import version_history
 from chargeatlas.models.marts import CITY_MEASURES, measures
 from chargeatlas.storage.files import Folder
 from chargeatlas.storage.scratch import materialized
@@ -36,6 +39,38 @@ def city_changes(stored: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def _counted_figures(staged: DataFrame) -> DataFrame:
+    """Each city's figures in every ``snapshot``, which hold only ``until`` the next instant."""
+    return (
+        staged.groupBy(F.unix_micros("snapshot_at").alias("snapshot"), *_KEY)
+        .agg(*measures(*CITY_MEASURES))
+        .withColumn("until", F.col("snapshot") + 1)
+    )
+
+
+def _running_figures(versions: DataFrame) -> DataFrame:
+    """Each city's figures from a ``snapshot`` in which its stations change ``until`` the next such.
+
+    All measures are sums, so a station's version is added when it begins and taken off when it
+    ends. ``until`` is null for the figures that still hold.
+    """
+    # The sign is a decimal, so that only a total that is itself too large can overflow.
+    ends = "stack(2, unix_micros(valid_from), 1BD, unix_micros(valid_to), -1BD) AS (snapshot, sign)"
+    in_time = Window.partitionBy(*_KEY).orderBy("snapshot")
+    totals = [
+        F.sum(F.col("sign") * F.col(name)).over(in_time).cast("bigint").alias(name)
+        for name in CITY_MEASURES
+    ]
+    return (
+        versions.selectExpr("*", ends)
+        .where("snapshot IS NOT NULL")
+        .groupBy("snapshot", "sign", *_KEY)
+        .agg(*measures(*CITY_MEASURES))
+        .select("snapshot", *_KEY, *totals, F.lead("snapshot").over(in_time).alias("until"))
+        .where("total_stations > 0 AND NOT until <=> snapshot")
+    )
+
+
 class CityMart:
     """A table with one partition of changes per snapshot, and a view of each city's last change.
 
@@ -54,30 +89,60 @@ class CityMart:
         """One row per city of the last snapshot applied, with when it ``last_changed_at``."""
         return self._warehouse.read(*DAILY_CITIES)
 
-    def advance(self, staged: DataFrame, corrected_micros: int | None = None) -> int:
+    def advance(
+        self,
+        staged: DataFrame,
+        corrected_micros: int | None = None,
+        calendar: DataFrame | None = None,
+    ) -> int:
         """Apply the staged snapshots in order, resuming where the last run ended; count the new.
 
         The last one applied is applied again, as it may have received late records. If an earlier
         one was corrected or came late, name it: ``staged`` must then hold all from that one on.
         The stations of all these snapshots are aggregated in one pass before the first merge.
+
+        With the ``calendar`` of the staged snapshots, a station is aggregated only when it changes.
+        Give it for rows that are already shuffled by station, as those of ``stage_snapshots`` are.
         """
         applied = set(map(int, self._applied.names()))
-        snapshot = F.unix_micros("snapshot_at").alias("snapshot")
+        is_due = F.lit(True)
         if applied:
             start = min({max(applied), corrected_micros} - {None})
-            staged = staged.where(F.col("snapshot_at") >= F.timestamp_micros(F.lit(start)))
-        figures = staged.groupBy(snapshot, *_KEY).agg(*measures(*CITY_MEASURES))
+            is_due = F.col("snapshot_at") >= F.timestamp_micros(F.lit(start))
+        if calendar is None:
+            figures = _counted_figures(staged.where(is_due))
+        else:
+            figures = _running_figures(version_history(staged.where(is_due), calendar))
 
         # Sorted files let each merge skip the row groups of the other snapshots.
         with materialized(figures.sortWithinPartitions("snapshot")) as pending:
-            snapshots = {row.snapshot for row in pending.select("snapshot").distinct().collect()}
-            for micros in sorted(snapshots):
-                self._apply(pending.where(F.col("snapshot") == micros), micros)
+            if calendar is None:
+                due = pending.select("snapshot").distinct()
+            else:
+                due = calendar.where(is_due).select(F.unix_micros("snapshot_at"))
+            snapshots = {micros for (micros,) in due.collect()}
+            self._merge_in_turn(pending, sorted(snapshots))
         return len(snapshots - applied)
 
-    def _apply(self, cities: DataFrame, micros: int) -> None:
-        """Store a snapshot's changes to the mart before it, in place of any stored for it."""
-        before = self._warehouse.spark.sql(self._mart_after(f"snapshot_micros < {micros}"))
+    def _merge_in_turn(self, figures: DataFrame, snapshots: list[int]) -> None:
+        """Apply each snapshot's figures to the mart that the snapshots before it leave.
+
+        Past the changes of earlier runs, that mart equals the figures just applied. Only those
+        that end or begin are then compared, and the other cities are not shuffled again.
+        """
+        (last_stored,) = self._changes.read().agg(F.max("snapshot_micros")).first()
+        begins, until = F.col("snapshot"), F.col("until")
+        for previous, micros in pairwise([None, *snapshots]):
+            if previous is None or (last_stored is not None and previous < last_stored):
+                before = self._warehouse.spark.sql(self._mart_after(f"snapshot_micros < {micros}"))
+                cities = figures.where((begins <= micros) & (until.isNull() | (until > micros)))
+            else:
+                before = figures.where((until > previous) & (until <= micros))
+                cities = figures.where(begins == micros)
+            self._apply(before, cities, micros)
+
+    def _apply(self, before: DataFrame, cities: DataFrame, micros: int) -> None:
+        """Store a snapshot's changes to the cities before it, in place of any stored for it."""
         dated = city_changes(before, cities).withColumn("snapshot_micros", F.lit(micros))
         with materialized(dated) as changes:
             if changes.isEmpty():

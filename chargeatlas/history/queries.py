@@ -48,7 +48,7 @@ def upsert_stations_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_city_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city mart after every snapshot in turn, with when each city last changed."""
     mart = CityMart(Warehouse.temporary(spark))
-    mart.advance(_staged(spark, data_dir))
+    mart.advance(_staged(spark, data_dir), calendar=_calendar(spark, data_dir))
     return mart.read()
 
 

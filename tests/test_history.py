@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargeatlas import schemas
-from chargeatlas.history import cities, merges, outages, snapshots, upkeep
+from chargeatlas.history import cities, merges, outages, queries, snapshots, upkeep
 from chargeatlas.history.changes import version_history
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models.queries import stg_stations
@@ -195,6 +195,85 @@ def test_the_city_mart_stores_only_changes_and_takes_in_late_records(spark, ware
     ]
 
 
+def town_listings(**towns_by_day):
+    """Feed records from a letter per station, its town on that day; a dash is an absence."""
+    return [
+        {**listing(100 * day + station, station, at(day)), "city": town}
+        for day, towns in enumerate(towns_by_day.values(), 1)
+        for station, town in enumerate(towns)
+        if town != "-"
+    ]
+
+
+@pytest.fixture(params=["counted", "running"])
+def advance(request, spark, warehouse):
+    """Applies a feed or its records to the city mart, without and with a calendar."""
+
+    def apply(feed, **options):
+        feed = frame(spark, schemas.STATION_FEED, feed) if isinstance(feed, list) else feed
+        staged = stage_snapshots(feed)
+        if request.param == "running":
+            options["calendar"] = snapshot_calendar(staged)
+        return cities.CityMart(warehouse).advance(staged, **options)
+
+    return apply
+
+
+def city_log(warehouse, measure="total_stations"):
+    day = F.day(F.timestamp_micros("snapshot_micros"))
+    return rows_of(warehouse.read(*cities.CITY_CHANGES), day, "city", "action", measure)
+
+
+def test_only_cities_whose_stations_change_are_merged(spark, tmp_path, monkeypatch):
+    compared, city_changes = [], cities.city_changes
+
+    def recording(stored, figures):
+        compared.append((rows_of(stored, "city"), rows_of(figures, "city")))
+        return city_changes(stored, figures)
+
+    monkeypatch.setattr(cities, "city_changes", recording)
+    records = town_listings(first="ABC", second="ABB", third="ABB")
+    queries.incremental_city_mart(spark, write_tables(tmp_path, station_feed=records))
+    assert compared == [([], [("A",), ("B",), ("C",)]), ([("B",), ("C",)], [("B",)]), ([], [])]
+
+
+def test_the_city_mart_of_odd_records(warehouse, odd_feed, advance):
+    assert advance([]) == 0
+    assert advance(odd_feed) == 3
+    assert city_log(warehouse) == [
+        (1, "A", "insert", 2),
+        (1, None, "insert", 1),
+        (2, "A", "update", 1),
+        (3, "", "insert", 1),
+    ]
+
+
+def test_the_city_mart_takes_in_a_correction_and_counts_quiet_days(warehouse, advance):
+    assert advance(town_listings(first="AB", second="A-", third="AB", fourth="AC")) == 4
+    corrected = town_listings(first="", second="BA", third="AB", fourth="AC", fifth="AC")
+    assert advance(corrected, corrected_micros=int(at(2).timestamp()) * 10**6) == 1
+    assert city_log(warehouse) == [
+        (1, "A", "insert", 1),
+        (1, "B", "insert", 1),
+        (4, "B", "delete", None),
+        (4, "C", "insert", 1),
+    ]
+
+
+def test_the_city_mart_builds_on_the_changes_that_a_stopped_run_stored(warehouse, advance):
+    with stopping_at(cities.Folder, "write_note", after_calls=1), pytest.raises(Stopped):
+        advance(town_listings(first="AB", second="A-"))
+    assert advance(town_listings(first="AB", second="", third="AB")) == 1
+    assert city_log(warehouse)[2:] == [(2, "B", "delete", None), (3, "B", "insert", 1)]
+
+
+def test_the_city_mart_holds_the_most_extreme_port_counts(warehouse, advance):
+    ports = [-(2**63), 2**63 - 1]
+    records = town_listings(first="A", second="A")
+    advance([{**record, "ev_level2_evse_num": str(n)} for record, n in zip(records, ports)])
+    assert [row[-1] for row in city_log(warehouse, "total_level2_ports")] == ports
+
+
 def test_reading_one_archived_snapshot_skips_the_others(warehouse, feed):
     one_day = archive_snapshots(warehouse, stage_snapshots(feed)).where("snapshot_at = now()")
     assert re.search(r"PartitionFilters: \[[^\]]*snapshot_micros", physical_plan(one_day))
