snapshot_changes: pick changed stations without sorting the feed

Symptom: Listing the changes of a large feed spilled to disk.
Evidence: Picking out the changed stations sorted every record with all its text. The first aggregate falls back to a sort and hashed the fields only after it (13 CPU seconds, the dearest stage), and the semi join sorted the feed once the ids were too many to broadcast.
Fix: The fields are hashed before the aggregate, which now sorts three numbers per record. Ids that cannot be broadcast are hash-joined partition by partition, so the records stream past them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 592 -> 529 s, shuffle 1.15 -> 1.15 GB, spill 0.94 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2390 -> 2131 s, shuffle 14.61 -> 14.61 GB, spill 4.11 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 441 -> 185 MB; with hot keys, at 1 GB of input CPU 993 -> 901 s, shuffle 7.36 -> 7.36 GB, spill 1.48 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 847 -> 369 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargeatlas.history.snapshots import snapshot_calendar, stage_records
-from chargeatlas.operators.joins import broadcast_if_few, lookup
+from chargeatlas.operators.joins import broadcast_or_hash, lookup
 from chargeatlas.schemas import STATION_FIELDS
 from chargeatlas.sources.feed import identified_records
 from chargeatlas.storage.scratch import materialize, materialized
@@ -92,19 +92,21 @@ def feed_changes(feed: DataFrame) -> DataFrame:
     """The ``snapshot_changes`` of a feed that has not been staged yet.
 
     Most stations are listed the same in every snapshot. They are told by a hash of their fields
-    and left out, so that only the others are typed and shuffled whole.
+    and left out, so that only the others are typed and sorted whole.
     """
     records = identified_records(feed)
     fields = [F.col(name) for name in STATION_FIELDS if name != "updated_at"]
     content = F.xxhash64(*fields, *map(F.isnull, fields))
-    listings = records.groupBy("station_id").agg(
+    # To collect sets, a task sorts its input: it should get the hash and not the fields.
+    hashed = records.select("station_id", "snapshot_at", content.alias("content"))
+    listings = hashed.groupBy("station_id").agg(
         F.collect_set("snapshot_at").alias("snapshots"),
-        (F.min(content) != F.max(content)).alias("varies"),
+        (F.min("content") != F.max("content")).alias("varies"),
     )
     with materialized(listings) as stations:
         calendar = snapshot_calendar(stations.selectExpr("explode(snapshots) AS snapshot_at"))
         is_unsteady = F.col("varies") | (F.size("snapshots") < calendar.count())
-        unsteady = broadcast_if_few(materialize(stations.where(is_unsteady).select("station_id")))
+        unsteady = broadcast_or_hash(materialize(stations.where(is_unsteady).select("station_id")))
     staged = stage_records(lookup(records, unsteady, ["station_id"], "semi"))
     return snapshot_changes(staged, calendar)
 

@@ -17,6 +17,18 @@ def broadcast_if_few(stored: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) ->
     return F.broadcast(stored) if stored.count() <= most_rows else stored
 
 
+def broadcast_or_hash(keys: DataFrame) -> DataFrame:
+    """Stored distinct keys, marked so that a join with them never sorts its other side.
+
+    Keys that are few, or small by Spark's own threshold, are broadcast. Otherwise each task holds
+    those of its shuffle partition in a hash table, and the other side's rows stream past it.
+    """
+    marked = broadcast_if_few(keys)
+    size = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = keys.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return keys.hint("shuffle_hash") if marked is keys and size > threshold else marked
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to ``table``. Null matches null.
 

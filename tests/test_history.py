@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from chargeatlas import schemas
 from chargeatlas.history import cities, merges, outages, queries, snapshots, upkeep
-from chargeatlas.history.changes import version_history
+from chargeatlas.history.changes import feed_changes, version_history
 from chargeatlas.history.snapshots import archive_snapshots, snapshot_calendar, stage_snapshots
 from chargeatlas.models.queries import stg_stations
 from chargeatlas.session import session_settings
 from chargeatlas.sources.tables import read_table
+from chargeatlas.storage.scratch import materialized
 from chargeatlas.storage.warehouse import CURATED
 from tests.support import (
     Stopped,
@@ -155,6 +156,32 @@ def test_versions_of_odd_records(odd_feed):
     ]
 
 
+def test_steady_stations_are_told_without_sorting_their_fields(feed, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr("chargeatlas.history.changes.materialized", recording)
+    feed_changes(feed)
+    (aggregate,) = [line for line in plans[0].splitlines() if "partial_collect_set" in line]
+    assert "station_name" not in aggregate
+
+
+@pytest.mark.parametrize("are_many", [False, True])
+def test_changes_of_odd_records(spark, odd_feed, monkeypatch, are_many):
+    if are_many:
+        monkeypatch.setattr(F, "broadcast", lambda rows: rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(feed_changes(odd_feed.limit(0))) == []
+        assert rows_of(feed_changes(odd_feed)) == [
+            (at(2), at(1), 2, "removed", None, None),
+            (at(3), at(2), 2, "added", None, None),
+            (at(3), at(2), 7, "changed", None, "city"),
+        ]
+
+
 def test_the_city_mart_resumes_after_its_last_snapshot(warehouse, feed, awkward_dir):
     mart, staged = cities.CityMart(warehouse), stage_snapshots(feed)
     with stopping_at(cities, "city_changes", after_calls=2), pytest.raises(Stopped):

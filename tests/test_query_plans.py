@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from chargeatlas.operators import joins
 from chargeatlas.queries import all_queries
 from chargeatlas.session import session_settings
 from tests.support import physical_plan
@@ -63,3 +64,11 @@ def test_profiles_take_one_pass(plan_of, name):
 def test_steady_stations_are_left_out_before_the_feed_is_shuffled(plan_of):
     above_feed = plan_of("snapshot_changes").split("station_feed.parquet")[0]
     assert re.findall("Exchange|LeftSemi", above_feed)[-1] == "LeftSemi"
+
+
+@pytest.mark.parametrize("threshold, join", [("-1", "ShuffledHash"), ("10m", "BroadcastHash")])
+def test_the_feed_is_not_sorted_to_meet_many_stations(spark, plan_of, monkeypatch, threshold, join):
+    # As if the count had shown too many stations for a broadcast.
+    monkeypatch.setattr(joins.F, "broadcast", lambda rows: rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert re.findall(r"(\w+)Join .*LeftSemi", plan_of("snapshot_changes")) == [join]
